@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
 from accesslens.operators.parsing import parse_lines, parse_valid
-from accesslens.sources.log_files import write_lines
+from accesslens.plans.logs.numbering import file_starts
+from accesslens.sources.log_files import read_numbered_log_files, write_lines
 from accesslens.sources.requests import archived_requests, log_requests
-from accesslens.sources.tables import read_table, write_table
+from accesslens.sources.tables import read_table, table_path, write_table
 from accesslens.sources.workspace import output_folder
 
 
+def import_log_files(spark: SparkSession, files: str, data_dir: str) -> DataFrame:
+    """Writes plain-text logs as the `log_lines` table of a data folder, and returns that table."""
+    lines = read_numbered_log_files(spark, files)
+    line_id = (F.col("start") + F.col("line_no")).alias("line_id")
+    table = lines.join(file_starts(lines), "file_name").select(line_id, "file_name", "line")
+    return write_table(table, table_path(data_dir, "log_lines"))
+
+
 def ingest_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Writes and returns two tables: the valid `requests` and a `quarantine` of all other lines.
 

@@ -17,14 +17,18 @@ OLD_STATUS = 200
 NEW_STATUS = 404
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Adds `file_line_no`, and `line_no` as if the files were joined in order of their names."""
+def file_starts(lines: DataFrame) -> DataFrame:
+    """Each file's `start`: the number of lines in all files whose name sorts before its own."""
     sizes = materialize(lines.groupBy("file_name").agg(F.count("*").alias("lines")))
     ends = with_running_sum(sizes, [], ["file_name"], F.col("lines"), "end")
-    starts = materialize(ends.select("file_name", (F.col("end") - F.col("lines")).alias("start")))
+    return materialize(ends.select("file_name", (F.col("end") - F.col("lines")).alias("start")))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Adds `file_line_no`, and `line_no` as if the files were joined in order of their names."""
     return (
         with_row_number(lines, ["file_name"], ["line_id"], "file_line_no")
-        .join(starts, "file_name")
+        .join(file_starts(lines), "file_name")
         .withColumn("line_no", F.col("start") + F.col("file_line_no"))
         .select(*lines.columns, "file_line_no", "line_no")
     )
@@ -54,7 +58,7 @@ def _is_nth_match(every: int) -> Column:
 
 
 def trial_log(lines: DataFrame, n: int = TRIAL_LINES, every: int = RELABEL_EVERY) -> DataFrame:
-    """The first `n` lines, with every so-manieth valid status 200 rewritten and marked `changed`."""
+    """The first `n` lines, with one valid status 200 in `every` rewritten and marked `changed`."""
     so_far = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     line = F.coalesce("line", F.lit(""))
     rewritten = F.when(F.col("changed"), log_line.with_status(line, NEW_STATUS)).otherwise(line)

@@ -10,6 +10,7 @@ from accesslens.sources.requests import log_requests
 from accesslens.sources.workspace import materialize
 
 CLUSTERS = 5
+_SHARES = ("error_share", "resource_share", "non_get_share")
 
 
 def client_behaviour(requests: DataFrame) -> DataFrame:
@@ -51,12 +52,13 @@ def cluster_clients(requests: DataFrame, k: int = CLUSTERS, seed: int = 0) -> Da
     weighted by their hosts.
     """
     hosts = materialize(client_behaviour(requests))
-    if hosts.isEmpty():
+    points = materialize(hosts.groupBy("requests", *_SHARES).agg(F.count("*").alias("hosts")))
+    if points.count() < 2:
         return hosts.withColumn("cluster", F.lit(0))
-    features = [F.log("requests"), F.col("error_share"), F.col("resource_share"), F.col("non_get_share")]
+    features = [F.log("requests"), *map(F.col, _SHARES)]
     point = array_to_vector(F.array(*_standardised(hosts, features)))
-    points = materialize(hosts.groupBy(hosts.drop("host").columns).agg(F.count("*").alias("hosts")))
-    k_means = KMeans(k=k, seed=seed, featuresCol="point", weightCol="hosts", predictionCol="cluster", maxIter=50, tol=1e-3)
+    columns = {"featuresCol": "point", "weightCol": "hosts", "predictionCol": "cluster"}
+    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, **columns)
     model = k_means.fit(points.withColumn("point", point))
     return model.transform(hosts.withColumn("point", point)).drop("point")
 
