@@ -30,7 +30,7 @@ from accesslens.streaming.idle_timeout import CountsWithTimeout
 from accesslens.streaming.monitor import run_monitor, start_live_metrics
 from accesslens.streaming.publisher import publish_logs
 from accesslens.streaming.retries import RetryRecovery
-from accesslens.streaming.runner import await_all
+from accesslens.streaming.runner import run_to_end
 
 _FILES_HELP = "a log file, a folder of logs or a glob"
 _TOPICS_HELP = "a folder, or kafka://host:port"
@@ -64,8 +64,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the raw stream into messages with all-time totals."""
     source, target = open_topics(spark, args.source), open_topics(spark, args.target)
-    query = start_analyser(source, args.pattern, target, args.topic, args.state, _pace(args))
-    query.awaitTermination()
+    run_to_end(start_analyser, source, args.pattern, target, args.topic, args.state, _pace(args))
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,7 +73,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.documents:
         consumer.seed(spark.read.schema(schemas.STORED_DOCUMENTS).parquet(args.documents))
     messages = open_topics(spark, args.source).stream_messages(args.pattern, _pace(args))
-    consumer.start(messages, _pace(args)).awaitTermination()
+    run_to_end(consumer.start, messages, _pace(args))
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,7 +83,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a store current as log files arrive, in a single query."""
-    start_live_metrics(spark, args.files, args.store, _pace(args), args.topic).awaitTermination()
+    run_to_end(start_live_metrics, spark, args.files, args.store, _pace(args), args.topic)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,13 +98,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     records = open_topics(spark, args.source).stream_records(args.pattern, _pace(args))
     requests = parse_records(records)
     if args.watcher in _WATCHERS:
-        started = _WATCHERS[args.watcher](spark, args.folder).start(requests, _pace(args))
+        run_to_end(_WATCHERS[args.watcher](spark, args.folder).start, requests, _pace(args))
     elif args.history:
         job = _WATCHERS_WITH_HISTORY[args.watcher](spark, args.folder)
-        started = job.start(archived_requests(spark, args.history), requests, _pace(args))
+        run_to_end(job.start, archived_requests(spark, args.history), requests, _pace(args))
     else:
         raise SystemExit(f"{args.watcher} needs --history")
-    await_all(started if isinstance(started, list) else [started])
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:

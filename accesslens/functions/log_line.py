@@ -68,6 +68,11 @@ def referrer(line: Column) -> Column:
     return F.regexp_extract(line, ENTRY + r' "([^"]*)"', 1)
 
 
+def server(file_name: Column | str) -> Column:
+    """The server that wrote a log named `server/file`."""
+    return F.substring_index(file_name, "/", 1)
+
+
 def with_status(line: Column, status: int) -> Column:
     """The line with its three status digits replaced and every other character kept."""
     return F.regexp_replace(line, rf"({THROUGH_REQUEST}) \d{{3}} ", f"$1 {status:03d} ")

@@ -23,6 +23,11 @@ class TotalsText:
     entry_closing: str
     closing: str
 
+    @property
+    def empty(self) -> str:
+        """The text of a list without entries."""
+        return self.opening + self.closing
+
     def is_well_formed(self, text: Column) -> Column:
         """Whether the whole text is a list of zero or more entries. Never null."""
         entry = (
@@ -38,8 +43,9 @@ class TotalsText:
         before = len(self.opening + self.entry_opening)
         after = len(self.entry_closing + self.closing)
         body = F.substring(text, before + 1, F.length(text) - before - after)
-        between = re.escape(f"{self.entry_closing}, {self.entry_opening}")
-        return F.when(text != self.opening + self.closing, F.split(body, between))
+        # Splitting at a single character spares Spark from compiling a pattern for every row.
+        spaced = F.replace(body, F.lit(f"{self.entry_closing}, {self.entry_opening}"), F.lit(" "))
+        return F.when(text != self.empty, F.split(spaced, " "))
 
     def key(self, entry: Column) -> Column:
         """Everything before the entry's last separator."""

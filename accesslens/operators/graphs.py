@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.session import shuffle_partitions
 from accesslens.sources.workspace import materialize
 
 MIN_EDGES_PER_SHARD = 100_000
@@ -24,7 +25,7 @@ class ShardedEdges:
 
     def __init__(self, edges: DataFrame):
         self.edges = materialize(edges)
-        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(edges.sparkSession)
         total = self.edges.count()
         per_shard = max(MIN_EDGES_PER_SHARD, total // partitions)
         self._hubs = None
@@ -95,24 +96,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_undirected(edges))
     while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("src", "dst")]
-        merge = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("component")))
+        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        renamed = edges.join(merge.toDF("src", "new_src"), "src").join(merge.toDF("dst", "new_dst"), "dst")
-        edges = materialize(_undirected(renamed.select("new_src", "new_dst").toDF("src", "dst")))
+        renamed = (
+            edges.join(merge.toDF("src", "new_src"), "src")
+            .join(merge.toDF("dst", "new_dst"), "dst")
+            .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        )
+        edges = materialize(_undirected(renamed))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = materialize(
-            merge.join(later, "component", "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
-        )
+        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `component` it joins: itself or a neighbour, whichever hashes lowest."""
+    ends = ["src", "dst"]
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
+    return (
+        edges.withColumn("node", F.explode(F.array(*ends)))
+        .groupBy("node")
+        .agg(F.min(F.least(*ranked))["node"].alias("component"))
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()

@@ -22,7 +22,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def effective_messages(messages: DataFrame) -> DataFrame:
     """The usable messages that name at least one key. An empty list never clears anything."""
-    return messages.where(F.col("payload") != PAYLOAD.opening + PAYLOAD.closing).where(_is_usable())
+    return messages.where(F.col("payload") != PAYLOAD.empty).where(_is_usable())
 
 
 def _entries(messages: DataFrame) -> DataFrame:

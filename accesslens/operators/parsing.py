@@ -1,8 +1,7 @@
 """From lines to requests. Every function here works on tables and on streams alike.
 
-Spark pushes a filter below the projection that computes its column, and so evaluates an
-expensive expression once for the filter and again for the result. It cannot push a filter below
-`explode`, which is why the line pattern and the time parser are each wrapped in one.
+Exploding a line's matches, of which there is at most one, both drops invalid lines and yields the
+entry of valid ones. The pattern thus runs once per line, however many fields and filters use it.
 """
 
 from functools import reduce
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import clock, log_line
+from accesslens.functions.planning import computed_once
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def is_complete() -> Column:
 def with_second(requests: DataFrame) -> DataFrame:
     """Adds the request time as `second`, counted from the epoch; null if it is unreadable."""
     second = F.unix_seconds(clock.request_time(F.col("time_raw")))
-    return requests.withColumn("second", F.explode(F.array(second)))
+    return requests.withColumn("second", computed_once(second))
 
 
 def timed(requests: DataFrame) -> DataFrame:

@@ -15,8 +15,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from accesslens.functions.planning import computed_once
+from accesslens.session import shuffle_partitions
+
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 2**17
+MIN_ROWS_PER_CUT = 50
 
 
 def with_running_sum(
@@ -63,20 +67,33 @@ def with_next(
     return with_previous(rows.withColumns(backwards), keys, list(backwards), value, name).drop(*backwards)
 
 
-def with_chunk(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_chunk(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    min_rows_per_cut: int = MIN_ROWS_PER_CUT,
+) -> DataFrame:
     """Adds a number that never falls along a key's rows and that few of them share."""
-    return _chunks(rows, keys, order).select(*rows.columns, F.col("_chunk").alias(name))
+    chunks = _chunks(rows, keys, order, min_rows_per_cut)
+    return chunks.select(*rows.columns, F.col("_chunk").alias(name))
 
 
-def _chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_rows_per_cut: int = MIN_ROWS_PER_CUT,
+) -> DataFrame:
     """Adds `_is_split`, and `_chunk`: the number of the key's cuts at or before the row."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
+    total = rows.count()
+    partitions = shuffle_partitions(rows.sparkSession)
+    wanted = min(CUTS_PER_PARTITION * partitions, total // min_rows_per_cut + 1, MAX_CUTS)
     position = F.struct(*order)
 
     # Drawing by hash gives the same cuts each time they are computed, also after a lost executor.
     draw = F.xxhash64(*keys, *order)
-    stride = max(1, rows.count() // (2 * wanted))
+    stride = max(1, total // (2 * wanted))
     drawn = rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw, *keys, *order).limit(wanted)
     sorted_cuts = F.sort_array(F.collect_list(position)).alias("_cuts")
     if keys:
@@ -86,13 +103,14 @@ def _chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     else:
         rows = rows.withColumn("_cuts", drawn.agg(sorted_cuts).scalar())
 
-    # A binary search, unrolled so that it compiles into the scan's stage.
+    # A binary search, unrolled so that it compiles into the scan's stage. Were Spark to inline its
+    # steps into a later join key, planning would take time exponential in their number.
     rows = rows.withColumns({"_is_split": F.col("_cuts").isNotNull(), "_chunk": F.lit(0)})
     for bit in reversed(range(wanted.bit_length())):
         further = F.col("_chunk") + 2**bit
         passed = F.get("_cuts", further - 1) <= position
         rows = rows.withColumn("_chunk", F.when(passed, further).otherwise(F.col("_chunk")))
-    return rows.drop("_cuts", "_key_hash")
+    return rows.withColumn("_chunk", computed_once(F.col("_chunk"))).drop("_cuts", "_key_hash")
 
 
 def _in_chunk(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

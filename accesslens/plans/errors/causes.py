@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions import urls
+from accesslens.functions import log_line, urls
 from accesslens.functions.clock import utc_day
 from accesslens.functions.numbers import wide
 from accesslens.functions.status import is_server_error
@@ -32,7 +32,7 @@ def failure_slices(requests: DataFrame) -> DataFrame:
             "method",
             "protocol",
             urls.section("resource").alias("section"),
-            F.substring_index("file_name", "/", 1).alias("server"),
+            log_line.server("file_name").alias("server"),
         )
         .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures"))
         .withColumn("day", F.col("day").cast("string"))
@@ -82,3 +82,35 @@ def _slice_name(attributes: tuple[str, ...]) -> Column:
 def error_cause_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to likely causes: days, methods, protocols, sections and servers that fail together."""
     return failure_slices(log_requests(spark, data_dir))
+
+
+def compare_servers(requests: DataFrame) -> DataFrame:
+    """Each server's failures against those that the other servers' rates predict for its routes.
+
+    A server that merely serves the failing routes is thus told from one that is itself at fault.
+    `excess` is the difference in standard deviations. Routes that only one server has are expected
+    to fail as they do.
+    """
+    sums = [F.sum(name).alias(name) for name in ("requests", "failures")]
+    served = materialize(
+        requests.groupBy(
+            log_line.server("file_name").alias("server"), urls.route("resource").alias("route")
+        ).agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures"))
+    )
+    routes = materialize(served.groupBy("route").agg(*sums))
+    rate_elsewhere = F.try_divide(
+        F.col("route_failures") - F.col("failures"), F.col("route_requests") - F.col("requests")
+    )
+    predicted = F.coalesce(rate_elsewhere * F.col("requests"), "failures")
+    expected = F.col("expected_failures")
+    return (
+        served.join(routes.toDF("route", "route_requests", "route_failures"), "route")
+        .groupBy("server")
+        .agg(*sums, F.sum(predicted).alias("expected_failures"))
+        .withColumn("excess", (F.col("failures") - expected) / F.sqrt(expected + 1))
+    )
+
+
+def server_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the servers that fail more than their mix of requests explains."""
+    return compare_servers(log_requests(spark, data_dir))

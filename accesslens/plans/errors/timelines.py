@@ -1,18 +1,19 @@
-"""Errors over time: the hourly rate, spikes and outages."""
+"""Errors hour by hour: their rate, their spikes and when they set in."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accesslens.functions import urls
 from accesslens.functions.clock import DAY, HOUR, round_down
-from accesslens.functions.status import error_counts, is_error, is_server_error
+from accesslens.functions.numbers import wide
+from accesslens.functions.status import error_counts, is_error
 from accesslens.operators.parsing import timed
-from accesslens.operators.sequences import with_next
+from accesslens.operators.ranking import top_per_group
 from accesslens.sources.requests import log_requests
-from accesslens.sources.workspace import materialize
 
 SPIKE_MIN_ERRORS = 3
 SPIKE_FACTOR = 5
-OUTAGE_MIN_FAILURES = 3
+ONSET_MIN_ERRORS = 5
 
 
 def hourly_timeline(requests: DataFrame) -> DataFrame:
@@ -69,32 +70,36 @@ def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_spikes(log_requests(spark, data_dir))
 
 
-def find_outages(requests: DataFrame, min_failures: int = OUTAGE_MIN_FAILURES) -> DataFrame:
-    """Unbroken runs of server errors in each resource's requests, and when they ended.
+def find_onsets(requests: DataFrame, min_errors: int = ONSET_MIN_ERRORS) -> DataFrame:
+    """For each path that has got much worse and stayed so, the hour since which it has.
 
-    The failures of a run all have the same next working request, which serves as the run's key.
+    That is the hour before which the path's errors lag furthest behind an even spread over its
+    requests (the CUSUM estimate of a change point). The rate must have at least doubled there,
+    counting one error more before it, so that a few lucky first requests are no onset.
     """
-    failed_host = F.when(is_server_error(), F.col("host")).alias("failed_host")
-    attempts = materialize(timed(requests).select("resource", "second", "line_id", failed_host))
-    position = F.struct("second", "line_id")
-    working = F.when(F.col("failed_host").isNull(), position)
+    path = Window.partitionBy("path")
+    earlier = path.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    sides = {}
+    for name in ("requests", "errors"):
+        sides[f"{name}_before"] = F.sum(name).over(earlier)
+        sides[f"{name}_since"] = F.sum(name).over(path) - F.sum(name).over(earlier)
+    since = wide("errors_since") * F.col("requests_before")
+    lag = since - wide("errors_before") * F.col("requests_since")
+    has_doubled = since >= (wide("errors_before") + 1) * F.col("requests_since") * 2
+    splits = (
+        timed(requests)
+        .groupBy(urls.path("resource").alias("path"), round_down(F.col("second"), HOUR).alias("hour"))
+        .agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors"))
+        .withColumns(sides)
+        .withColumn("lag", lag)
+    )
     return (
-        with_next(attempts, ["resource"], ["second", "line_id"], working, "recovery")
-        .where(F.col("failed_host").isNotNull())
-        .groupBy("resource", "recovery")
-        .agg(
-            F.min(position)["line_id"].alias("first_line_id"),
-            F.timestamp_seconds(F.min("second")).alias("started_at"),
-            F.timestamp_seconds(F.max("second")).alias("last_failure_at"),
-            F.count("*").alias("failures"),
-            F.count_distinct("failed_host").alias("hosts"),
-        )
-        .where(F.col("failures") >= min_failures)
-        .withColumn("ended_at", F.timestamp_seconds("recovery.second"))
-        .drop("recovery")
+        top_per_group(splits, ["path"], "lag", "hour", k=1)
+        .where((F.col("errors_since") >= min_errors) & has_doubled)
+        .select("path", F.timestamp_seconds("hour").alias("since"), *sides)
     )
 
 
-def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every outage of a resource: how long it was, whom it hit and when it ended."""
-    return find_outages(log_requests(spark, data_dir))
+def error_onsets(spark: SparkSession, data_dir: str, min_errors: int = ONSET_MIN_ERRORS) -> DataFrame:
+    """Tell since when each newly failing path has been failing, to match it with a deployment."""
+    return find_onsets(log_requests(spark, data_dir), min_errors)

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
+from accesslens.functions.clock import DAY, HOUR, round_down
 from accesslens.functions.status import is_error
-from accesslens.operators.parsing import parse_allowing_dash_size, parse_lines
+from accesslens.operators.parsing import parse_allowing_dash_size, parse_lines, timed
+from accesslens.sources.requests import log_requests
 from accesslens.sources.tables import read_table
 
+SILENCE = 2 * HOUR
+# A jump of a year or more comes from a wrong clock and is no silence.
+CLOCK_FAULT = 365 * DAY
+
 
 def verdicts_per_file(lines: DataFrame) -> DataFrame:
     """Counts each file's lines by `verdict`: `valid`, or the reason for which they are dropped."""
@@ -47,3 +53,29 @@ def errors_without_size(lines: DataFrame) -> DataFrame:
 def hidden_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's blind spot: errors it never counts because they were sent without a body."""
     return errors_without_size(read_table(spark, data_dir, "log_lines"))
+
+
+def find_silences(requests: DataFrame, longer_than: int = SILENCE) -> DataFrame:
+    """Pauses of more than `longer_than` seconds between two consecutive requests of a server.
+
+    No such pause fits inside a slot of that length, so only each slot's ends are compared.
+    """
+    slot = round_down(F.col("second"), longer_than).alias("slot")
+    silent_from = F.lag("last").over(Window.partitionBy("server").orderBy("slot"))
+    return (
+        timed(requests)
+        .groupBy(log_line.server("file_name").alias("server"), slot)
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
+        .select(
+            "server",
+            F.timestamp_seconds(silent_from).alias("silent_from"),
+            F.timestamp_seconds("first").alias("silent_until"),
+            (F.col("first") - silent_from).alias("seconds"),
+        )
+        .where((F.col("seconds") > longer_than) & (F.col("seconds") < CLOCK_FAULT))
+    )
+
+
+def log_silences(spark: SparkSession, data_dir: str, longer_than: int = SILENCE) -> DataFrame:
+    """Find when a server logged nothing at all: a server that is down reports no errors."""
+    return find_silences(log_requests(spark, data_dir), longer_than)

@@ -15,17 +15,17 @@ MIN_TEMPLATE_LINES = 3
 # The parts of a line that vary, and what stands for them. They are replaced in this order.
 _MASKS = (
     (r"\t", "<tab> "),
-    (r"(?<!\S)(?=\S*?[\x00-\x1f\x7f\uFFFD])\S+", "<binary>"),
+    (r"(?<![^ ])(?=[^ ]*?[\x00-\x1f\x7f\uFFFD])[^ ]+", "<binary>"),
     (r"(?:\\x\p{XDigit}{2})++", "<escaped>"),
-    (r"\[[\w:/]++ [+-]\d{4}\]", "[<time>]"),
-    (r"\[\d[\w:/]*+(?: [+-]?\d*)?\z", "[<time>"),
-    (r"\d{4}-\d\d-\d\d[T ][\d:.]++(?:Z|[+-][\d:]++)?", "<time>"),
+    (r"\[[\w:/]++ [+-]\d{4}\]", "[<time> <zone>]"),
+    (r"\[\d[\w:/]*+(?:(?=\])|(?: [+-]?\d*)?\z)", "[<time>"),
+    (r"\d{4}-\d\d-\d\d[T ][\d:.]++(?:Z|[+-][\d:]++)?", "<timestamp>"),
     (r"(?<!\S)\S++ \S++ \S++(?= \[<time>)", "<client>"),
-    (r'(?<=[\d-]) "[^"]*+" "[^"]*+"', ' "<referrer>" "<agent>"'),
+    (r'(?<=[\d-]) "[^"]*+" "(?:[^"\\]|\\.)*+"', ' "<referrer>" "<agent>"'),
     (r"\b(?:GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS|CONNECT|TRACE)\b", "<method>"),
     (r"\bHTTP/[\d.]++", "<protocol>"),
-    (r'(?<![^\s"=])(?:https?:/)?/[^\s"<]*+', "<path>"),
-    (r"(?<![\w.:-])[\w-]++(?:[.:]++[\w-]++){2,}+", "<host>"),
+    (r'(?<![^\s"=])(?:https?:/)?/(?:[^\s"<]|"(?=[^\s<,}]))*+', "<path>"),
+    (r"(?<![\w.:-])[\w-]++(?:[.:]++[\w-]++){2,}+", "<name>"),
     (r"(?<!\w)(?=\w*?\d)\w+", "<n>"),
 )
 

@@ -22,6 +22,19 @@ def merge_latest(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_table(merged, f"{output_folder(spark, output, 'merge_latest')}/totals")
 
 
+def upsert_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the change log to a metric store without rewriting it; returns the store.
+
+    A new store starts from the stored documents. Applying the same changes again has no effect.
+    """
+    store = metric_store(spark, output_folder(spark, output, "upsert_metrics"))
+    documents = read_table(spark, data_dir, "stored_documents")
+    store.seed(stored_totals(documents).withColumn("seq", F.lit(None)))
+    changes = current_totals(read_table(spark, data_dir, "metric_updates"))
+    store.upsert(changes, store.next_batch_id())
+    return store.current()
+
+
 def compact_store(store: KeyedTable) -> DataFrame:
     """Compacts a metric store, and returns its rows with the number of `versions` each replaces."""
     current = materialize(current_totals(store.history()))

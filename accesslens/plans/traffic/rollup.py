@@ -70,15 +70,12 @@ class DailyRollup:
 
 
 def _with_subtotals(per_client: DataFrame) -> DataFrame:
+    """The summary rows of all four levels. Sums are taken per cell first; only hosts cannot be."""
+    levels = [_CELL, ["request_day", "section"], ["request_day", "status_class"], ["request_day"]]
     sums = [F.sum(name).alias(name) for name in ("requests", "bytes_sent")]
-    levels = [["section", "status_class"], ["section"], ["status_class"], []]
-    return (
-        per_client.groupingSets([["request_day", "host", *level] for level in levels], *_CELL, "host")
-        .agg(*sums)
-        .fillna(SUBTOTAL, ["section", "status_class"])
-        .groupBy(_CELL)
-        .agg(F.count("*").alias("hosts"), *sums)
-    )
+    traffic = per_client.groupBy(_CELL).agg(*sums).groupingSets(levels, *_CELL).agg(*sums)
+    hosts = per_client.groupingSets(levels, *_CELL).agg(F.count_distinct("host").alias("hosts"))
+    return traffic.fillna(SUBTOTAL).join(hosts.fillna(SUBTOTAL), _CELL)
 
 
 def daily_traffic_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

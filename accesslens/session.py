@@ -17,3 +17,9 @@ def build_session(app_name: str = "accesslens") -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles, before small ones are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,11 +8,15 @@ file can only be written by one task. Readers put such parts back together.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accesslens.functions.planning import position_in_task
+from accesslens.operators.joins import broadcast_if_small
 from accesslens.operators.sequences import with_chunk
 from accesslens.sources import filesystem
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.workspace import materialize
 
+MIN_LINES_PER_PART = 10_000
+
 _PART_OF_LOG = r"(?s)(?:^|/)log=([^/]*)\.(\d+)/[^/]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -24,9 +28,8 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_log_files(spark: SparkSession, path: str, pace: Pace = DRAIN) -> DataFrame:
     """Every `line` of the logs in a folder or glob, as they arrive. Each file is read once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=pace.files_per_batch)
-    # Spark would otherwise skip files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").text(path).toDF("line")
+    reader = spark.readStream.options(recursiveFileLookup=True, **pace.file_options())
+    return reader.text(path).toDF("line")
 
 
 def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +44,7 @@ def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
         text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
+            position_in_task().alias("position"),
             F.col("value").alias("line"),
         )
     )
@@ -57,22 +60,21 @@ def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
         .withColumns(_log_and_part(F.col("uri"), _root_depth(spark, path)))
         .select("uri", "split_start", "file_name", (lines_before + 1 - F.col("first")).alias("shift"))
     )
-    return scanned.join(splits, ["uri", "split_start"]).select(
+    return scanned.join(broadcast_if_small(splits), ["uri", "split_start"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Writes `line` to a new folder, one file per partition, in the order of its rows."""
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    lines.withColumn("opens_file", opens_file).select(_file_text()).write.text(folder)
+    lines.withColumn("opens_file", position_in_task() == 0).select(_file_text()).write.text(folder)
 
 
 def write_log_files(lines: DataFrame, folder: str, order: str = "line_id") -> None:
     """Writes one log per `file_name` to a new folder, with its lines in `order`."""
     opens_file = F.row_number().over(Window.partitionBy("log").orderBy(order)) == 1
     (
-        with_chunk(lines, ["file_name"], [order], "part")
+        with_chunk(lines, ["file_name"], [order], "part", MIN_LINES_PER_PART)
         .withColumn("log", F.concat_ws(".", "file_name", "part"))
         .withColumn("opens_file", opens_file)
         .sortWithinPartitions("log", order)

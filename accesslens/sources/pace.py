@@ -21,6 +21,10 @@ class Pace:
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
+    def file_options(self) -> dict:
+        """The options for a file source. By default it would skip files a week behind the newest."""
+        return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+
     def trigger(self) -> dict:
         """The arguments for `DataStreamWriter.trigger`."""
         if self.interval_ms is None:

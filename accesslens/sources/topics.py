@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens import schemas
+from accesslens.functions.planning import position_in_task
 from accesslens.sources import filesystem
 from accesslens.sources.pace import DRAIN, Pace
 
@@ -28,8 +29,8 @@ def encode_line_no(line_no: Column) -> Column:
 
 
 def decode_line_no(key: Column) -> Column:
-    """The line number in a record's key."""
-    return F.conv(F.hex(key), 16, 10).cast("bigint")
+    """The line number in a record's key, or null if the key is something else."""
+    return F.when(F.length(key) <= 8, F.conv(F.hex(key), 16, 10)).try_cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,9 @@ class FolderTopics:
             published = self.published_lines().where(F.col("topic") == topic)
             lines = lines.join(published, ["file_name", "line_no", "line"], "left_anti")
             first_offset = self._read_records().agg(F.max("msg_offset") + 1).first()[0] or 0
-        # Each task is one sender. The low 33 bits of this id count the rows of a task.
-        position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        # Each task acts as one sender, with a partition of its own.
         records = lines.select(
-            (position + first_offset).alias("msg_offset"),
+            (position_in_task() + first_offset).alias("msg_offset"),
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition_no"),
             F.current_timestamp().alias("msg_time"),
@@ -101,8 +101,8 @@ class FolderTopics:
     def _stream(self, schema: str, pace: Pace) -> DataFrame:
         # A stream accepts a single file only by way of a pattern.
         parent, slash, name = self._existing_path().rpartition("/")
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-        return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
+        reader = self.spark.readStream.schema(schema).options(**pace.file_options())
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
 
     def _existing_path(self) -> str:
         pattern = filesystem.literal(self.path.rstrip("/"))

@@ -13,7 +13,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 # A window is bad if it has this many failures and they are this share of its requests.
 WINDOW_SECONDS = 300
@@ -73,5 +73,5 @@ class ErrorAlerts:
 def stream_error_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per incident in the raw stream; returns the alerts that stand at its end."""
     job = ErrorAlerts(spark, output_folder(spark, output, "stream_error_alerts"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.alerts.read()

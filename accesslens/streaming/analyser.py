@@ -13,7 +13,7 @@ from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.tables import table_path
 from accesslens.sources.topics import FolderTopics, Topics
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 
 def batch_messages(changed: DataFrame, batch_id: int, topic: str, k: int = metrics.TOP_K) -> DataFrame:
@@ -42,7 +42,9 @@ def start_analyser(
         raise ValueError("The topic pattern, the output topic and the state folder are all required.")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        target.publish_messages(batch_messages(changed, batch_id, topic, k))
+        with cached(batch_messages(changed, batch_id, topic, k).coalesce(1)) as messages:
+            if messages.count():
+                target.publish_messages(messages)
 
     target.create()
     totals = count_metrics(parse_records(source.stream_records(pattern, pace)))
@@ -60,5 +62,5 @@ def analyse_raw_stream(
     folder = output_folder(spark, output, "analyse_raw_stream")
     source = FolderTopics(spark, table_path(data_dir, "raw_records"))
     target = FolderTopics(spark, f"{folder}/messages")
-    start_analyser(source, pattern, target, topic, folder).awaitTermination()
+    run_to_end(start_analyser, source, pattern, target, topic, folder)
     return report(latest_totals(target.published_messages()).select("metric", "metric_key", "total"))

@@ -10,7 +10,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import archived_requests, streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 _KEY = ["metric", "metric_key"]
 _SCHEMA = "metric STRING, metric_key STRING, archived BIGINT, total BIGINT"
@@ -44,5 +44,5 @@ class BootstrappedTotals:
 def stream_bootstrapped_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the raw stream on top of the archive; returns the six all-time reports."""
     job = BootstrappedTotals(spark, output_folder(spark, output, "stream_bootstrapped_metrics"))
-    job.start(archived_requests(spark, data_dir), streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))
     return report(job.store.current())

@@ -13,7 +13,7 @@ from accesslens.sources.stores import metric_store
 from accesslens.sources.tables import read_table, table_path
 from accesslens.sources.topics import FolderTopics
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import cached, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 
 class Consumer:
@@ -47,5 +47,5 @@ def store_result_stream(spark: SparkSession, data_dir: str, output: str | None =
     consumer = Consumer(spark, output_folder(spark, output, "store_result_stream"))
     consumer.seed(read_table(spark, data_dir, "stored_documents"))
     messages = FolderTopics(spark, table_path(data_dir, "result_records")).stream_messages()
-    consumer.start(messages).awaitTermination()
+    run_to_end(consumer.start, messages)
     return consumer.store.current()

@@ -8,7 +8,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 # One of Spark's bitmaps holds 2**15 positions.
 _BITMAP_BITS = 15
@@ -51,5 +51,5 @@ class DeduplicatedStatusCounts:
 def stream_deduplicated_status_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each record of the raw stream once, and show how much redelivery would add."""
     job = DeduplicatedStatusCounts(spark, output_folder(spark, output, "stream_deduplicated_status_counts"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.totals.read()

@@ -11,7 +11,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import await_all, start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 WINDOW = "10 minutes"
 SLIDE = "5 minutes"
@@ -70,5 +70,5 @@ class WindowedErrorRates:
 def stream_windowed_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw stream's error rate in ten-minute windows that start every five minutes."""
     job = WindowedErrorRates(spark, output_folder(spark, output, "stream_windowed_error_rates"))
-    await_all(job.start(streamed_requests(spark, data_dir)))
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.windows.current()

@@ -10,7 +10,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import archived_requests, streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 _KIND = ["path", "status"]
 _KIND_SCHEMA = "path STRING, status INT"
@@ -53,5 +53,5 @@ class FirstSeenErrors:
 def stream_first_seen_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each kind of error in the raw stream that the archive lacks; returns those kinds."""
     job = FirstSeenErrors(spark, output_folder(spark, output, "stream_first_seen_errors"))
-    job.start(archived_requests(spark, data_dir), streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))
     return job.kinds.current()

@@ -11,7 +11,7 @@ from accesslens.sources.batch_tables import BatchTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 # With 1,000 counters an estimate is at most 0.1% of the metric's total too high.
 COUNTERS = 1_000
@@ -75,5 +75,5 @@ class HeavyHitters:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track the raw stream's busiest clients and resources with state that does not grow."""
     job = HeavyHitters(spark, output_folder(spark, output, "approx_heavy_hitters"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.report()

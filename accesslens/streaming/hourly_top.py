@@ -13,7 +13,7 @@ from accesslens.sources.batch_tables import KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import cached, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 
 class HourlyTopErrors:
@@ -52,5 +52,5 @@ class HourlyTopErrors:
 def stream_hourly_top_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the ten most failing resources of each hour of the raw stream."""
     job = HourlyTopErrors(spark, output_folder(spark, output, "stream_hourly_top_errors"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.lists.current()

@@ -12,7 +12,7 @@ from accesslens.sources.batch_tables import KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import cached, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 IDLE_SECONDS = 300
 _TAGS = (metrics.ALL_STATUSES, *metrics.RANKED_METRICS)
@@ -84,5 +84,5 @@ class CountsWithTimeout:
 def stream_counts_with_timeout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the raw stream's keys afresh after 300 idle seconds; returns every stretch."""
     job = CountsWithTimeout(spark, output_folder(spark, output, "stream_counts_with_timeout"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.stretches().drop("finished")

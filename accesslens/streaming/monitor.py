@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.metrics import ALL_METRICS, RANKED_METRICS, RAW_TOPIC, RESULT_TOPIC, STATUS_METRICS
+from accesslens.metrics import (
+    ALL_METRICS,
+    RANKED_METRICS,
+    RAW_TOPIC,
+    RESULT_TOPIC,
+    STATUS_METRICS,
+    TOP_K,
+)
 from accesslens.operators.counting import count_metrics
 from accesslens.operators.parsing import parse_valid
 from accesslens.operators.ranking import report
@@ -14,12 +21,13 @@ from accesslens.sources.log_files import stream_log_files
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.stores import metric_store
+from accesslens.sources.tables import table_path
 from accesslens.sources.topics import FolderTopics
 from accesslens.sources.workspace import output_folder
 from accesslens.streaming.analyser import start_analyser
 from accesslens.streaming.consumer import Consumer
 from accesslens.streaming.publisher import publish_logs
-from accesslens.streaming.runner import start_query
+from accesslens.streaming.runner import run_to_end, start_query
 
 
 def run_monitor(spark: SparkSession, files: str, folder: str) -> DataFrame:
@@ -27,12 +35,26 @@ def run_monitor(spark: SparkSession, files: str, folder: str) -> DataFrame:
 
     Every stage runs until it is drained. A later run on the same folder handles only new lines.
     """
-    raw, results = FolderTopics(spark, f"{folder}/raw"), FolderTopics(spark, f"{folder}/results")
-    consumer = Consumer(spark, f"{folder}/store")
+    raw = FolderTopics(spark, f"{folder}/raw")
     publish_logs(files, raw, RAW_TOPIC)
-    start_analyser(raw, RAW_TOPIC, results, RESULT_TOPIC, f"{folder}/analyser").awaitTermination()
-    consumer.start(results.stream_messages(RESULT_TOPIC)).awaitTermination()
-    return report(consumer.store.current().drop("seq"), within=["topic"])
+    return _analyse_and_store(raw, folder, TOP_K)
+
+
+def _analyse_and_store(raw: FolderTopics, folder: str, k: int) -> DataFrame:
+    results = FolderTopics(raw.spark, f"{folder}/results")
+    state, consumer = f"{folder}/analyser", Consumer(raw.spark, f"{folder}/store")
+    run_to_end(start_analyser, raw, RAW_TOPIC, results, RESULT_TOPIC, state, k=k)
+    run_to_end(consumer.start, results.stream_messages(RESULT_TOPIC))
+    return report(consumer.store.current().drop("seq"), within=["topic"], k=k)
+
+
+def running_top_k(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = TOP_K
+) -> DataFrame:
+    """Keep exact top lists of any length in a store that is sent only each batch's leaders."""
+    raw = FolderTopics(spark, table_path(data_dir, "raw_records"))
+    reports = _analyse_and_store(raw, output_folder(spark, output, "running_top_k"), k)
+    return reports.where(F.col("metric").isin(*RANKED_METRICS))
 
 
 def start_totals(
@@ -59,7 +81,7 @@ def start_live_metrics(
 
 
 def _drained_totals(spark: SparkSession, data_dir: str, folder: str, tags: Sequence[str]) -> DataFrame:
-    start_totals(streamed_requests(spark, data_dir), folder, tags=tags).awaitTermination()
+    run_to_end(start_totals, streamed_requests(spark, data_dir), folder, tags=tags)
     return metric_store(spark, folder).current().select("metric", "metric_key", "total")
 
 

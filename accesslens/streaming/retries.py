@@ -11,7 +11,7 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import cached, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 RETRY_SECONDS = 300
 MAX_BROADCAST_FAILURES = 2_000_000
@@ -107,5 +107,5 @@ class RetryRecovery:
 def stream_retry_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow each server error of the raw stream: did a retry succeed within five minutes?"""
     job = RetryRecovery(spark, output_folder(spark, output, "stream_retry_recovery"))
-    job.start(streamed_requests(spark, data_dir)).awaitTermination()
+    run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.outcomes.current()

@@ -1,14 +1,21 @@
-"""Starting streaming queries."""
+"""Starting streaming queries and keeping them going."""
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.sources.pace import Pace
 
 BatchHandler = Callable[[DataFrame, int], None]
+Started = StreamingQuery | list[StreamingQuery]
+
+# Seconds to wait before each restart of a job that has failed.
+RESTART_PAUSES = (1, 10)
 
 # All-time totals outgrow the heap, so state goes to RocksDB unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -18,6 +25,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> StreamingQuery:
     """Hands each batch's new or changed rows to `handle`, with a checkpoint inside `folder`.
@@ -34,13 +43,29 @@ def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace
         return writer.start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Waits until all queries have ended. If one fails, stops the others and raises its error."""
+def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
+    """Starts a job with these arguments and waits until it has drained its input or is stopped.
+
+    A job that fails is restarted from its checkpoint, so its last batch is repeated and never
+    skipped. When the restarts are used up, the error is raised.
+    """
+    for pause in RESTART_PAUSES:
+        try:
+            return await_all(start(*args, **kwargs))
+        except StreamingQueryException as error:
+            _log.warning("Restarting in %s s after: %s", pause, error)
+            time.sleep(pause)
+    return await_all(start(*args, **kwargs))
+
+
+def await_all(started: Started) -> None:
+    """Waits until a job's queries have ended. If one fails, stops the rest and raises its error."""
+    running = started if isinstance(started, list) else [started]
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 

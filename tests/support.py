@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparisons of results. All log lines here are made up."""
 
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -128,6 +129,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Changes session settings for the length of a block."""

@@ -8,14 +8,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from accesslens import schemas
-from accesslens.functions.clock import DAY
+from accesslens.functions.clock import DAY, HOUR
 from accesslens.functions.log_line import FIELDS
 from accesslens.operators.parsing import parse_valid
 from accesslens.operators.ranking import report
 from accesslens.plans.clients.visits import last_success_before_errors, split_sessions
-from accesslens.plans.errors.timelines import find_outages
+from accesslens.plans.errors.causes import compare_servers
+from accesslens.plans.errors.outages import find_outages
+from accesslens.plans.errors.timelines import find_onsets
 from accesslens.plans.logs.ingest import export_access_log
 from accesslens.plans.logs.numbering import prepare_demo_log
+from accesslens.plans.logs.salvage import salvage
 from accesslens.plans.store.conversion import flatten_documents, unpack_metrics
 from accesslens.plans.store.dashboard import dashboard_tables
 from accesslens.plans.store.maintenance import compact_store, rebuild_metric_store
@@ -25,7 +28,7 @@ from accesslens.plans.traffic.rollup import DailyRollup
 from accesslens.sources.log_files import read_log_files
 from accesslens.sources.requests import archived_requests
 from accesslens.sources.stores import metric_store
-from tests.support import MONDAY, frame, line, moment, requests_frame, rows, sql_rows, write_tables
+from tests.support import MONDAY, frame, line, lines_frame, moment, requests_frame, rows, sql_rows, write_tables
 
 
 def test_exported_files_parse_back_to_the_exported_requests(spark, awkward_dir, tmp_path):
@@ -157,3 +160,37 @@ def test_an_idle_key_keeps_competing_for_the_top_list(spark):
         (date(2024, 3, 5), "a", 2, 1),
         (date(2024, 3, 9), "b", 3, None),
     ]
+
+
+def test_an_onset_is_a_lasting_rise_and_not_a_chronic_or_mended_fault(spark):
+    hours = range(20)
+    texts = [line("/broke", 500 if hour == 3 or hour >= 12 else 200, hour * HOUR) for hour in hours]
+    texts += [line("/mended", 500 if hour < 12 else 200, hour * HOUR) for hour in hours]
+    texts += [line("/chronic", 500 if hour % 2 else 200, hour * HOUR) for hour in hours]
+    onsets = find_onsets(requests_frame(spark, texts))
+    assert rows(onsets) == [("/broke", moment(12 * HOUR), 12, 8, 1, 8)]
+
+
+def test_a_server_is_not_blamed_for_serving_a_route_that_fails_everywhere(spark):
+    served = {
+        "unlucky/log": [line("/bad", 500)] * 30 + [line("/good")] * 10,
+        "healthy/log": [line("/bad", 500)] + [line("/good")] * 100,
+        "faulty/log": [line("/bad", 500)] + [line("/good", 500)] * 10,
+    }
+    lines = [(0, file_name, text) for file_name, texts in served.items() for text in texts]
+    compared = compare_servers(parse_valid(frame(spark, lines, schemas.LOG_LINES)))
+    assert rows(compared.where("excess > 3"), "server") == [("faulty",)]
+
+
+def test_salvage_names_its_repairs_and_leaves_other_lines_alone(spark):
+    # Damaged lines, made up for the test.
+    texts = [
+        line(),
+        line()[:40],
+        " site.example:443 " + line("/a", 404, size="-"),
+        line("/b").replace(" HTTP/1.1", "").replace('" ', '"\t'),
+    ]
+    assert rows(salvage(lines_frame(spark, texts)), "line_id", "repairs", "protocol", "bytes") == [
+        (3, "leading_space virtual_host dash_size", "HTTP/1.1", 0),
+        (4, "tabs no_protocol", "HTTP/0.9", 1),
+    ]

@@ -1,17 +1,21 @@
 """Every job whose result SQL can state, against that SQL."""
 
+import re
+
 import pytest
 
 from accesslens import catalog
 from accesslens.sql_specs import has_spec
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = catalog.jobs()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("EvalPython|Cartesian|NestedLoop", plan_of(result))
+    assert_matches_sql(result, data_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -134,8 +134,8 @@ def test_lines_of_one_shape_share_a_template(spark):
     texts += [line(f"/{n}?q", 404, n, f"10.0.0.{n}", size="-") for n in range(3)]
     texts += ["one odd remark", "another", None, line()]
     assert rows(mine_templates(lines_frame(spark, texts)), "example_line_id", "lines", "template") == [
-        (1, 4, "[warn] worker <n> lost <host>"),
-        (5, 3, '<client> [<time>] "<method> <path> <protocol>" <n> -'),
+        (1, 4, "[warn] worker <n> lost <name>"),
+        (5, 3, '<client> [<time> <zone>] "<method> <path> <protocol>" <n> -'),
         (8, 2, "<text>"),
         (10, 1, "<unreadable>"),
     ]

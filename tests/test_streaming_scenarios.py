@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from accesslens import schemas
 from accesslens.operators.parsing import parse_records
+from accesslens.sources.batch_tables import KeyedTable
 from accesslens.sources.pace import Pace
 from accesslens.sources.stores import metric_store
 from accesslens.sources.topics import FolderTopics
-from accesslens.streaming import retries
+from accesslens.streaming import retries, runner
 from accesslens.streaming.alerts import ErrorAlerts
 from accesslens.streaming.analyser import start_analyser
+from accesslens.streaming.consumer import store_result_stream
 from accesslens.streaming.first_seen import FirstSeenErrors
 from accesslens.streaming.hourly_top import HourlyTopErrors
 from accesslens.streaming.idle_timeout import CountsWithTimeout
@@ -142,6 +144,7 @@ def test_the_staged_monitor_equals_a_direct_count_across_runs(spark, awkward_dir
     run_monitor(spark, str(logs), folder)
     write_awkward_log(logs, 1)
     crash_once_after_batch(monkeypatch, 1)
+    monkeypatch.setattr(runner, "RESTART_PAUSES", ())
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         run_monitor(spark, str(logs), folder)
     write_awkward_log(logs, 2)
@@ -149,6 +152,19 @@ def test_the_staged_monitor_equals_a_direct_count_across_runs(spark, awkward_dir
     assert rows(run_monitor(spark, str(logs), folder)) == expected
 
 
+def test_a_failed_write_is_repeated_without_help(spark, awkward_dir, monkeypatch):
+    write, faults = KeyedTable.upsert, [OSError("made-up storage fault")]
+
+    def fail_once(table, changes, batch_id):
+        if batch_id == 0 and faults:
+            raise faults.pop()
+        write(table, changes, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", fail_once)
+    assert_matches_sql(store_result_stream(spark, awkward_dir), awkward_dir, "store_result_stream")
+    assert not faults
+
+
 def test_live_metrics_equal_a_direct_count_across_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     logs, folder = tmp_path / "logs", f"{tmp_path}/store"
     for part in range(3):
