@@ -21,8 +21,9 @@ def request_time(time_raw: Column) -> Column:
     return F.when(time_raw.rlike(_TIME_SHAPE), F.try_to_timestamp(time_raw, F.lit(_TIME_FORMAT)))
 
 
-def round_down(value: Column, step: int) -> Column:
+def round_down(value: Column | str, step: int) -> Column:
     """The largest multiple of `step` at or below a whole number, which may be negative."""
+    value = F.col(value) if isinstance(value, str) else value
     return value - F.pmod(value, F.lit(step))
 
 

@@ -7,7 +7,17 @@ such as the referrer and agent of the combined format, does not affect validity.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELDS = ("host", "ident", "user_id", "time_raw", "method", "resource", "protocol", "status", "bytes")
+FIELDS = (
+    "host",
+    "ident",
+    "user_id",
+    "time_raw",
+    "method",
+    "resource",
+    "protocol",
+    "status",
+    "bytes",
+)
 
 # The Common Log Format: host ident user [time] "method resource protocol" status size.
 # In Java patterns \S, \s, \w and \d are ASCII classes.

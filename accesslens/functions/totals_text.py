@@ -35,7 +35,8 @@ class TotalsText:
             rf"\d{{1,18}}{re.escape(self.entry_closing)}"
         )
         # Java matches a possessive group in a loop; a greedy one overflows the stack on long lists.
-        pattern = rf"^{re.escape(self.opening)}(?:{entry}(?:, {entry})*+)?{re.escape(self.closing)}\z"
+        entries = rf"(?:{entry}(?:, {entry})*+)?"
+        pattern = rf"^{re.escape(self.opening)}{entries}{re.escape(self.closing)}\z"
         return text.isNotNull() & text.rlike(pattern)
 
     def entries(self, text: Column) -> Column:

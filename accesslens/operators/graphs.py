@@ -40,10 +40,10 @@ class ShardedEdges:
         if self._hubs is None:
             return self.edges.join(nodes, "src")
         shards = F.coalesce("shards", F.lit(1))
-        edges = self.edges.join(self._hubs, "src", "left")
-        edges = edges.withColumn("shard", F.pmod(F.hash("dst"), shards)).drop("shards")
-        copies = nodes.join(self._hubs, "src", "left")
-        copies = copies.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("shards")
+        own_shard = F.pmod(F.xxhash64("dst"), shards).cast("int").alias("shard")
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+        edges = self.edges.join(self._hubs, "src", "left").select(*self.edges.columns, own_shard)
+        copies = nodes.join(self._hubs, "src", "left").select(*nodes.columns, every_shard)
         return edges.join(copies, ["src", "shard"]).drop("shard")
 
 
@@ -129,7 +129,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def shortest_routes(edges: DataFrame, origin: str) -> DataFrame:
-    """For every other `node` that `origin` leads to, the fewest `hops` and the node it is reached `via`.
+    """Every other `node` that `origin` leads to, its fewest `hops`, and its predecessor `via`.
 
     Among equally near predecessors, `via` is the first in sort order. The search is breadth-first
     and has no limit. Each job advances the frontier by several levels, and then drops the edges

@@ -28,8 +28,10 @@ def effective_messages(messages: DataFrame) -> DataFrame:
 def _entries(messages: DataFrame) -> DataFrame:
     """One row per entry of each effective message: `position`, `metric_key` and `total`."""
     entry = F.col("entry")
+    entries = F.posexplode(PAYLOAD.entries(F.col("payload"))).alias("position", "entry")
     return (
-        messages.select("*", F.posexplode(PAYLOAD.entries(F.col("payload"))).alias("position", "entry"))
+        effective_messages(messages)
+        .select("*", entries)
         .withColumns({"metric_key": PAYLOAD.key(entry), "total": PAYLOAD.total(entry)})
         .drop("payload", "entry")
     )
@@ -41,7 +43,7 @@ def unpack(messages: DataFrame) -> DataFrame:
     If a key repeats within a message, its last entry counts.
     """
     return (
-        _entries(effective_messages(messages))
+        _entries(messages)
         .groupBy("topic", "seq", "metric", "sent_at", "metric_key")
         .agg(F.max_by("total", "position").alias("total"))
     )
@@ -50,7 +52,7 @@ def unpack(messages: DataFrame) -> DataFrame:
 def latest_totals(messages: DataFrame) -> DataFrame:
     """Per topic, metric and key, the `total` and `seq` of the newest message that names it."""
     return (
-        _entries(effective_messages(messages))
+        _entries(messages)
         .groupBy("topic", "metric", "metric_key")
         .agg(F.max(F.struct("seq", "position", "total")).alias("newest"))
         .select("topic", "metric", "metric_key", "newest.total", "newest.seq")

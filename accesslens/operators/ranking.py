@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens import metrics
+from accesslens.functions.numbers import highest_first
 
 
-def with_place(
-    rows: DataFrame, group: Sequence[str | Column], count: str, key: str
-) -> DataFrame:
+def with_place(rows: DataFrame, group: Sequence[str | Column], count: str, key: str) -> DataFrame:
     """Adds `place`, counted from 1 within each group. Groups must be known to be small."""
     ranking = Window.partitionBy(*group).orderBy(F.desc(count), key)
     return rows.withColumn("place", F.row_number().over(ranking))
@@ -28,9 +27,9 @@ def top_per_group(
 
 
 def top(rows: DataFrame, count: str, key: str, k: int = metrics.TOP_K) -> DataFrame:
-    """The first `k` rows of the whole table, with their `place`."""
+    """The first `k` rows of the whole table, with their `place`. Each task passes on only k."""
     leaders = rows.orderBy(F.desc(count), key).limit(k)
-    ranked = F.struct(F.bitwise_not(count), key, F.struct(*rows.columns).alias("row"))
+    ranked = F.struct(highest_first(count, key), F.struct(*rows.columns).alias("row"))
     return (
         leaders.agg(F.sort_array(F.collect_list(ranked)).alias("leaders"))
         .select(F.posexplode("leaders").alias("index", "leader"))

@@ -64,7 +64,8 @@ def with_next(
 ) -> DataFrame:
     """Adds the first non-null `value` among the later rows of a key ordered by whole numbers."""
     backwards = {f"_back_{column}": F.bitwise_not(column) for column in order}
-    return with_previous(rows.withColumns(backwards), keys, list(backwards), value, name).drop(*backwards)
+    reversed_rows = rows.withColumns(backwards)
+    return with_previous(reversed_rows, keys, list(backwards), value, name).drop(*backwards)
 
 
 def with_chunk(

@@ -14,7 +14,8 @@ def totals_per_batch(updates: DataFrame) -> DataFrame:
 
 def current_totals(updates: DataFrame) -> DataFrame:
     """Each key's highest `seq`, its `total` there, and the number of `versions` it has had."""
-    return totals_per_batch(updates).groupBy(*KEY).agg(
+    versions = totals_per_batch(updates)
+    return versions.groupBy(*KEY).agg(
         F.max("seq").alias("seq"),
         F.max_by("total", "seq").alias("total"),
         F.count("*").alias("versions"),

@@ -24,7 +24,7 @@ def split_sessions(requests: DataFrame, max_pause: int = VISIT_PAUSE) -> DataFra
     request = F.struct("second", "line_id", "resource", is_error().alias("is_error"))
     slots = (
         timed(requests)
-        .groupBy("host", round_down(F.col("second"), max_pause).alias("slot"))
+        .groupBy("host", round_down("second", max_pause).alias("slot"))
         .agg(
             F.count("*").alias("requests"),
             F.count_if(is_error()).alias("errors"),
@@ -73,6 +73,8 @@ def last_success_before_errors(requests: DataFrame, max_pause: int = VISIT_PAUSE
     )
 
 
-def requests_before_errors(spark: SparkSession, data_dir: str, max_pause: int = VISIT_PAUSE) -> DataFrame:
+def requests_before_errors(
+    spark: SparkSession, data_dir: str, max_pause: int = VISIT_PAUSE
+) -> DataFrame:
     """For every error, the last thing that worked for that client: a start at reproducing it."""
     return last_success_before_errors(log_requests(spark, data_dir), max_pause)

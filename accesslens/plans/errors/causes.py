@@ -19,66 +19,73 @@ MIN_FAILURE_PERCENT = 1
 MIN_LIFT = 2
 
 
-def failure_slices(requests: DataFrame) -> DataFrame:
-    """Slices of up to three attributes with 1% of all failures and twice the usual failure rate.
+def _sums() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("requests", "failures")]
 
-    A slice cannot hold more failures than any one of its values. So only values with 1% of the
-    failures, at most 100 per attribute, are kept apart when the combinations are counted.
-    """
-    cells = materialize(
-        timed(requests)
-        .groupBy(
-            utc_day(F.col("second")).alias("day"),
-            "method",
-            "protocol",
-            urls.section("resource").alias("section"),
-            log_line.server("file_name").alias("server"),
-        )
-        .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures"))
-        .withColumn("day", F.col("day").cast("string"))
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("requests", "failures")]
-    all_requests, all_failures = cells.agg(*sums).first()
-    is_frequent = wide("failures") * 100 >= max(1, all_failures * MIN_FAILURE_PERCENT)
 
+def _count_by(requests: DataFrame, **attributes: Column) -> DataFrame:
+    """A stored table of the `requests` and `failures` of each combination of the attributes."""
+    counts = F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures")
+    return materialize(requests.withColumns(attributes).groupBy(*attributes).agg(*counts))
+
+
+def _frequent_labels(cells: DataFrame, is_frequent: Column) -> list[Column]:
+    """For each attribute, `name=value` if that value is frequent, and else null."""
     frequent = dict(
         cells.unpivot(["requests", "failures"], list(ATTRIBUTES), "attribute", "value")
         .groupBy("attribute", "value")
-        .agg(*sums)
+        .agg(*_sums())
         .where(is_frequent)
         .groupBy("attribute")
         .agg(F.collect_list("value"))
         .collect()
     )
-    labels = [
-        F.when(F.col(name).isin(frequent.get(name, [])), F.concat(F.lit(f"{name}="), name)).alias(name)
-        for name in ATTRIBUTES
-    ]
-    slices = [
-        F.struct(_slice_name(names).alias("slice"), F.lit(size).alias("attributes"))
-        for size in range(1, MAX_ATTRIBUTES + 1)
-        for names in combinations(ATTRIBUTES, size)
-    ]
+    labels = []
+    for name in ATTRIBUTES:
+        label = F.concat(F.lit(f"{name}="), name)
+        labels.append(F.when(F.col(name).isin(frequent.get(name, [])), label).alias(name))
+    return labels
+
+
+def _slice(attributes: tuple[str, ...]) -> Column:
+    """A cell's slice on these attributes. Its name is null if one of them has no label."""
+    spaced = [part for name in attributes for part in (F.lit(" "), F.col(name))]
+    name = F.concat(*spaced[1:])
+    return F.struct(name.alias("slice"), F.lit(len(attributes)).alias("attributes"))
+
+
+def failure_slices(requests: DataFrame) -> DataFrame:
+    """Slices of up to three attributes with 1% of all failures and twice the usual failure rate.
+
+    A slice cannot hold more failures than any one of its values. So only values with 1% of the
+    failures, at most 100 per attribute, are kept apart when the combinations are counted.
+    """
+    cells = _count_by(
+        timed(requests),
+        day=utc_day(F.col("second")),
+        method=F.col("method"),
+        protocol=F.col("protocol"),
+        section=urls.section("resource"),
+        server=log_line.server("file_name"),
+    ).withColumn("day", F.col("day").cast("string"))
+    all_requests, all_failures = cells.agg(*_sums()).first()
+    is_frequent = wide("failures") * 100 >= max(1, all_failures * MIN_FAILURE_PERCENT)
     stands_out = wide("failures") * all_requests >= wide("requests") * all_failures * MIN_LIFT
     lift = F.try_divide(F.col("failures") / F.col("requests") * all_requests, F.lit(all_failures))
+    sizes = range(1, MAX_ATTRIBUTES + 1)
+    slices = [_slice(names) for size in sizes for names in combinations(ATTRIBUTES, size)]
     return (
-        cells.groupBy(labels)
-        .agg(*sums)
+        cells.groupBy(_frequent_labels(cells, is_frequent))
+        .agg(*_sums())
         .select(F.inline(F.array(*slices)), "requests", "failures")
         .where(F.col("slice").isNotNull())
         .groupBy("slice", "attributes")
-        .agg(*sums)
+        .agg(*_sums())
         .where(is_frequent & stands_out)
         .withColumn("lift", lift)
     )
 
 
-def _slice_name(attributes: tuple[str, ...]) -> Column:
-    """The attributes' labels joined by spaces, or null if one of them has none."""
-    spaced = [part for name in attributes for part in (F.lit(" "), F.col(name))]
-    return F.concat(*spaced[1:])
-
-
 def error_cause_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to likely causes: days, methods, protocols, sections and servers that fail together."""
     return failure_slices(log_requests(spark, data_dir))
@@ -91,13 +98,8 @@ def compare_servers(requests: DataFrame) -> DataFrame:
     `excess` is the difference in standard deviations. Routes that only one server has are expected
     to fail as they do.
     """
-    sums = [F.sum(name).alias(name) for name in ("requests", "failures")]
-    served = materialize(
-        requests.groupBy(
-            log_line.server("file_name").alias("server"), urls.route("resource").alias("route")
-        ).agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures"))
-    )
-    routes = materialize(served.groupBy("route").agg(*sums))
+    served = _count_by(requests, server=log_line.server("file_name"), route=urls.route("resource"))
+    routes = materialize(served.groupBy("route").agg(*_sums()))
     rate_elsewhere = F.try_divide(
         F.col("route_failures") - F.col("failures"), F.col("route_requests") - F.col("requests")
     )
@@ -106,7 +108,7 @@ def compare_servers(requests: DataFrame) -> DataFrame:
     return (
         served.join(routes.toDF("route", "route_requests", "route_failures"), "route")
         .groupBy("server")
-        .agg(*sums, F.sum(predicted).alias("expected_failures"))
+        .agg(*_sums(), F.sum(predicted).alias("expected_failures"))
         .withColumn("excess", (F.col("failures") - expected) / F.sqrt(expected + 1))
     )
 

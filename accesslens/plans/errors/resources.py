@@ -44,7 +44,10 @@ def error_rates_per_resource(requests: DataFrame) -> DataFrame:
         requests.groupBy("resource", F.when(is_error(), F.col("host")).alias("failing_host"))
         .agg(*error_counts())
         .groupBy("resource")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.count("failing_host").alias("failing_hosts"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.count("failing_host").alias("failing_hosts"),
+        )
         .withColumn("error_rate", F.col("errors") / F.col("requests"))
     )
 
@@ -82,11 +85,23 @@ def drill_down(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     per_resource = per_status.groupBy("resource").agg(
         F.sum("errors").alias("all_errors"), statuses.alias("statuses")
     )
-    worst = top(per_resource, "all_errors", "resource", k).select("resource", "place", F.inline("statuses"))
+    worst = top(per_resource, "all_errors", "resource", k).select(
+        "resource", "place", F.inline("statuses")
+    )
     return (
         lines.select("line_id", F.col("line").alias("example_line"))
         .join(F.broadcast(worst), "line_id")
-        .select("resource", "status", "place", "errors", "hosts", "top_host", "first_time", "last_time", "example_line")
+        .select(
+            "resource",
+            "status",
+            "place",
+            "errors",
+            "hosts",
+            "top_host",
+            "first_time",
+            "last_time",
+            "example_line",
+        )
     )
 
 
@@ -124,7 +139,9 @@ def find_regressions(
     both = current.select("resource", "status", F.lit(False).alias("is_old")).unionByName(
         earlier.select("resource", "status", F.lit(True).alias("is_old"))
     )
-    is_worse = wide("errors") * F.col("old_requests") >= wide("old_errors") * F.col("requests") * factor
+    is_worse = (
+        wide("errors") * F.col("old_requests") >= wide("old_errors") * F.col("requests") * factor
+    )
     verdict = (
         F.when(F.col("old_requests") == 0, "new_resource")
         .when(F.col("old_errors") == 0, "newly_failing")
@@ -139,7 +156,9 @@ def find_regressions(
             F.count_if(is_old & is_error()).alias("old_errors"),
         )
         .where((F.col("errors") >= min_errors) & verdict.isNotNull())
-        .select("resource", verdict.alias("verdict"), "requests", "errors", "old_requests", "old_errors")
+        .select(
+            "resource", verdict.alias("verdict"), "requests", "errors", "old_requests", "old_errors"
+        )
     )
 
 

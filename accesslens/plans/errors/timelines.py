@@ -22,13 +22,16 @@ def hourly_timeline(requests: DataFrame) -> DataFrame:
     The windows see one row per hour, however much traffic there is.
     """
     counts = ["requests", "errors", "errors_4xx", "errors_5xx"]
-    busy_hours = timed(requests).groupBy(round_down(F.col("second"), HOUR).alias("hour")).agg(*error_counts())
-    day = F.col("day")
+    hour, day = round_down("second", HOUR).alias("hour"), F.col("day")
     all_hours = (
-        busy_hours.groupBy(round_down(F.col("hour"), DAY).alias("day"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*counts)))).alias("busy"))
+        timed(requests)
+        .groupBy(hour)
+        .agg(F.struct(*error_counts()).alias("counts"))
+        .groupBy(round_down("hour", DAY).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "counts"))).alias("busy_hours"))
         .withColumn("hour", F.explode(F.sequence(day, day + DAY - HOUR, F.lit(HOUR))))
-        .select("hour", *[F.zeroifnull(F.try_element_at("busy", "hour")[name]).alias(name) for name in counts])
+        .withColumn("counts", F.try_element_at("busy_hours", "hour"))
+        .select("hour", *[F.zeroifnull(f"counts.{name}").alias(name) for name in counts])
     )
     last_24h = Window.orderBy("hour").rangeBetween(HOUR - DAY, Window.currentRow)
     so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -50,12 +53,12 @@ def error_rate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_spikes(
     requests: DataFrame, min_errors: int = SPIKE_MIN_ERRORS, factor: int = SPIKE_FACTOR
 ) -> DataFrame:
-    """Hours in which a resource had `factor` times its mean hourly errors of the 24 hours before."""
+    """Hours in which a resource had `factor` times its mean hourly errors of the day before."""
     day_before = Window.partitionBy("resource").orderBy("hour").rangeBetween(-DAY, -HOUR)
     errors = F.col("errors")
     return (
         timed(requests)
-        .groupBy("resource", round_down(F.col("second"), HOUR).alias("hour"))
+        .groupBy("resource", round_down("second", HOUR).alias("hour"))
         .agg(F.count_if(is_error()).alias("errors"), F.count("*").alias("requests"))
         .where(errors > 0)
         .withColumn("previous_errors", F.zeroifnull(F.sum(errors).over(day_before)))
@@ -88,7 +91,7 @@ def find_onsets(requests: DataFrame, min_errors: int = ONSET_MIN_ERRORS) -> Data
     has_doubled = since >= (wide("errors_before") + 1) * F.col("requests_since") * 2
     splits = (
         timed(requests)
-        .groupBy(urls.path("resource").alias("path"), round_down(F.col("second"), HOUR).alias("hour"))
+        .groupBy(urls.path("resource").alias("path"), round_down("second", HOUR).alias("hour"))
         .agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors"))
         .withColumns(sides)
         .withColumn("lag", lag)
@@ -100,6 +103,8 @@ def find_onsets(requests: DataFrame, min_errors: int = ONSET_MIN_ERRORS) -> Data
     )
 
 
-def error_onsets(spark: SparkSession, data_dir: str, min_errors: int = ONSET_MIN_ERRORS) -> DataFrame:
+def error_onsets(
+    spark: SparkSession, data_dir: str, min_errors: int = ONSET_MIN_ERRORS
+) -> DataFrame:
     """Tell since when each newly failing path has been failing, to match it with a deployment."""
     return find_onsets(log_requests(spark, data_dir), min_errors)

@@ -26,7 +26,7 @@ def daily_summaries(requests: DataFrame) -> DataFrame:
 
 
 def clients_per_period(summaries: DataFrame) -> DataFrame:
-    """Requests and estimated hosts per day, per month and overall. Days may have several summaries."""
+    """Requests and estimated hosts per day, month and overall. A day may have several summaries."""
     day = F.col("day").cast("string")
     periods = F.array(day, F.substring_index(day, "-", 2), F.lit("all"))
     return (
@@ -39,7 +39,9 @@ def clients_per_period(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_clients(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write daily summaries of archive and logs, and estimate distinct clients from those alone."""
     folder = output_folder(spark, output, "approx_distinct_clients")
     written = write_table(daily_summaries(all_requests(spark, data_dir)), f"{folder}/summaries")
@@ -48,10 +50,12 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str, output: str | No
 
 def trailing_reach(requests: DataFrame) -> DataFrame:
     """Per section and hour with errors, the errors and estimated hosts of the last 24 hours."""
-    last_24h = Window.partitionBy("section").orderBy("hour").rangeBetween(HOUR - DAY, Window.currentRow)
+    section, hour = urls.section("resource"), round_down("second", HOUR)
+    hours = Window.partitionBy("section").orderBy("hour")
+    last_24h = hours.rangeBetween(HOUR - DAY, Window.currentRow)
     return (
         timed(requests.where(is_error()))
-        .groupBy(urls.section("resource").alias("section"), round_down(F.col("second"), HOUR).alias("hour"))
+        .groupBy(section.alias("section"), hour.alias("hour"))
         .agg(F.count("*").alias("errors"), _host_sketch())
         .select(
             "section",

@@ -40,7 +40,10 @@ def lag_quantiles(records: DataFrame) -> DataFrame:
     """Per sender and day of arrival, how many seconds after their requests its records arrived."""
     sender, arrival = ["topic", "partition_no"], F.unix_seconds("msg_time")
     lags = timed(parse_records(records)).select(
-        *sender, "msg_offset", utc_day(arrival).alias("arrival_day"), (arrival - F.col("second")).alias("lag")
+        *sender,
+        "msg_offset",
+        utc_day(arrival).alias("arrival_day"),
+        (arrival - F.col("second")).alias("lag"),
     )
     quantiles = F.percentile_approx("lag", [0.5, 0.99], PERCENTILE_ACCURACY)
     return (

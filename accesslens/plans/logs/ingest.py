@@ -28,7 +28,10 @@ def ingest_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     requests = parse_valid(lines).drop("line").withColumn("is_valid", F.lit(True))
     reason = log_line.rejection_reason(F.col("line")).alias("reason")
     rejected = parse_lines(lines).where(~F.col("is_valid")).select(*lines.columns, reason)
-    return write_table(requests, f"{folder}/requests"), write_table(rejected, f"{folder}/quarantine")
+    return (
+        write_table(requests, f"{folder}/requests"),
+        write_table(rejected, f"{folder}/quarantine"),
+    )
 
 
 def parse_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

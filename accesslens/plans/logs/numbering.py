@@ -86,7 +86,7 @@ def prepare_demo_log(
 def relabel(
     requests: DataFrame, every: int = RELABEL_EVERY, old: int = OLD_STATUS, new: int = NEW_STATUS
 ) -> DataFrame:
-    """Numbers the valid rows with status `old` by `request_id`, and gives every n-th status `new`."""
+    """Gives status `new` to every n-th valid row with status `old`, in order of `request_id`."""
     marked = requests.withColumn("is_match", is_complete() & (F.col("status") == old))
     return (
         with_running_sum(marked, [], ["request_id"], F.col("is_match").cast("int"), "match_no")

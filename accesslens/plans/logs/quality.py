@@ -60,7 +60,7 @@ def find_silences(requests: DataFrame, longer_than: int = SILENCE) -> DataFrame:
 
     No such pause fits inside a slot of that length, so only each slot's ends are compared.
     """
-    slot = round_down(F.col("second"), longer_than).alias("slot")
+    slot = round_down("second", longer_than).alias("slot")
     silent_from = F.lag("last").over(Window.partitionBy("server").orderBy("slot"))
     return (
         timed(requests)

@@ -14,7 +14,7 @@ _SHARES = ("error_share", "resource_share", "non_get_share")
 
 
 def client_behaviour(requests: DataFrame) -> DataFrame:
-    """Each host's requests and its shares of errors, distinct resources and methods other than GET."""
+    """Each host's requests and its shares of errors, distinct resources and non-GET methods."""
     total = F.sum("requests")
     return (
         requests.groupBy("host", "resource")

@@ -75,7 +75,9 @@ class ErrorRiskModel:
 
         levels = _level_values()
         values = requests.withColumns(levels).unpivot("status", list(levels), "level", "value")
-        rates = write_table(values.groupBy("level", "value").agg(*counts).where(is_frequent), f"{folder}/rates")
+        rates = write_table(
+            values.groupBy("level", "value").agg(*counts).where(is_frequent), f"{folder}/rates"
+        )
 
         shift = _smoothed_log_odds(F.count_if(is_error())) - _smoothed_log_odds(F.sum("path_risk"))
         base_rate = _base_rate(total, errors)
@@ -97,7 +99,7 @@ class ErrorRiskModel:
         return cls(_base_rate(*totals.first()), rates, host_shifts)
 
     def score(self, requests: DataFrame) -> DataFrame:
-        """Adds `risk`, strictly between 0 and 1, from `host` and `resource` alone and with no shuffle."""
+        """Adds `risk`, strictly between 0 and 1, from `host` and `resource` alone."""
         expected = F.col("path_risk")
         log_odds = F.log(expected / (1 - expected)) + F.zeroifnull("shift")
         return (
@@ -121,4 +123,6 @@ def error_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
     """Train on the archive and score the current logs: errors with a low risk are the news."""
     folder = output_folder(spark, output, "error_risk_model")
     model = ErrorRiskModel.train(archived_requests(spark, data_dir), folder)
-    return model.score(log_requests(spark, data_dir)).select("line_id", is_error().alias("is_error"), "risk")
+    return model.score(log_requests(spark, data_dir)).select(
+        "line_id", is_error().alias("is_error"), "risk"
+    )

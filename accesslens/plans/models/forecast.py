@@ -24,60 +24,55 @@ SITE_WEIGHT = 10_000
 FLOOD_FACTOR = 4
 
 _WEEK_HOURS = 7 * 24
+# For each cycle, the hours that one of its phases lasts and the number of its phases.
+_CYCLES = {"by_weekday": (24, 7), "by_hour": (1, 24)}
 
 
-def _weekday() -> Column:
-    return F.floor(F.col("hour_no") / 24) % 7
+def _phase(cycle: str) -> Column:
+    hours, phases = _CYCLES[cycle]
+    return (F.floor(F.col("hour_no") / hours) % phases).cast("int")
 
 
-def _hour_of_day() -> Column:
-    return F.col("hour_no") % 24
+def _profiles(training: DataFrame, weeks: int) -> DataFrame:
+    """Each section's `weekly` requests, and its `usual` ones in all and in each cycle's phases."""
+    mean = F.sum("requests").over(Window.partitionBy("section")) / (weeks * _WEEK_HOURS)
+    per_cycle = []
+    for cycle, (_, phases) in _CYCLES.items():
+        in_phase = [F.when(_phase(cycle) == phase, F.col("usual")) for phase in range(phases)]
+        per_cycle.append(F.array([F.zeroifnull(F.sum(usual)) for usual in in_phase]).alias(cycle))
+    return (
+        training.withColumn("usual", F.least("requests", F.ceil(FLOOD_FACTOR * mean)))
+        .groupBy("section")
+        .agg((F.sum("requests") / weeks).alias("weekly"), F.sum("usual").alias("usual"), *per_cycle)
+    )
+
+
+def _share(profiles: DataFrame, cycle: str) -> Column:
+    """A section's share of traffic in the phase of `hour_no`, drawn towards that of the site."""
+    _, phases = _CYCLES[cycle]
+    site_shares = F.array([F.sum(F.col(cycle)[phase]) / F.sum("usual") for phase in range(phases)])
+    borrowed = SITE_WEIGHT * profiles.agg(site_shares).scalar()[_phase(cycle)]
+    return (F.col(cycle)[_phase(cycle)] + borrowed) / (F.col("usual") + SITE_WEIGHT)
 
 
 def forecast_week(requests: DataFrame, start: date, weeks: int = TRAINING_WEEKS) -> DataFrame:
-    """Learns from `weeks` weeks from `start`; gives `forecast` and `actual` for each hour of the next."""
+    """Learns from `weeks` weeks from `start`; gives the next week's `forecast` beside `actual`."""
     origin = (start - date(1970, 1, 1)).days * DAY
-    horizon = weeks * _WEEK_HOURS
+    first, last = weeks * _WEEK_HOURS, (weeks + 1) * _WEEK_HOURS - 1
     hour_no = F.col("hour_no")
     hourly = materialize(
         timed(requests)
         .withColumn("hour_no", F.floor((F.col("second") - origin) / HOUR))
-        .where(hour_no.between(0, horizon + _WEEK_HOURS - 1))
+        .where(hour_no.between(0, last))
         .groupBy(urls.section("resource").alias("section"), "hour_no")
         .agg(F.count("*").alias("requests"))
     )
-
-    cycles = {"by_weekday": (_weekday(), 7), "by_hour": (_hour_of_day(), 24)}
-    ceiling = F.ceil(FLOOD_FACTOR * F.sum("requests").over(Window.partitionBy("section")) / horizon)
-    profiles = materialize(
-        hourly.where(hour_no < horizon)
-        .withColumn("usual", F.least("requests", ceiling))
-        .groupBy("section")
-        .agg(
-            (F.sum("requests") / weeks).alias("weekly"),
-            F.sum("usual").alias("usual"),
-            *[
-                F.array([F.sum(F.when(phase == slot, F.col("usual")).otherwise(0)) for slot in range(length)]).alias(name)
-                for name, (phase, length) in cycles.items()
-            ],
-        )
-    )
-    site = profiles.agg(
-        *[
-            F.array([F.sum(F.col(name)[slot]) / F.sum("usual") for slot in range(length)]).alias(name)
-            for name, (_, length) in cycles.items()
-        ]
-    ).first()
-
-    forecast = F.col("weekly")
-    for name, (phase, _) in cycles.items():
-        slot = phase.cast("int")
-        borrowed = SITE_WEIGHT * F.lit(site[name]).cast("array<double>")[slot]
-        forecast *= (F.col(name)[slot] + borrowed) / (F.col("usual") + SITE_WEIGHT)
+    profiles = materialize(_profiles(hourly.where(hour_no < first), weeks))
+    forecast = F.col("weekly") * _share(profiles, "by_weekday") * _share(profiles, "by_hour")
     return (
-        profiles.withColumn("hour_no", F.explode(F.sequence(F.lit(horizon), F.lit(horizon + _WEEK_HOURS - 1))))
+        profiles.withColumn("hour_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .select("section", "hour_no", forecast.alias("forecast"))
-        .join(hourly.where(hour_no >= horizon), ["section", "hour_no"], "left")
+        .join(hourly.where(hour_no >= first), ["section", "hour_no"], "left")
         .select(
             "section",
             F.timestamp_seconds(hour_no.cast("bigint") * HOUR + origin).alias("hour_start"),

@@ -39,12 +39,14 @@ def _count_traits(requests: DataFrame, working_sections: DataFrame) -> DataFrame
         .agg(*[count.alias(name) for name, count in counts.items()])
         .join(working_sections, "section", "left")
         .groupBy("host")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.sum(unknown).alias("unknown_sections"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts], F.sum(unknown).alias("unknown_sections")
+        )
     )
 
 
 def _trait_norm(trait: str) -> Column:
-    """An aggregate over hosts: a trait's usual share, and its dispersion by the method of moments."""
+    """An aggregate over hosts: a trait's usual share and its dispersion (method of moments)."""
     share = F.col(trait) / F.col("requests")
     usual = (F.zeroifnull(F.sum(share)) + 0.5) / (F.count("*") + 1)
     by_chance = F.avg(1 / F.col("requests"))
@@ -54,43 +56,55 @@ def _trait_norm(trait: str) -> Column:
 
 def _trait_surprise(trait: str, usual: float, dispersion: float) -> Column:
     share = F.col(trait) / F.col("requests")
-    divergence = share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
+    with_trait = share * F.log(share / usual)
+    without_trait = F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
     independent_requests = F.col("requests") / (1 + (F.col("requests") - 1) * dispersion)
-    return F.when(share > usual, independent_requests * divergence).otherwise(0.0)
-
+    return F.when(share > usual, independent_requests * (with_trait + without_trait)).otherwise(0.0)
 
-def rank_unusual(current: DataFrame, past: DataFrame) -> DataFrame:
-    """Every current host with its `score`, its `place` from the most unusual, and the `main_reason`."""
-    sections = past.where(~is_error()).select(urls.section("resource").alias("section")).distinct()
-    sections = materialize(sections.withColumn("has_worked", F.lit(True)))
-    past_hosts = materialize(_count_traits(past, sections))
-    hosts = materialize(_count_traits(current, sections))
 
+def _surprises(hosts: DataFrame, past_hosts: DataFrame) -> dict[str, Column]:
+    """Learns the norms, and returns a host's surprise on each trait and on its volume."""
     volume = F.log("requests")
     norms = past_hosts.agg(
         F.zeroifnull(F.avg(volume)).alias("typical_volume"),
         F.greatest(F.stddev_pop(volume), F.lit(_MIN_VOLUME_DEVIATION)).alias("volume_deviation"),
         *[_trait_norm(trait).alias(trait) for trait in TRAITS],
     ).first()
-    # The two periods differ in length and traffic, so volumes are taken relative to their own period.
+    # The periods differ in length and traffic, so each volume is relative to its own period.
     relative_volume = volume - F.lit(hosts.agg(F.avg(volume)).first()[0])
     own_past = F.greatest(F.log("past_requests") - norms.typical_volume, F.lit(0.0))
     excess = F.greatest(relative_volume - own_past, F.lit(0.0)) / norms.volume_deviation
-    surprises = {trait: _trait_surprise(trait, *norms[trait]) for trait in TRAITS} | {"volume": excess}
+    return {trait: _trait_surprise(trait, *norms[trait]) for trait in TRAITS} | {"volume": excess}
+
 
-    largest = F.greatest(*[F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()])
+def rank_unusual(current: DataFrame, past: DataFrame) -> DataFrame:
+    """Every current host with its `score`, its `place` from the highest and its `main_reason`."""
+    sections = past.where(~is_error()).select(urls.section("resource").alias("section")).distinct()
+    sections = materialize(sections.withColumn("has_worked", F.lit(True)))
+    past_hosts = materialize(_count_traits(past, sections))
+    hosts = materialize(_count_traits(current, sections))
+
+    surprises = _surprises(hosts, past_hosts)
+    largest = F.greatest(
+        *[
+            F.struct(surprise.alias("surprise"), F.lit(name).alias("name"))
+            for name, surprise in surprises.items()
+        ]
+    )
+    past_volumes = past_hosts.select("host", F.col("requests").alias("past_requests"))
     scored = materialize(
-        hosts.join(past_hosts.select("host", F.col("requests").alias("past_requests")), "host", "left").select(
+        hosts.join(past_volumes, "host", "left").select(
             "host",
             F.round(sum(surprises.values()), 6).alias("score"),
-            F.when(largest["value"] > 0, largest["name"]).otherwise("none").alias("main_reason"),
+            F.when(largest["surprise"] > 0, largest["name"]).otherwise("none").alias("main_reason"),
             "requests",
             "errors",
             *TRAITS,
             F.zeroifnull("past_requests").alias("past_requests"),
         )
     )
-    ranked = with_row_number(scored.withColumn("lowest_first", -F.col("score")), [], ["lowest_first", "host"], "place")
+    ordered = scored.withColumn("descending", -F.col("score"))
+    ranked = with_row_number(ordered, [], ["descending", "host"], "place")
     return ranked.select("place", *scored.columns)
 
 

@@ -26,12 +26,12 @@ def click_routes(requests: DataFrame, site: str) -> DataFrame:
             urls.path("resource").alias("dst"),
         ).agg(F.count_if(is_error()).alias("errors"))
     )
-    routes = shortest_routes(links.where(F.col("src").isNotNull()), HOME).toDF("path", "hops", "via")
+    routes = shortest_routes(links.where(F.col("src").isNotNull()), HOME)
     clicks = F.when(F.col("path") == HOME, 0).otherwise(F.col("hops"))
     return (
         links.groupBy(F.col("dst").alias("path"))
         .agg(F.sum("errors").alias("errors"))
-        .join(routes, "path", "left")
+        .join(routes.withColumnRenamed("node", "path"), "path", "left")
         .select("path", "errors", clicks.alias("clicks"), "via")
     )
 

@@ -23,8 +23,9 @@ def _steps(requests: DataFrame) -> DataFrame:
 
 def _moves(steps: DataFrame, max_pause: int) -> DataFrame:
     """A row of `src` and `dst` whenever a host goes on to another path within `max_pause`."""
+    step = F.struct("second", "path")
     return (
-        with_previous(steps, ["host"], ["second", "line_id"], F.struct("second", "path"), "previous")
+        with_previous(steps, ["host"], ["second", "line_id"], step, "previous")
         .where(F.col("second") - F.col("previous.second") <= max_pause)
         .select(F.col("previous.path").alias("src"), F.col("path").alias("dst"))
         .where(F.col("src") != F.col("dst"))
@@ -32,14 +33,16 @@ def _moves(steps: DataFrame, max_pause: int) -> DataFrame:
 
 
 def weigh_paths(requests: DataFrame) -> DataFrame:
-    """Each path's `importance` in clients' navigation, and its `harm`: that times its error rate."""
+    """Each path's `importance` in navigation, and its `harm`: that times its error rate."""
     steps = _steps(requests)
     paths = materialize(
         steps.groupBy(F.col("path").alias("node")).agg(
             F.count("*").alias("requests"), F.count_if(is_error()).alias("errors")
         )
     )
-    moves = materialize(_moves(steps, VISIT_PAUSE).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    moves = materialize(
+        _moves(steps, VISIT_PAUSE).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    )
     return paths.join(random_walk_shares(paths.select("node"), moves), "node").select(
         F.col("node").alias("path"),
         "requests",

@@ -44,7 +44,8 @@ def migrate_documents(stored: DataFrame, folder: str) -> DataFrame:
     readable = (
         stored.where(documents.is_well_formed())
         .join(live, "document_id", "left")
-        .select("document_id", "topic", "metric", F.col("is_live").isNotNull().alias("is_live"), "key_val")
+        .fillna(False, "is_live")
+        .drop("unique_key")
     )
     columns = ["document_id", "topic", "metric", "metric_key", "total", "is_live"]
     return write_table(documents.flatten(readable).select(columns), f"{folder}/totals")

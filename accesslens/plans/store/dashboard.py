@@ -12,7 +12,9 @@ from accesslens.operators.totals import current_totals
 from accesslens.sources.tables import read_table
 
 
-def select_totals(totals: DataFrame, metric: str | None = None, topic: str | None = None) -> DataFrame:
+def select_totals(
+    totals: DataFrame, metric: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Narrows totals to one metric, one topic or both. The filters reach the store's scan."""
     if metric is not None:
         totals = totals.where(F.col("metric") == metric)
@@ -32,18 +34,25 @@ def dashboard_tables(
     return report(select_totals(_stored(spark, data_dir), metric, topic), within=["topic"])
 
 
-def dashboard_status_shares(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def dashboard_status_shares(
+    spark: SparkSession, data_dir: str, topic: str | None = None
+) -> DataFrame:
     """The three pie charts of every monitor: each code's percentage among all, 4xx and 5xx."""
     return pie_shares(select_totals(_stored(spark, data_dir), topic=topic), within=["topic"])
 
 
-def dashboard_status_bars(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def dashboard_status_bars(
+    spark: SparkSession, data_dir: str, topic: str | None = None
+) -> DataFrame:
     """The bar chart of every monitor: its status counts as an ordered series."""
     return bar_series(select_totals(_stored(spark, data_dir), topic=topic), within=["topic"])
 
 
 def lookup_metric(
-    spark: SparkSession, data_dir: str, metric: str = metrics.FAILING_RESOURCES, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = metrics.FAILING_RESOURCES,
+    topic: str | None = None,
 ) -> DataFrame:
     """The current, uncut totals of one metric, looked up in the change log."""
     updates = select_totals(read_table(spark, data_dir, "metric_updates"), metric, topic)

@@ -42,7 +42,9 @@ def compact_store(store: KeyedTable) -> DataFrame:
     return current
 
 
-def compact_metric_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_metric_store(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the change log into a metric store and shrink that to one row per key."""
     store = metric_store(spark, output_folder(spark, output, "compact_metric_store"))
     store.seed(read_table(spark, data_dir, "metric_updates").where(F.col("total").isNotNull()))

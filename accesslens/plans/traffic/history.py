@@ -12,31 +12,39 @@ from accesslens.sources.requests import log_requests
 from accesslens.sources.workspace import materialize
 
 
+def _daily_contenders(requests: DataFrame, k: int) -> DataFrame:
+    """Per metric and `day`, the `k` highest totals among its active keys, and their `next_day`."""
+    dated = timed(requests).withColumn("day", utc_day(F.col("second")))
+    key_days = Window.partitionBy("metric", "metric_key").orderBy("day")
+    active = (
+        touches(dated, metrics.RANKED_METRICS, keep=["day"])
+        .groupBy("metric", "metric_key", "day")
+        .count()
+        .withColumn("total", F.sum("count").over(key_days))
+        .withColumn("next_day", F.lead("day").over(key_days))
+    )
+    return top_per_group(active, ["metric", "day"], "total", "metric_key", k)
+
+
 def daily_standings(requests: DataFrame, k: int = metrics.TOP_K) -> DataFrame:
     """The top `k` of each ranked metric through every day that has a request.
 
     Totals only grow, so a key in a day's list was among the k highest *active* keys on its own
     last active day. Only those contenders, k per day and metric, are carried over idle days.
     """
-    key_days = Window.partitionBy("metric", "metric_key").orderBy("day")
-    active = (
-        touches(timed(requests).withColumn("day", utc_day(F.col("second"))), metrics.RANKED_METRICS, ["day"])
-        .groupBy("metric", "metric_key", "day")
-        .count()
-        .withColumns({"total": F.sum("count").over(key_days), "next_day": F.lead("day").over(key_days)})
-    )
-    contenders = materialize(top_per_group(active, ["metric", "day"], "total", "metric_key", k))
+    contenders = materialize(_daily_contenders(requests, k))
 
     # Every day with a request has exactly one leading client.
+    leaders = contenders.where((F.col("metric") == metrics.HOSTS) & (F.col("place") == 1))
     day_no = F.row_number().over(Window.partitionBy("metric").orderBy("day"))
-    days = contenders.where((F.col("metric") == metrics.HOSTS) & (F.col("place") == 1))
-    days = days.select("day", day_no.alias("day_no"))
-    last_day_no = F.coalesce(F.col("next_day_no") - 1, days.agg(F.max("day_no")).scalar())
+    days = leaders.select("day", day_no.alias("day_no"))
+    last_day_no = F.coalesce(F.col("next_day_no") - 1, leaders.agg(F.count("*")).scalar())
     standing = (
         contenders.join(days, "day")
         .join(days.toDF("next_day", "next_day_no"), "next_day", "left")
         .withColumn("last_day_no", last_day_no)
-        .select("metric", "metric_key", "total", F.explode(F.sequence("day_no", "last_day_no")).alias("day_no"))
+        .withColumn("day_no", F.explode(F.sequence("day_no", "last_day_no")))
+        .select("metric", "metric_key", "total", "day_no")
     )
 
     listed_days = Window.partitionBy("metric", "metric_key").orderBy("day_no")

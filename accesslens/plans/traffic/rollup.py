@@ -78,7 +78,9 @@ def _with_subtotals(per_client: DataFrame) -> DataFrame:
     return traffic.fillna(SUBTOTAL).join(hosts.fillna(SUBTOTAL), _CELL)
 
 
-def daily_traffic_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_traffic_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build the daily summary from the archive, then merge the current logs into it."""
     rollup = DailyRollup(spark, output_folder(spark, output, "daily_traffic_rollup"))
     rollup.load(archived_requests(spark, data_dir), 0)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from accesslens.sources import filesystem
 
 SEED_BATCH = -1
+MAX_LIVE_FOLDERS = 500
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 
 
@@ -34,8 +35,8 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
-        self.columns = self._schema.fieldNames()
         self._own_folders: dict[str, filesystem.OwnFolder] = {}
+        self._own_batch_id: int | None = None
 
     def read(self) -> DataFrame:
         """The rows of the table."""
@@ -43,7 +44,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch added."""
-        return self.read_parts([part for part in self._parts() if part[:2] == (batch_id, _BATCH)])
+        return self.read_parts([part for part in self._parts(batch_id) if part.kind == _BATCH])
 
     def live_parts(self) -> list[Part]:
         """The newest snapshot and all batches after it."""
@@ -52,7 +53,7 @@ class BatchTable:
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """The rows of the given parts."""
-        paths = [filesystem.literal(f"{self.path}/{part.name}") for part in parts]
+        paths = [self._pattern(part.name) for part in parts]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(1).select(nulls).where(F.lit(False))
@@ -70,8 +71,8 @@ class BatchTable:
 
     def stream_seed(self) -> DataFrame:
         """The starting rows as a stream, which a checkpointed query reads exactly once."""
-        (seed,) = [part for part in self._parts() if part.batch_id == SEED_BATCH]
-        return self.spark.readStream.schema(self._schema).parquet(filesystem.literal(f"{self.path}/{seed.name}"))
+        (seed,) = self._parts(SEED_BATCH)
+        return self.spark.readStream.schema(self._schema).parquet(self._pattern(seed.name))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Adds the rows of a batch."""
@@ -94,13 +95,7 @@ class BatchTable:
         return [part.name for part in parts[: _newest_snapshot(parts)]]
 
     def _write_once(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        newest = self._parts()[-1:]
-        if newest and batch_id < newest[0].batch_id:
-            raise ValueError(
-                f"{self.path} already holds batch {newest[0].batch_id}, so batch {batch_id} "
-                "comes from another writer or from a job that lost its checkpoint."
-            )
-        if newest and (batch_id, kind) <= newest[0][:2]:
+        if self._is_written(batch_id, kind):
             # A stream commits its state only while a batch is computed, even a repeated one.
             rows.write.format("noop").mode("append").save()
             return
@@ -109,11 +104,26 @@ class BatchTable:
         marked = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(folder.path)
         self._own_folders[folder.name] = folder
+        self._own_batch_id = batch_id
+
+    def _is_written(self, batch_id: int, kind: str) -> bool:
+        # A writer that goes on from its own last write need not list all earlier batches.
+        goes_on = self._own_batch_id is not None and batch_id >= self._own_batch_id
+        parts = self._parts(batch_id if goes_on else "*")
+        if parts and batch_id < parts[-1].batch_id:
+            raise ValueError(
+                f"{self.path} already holds batch {parts[-1].batch_id}, so batch {batch_id} "
+                "comes from another writer or from a job that lost its checkpoint."
+            )
+        return any(part.batch_id == batch_id and part.kind in (kind, _SNAPSHOT) for part in parts)
+
+    def _pattern(self, below: str) -> str:
+        return f"{filesystem.literal(self.path)}/{below}"
 
-    def _parts(self) -> list[Part]:
-        pattern = f"{filesystem.literal(self.path)}/{{{_BATCH},{_SNAPSHOT}}}_*_*/_SUCCESS"
+    def _parts(self, batch_id: int | str = "*") -> list[Part]:
+        markers = self._pattern(f"{{{_BATCH},{_SNAPSHOT}}}_{batch_id}_*/_SUCCESS")
         parts = []
-        for marker in filesystem.glob(self.spark, pattern):
+        for marker in filesystem.glob(self.spark, markers):
             name = marker.split("/")[-2]
             kind, batch_id, _ = name.split("_")
             parts.append(Part(int(batch_id), kind, name))
@@ -129,8 +139,8 @@ class KeyedTable:
 
     An upsert costs only the rows that it changes; readers pick each key's winner. The latest
     batch wins, unless `precedence` names columns that are compared first (null is lowest).
-    Without `precedence`, a batch must hold each key at most once. The log is compacted whenever
-    it has grown to `compact_after` folders.
+    Without `precedence`, a batch must hold each key at most once. Every `compact_after` folders
+    the log is compacted, provided that enough has changed to pay for rewriting it.
     """
 
     def __init__(
@@ -142,9 +152,8 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         compact_after: int = 24,
     ):
-        self.path = path
         self._log = BatchTable(spark, path, f"{schema}, batch_id BIGINT, removed BOOLEAN")
-        self._columns = self._log.columns[:-2]
+        self._columns = StructType.fromDDL(schema).fieldNames()
         self._keys = list(keys)
         self._precedence = list(precedence)
         self._compact_after = compact_after
@@ -165,9 +174,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
         """Inserts or replaces rows by key, and deletes the keys of rows where `removed` holds."""
-        marks = {"batch_id": F.lit(batch_id), "removed": F.lit(False) if removed is None else removed}
+        marks = {
+            "batch_id": F.lit(batch_id),
+            "removed": F.lit(False) if removed is None else removed,
+        }
         self._log.append(rows.withColumns(marks), batch_id)
-        if len(self._log.live_parts()) >= self._compact_after:
+        if self._is_worth_compacting():
             self.compact()
 
     def current(self, where: Column | None = None) -> DataFrame:
@@ -187,10 +199,6 @@ class KeyedTable:
             changes = self._winners(changes)
         return changes.where(~F.col("removed")).select(self._columns)
 
-    def changed_in(self, batch_id: int) -> DataFrame:
-        """The rows that a recent batch inserted or replaced."""
-        return self._log.read_batch(batch_id).where(~F.col("removed")).select(self._columns)
-
     def history(self) -> DataFrame:
         """Every version of every row that has not been compacted away."""
         return self._log.read().where(~F.col("removed")).select(self._columns)
@@ -207,6 +215,13 @@ class KeyedTable:
         marks = {"batch_id": F.lit(batch_id), "removed": F.lit(False)}
         self._log.replace(rows.withColumns(marks), batch_id)
 
+    def _is_worth_compacting(self) -> bool:
+        parts = self._log.live_parts()
+        if len(parts) % self._compact_after:
+            return False
+        base, changes = self._log.read_parts(parts[:1]), self._log.read_parts(parts[1:])
+        return len(parts) >= MAX_LIVE_FOLDERS or 4 * changes.count() >= base.count()
+
     def _winners(self, changes: DataFrame) -> DataFrame:
         values = [name for name in [*self._columns, "removed"] if name not in self._keys]
         by_key = changes.groupBy(self._keys)

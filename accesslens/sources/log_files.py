@@ -58,7 +58,9 @@ def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
         scanned.groupBy("uri", "split_start")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
         .withColumns(_log_and_part(F.col("uri"), _root_depth(spark, path)))
-        .select("uri", "split_start", "file_name", (lines_before + 1 - F.col("first")).alias("shift"))
+        .select(
+            "uri", "split_start", "file_name", (lines_before + 1 - F.col("first")).alias("shift")
+        )
     )
     return scanned.join(broadcast_if_small(splits), ["uri", "split_start"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"

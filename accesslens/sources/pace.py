@@ -22,7 +22,7 @@ class Pace:
                 raise ValueError(f"{name} must be positive, not {value}")
 
     def file_options(self) -> dict:
-        """The options for a file source. By default it would skip files a week behind the newest."""
+        """The options for a file source, which by default skips files that are a week late."""
         return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
 
     def trigger(self) -> dict:

@@ -25,7 +25,9 @@ def topic_matches(pattern: str) -> Column:
 def encode_line_no(line_no: Column) -> Column:
     """A record's key: four bytes, high byte first, or eight for a log too long for four."""
     digits = F.hex(line_no)
-    return F.unhex(F.when(line_no < 2**31, F.lpad(digits, 8, "0")).otherwise(F.lpad(digits, 16, "0")))
+    return F.unhex(
+        F.when(line_no < 2**31, F.lpad(digits, 8, "0")).otherwise(F.lpad(digits, 16, "0"))
+    )
 
 
 def decode_line_no(key: Column) -> Column:
@@ -120,7 +122,9 @@ class KafkaTopics:
 
     def publish_lines(self, lines: DataFrame, topic: str) -> None:
         """Sends one record per line, keyed by `line_no`, with its `file_name` as a header."""
-        source = F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value"))
+        source = F.struct(
+            F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value")
+        )
         self._send(
             lines.select(
                 F.lit(topic).alias("topic"),

@@ -20,12 +20,19 @@ WINDOW_SECONDS = 300
 MIN_FAILURES = 3
 MIN_FAILURE_PERCENT = 20
 
+_WINDOWS = "section STRING, start BIGINT, requests BIGINT, failures BIGINT"
+_ALERTS = (
+    "section STRING, started_at TIMESTAMP, ended_at TIMESTAMP, requests BIGINT, failures BIGINT"
+)
+
 
 def incidents(windows: DataFrame) -> DataFrame:
     """Joins each section's directly adjacent bad windows into one alert."""
-    failures = F.col("failures")
-    is_bad = (failures >= MIN_FAILURES) & (100 * failures >= MIN_FAILURE_PERCENT * F.col("requests"))
-    bad = windows.where(is_bad).withColumn("end", F.col("start") + WINDOW_SECONDS)
+    bad = (
+        windows.where(F.col("failures") >= MIN_FAILURES)
+        .where(100 * F.col("failures") >= MIN_FAILURE_PERCENT * F.col("requests"))
+        .withColumn("end", F.col("start") + WINDOW_SECONDS)
+    )
     return (
         with_run_start(bad, ["section"], "start", "end", max_gap=0)
         .groupBy("section", F.timestamp_seconds("run_start").alias("started_at"))
@@ -45,18 +52,13 @@ class ErrorAlerts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        counts = "requests BIGINT, failures BIGINT"
         self.folder = folder
-        self.alerts = BatchTable(
-            spark, f"{folder}/alerts", f"section STRING, started_at TIMESTAMP, ended_at TIMESTAMP, {counts}"
-        )
-        self._suspects = KeyedTable(
-            spark, f"{folder}/suspect_windows", f"section STRING, start BIGINT, {counts}", ["section", "start"]
-        )
+        self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
+        self._suspects = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["section", "start"])
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests."""
-        start = round_down(F.col("second"), WINDOW_SECONDS).alias("start")
+        start = round_down("second", WINDOW_SECONDS).alias("start")
         suspects = (
             timed(requests)
             .groupBy(urls.section("resource").alias("section"), start)

@@ -16,7 +16,9 @@ from accesslens.sources.workspace import output_folder
 from accesslens.streaming.runner import cached, run_to_end, start_query
 
 
-def batch_messages(changed: DataFrame, batch_id: int, topic: str, k: int = metrics.TOP_K) -> DataFrame:
+def batch_messages(
+    changed: DataFrame, batch_id: int, topic: str, k: int = metrics.TOP_K
+) -> DataFrame:
     """One message for each metric in which a batch changed totals.
 
     A ranked metric's message names only the `k` highest of the changed keys. That is enough for
@@ -37,9 +39,9 @@ def start_analyser(
     pace: Pace = DRAIN,
     k: int = metrics.TOP_K,
 ) -> StreamingQuery:
-    """Counts the requests of all topics that match `pattern` and publishes the totals to `topic`."""
+    """Counts the requests of the topics that match `pattern`; publishes the totals to `topic`."""
     if not pattern or not topic or not folder:
-        raise ValueError("The topic pattern, the output topic and the state folder are all required.")
+        raise ValueError("A topic pattern, an output topic and a state folder are required.")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with cached(batch_messages(changed, batch_id, topic, k).coalesce(1)) as messages:
@@ -63,4 +65,5 @@ def analyse_raw_stream(
     source = FolderTopics(spark, table_path(data_dir, "raw_records"))
     target = FolderTopics(spark, f"{folder}/messages")
     run_to_end(start_analyser, source, pattern, target, topic, folder)
-    return report(latest_totals(target.published_messages()).select("metric", "metric_key", "total"))
+    totals = latest_totals(target.published_messages())
+    return report(totals.select("metric", "metric_key", "total"))

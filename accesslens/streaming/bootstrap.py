@@ -41,7 +41,9 @@ class BootstrappedTotals:
         return start_query(totals, self.store.upsert, self.folder, pace)
 
 
-def stream_bootstrapped_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bootstrapped_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the raw stream on top of the archive; returns the six all-time reports."""
     job = BootstrappedTotals(spark, output_folder(spark, output, "stream_bootstrapped_metrics"))
     run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))

@@ -26,7 +26,9 @@ class Consumer:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.store = metric_store(spark, folder)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{schemas.RESULT_RECORDS}, reason STRING")
+        self.quarantine = BatchTable(
+            spark, f"{folder}/quarantine", f"{schemas.RESULT_RECORDS}, reason STRING"
+        )
 
     def seed(self, documents: DataFrame) -> None:
         """Starts a new store from existing documents. Any message outranks their totals."""

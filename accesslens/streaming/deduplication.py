@@ -13,6 +13,8 @@ from accesslens.streaming.runner import run_to_end, start_query
 # One of Spark's bitmaps holds 2**15 positions.
 _BITMAP_BITS = 15
 _BLOCK = ["topic", "partition_no", "offset_block", "status"]
+_TOTALS = "status INT, requests BIGINT, redeliveries BIGINT"
+_BLOCKS = f"topic STRING, partition_no INT, offset_block BIGINT, {_TOTALS}"
 
 
 class DeduplicatedStatusCounts:
@@ -24,12 +26,9 @@ class DeduplicatedStatusCounts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        counts = "status INT, requests BIGINT, redeliveries BIGINT"
         self.folder = folder
-        self.totals = BatchTable(spark, f"{folder}/totals", counts)
-        self._blocks = KeyedTable(
-            spark, f"{folder}/blocks", f"topic STRING, partition_no INT, offset_block BIGINT, {counts}", _BLOCK
-        )
+        self.totals = BatchTable(spark, f"{folder}/totals", _TOTALS)
+        self._blocks = KeyedTable(spark, f"{folder}/blocks", _BLOCKS, _BLOCK)
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests that carry their record's identity."""
@@ -48,8 +47,11 @@ class DeduplicatedStatusCounts:
         self.totals.replace(self._blocks.current().groupBy("status").agg(*sums), batch_id)
 
 
-def stream_deduplicated_status_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_deduplicated_status_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count each record of the raw stream once, and show how much redelivery would add."""
-    job = DeduplicatedStatusCounts(spark, output_folder(spark, output, "stream_deduplicated_status_counts"))
+    folder = output_folder(spark, output, "stream_deduplicated_status_counts")
+    job = DeduplicatedStatusCounts(spark, folder)
     run_to_end(job.start, streamed_requests(spark, data_dir))
     return job.totals.read()

@@ -7,16 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.functions import clock
 from accesslens.functions.status import is_error, is_server_error
 from accesslens.operators.parsing import with_second
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources.batch_tables import KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import run_to_end, start_query
+from accesslens.streaming.runner import run_to_end, start_appending, start_query
 
 WINDOW = "10 minutes"
 SLIDE = "5 minutes"
 MAX_CLOCK_DISTANCE = clock.HOUR
 
+_WINDOWS = (
+    "window_start TIMESTAMP, requests BIGINT, errors BIGINT, errors_5xx BIGINT, error_rate DOUBLE"
+)
+_SET_ASIDE = ["topic", "partition_no", "msg_offset", "msg_time", "line", "reason"]
+
 
 class WindowedErrorRates:
     """Keeps a table of `windows`, and a table of the requests `set_aside` with the reason.
@@ -27,17 +32,13 @@ class WindowedErrorRates:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.windows = KeyedTable(
-            spark,
-            f"{folder}/windows",
-            "window_start TIMESTAMP, requests BIGINT, errors BIGINT, errors_5xx BIGINT, error_rate DOUBLE",
-            keys=["window_start"],
-        )
-        self.set_aside = BatchTable(
-            spark,
-            f"{folder}/set_aside",
-            "topic STRING, partition_no INT, msg_offset BIGINT, msg_time TIMESTAMP, line STRING, reason STRING",
-        )
+        self.folder = folder
+        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
+        self._spark = spark
+
+    def set_aside(self) -> DataFrame:
+        """The records of the requests that were not counted, with their line and the `reason`."""
+        return self._spark.read.parquet(f"{self.folder}/set_aside")
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> list[StreamingQuery]:
         """Starts or resumes one query for each table, on a stream of requests with `msg_time`."""
@@ -60,14 +61,16 @@ class WindowedErrorRates:
             .withColumn("window_start", F.col("window.start"))
             .withColumn("error_rate", F.col("errors") / F.col("requests"))
         )
-        rejected = judged.where(F.col("reason").isNotNull()).select(self.set_aside.columns)
+        rejected = judged.where(F.col("reason").isNotNull()).select(_SET_ASIDE)
         return [
-            start_query(windows, self.windows.upsert, self.windows.path, pace),
-            start_query(rejected, self.set_aside.append, self.set_aside.path, pace),
+            start_query(windows, self.windows.upsert, self.folder, pace),
+            start_appending(rejected, f"{self.folder}/set_aside", pace),
         ]
 
 
-def stream_windowed_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_windowed_error_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw stream's error rate in ten-minute windows that start every five minutes."""
     job = WindowedErrorRates(spark, output_folder(spark, output, "stream_windowed_error_rates"))
     run_to_end(job.start, streamed_requests(spark, data_dir))

@@ -10,11 +10,12 @@ from accesslens.sources.batch_tables import BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import archived_requests, streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import run_to_end, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 _KIND = ["path", "status"]
-_KIND_SCHEMA = "path STRING, status INT"
-_FIRST_SCHEMA = "first_seen TIMESTAMP, first_host STRING"
+_KNOWN = "path STRING, status INT"
+_KINDS = f"{_KNOWN}, occurrences BIGINT, first_seen TIMESTAMP, first_host STRING"
+_NOTICES = f"{_KNOWN}, first_seen TIMESTAMP, first_host STRING, batch_id BIGINT"
 
 
 def _errors(requests: DataFrame) -> DataFrame:
@@ -29,15 +30,16 @@ class FirstSeenErrors:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.kinds = KeyedTable(spark, f"{folder}/kinds", f"{_KIND_SCHEMA}, occurrences BIGINT, {_FIRST_SCHEMA}", _KIND)
-        self.notices = BatchTable(spark, f"{folder}/notices", f"{_KIND_SCHEMA}, {_FIRST_SCHEMA}, batch_id BIGINT")
-        self._known = BatchTable(spark, f"{folder}/known", _KIND_SCHEMA)
+        self.kinds = KeyedTable(spark, f"{folder}/kinds", _KINDS, _KIND)
+        self.notices = BatchTable(spark, f"{folder}/notices", _NOTICES)
+        self._known = BatchTable(spark, f"{folder}/known", _KNOWN)
 
     def start(self, history: DataFrame, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        """Starts or resumes on a stream of requests with `msg_time`. Kinds in `history` are known."""
+        """Starts or resumes on requests with `msg_time`. The kinds in `history` are not new."""
         self._known.seed(_errors(history).select(_KIND).distinct())
         first = F.min(F.struct("msg_time", "host"))
-        kinds = _errors(requests).groupBy(_KIND).agg(
+        errors = _errors(requests)
+        kinds = errors.groupBy(_KIND).agg(
             F.count("*").alias("occurrences"),
             first["msg_time"].alias("first_seen"),
             first["host"].alias("first_host"),
@@ -45,12 +47,16 @@ class FirstSeenErrors:
         return start_query(kinds, self._apply, self.folder, pace)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.kinds.upsert(changed.join(self._known.read(), _KIND, "left_anti"), batch_id)
-        unannounced = self.kinds.changed_in(batch_id).join(self.notices.read(), _KIND, "left_anti")
-        self.notices.append(unannounced.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        with cached(changed.join(self._known.read(), _KIND, "left_anti")) as unknown:
+            # Notices go first: once a kind is in `kinds`, it counts as announced.
+            new = unknown.join(self.kinds.history(), _KIND, "left_anti")
+            self.notices.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self.kinds.upsert(unknown, batch_id)
 
 
-def stream_first_seen_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_first_seen_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Announce each kind of error in the raw stream that the archive lacks; returns those kinds."""
     job = FirstSeenErrors(spark, output_folder(spark, output, "stream_first_seen_errors"))
     run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))

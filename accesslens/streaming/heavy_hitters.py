@@ -18,6 +18,8 @@ COUNTERS = 1_000
 # Keys estimated at one request in 200, or more, are reported.
 REPORT_ONE_IN = 200
 
+_SUMMARY = "metric STRING, metric_key STRING, counter BIGINT, discount BIGINT"
+
 
 class HeavyHitters:
     """A Misra-Gries `summary` per metric, merged batch by batch (Agarwal et al., 2012).
@@ -30,9 +32,7 @@ class HeavyHitters:
 
     def __init__(self, spark: SparkSession, folder: str, counters: int = COUNTERS):
         self.folder = folder
-        self.summary = BatchTable(
-            spark, f"{folder}/summary", "metric STRING, metric_key STRING, counter BIGINT, discount BIGINT"
-        )
+        self.summary = BatchTable(spark, f"{folder}/summary", _SUMMARY)
         self._counters = counters
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -45,7 +45,8 @@ class HeavyHitters:
         metric_total = F.max(F.when(is_total, F.col("counter"))).over(Window.partitionBy("metric"))
         return (
             self.summary.read()
-            .withColumns({"estimate": F.col("counter") + F.col("discount"), "metric_total": metric_total})
+            .withColumn("estimate", F.col("counter") + F.col("discount"))
+            .withColumn("metric_total", metric_total)
             .where(~is_total & (F.col("estimate") * one_in >= F.col("metric_total")))
             .select("metric", "metric_key", "estimate", "metric_total")
         )
@@ -72,7 +73,9 @@ class HeavyHitters:
         self.summary.replace(kept.withColumns(reduced), batch_id)
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_heavy_hitters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track the raw stream's busiest clients and resources with state that does not grow."""
     job = HeavyHitters(spark, output_folder(spark, output, "approx_heavy_hitters"))
     run_to_end(job.start, streamed_requests(spark, data_dir))

@@ -15,6 +15,8 @@ from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
 from accesslens.streaming.runner import cached, run_to_end, start_query
 
+_LISTS = "hour_start TIMESTAMP, resource STRING, errors BIGINT, place INT"
+
 
 class HourlyTopErrors:
     """Keeps the top `lists` of every hour exact, however late its requests arrive.
@@ -25,31 +27,30 @@ class HourlyTopErrors:
 
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_K):
         self.folder = folder
-        self.lists = KeyedTable(
-            spark,
-            f"{folder}/lists",
-            "hour_start TIMESTAMP, resource STRING, errors BIGINT, place INT",
-            keys=["hour_start", "place"],
-        )
+        self.lists = KeyedTable(spark, f"{folder}/lists", _LISTS, ["hour_start", "place"])
         self._k = k
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests."""
-        hour_start = F.timestamp_seconds(round_down(F.col("second"), HOUR)).alias("hour_start")
-        errors = timed(requests.where(is_error())).groupBy(hour_start, "resource")
-        return start_query(errors.agg(F.count("*").alias("errors")), self._apply, self.folder, pace)
+        hour_start = F.timestamp_seconds(round_down("second", HOUR)).alias("hour_start")
+        errors = timed(requests.where(is_error()))
+        counts = errors.groupBy(hour_start, "resource").agg(F.count("*").alias("errors"))
+        return start_query(counts, self._apply, self.folder, pace)
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         with cached(self._leaders(changed)) as challengers:
             listed = self.lists.current().join(challengers, "hour_start", "left_semi")
-            contenders = listed.unionByName(challengers).groupBy("hour_start", "resource")
-            self.lists.upsert(self._leaders(contenders.agg(F.max("errors").alias("errors"))), batch_id)
+            both = listed.unionByName(challengers)
+            contenders = both.groupBy("hour_start", "resource").agg(F.max("errors").alias("errors"))
+            self.lists.upsert(self._leaders(contenders), batch_id)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["hour_start"], "errors", "resource", self._k)
 
 
-def stream_hourly_top_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_top_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the ten most failing resources of each hour of the raw stream."""
     job = HourlyTopErrors(spark, output_folder(spark, output, "stream_hourly_top_errors"))
     run_to_end(job.start, streamed_requests(spark, data_dir))

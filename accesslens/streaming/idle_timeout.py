@@ -17,6 +17,8 @@ from accesslens.streaming.runner import cached, run_to_end, start_query
 IDLE_SECONDS = 300
 _TAGS = (metrics.ALL_STATUSES, *metrics.RANKED_METRICS)
 _KEY = ["metric", "metric_key"]
+# Times are stored as microseconds, by which Parquet scans can skip old files.
+_STRETCHES = "metric STRING, metric_key STRING, first_us BIGINT, last_us BIGINT, total BIGINT"
 
 
 class CountsWithTimeout:
@@ -30,13 +32,7 @@ class CountsWithTimeout:
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS):
         self.folder = folder
         self._idle = idle_seconds * MICROS
-        # Times are stored as microseconds, by which Parquet scans can skip old files.
-        self._stretches = KeyedTable(
-            spark,
-            f"{folder}/stretches",
-            "metric STRING, metric_key STRING, first_us BIGINT, last_us BIGINT, total BIGINT",
-            keys=[*_KEY, "first_us"],
-        )
+        self._stretches = KeyedTable(spark, f"{folder}/stretches", _STRETCHES, [*_KEY, "first_us"])
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests with `msg_time`."""
@@ -56,32 +52,42 @@ class CountsWithTimeout:
 
     def _apply(self, touched: DataFrame, batch_id: int) -> None:
         # No stretch ends inside a slot as long as the timeout, so a slot is one piece of a stretch.
-        slots = touched.groupBy(*_KEY, round_down(F.col("at_us"), self._idle).alias("slot")).agg(
-            F.min("at_us").alias("first_us"), F.max("at_us").alias("last_us"), F.count("*").alias("total")
+        slots = touched.groupBy(*_KEY, round_down("at_us", self._idle).alias("slot")).agg(
+            F.min("at_us").alias("first_us"),
+            F.max("at_us").alias("last_us"),
+            F.count("*").alias("total"),
         )
         with cached(slots.drop("slot")) as pieces:
             earliest, latest = pieces.agg(F.min("first_us"), F.max("last_us")).first()
             if earliest is None:
                 return
-            in_reach = (F.col("last_us") >= earliest - self._idle) & (F.col("first_us") <= latest + self._idle)
-            changes = self._merge(self._stretches.current(where=in_reach), pieces)
-            self._stretches.upsert(changes, batch_id, removed=F.col("first_us") > F.col("run_start"))
+            not_before = F.col("last_us") >= earliest - self._idle
+            not_after = F.col("first_us") <= latest + self._idle
+            changes = self._merge(self._stretches.current(where=not_before & not_after), pieces)
+            self._stretches.upsert(changes, batch_id, removed=F.col("is_swallowed"))
 
     def _merge(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         """The stretches that new pieces belong to, and the stored ones that those swallow."""
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(pieces.withColumn("is_new", F.lit(True)))
+        old = stored.withColumn("is_new", F.lit(False))
+        new = pieces.withColumn("is_new", F.lit(True))
         stretch = Window.partitionBy(*_KEY, "run_start")
-        opens = F.row_number().over(stretch.orderBy("first_us")) == 1
-        swallowed = ~F.col("is_new") & (F.col("first_us") > F.col("run_start"))
         merged = {
             "last_us": F.max("last_us").over(stretch),
             "total": F.sum("total").over(stretch),
-            "is_change": F.bool_or("is_new").over(stretch) & (opens | swallowed),
+            "has_changed": F.bool_or("is_new").over(stretch),
+            "is_first": F.row_number().over(stretch.orderBy("first_us")) == 1,
+            "is_swallowed": ~F.col("is_new") & (F.col("first_us") > F.col("run_start")),
         }
-        return with_run_start(both, _KEY, "first_us", "last_us", self._idle).withColumns(merged).where("is_change")
+        return (
+            with_run_start(old.unionByName(new), _KEY, "first_us", "last_us", self._idle)
+            .withColumns(merged)
+            .where("has_changed AND (is_first OR is_swallowed)")
+        )
 
 
-def stream_counts_with_timeout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_counts_with_timeout(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the raw stream's keys afresh after 300 idle seconds; returns every stretch."""
     job = CountsWithTimeout(spark, output_folder(spark, output, "stream_counts_with_timeout"))
     run_to_end(job.start, streamed_requests(spark, data_dir))

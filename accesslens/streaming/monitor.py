@@ -80,12 +80,16 @@ def start_live_metrics(
     return start_totals(parse_valid(stream_log_files(spark, files, pace)), folder, pace, topic)
 
 
-def _drained_totals(spark: SparkSession, data_dir: str, folder: str, tags: Sequence[str]) -> DataFrame:
+def _drained_totals(
+    spark: SparkSession, data_dir: str, folder: str, tags: Sequence[str]
+) -> DataFrame:
     run_to_end(start_totals, streamed_requests(spark, data_dir), folder, tags=tags)
     return metric_store(spark, folder).current().select("metric", "metric_key", "total")
 
 
-def running_status_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def running_status_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep only the status totals of the raw stream: a light monitor whose state stays tiny."""
     folder = output_folder(spark, output, "running_status_counts")
     return _drained_totals(spark, data_dir, folder, STATUS_METRICS)

@@ -13,7 +13,7 @@ from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.tables import read_table, table_path
 from accesslens.sources.topics import FolderTopics, decode_line_no
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import run_to_end, start_query
+from accesslens.streaming.runner import run_to_end, start_appending, start_query
 
 
 def publish_lines(
@@ -43,8 +43,7 @@ def start_line_archive(records: DataFrame, folder: str, pace: Pace = DRAIN) -> S
         decode_line_no(F.col("msg_key")).alias("line_no"),
         F.col("msg_value").cast("string").alias("line"),
     )
-    writer = lines.writeStream.format("parquet").trigger(**pace.trigger())
-    return writer.start(f"{folder}/lines", checkpointLocation=f"{folder}/checkpoint")
+    return start_appending(lines, f"{folder}/lines", pace)
 
 
 def stream_log_lines(

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from accesslens.functions.clock import HOUR, round_down
+from accesslens.functions.clock import DAY, HOUR, round_down
 from accesslens.functions.status import is_error, is_server_error
 from accesslens.operators.parsing import timed
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources import filesystem
+from accesslens.sources.batch_tables import KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -19,23 +21,27 @@ MAX_LISTED_HOURS = 1_000
 
 _CALL = ["host", "method", "resource"]
 _RECORD = ["topic", "partition_no", "msg_offset"]
-_RECORD_SCHEMA = "topic STRING, partition_no INT, msg_offset BIGINT"
+_OUTCOMES = (
+    "topic STRING, partition_no INT, msg_offset BIGINT, host STRING, resource STRING, "
+    "failed_at TIMESTAMP, recovered_at TIMESTAMP"
+)
 
 
 def with_recovery(failures: DataFrame, successes: DataFrame) -> DataFrame:
     """Adds `recovered`: the second of the same call's first success 1 to 300 seconds later.
 
-    The search runs over the distinct seconds of one call and hour, so its groups stay small
+    The search runs over the distinct seconds of one call and `hour`, so its groups stay small
     however often a call is repeated. A success early in an hour also serves the hour before.
     """
     second = F.col("second")
-    served_hours = F.sequence(round_down(second - RETRY_SECONDS, HOUR), round_down(second, HOUR), F.lit(HOUR))
-    moments = failures.select(*_CALL, "second", round_down(second, HOUR).alias("hour"), F.lit(True).alias("failed")).unionByName(
-        successes.select(*_CALL, "second", F.explode(served_hours).alias("hour"), F.lit(False).alias("failed"))
-    )
-    later = Window.partitionBy(*_CALL, "hour").orderBy(second.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    served_hours = F.sequence(round_down(second - RETRY_SECONDS, HOUR), "hour", F.lit(HOUR))
+    failed = failures.select(*_CALL, "second", "hour", F.lit(True).alias("failed"))
+    worked = successes.withColumns({"hour": F.explode(served_hours), "failed": F.lit(False)})
+    backwards = Window.partitionBy(*_CALL, "hour").orderBy(second.desc())
+    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
     recoveries = (
-        moments.distinct()
+        failed.union(worked.select(failed.columns))
+        .distinct()
         .withColumn("recovered", F.min(F.when(~F.col("failed"), second)).over(later))
         .where(F.col("failed") & (F.col("recovered") - second <= RETRY_SECONDS))
         .select(*_CALL, "second", "recovered")
@@ -43,51 +49,55 @@ def with_recovery(failures: DataFrame, successes: DataFrame) -> DataFrame:
     return failures.join(recoveries, [*_CALL, "second"], "left")
 
 
+def _of_failing_calls(successes: DataFrame, failures: DataFrame) -> DataFrame:
+    """Spares the shuffle the many calls that never failed, if the failures are few enough."""
+    if failures.count() > MAX_BROADCAST_FAILURES:
+        return successes
+    call = F.xxhash64(*_CALL)
+    failing = F.broadcast(failures.select(call.alias("failing_call")))
+    return successes.join(failing, call == F.col("failing_call"), "left_semi")
+
+
 class RetryRecovery:
     """Keeps a table of `outcomes`, one per failed record, with the time of its recovery if any.
 
     A failure and its recovery may be read in either order and any time apart. A stream-stream
     join would have to keep every request in its state, and would pair all retries with all
-    failures. Here attempts go to a table, and a batch looks again only at the hours it touches.
+    failures. Here attempts go to a table partitioned by day, in which repeats do no harm, and a
+    batch looks again only at the hours around those it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.outcomes = KeyedTable(
-            spark,
-            f"{folder}/outcomes",
-            f"{_RECORD_SCHEMA}, host STRING, resource STRING, failed_at TIMESTAMP, recovered_at TIMESTAMP",
-            keys=_RECORD,
-        )
-        self._attempts = BatchTable(
-            spark,
-            f"{folder}/attempts",
-            f"host STRING, method STRING, resource STRING, second BIGINT, hour BIGINT, failure STRUCT<{_RECORD_SCHEMA}>",
-        )
+        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, _RECORD)
+        self._spark = spark
+        self._attempts = f"{folder}/attempts"
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests that carry their record's identity."""
         attempts = timed(requests.where(is_server_error() | ~is_error())).select(
             *_CALL,
-            "second",
-            round_down(F.col("second"), HOUR).alias("hour"),
             F.when(is_server_error(), F.struct(*_RECORD)).alias("failure"),
+            "second",
+            round_down("second", HOUR).alias("hour"),
+            round_down("second", DAY).alias("day"),
         )
         return start_query(attempts, self._apply, self.folder, pace)
 
     def _apply(self, attempts: DataFrame, batch_id: int) -> None:
-        self._attempts.append(attempts, batch_id)
-        touched = self._attempts.read_batch(batch_id).select("hour").distinct()
-        hours = [row.hour for row in touched.take(MAX_LISTED_HOURS + 1)]
-        failures = self._attempts_near(hours, [-HOUR, 0]).where(F.col("failure").isNotNull())
-        successes = self._attempts_near(hours, [-HOUR, 0, HOUR]).where(F.col("failure").isNull())
-
+        with cached(attempts):
+            touched = attempts.select("hour").distinct().take(MAX_LISTED_HOURS + 1)
+            if not touched:
+                return
+            attempts.write.mode("append").partitionBy("day").parquet(self._attempts)
+
+        # A new success can change the outcome of a failure in its own hour or in the one before.
+        hours = {row.hour - shift for row in touched for shift in (0, HOUR)}
+        failures = self._stored(hours, attempts.schema).where(F.col("failure").isNotNull())
+        reach = hours | {hour + HOUR for hour in hours}
+        successes = self._stored(reach, attempts.schema).where(F.col("failure").isNull())
         with cached(failures.distinct()) as failures:
-            # Most calls never fail. Their successes need not be shuffled if the others can be listed.
-            if failures.count() <= MAX_BROADCAST_FAILURES:
-                failing = F.broadcast(failures.select(F.xxhash64(*_CALL).alias("call")))
-                successes = successes.join(failing, F.xxhash64(*_CALL) == F.col("call"), "left_semi")
-            outcomes = with_recovery(failures, successes).select(
+            outcomes = with_recovery(failures, _of_failing_calls(successes, failures)).select(
                 "failure.*",
                 "host",
                 "resource",
@@ -96,15 +106,19 @@ class RetryRecovery:
             )
             self.outcomes.upsert(outcomes, batch_id)
 
-    def _attempts_near(self, hours: list[int], shifts: list[int]) -> DataFrame:
-        """The stored attempts of the shifted hours, or all if there are too many hours to list."""
-        attempts = self._attempts.read()
+    def _stored(self, hours: set[int], schema: StructType) -> DataFrame:
+        """The attempts of these hours, or all attempts if the hours are too many to list."""
+        reader = self._spark.read.schema(schema).option("basePath", self._attempts)
+        root = filesystem.literal(self._attempts)
         if len(hours) > MAX_LISTED_HOURS:
-            return attempts
-        return attempts.where(F.col("hour").isin(sorted({hour + shift for hour in hours for shift in shifts})))
+            return reader.parquet(root)
+        days = ",".join({str(hour - hour % DAY) for hour in hours})
+        return reader.parquet(f"{root}/day={{{days}}}").where(F.col("hour").isin(hours))
 
 
-def stream_retry_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_retry_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow each server error of the raw stream: did a retry succeed within five minutes?"""
     job = RetryRecovery(spark, output_folder(spark, output, "stream_retry_recovery"))
     run_to_end(job.start, streamed_requests(spark, data_dir))

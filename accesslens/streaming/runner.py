@@ -43,6 +43,12 @@ def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace
         return writer.start()
 
 
+def start_appending(stream: DataFrame, table: str, pace: Pace) -> StreamingQuery:
+    """Appends each row of a stream once to a Parquet table, which also holds the checkpoint."""
+    writer = stream.writeStream.format("parquet").trigger(**pace.trigger())
+    return writer.start(table, checkpointLocation=f"{table}/_checkpoint")
+
+
 def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
     """Starts a job with these arguments and waits until it has drained its input or is stopped.
 

@@ -9,14 +9,15 @@ from random import Random
 from accesslens.metrics import ALL_METRICS
 from tests.support import moment
 
-HOSTS = ["gateway"] * 8 + ["Gateway", "::1", "﻿marked", "h nbsp", "ｚ", "𝒜", 'q"]', "a,1)"]
+HOSTS = ["gateway"] * 8 + ["Gateway", "::1", "\ufeffmarked", "h\u00a0nbsp", "ｚ", "𝒜", 'q"]', "a,1)"]
 RESOURCES = ["/"] * 6 + ["/shop/item/1"] * 8 + [
     "/Shop/item/1", "/shop/item/22?x=/3/", "/shop/{id}/1", "/shop/1/2/", "/shop/٣", "//", "//a//",
     "*", "?", "7", "7/8", "http://other.example/a/b", "/a?x=1,(2)[3]", "/k=5", "/m,1),(n", '/q"',
-    "/café", "/café", "/ｚ", "/𝒜", "/sep /x\u0085", "/nul\x00/", "/%2F+", "/$1\\",
+    "/café", "/cafe\u0301", "/ｚ", "/𝒜", "/sep\u2028/x\u0085", "/nul\x00/", "/%2F+", "/$1\\",
     "/" + "long" * 9_000,
 ]
-STATUSES = [200] * 10 + [500] * 5 + [0, 7, 302, 399, 400, 401, 404, 404, 410, 499, 503, 599, 600, 999]
+STATUSES = [200] * 10 + [500] * 5
+STATUSES += [0, 7, 302, 399, 400, 401, 404, 404, 410, 499, 503, 599, 600, 999]
 SIZES = ["0", "1", "200", "007", "0" * 30 + "5", str(2**63 - 1), str(2**63 - 2), str(2**53 + 1)]
 ODD_TIMES = [
     "01/Jan/1900:00:00:00 +1800", "31/Dec/2999:23:59:59 -1800", "31/dec/1969:23:59:59 -0000",
@@ -28,9 +29,10 @@ ODD_TIMES = [
     "004/Mar/2024:00:00:00 +0000", "04/March/2024:00:00:00 +0000", "04/Mrz/2024:00:00:00 +0000",
     "04/Mar/2024:00:0:00 +0000", "no_clock +0000",
 ]
-FILES = ["edge/log"] * 4 + ["Edge/log", "web 1/a+b%20.log", "plain", "_hidden/.x", "é/𝒜=*.1", "/", ""]
-KEYS = ["200", "404", "404", "500", "503", "0404", "7", "600", "45x", "/a?x=1,(2)", "/k=5", "/m,1),(n"]
-KEYS += ["{x}", "[y]", "ｚ", "𝒜", "=", ",", "a b"]
+FILES = ["edge/log"] * 4
+FILES += ["Edge/log", "web 1/a+b%20.log", "plain", "_hidden/.x", "é/𝒜=*.1", "/", ""]
+KEYS = ["200", "404", "404", "500", "503", "0404", "7", "600", "45x"]
+KEYS += ["/a?x=1,(2)", "/k=5", "/m,1),(n", "{x}", "[y]", "ｚ", "𝒜", "=", ",", "a\u00a0b"]
 METRICS = [*ALL_METRICS, "ResCodesAll", "resources", "Legacy"]
 TOPICS = ["analyzedData"] * 3 + ["AnalyzedData", "ｚ", "𝒜"]
 SITE = "https://www.tolvena.example"
@@ -82,13 +84,17 @@ def _fields(random: Random, second: int) -> list:
 def _line(random: Random, second: int) -> str | None:
     *texts, status, size = _fields(random, second)
     head = '{} {} {} [{}] "{} {} {}"'.format(*texts)
-    referrer = random.choice([SITE + random.choice(RESOURCES[5:-1]), SITE + ".test/", "-", "", "a\\"])
-    tail = random.choice(["", "abc", f' "{referrer}" "agent 200"', f' "{referrer}', f'x "{referrer}"'])
+    referrer = random.choice(
+        [SITE + random.choice(RESOURCES[5:-1]), SITE + ".test/", "-", "", "a\\"]
+    )
+    tail = random.choice(
+        ["", "abc", f' "{referrer}" "agent 200"', f' "{referrer}', f'x "{referrer}"']
+    )
     valid = f"{head} {status:03d} {size}{tail}"
     if random.random() < 0.88:
         return valid
     endings = ["-", "- x", "-\tx", "-x", "-\u0085", "", "+1", str(2**63)]
-    broken = [None, "", " \t\x0b\f", " ", " " + valid, valid[: random.randrange(60)]]
+    broken = [None, "", " \t\x0b\f", "\u00a0", " " + valid, valid[: random.randrange(60)]]
     broken += [valid.replace(" ", "\t", 1), f"{head} 20 1", f"{head} 2000 1", f"{head} ٢٠٠ 1"]
     return random.choice(broken + [f"{head} {status:03d} {ending}" for ending in endings])
 
@@ -115,7 +121,9 @@ def _raw_records(random: Random) -> list[tuple]:
             key = random.choice([None, b"", offset.to_bytes(8, signed=True)[-4:]])
             value = None if text is None else (text + random.choice(["", "", "\nmore"])).encode()
         latest[sender] = offset, key, value
-        delay = random.choice([0] * 12 + [1e-6, 0.3, 0.299999, 3_600, 3_600.000001, -3_600, -3_600.5])
+        delay = random.choice(
+            [0] * 12 + [1e-6, 0.3, 0.299999, 3_600, 3_600.000001, -3_600, -3_600.5]
+        )
         arrival = moment(second + delay if random.random() < 0.99 else -1_709_510_400.1)
         records += [(offset, *sender, arrival, key, value)] * random.choice([1] * 8 + [2, 3])
     return records
@@ -133,7 +141,9 @@ def _request_archive(random: Random) -> list[tuple]:
             fields[7] = 200
         if random.random() < 0.15:
             index = random.randrange(9)
-            odd = [None, -1, 1_000] if index >= 7 else [None, "", "a b", "a\tb", f"{fields[index]}\n"]
+            odd = (
+                [None, -1, 1_000] if index >= 7 else [None, "", "a b", "a\tb", f"{fields[index]}\n"]
+            )
             fields[index] = random.choice(odd)
         archive.append((request_id, *fields, random.random() < 0.95))
     return archive
@@ -144,10 +154,20 @@ def _listing(random: Random, entry: str, brackets: str) -> str:
     size = random.choice([0, 1, 2, 3, 5, 25])
     entries = [entry.format(random.choice(KEYS), random.choice(totals)) for _ in range(size)]
     if random.random() < 0.15:
-        faults = [("k", -1), ("k", "1" * 19), ("", 1), ("a b", 1), ("a\x0bb", 1), ("k", ""), ("k", "٣")]
+        faults = [
+            ("k", -1),
+            ("k", "1" * 19),
+            ("", 1),
+            ("a b", 1),
+            ("a\x0bb", 1),
+            ("k", ""),
+            ("k", "٣"),
+        ]
         entries.insert(random.randint(0, size), entry.format(*random.choice(faults)))
     text = brackets[0] + ", ".join(entries) + brackets[1]
-    return random.choice([text] * 25 + [text[:-1], text + "\n", " " + text, text.replace(", ", ","), ""])
+    return random.choice(
+        [text] * 25 + [text[:-1], text + "\n", " " + text, text.replace(", ", ","), ""]
+    )
 
 
 def _result_records(random: Random) -> list[tuple]:
@@ -162,13 +182,21 @@ def _result_records(random: Random) -> list[tuple]:
 
 def _stored_documents(random: Random) -> list[tuple]:
     documents = [
-        (-3, "huge", "huge", "Resources", "{" + ", ".join(f"/{n}={n % 7}" for n in range(6_000)) + "}"),
+        (
+            -3,
+            "huge",
+            "huge",
+            "Resources",
+            "{" + ", ".join(f"/{n}={n % 7}" for n in range(6_000)) + "}",
+        ),
         (-2, "zero", "zero", "ResCodesAll", "{200=0, 404=0}"),
         (-1, "half", "half", "ResCodes4xx", f"{{400={10**16 + 1}, 404={15 * 10**16}}}"),
     ]
     for document_id in range(70):
         topic, metric = random.choice(TOPICS), random.choice([*METRICS, None])
-        documents.append((document_id, f"{topic}_{metric}", topic, metric, _listing(random, "{}={}", "{}")))
+        documents.append(
+            (document_id, f"{topic}_{metric}", topic, metric, _listing(random, "{}={}", "{}"))
+        )
     return documents
 
 

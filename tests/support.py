@@ -87,7 +87,9 @@ def _in_order(data: Iterable[tuple]) -> list[tuple]:
     floats = {index for row in data for index, value in enumerate(row) if isinstance(value, float)}
 
     def order(row: tuple) -> list[tuple]:
-        return [(value is not None, value) for index, value in enumerate(row) if index not in floats]
+        return [
+            (value is not None, value) for index, value in enumerate(row) if index not in floats
+        ]
 
     return sorted(data, key=order)
 

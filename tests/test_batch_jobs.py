@@ -28,13 +28,25 @@ from accesslens.plans.traffic.rollup import DailyRollup
 from accesslens.sources.log_files import read_log_files
 from accesslens.sources.requests import archived_requests
 from accesslens.sources.stores import metric_store
-from tests.support import MONDAY, frame, line, lines_frame, moment, requests_frame, rows, sql_rows, write_tables
+from tests.support import (
+    MONDAY,
+    frame,
+    line,
+    lines_frame,
+    moment,
+    requests_frame,
+    rows,
+    sql_rows,
+    write_tables,
+)
 
 
 def test_exported_files_parse_back_to_the_exported_requests(spark, awkward_dir, tmp_path):
     exported = export_access_log(spark, awkward_dir, f"{tmp_path}/logs")
     originals = archived_requests(spark, awkward_dir).join(exported, "request_id")
-    assert rows(parse_valid(read_log_files(spark, f"{tmp_path}/logs")), *FIELDS) == rows(originals, *FIELDS)
+    assert rows(parse_valid(read_log_files(spark, f"{tmp_path}/logs")), *FIELDS) == rows(
+        originals, *FIELDS
+    )
 
 
 def test_an_existing_output_is_never_overwritten(spark, awkward_dir, tmp_path):
@@ -56,28 +68,42 @@ def test_conversions_quarantine_what_they_cannot_read(spark, tmp_path):
     # Cut-off texts, made up for the test.
     data_dir = write_tables(
         tmp_path,
-        result_records=[(1, "t", "m", MONDAY, "[(a,1")] * 2 + [(2, "t", None, MONDAY, "[]"), (3, "t", "m", MONDAY, "[]")],
+        result_records=[(1, "t", "m", MONDAY, "[(a,1")] * 2
+        + [(2, "t", None, MONDAY, "[]"), (3, "t", "m", MONDAY, "[]")],
         stored_documents=[(1, "t_m", "t", "m", "{a=1"), (2, "t_m", "t", "m", "{a=1}")],
     )
     unpack_metrics(spark, data_dir, f"{tmp_path}/messages")
     flatten_documents(spark, data_dir, f"{tmp_path}/documents")
     read = spark.read.parquet
-    assert rows(read(f"{tmp_path}/messages/quarantine"), "seq", "reason") == [(1, "malformed_payload"), (2, "no_metric")]
+    assert rows(
+        read(f"{tmp_path}/messages/quarantine"), "seq", "reason"
+    ) == [(1, "malformed_payload"), (2, "no_metric")]
     assert rows(read(f"{tmp_path}/documents/quarantine"), "document_id", "key_val") == [(1, "{a=1")]
     assert rows(read(f"{tmp_path}/documents/totals")) == [(2, "t", "m", "a", 1, True)]
 
 
 def test_the_dashboard_looks_up_one_metric_in_one_topic_or_all(spark, awkward_dir):
-    everything = sql_rows(awkward_dir, "SELECT * FROM {{dashboard_tables}} WHERE metric = 'Resources'")
+    everything = sql_rows(
+        awkward_dir, "SELECT * FROM {{dashboard_tables}} WHERE metric = 'Resources'"
+    )
     assert rows(dashboard_tables(spark, awkward_dir, "Resources")) == everything
-    assert rows(dashboard_tables(spark, awkward_dir, "Resources", "huge")) == [r for r in everything if r[0] == "huge"]
+    assert rows(dashboard_tables(spark, awkward_dir, "Resources", "huge")) == [
+        r for r in everything if r[0] == "huge"
+    ]
     assert rows(dashboard_tables(spark, awkward_dir, "IpAddress", "huge")) == []
 
 
 def test_compaction_keeps_lookups_and_can_be_repeated(spark, tmp_path):
     store = metric_store(spark, str(tmp_path))
     for batch_id, changes in enumerate([[(7, 2), (7, 3)], [(5, 9)]]):
-        store.upsert(frame(spark, [(seq, "t", "m", "a", total) for seq, total in changes], schemas.METRIC_UPDATES), batch_id)
+        store.upsert(
+            frame(
+                spark,
+                [(seq, "t", "m", "a", total) for seq, total in changes],
+                schemas.METRIC_UPDATES,
+            ),
+            batch_id,
+        )
     current = [("t", "m", "a", 3, 7)]
     assert rows(store.current()) == current
     for versions in (2, 1):
@@ -89,7 +115,11 @@ def test_a_rebuild_replaces_one_topic_whole_and_can_be_repeated(spark, tmp_path)
     data_dir = write_tables(
         tmp_path,
         log_lines=[(1, "log", line())],
-        stored_documents=[(1, "", "mine", "Resources", "{/old=9}"), (2, "", "mine", "ResCodes5xx", "{500=9}"), (3, "", "other", "m", "{b=1, a=2}")],
+        stored_documents=[
+            (1, "", "mine", "Resources", "{/old=9}"),
+            (2, "", "mine", "ResCodes5xx", "{500=9}"),
+            (3, "", "other", "m", "{b=1, a=2}"),
+        ],
     )
     for _ in range(2):
         store = rebuild_metric_store(spark, data_dir, f"{tmp_path}/store", topic="mine")
@@ -112,7 +142,9 @@ def test_a_load_rewrites_only_its_days_and_counts_once(spark, tmp_path):
         (date(2024, 3, 4), 1, 1, 1),
         (date(2024, 3, 5), 3, 2, Decimal(2**64)),
     ]
-    assert set(rows(spark.read.parquet(f"{tmp_path}/summary/batch_1_*"), "request_day")) == {(date(2024, 3, 5),)}
+    assert set(rows(spark.read.parquet(f"{tmp_path}/summary/batch_1_*"), "request_day")) == {
+        (date(2024, 3, 5),)
+    }
     with pytest.raises(ValueError, match="Load 2"):
         rollup.load(first, 3)
 
@@ -120,12 +152,19 @@ def test_a_load_rewrites_only_its_days_and_counts_once(spark, tmp_path):
 def test_the_latest_totals_of_the_top_feed_give_the_true_top_ten(spark, sample_dir):
     latest = replay_top_feed(spark, sample_dir).groupBy("metric", "metric_key")
     latest = latest.agg(F.max_by("total", "batch_start").alias("total"))
-    true_lists = sql_rows(sample_dir, "SELECT * FROM {{analyse_raw_stream}} WHERE metric NOT LIKE 'ResCodes%'")
+    true_lists = sql_rows(
+        sample_dir, "SELECT * FROM {{analyse_raw_stream}} WHERE metric NOT LIKE 'ResCodes%'"
+    )
     assert rows(report(latest)) == true_lists
 
 
 def test_a_session_ends_only_after_more_than_half_an_hour(spark):
-    texts = [line("/in", at=0), line("/a", at=1_800), line("/out", 404, at=1_800), line("/again", at=3_601)]
+    texts = [
+        line("/in", at=0),
+        line("/a", at=1_800),
+        line("/out", 404, at=1_800),
+        line("/again", at=3_601),
+    ]
     assert rows(split_sessions(requests_frame(spark, texts))) == [
         ("h", moment(0), moment(1_800), 3, 1, "/in", "/out", True),
         ("h", moment(3_601), moment(3_601), 1, 0, "/again", "/again", False),
@@ -133,7 +172,13 @@ def test_a_session_ends_only_after_more_than_half_an_hour(spark):
 
 
 def test_the_last_success_skips_errors_and_expires(spark):
-    texts = [line(status=404), line("/worked"), line(status=500), line(status=404, at=1_800), line(status=404, at=1_801)]
+    texts = [
+        line(status=404),
+        line("/worked"),
+        line(status=500),
+        line(status=404, at=1_800),
+        line(status=404, at=1_801),
+    ]
     found = last_success_before_errors(requests_frame(spark, texts))
     assert rows(found, "line_id", "previous_line_id", "seconds_before") == [
         (1, None, None),
@@ -146,14 +191,19 @@ def test_the_last_success_skips_errors_and_expires(spark):
 def test_any_other_status_ends_an_outage_but_a_pause_does_not(spark):
     statuses = [500, 500, 404, 500, 503, 599, 600, 500, 500, 500]
     texts = [line(status=status, at=n * DAY, host=f"h{n % 2}") for n, status in enumerate(statuses)]
-    assert rows(find_outages(requests_frame(spark, texts)), "first_line_id", "failures", "hosts", "ended_at") == [
+    outages = find_outages(requests_frame(spark, texts))
+    assert rows(outages, "first_line_id", "failures", "hosts", "ended_at") == [
         (4, 3, 2, moment(6 * DAY)),
         (8, 3, 2, None),
     ]
 
 
 def test_an_idle_key_keeps_competing_for_the_top_list(spark):
-    texts = [line(resource, at=day * DAY) for day, resources in [(0, "aab"), (1, "c"), (5, "bb")] for resource in resources]
+    texts = [
+        line(resource, at=day * DAY)
+        for day, resources in [(0, "aab"), (1, "c"), (5, "bb")]
+        for resource in resources
+    ]
     standings = daily_standings(requests_frame(spark, texts), k=1).where("metric = 'Resources'")
     assert rows(standings, "report_day", "metric_key", "total", "previous_place") == [
         (date(2024, 3, 4), "a", 2, None),

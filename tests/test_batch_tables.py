@@ -82,7 +82,9 @@ def test_a_compaction_that_fails_changes_nothing(table, totals):
     assert rows(table.history()) == [("a", 2), ("b", 1)]
 
 
-def test_compaction_bounds_the_folders_and_removes_only_its_writers_own(spark, table, tmp_path, totals):
+def test_compaction_bounds_the_folders_and_removes_only_its_writers_own(
+    spark, table, tmp_path, totals
+):
     table.upsert(totals(old=1), 0)
     writer = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=3)
     for batch_id in range(1, 8):
@@ -90,3 +92,10 @@ def test_compaction_bounds_the_folders_and_removes_only_its_writers_own(spark, t
     assert dict(rows(table.current())) == {"old": 1, "a": 7}
     folders = sorted(folder.name.rpartition("_")[0] for folder in tmp_path.iterdir())
     assert folders == ["batch_0", "batch_5", "batch_6", "batch_7", "snapshot_4", "snapshot_6"]
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, totals):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=2)
+    table.seed(totals(**{f"key{number}": number for number in range(100)}))
+    table.upsert(totals(key1=5), 0)
+    assert not list(tmp_path.glob("snapshot_*"))

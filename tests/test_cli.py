@@ -18,7 +18,9 @@ def run(spark):
 @pytest.fixture
 def logs(tmp_path):
     (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "access.log").write_text("\n".join([line()] * 3 + [line("/a=1,(2)", 404), "noise"]))
+    (tmp_path / "logs" / "access.log").write_text(
+        "\n".join([line()] * 3 + [line("/a=1,(2)", 404), "noise"])
+    )
     return tmp_path / "logs"
 
 
@@ -54,7 +56,9 @@ def test_the_stages_one_by_one(spark, run, logs, tmp_path):
         ("site", "404", 25.0),
     ]
     run("watch", "deduplicated", raw, tmp_path / "watch")
-    assert rows(DeduplicatedStatusCounts(spark, f"{tmp_path}/watch").totals.read()) == [(200, 3, 0), (404, 1, 0)]
+    assert rows(
+        DeduplicatedStatusCounts(spark, f"{tmp_path}/watch").totals.read()
+    ) == [(200, 3, 0), (404, 1, 0)]
 
 
 def test_live_store_and_printed_report(run, logs, tmp_path, capsys):

@@ -14,7 +14,9 @@ from tests.support import rows, sql_rows
 
 def assert_hosts_are_close(estimated: list[tuple], exact: list[tuple]) -> None:
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
-    assert [row[-1] for row in estimated] == pytest.approx([row[-1] for row in exact], rel=0.05, abs=2)
+    assert [row[-1] for row in estimated] == pytest.approx(
+        [row[-1] for row in exact], rel=0.05, abs=2
+    )
 
 
 def assert_is_quantile(value: int, rank: float, ordered: list[int]) -> None:
@@ -28,9 +30,9 @@ def test_distinct_clients_per_period(spark, data_dir):
     exact = sql_rows(
         data_dir,
         """
+        WITH dated AS (SELECT host, request_time::DATE::VARCHAR AS d FROM {{all_requests}})
         SELECT period, count(*), count(DISTINCT host)
-        FROM (SELECT host, unnest([strftime(request_time, '%Y-%m-%d'), strftime(request_time, '%Y-%m'), 'all']) AS period
-              FROM {{all_requests}} WHERE request_time IS NOT NULL)
+        FROM (SELECT host, unnest([d, d[:7], 'all']) AS period FROM dated WHERE d IS NOT NULL)
         GROUP BY period
         """,
     )
@@ -40,7 +42,9 @@ def test_distinct_clients_per_period(spark, data_dir):
 def test_summaries_stay_small_and_count_a_returning_host_once(spark):
     requests = spark.range(300_000).select(
         (F.col("id") % 200_000).cast("string").alias("host"),
-        F.concat(F.floor(F.col("id") / 150_000) + 1, F.lit("/Mar/2024:0:00:00 +0000")).alias("time_raw"),
+        F.concat(
+            F.floor(F.col("id") / 150_000) + 1, F.lit("/Mar/2024:0:00:00 +0000")
+        ).alias("time_raw"),
     )
     summaries = distinct_clients.daily_summaries(requests)
     assert all(len(sketch) < 17_000 for (sketch,) in rows(summaries, "host_sketch"))
@@ -63,7 +67,10 @@ def test_clients_affected_in_the_trailing_day(spark, data_dir):
 
 
 def test_size_quantiles(spark, data_dir):
-    groups = sql_rows(data_dir, "SELECT section, status, list(bytes ORDER BY bytes) FROM {{log_requests}} GROUP BY ALL")
+    groups = sql_rows(
+        data_dir,
+        "SELECT section, status, list(bytes ORDER BY bytes) FROM {{log_requests}} GROUP BY ALL",
+    )
     result = rows(quantiles.approx_size_quantiles(spark, data_dir))
     for (*group, sizes), (*exact, p50, p95, p99, largest) in zip(groups, result, strict=True):
         assert [*exact, largest] == [*group, len(sizes), sizes[0], sizes[-1]]
@@ -99,7 +106,9 @@ def test_lag_quantiles(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    exact = sql_rows(data_dir, "SELECT *, sum(total) OVER (PARTITION BY metric) FROM {{running_key_counts}}")
+    exact = sql_rows(
+        data_dir, "SELECT *, sum(total) OVER (PARTITION BY metric) FROM {{running_key_counts}}"
+    )
     reported = {row[:2]: row[2:] for row in rows(approx_heavy_hitters(spark, data_dir))}
     for metric, key, count, total in exact:
         if (metric, key) not in reported:
@@ -119,7 +128,9 @@ def test_samples_are_complete_fair_and_weighted(spark, data_dir):
         ids = sorted({row[1] for row in drawn})
         assert len(ids) == min(100, len(lines))
         weight = len(lines) / len(ids)
-        assert drawn == [(n, line_id, lines[line_id], len(lines), weight) for n, line_id in enumerate(ids, 1)]
+        assert drawn == [
+            (n, line_id, lines[line_id], len(lines), weight) for n, line_id in enumerate(ids, 1)
+        ]
         if len(lines) >= 200:
             assert 25 <= bisect_left(ids, list(lines)[len(lines) // 2]) <= 75
 

@@ -63,14 +63,17 @@ def small_shards(monkeypatch):
 def test_walk_shares_are_within_tolerance_for_every_node(spark, small_shards, edges):
     nodes = sorted({"alone", *(end for edge in edges for end in edge[:2])})
     shares = graphs.random_walk_shares(
-        frame(spark, [(node,) for node in nodes], "node STRING"), frame(spark, edges, f"{EDGES}, weight BIGINT")
+        frame(spark, [(node,) for node in nodes], "node STRING"),
+        frame(spark, edges, f"{EDGES}, weight BIGINT"),
     )
     assert dict(rows(shares)) == pytest.approx(converged_shares(nodes, edges), rel=1e-3)
 
 
 def test_path_importance_follows_the_moves_of_clients(spark, data_dir):
     paths = sql_rows(
-        data_dir, "SELECT path, count(*), count(*) FILTER (status >= 400) FROM {{timed_log_requests}} GROUP BY path"
+        data_dir,
+        "SELECT path, count(*), count(*) FILTER (status >= 400) "
+        "FROM {{timed_log_requests}} GROUP BY path",
     )
     moves = sql_rows(
         data_dir,
@@ -99,11 +102,21 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
     found: dict[str, set[str]] = {}
     for node, component in rows(graphs.connected_components(frame(spark, edges, EDGES))):
         found.setdefault(component, set()).add(node)
-    assert sorted(map(sorted, found.values())) == sorted(sorted(group) for group in groups if len(group) > 1)
+    assert sorted(map(sorted, found.values())) == sorted(
+        sorted(group) for group in groups if len(group) > 1
+    )
     assert all(component in nodes for component, nodes in found.items())
 
 
 def test_routes_through_cycles_hubs_and_a_long_chain(spark, small_shards):
     edges = random_edges(80, 130) + [("n0", f"leaf{n}") for n in range(150)] + chain(20)
-    edges += [("leaf1", "c0000"), ("leaf0", "c0000"), ("c0020", "n0"), ("c0015", "c0002"), ("c0009", "leaf5")]
-    assert rows(graphs.shortest_routes(frame(spark, edges, EDGES), "n0")) == breadth_first(edges, "n0")
+    edges += [
+        ("leaf1", "c0000"),
+        ("leaf0", "c0000"),
+        ("c0020", "n0"),
+        ("c0015", "c0002"),
+        ("c0009", "leaf5"),
+    ]
+    assert rows(
+        graphs.shortest_routes(frame(spark, edges, EDGES), "n0")
+    ) == breadth_first(edges, "n0")

@@ -24,8 +24,12 @@ def log_loss(labels: np.ndarray, risks: np.ndarray | float) -> float:
 
 def test_risk_beats_the_base_rate_on_later_logs(spark, sample_dir):
     scored = rows(error_risk_model(spark, sample_dir))
-    assert [row[:2] for row in scored] == sql_rows(sample_dir, "SELECT line_id, status >= 400 FROM {{log_requests}}")
-    [(base_rate,)] = sql_rows(sample_dir, "SELECT avg((status >= 400)::INTEGER) FROM {{archived_requests}}")
+    assert [row[:2] for row in scored] == sql_rows(
+        sample_dir, "SELECT line_id, status >= 400 FROM {{log_requests}}"
+    )
+    [(base_rate,)] = sql_rows(
+        sample_dir, "SELECT avg((status >= 400)::INTEGER) FROM {{archived_requests}}"
+    )
     labels, risks = np.array([row[1:] for row in scored], dtype=float).T
     assert 0 < risks.min() and risks.max() < 1
     assert log_loss(labels, risks) <= 0.75 * log_loss(labels, base_rate)
@@ -34,14 +38,20 @@ def test_risk_beats_the_base_rate_on_later_logs(spark, sample_dir):
 def test_a_saved_model_scores_unseen_paths_by_their_kind_and_never_by_their_status(spark, tmp_path):
     history = [line(f"/{n}.php", 404) for n in range(40)] + [line(f"/{n}.css") for n in range(40)]
     ErrorRiskModel.train(requests_frame(spark, history), str(tmp_path))
-    later = [line(path, status, "no_clock +0000", "new") for path in ("/x.php", "/x.css") for status in (200, 500)]
+    later = [
+        line(path, status, "no_clock +0000", "new")
+        for path in ("/x.php", "/x.css")
+        for status in (200, 500)
+    ]
     scored = ErrorRiskModel.load(spark, str(tmp_path)).score(requests_frame(spark, later))
     risks = [risk for _, risk in rows(scored, "line_id", "risk")]
     assert risks[0] == risks[1] > 0.9
     assert risks[2] == risks[3] < 0.1
 
 
-@pytest.mark.parametrize("history", [[], [line()] * 500, [line(status=500)] * 500], ids=["none", "ok", "failing"])
+@pytest.mark.parametrize(
+    "history", [[], [line()] * 500, [line(status=500)] * 500], ids=["none", "ok", "failing"]
+)
 def test_risk_is_never_certain(spark, tmp_path, history):
     model = ErrorRiskModel.train(requests_frame(spark, history), str(tmp_path))
     [(risk,)] = rows(model.score(requests_frame(spark, [line()])), "risk")
@@ -53,8 +63,8 @@ def test_clusters_are_tight_and_hosts_sit_nearest_their_own(spark, sample_dir):
     assert [row[:5] for row in hosts] == sql_rows(
         sample_dir,
         """
-        SELECT host, count(*) AS n, count(*) FILTER (status >= 400) / n, count(DISTINCT resource) / n,
-               count(*) FILTER (method <> 'GET') / n
+        SELECT host, count(*) AS n, count(*) FILTER (status >= 400) / n,
+               count(DISTINCT resource) / n, count(*) FILTER (method <> 'GET') / n
         FROM {{log_requests}} GROUP BY host
         """,
     )
@@ -76,14 +86,26 @@ def test_hosts_that_behave_alike_share_one_cluster(spark, hosts):
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     hourly = sql_rows(
-        sample_dir, "SELECT section, date_trunc('hour', request_time), count(*) FROM {{archived_requests}} GROUP BY ALL"
+        sample_dir,
+        "SELECT section, date_trunc('hour', request_time), count(*) "
+        "FROM {{archived_requests}} GROUP BY ALL",
     )
     counts = {(section, hour): count for section, hour, count in hourly if hour}
-    training = {key: count for key, count in counts.items() if datetime(2024, 2, 5) <= key[1] < datetime(2024, 2, 26)}
+    training = {
+        key: count
+        for key, count in counts.items()
+        if datetime(2024, 2, 5) <= key[1] < datetime(2024, 2, 26)
+    }
     result = rows(hourly_traffic_forecast(spark, sample_dir))
 
-    grid = [(section, at) for section in sorted({key[0] for key in training}) for at in range(-WEEK, 0, HOUR)]
-    assert [row[:3] for row in result] == [(s, moment(at), counts.get((s, moment(at)), 0)) for s, at in grid]
+    grid = [
+        (section, at)
+        for section in sorted({key[0] for key in training})
+        for at in range(-WEEK, 0, HOUR)
+    ]
+    assert [row[:3] for row in result] == [
+        (s, moment(at), counts.get((s, moment(at)), 0)) for s, at in grid
+    ]
     actual, forecast = np.array([row[2:] for row in result]).T
     last_week = np.array([counts.get((section, moment(at - WEEK)), 0) for section, at in grid])
     assert forecast.min() >= 0
@@ -93,24 +115,36 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
 
 def test_the_forecast_repeats_a_rhythm_and_ignores_the_held_out_week(spark):
     mornings = [line("/a/", at=day * DAY + 9 * HOUR) for day in range(7)]
-    held_out = [line("/a/", at=WEEK)] * 50 + [line("/new/", at=WEEK), line("/a/", at="no_clock +0000")]
+    held_out = (
+        [line("/a/", at=WEEK)] * 50 + [line("/new/", at=WEEK), line("/a/", at="no_clock +0000")]
+    )
     result = forecast_week(requests_frame(spark, mornings + held_out), date(2024, 3, 4), weeks=1)
-    expected = [("/a/", moment(WEEK + day * DAY + 9 * HOUR), 0, pytest.approx(1)) for day in range(7)]
-    assert rows(result.where("forecast > 0 OR actual > 0")) == [("/a/", moment(WEEK), 50, 0), *expected]
+    expected = [
+        ("/a/", moment(WEEK + day * DAY + 9 * HOUR), 0, pytest.approx(1)) for day in range(7)
+    ]
+    assert rows(
+        result.where("forecast > 0 OR actual > 0")
+    ) == [("/a/", moment(WEEK), 50, 0), *expected]
 
 
 def ordinary_traffic(seed: int) -> list[str]:
     random = Random(seed)
-    hosts = [f"visitor{n}" for n in range(150) for _ in range(random.randint(1, 15))] + ["gateway"] * 1_000
+    hosts = [
+        f"visitor{n}" for n in range(150) for _ in range(random.randint(1, 15))
+    ] + ["gateway"] * 1_000
     statuses, methods = [200] * 40 + [404] * 3 + [500, 403], ["GET"] * 15 + ["POST"]
-    return [line("/shop/", random.choice(statuses), host=host, method=random.choice(methods)) for host in hosts]
+    return [
+        line("/shop/", random.choice(statuses), host=host, method=random.choice(methods))
+        for host in hosts
+    ]
 
 
 def test_planted_clients_rank_first_for_the_right_reason(spark):
     planted = [line(f"/probe{n}/", 404, host="scanner") for n in range(40)]
     planted += [line("/shop/", 401, host="guesser")] * 40 + [line("/shop/", host="flooder")] * 3_000
     ranked = rank_unusual(
-        requests_frame(spark, ordinary_traffic(1) + planted), requests_frame(spark, ordinary_traffic(2))
+        requests_frame(spark, ordinary_traffic(1) + planted),
+        requests_frame(spark, ordinary_traffic(2)),
     )
     assert dict(rows(ranked.where("place <= 3"), "host", "main_reason")) == {
         "scanner": "unknown_sections",
@@ -133,7 +167,8 @@ def test_lines_of_one_shape_share_a_template(spark):
     texts = [f"[warn] worker {n} lost db{n}.backend.test" for n in range(4)]
     texts += [line(f"/{n}?q", 404, n, f"10.0.0.{n}", size="-") for n in range(3)]
     texts += ["one odd remark", "another", None, line()]
-    assert rows(mine_templates(lines_frame(spark, texts)), "example_line_id", "lines", "template") == [
+    templates = mine_templates(lines_frame(spark, texts))
+    assert rows(templates, "example_line_id", "lines", "template") == [
         (1, 4, "[warn] worker <n> lost <name>"),
         (5, 3, '<client> [<time> <zone>] "<method> <path> <protocol>" <n> -'),
         (8, 2, "<text>"),
@@ -143,6 +178,8 @@ def test_lines_of_one_shape_share_a_template(spark):
 
 def test_few_templates_account_for_all_rejected_lines(spark, sample_dir):
     counts, shares = zip(*rows(rejected_line_templates(spark, sample_dir), "lines", "share"))
-    [(rejected,)] = sql_rows(sample_dir, "SELECT count(*) FROM {{parse_access_log}} WHERE NOT is_valid")
+    [(rejected,)] = sql_rows(
+        sample_dir, "SELECT count(*) FROM {{parse_access_log}} WHERE NOT is_valid"
+    )
     assert (sum(counts), sum(shares)) == (rejected, pytest.approx(1))
     assert len(counts) < rejected / 20

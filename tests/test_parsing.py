@@ -50,10 +50,30 @@ def captured(text: str) -> tuple:
 def test_valid_lines_keep_their_text_and_ignore_their_tail(spark):
     time = "01/Jan/2024:00:00:07 +0000"
     cases = {
-        f'{HEAD} "GET /a P" 200 10 "-" "agent/1.0"': ("h", "-", "-", time, "GET", "/a", "P", 200, 10),
+        f'{HEAD} "GET /a P" 200 10 "-" "agent/1.0"': (
+            "h",
+            "-",
+            "-",
+            time,
+            "GET",
+            "/a",
+            "P",
+            200,
+            10,
+        ),
         f'{HEAD} "GET /a P" 007 12abc': ("h", "-", "-", time, "GET", "/a", "P", 7, 12),
         f'{HEAD} ""B /a?x=1,(2) X"" 999 0': ("h", "-", "-", time, '"B', "/a?x=1,(2)", 'X"', 999, 0),
-        '::1 [i u] [junk\t-0800] "G] / P" 200 1': ("::1", "[i", "u]", "junk\t-0800", "G]", "/", "P", 200, 1),
+        '::1 [i u] [junk\t-0800] "G] / P" 200 1': (
+            "::1",
+            "[i",
+            "u]",
+            "junk\t-0800",
+            "G]",
+            "/",
+            "P",
+            200,
+            1,
+        ),
     }
     parsed = rows(parse_valid(lines_frame(spark, cases)), "line", *log_line.FIELDS)
     assert {row[0]: row[1:] for row in parsed} == cases
@@ -72,7 +92,9 @@ def damaged_lines(draw):
     text = list(line("/a?b", size=str(2**63 - 1)))
     for _ in range(draw(st.integers(0, 3))):
         start = draw(st.integers(0, len(text)))
-        text[start : start + draw(st.integers(0, 1))] = draw(st.text(' \t\x0b"[]-+09aé\u2028𝒜', max_size=2))
+        text[start : start + draw(st.integers(0, 1))] = draw(
+            st.text(' \t\x0b"[]-+09aé\u2028𝒜', max_size=2)
+        )
     return "".join(text)
 
 
@@ -85,10 +107,23 @@ def test_cutting_at_spaces_equals_the_capturing_pattern(spark, texts):
 
 def test_only_requests_that_parse_back_are_rendered(spark):
     good = ["h", "-", "-", "junk +0000", "GET", "/", "P", 7, 0]
-    faults = [(0, "a b"), (1, ""), (3, "junk"), (5, "/a\tb"), (6, 'P" 200 1'), (7, 1000), (7, -1), (8, -1)]
+    faults = [
+        (0, "a b"),
+        (1, ""),
+        (3, "junk"),
+        (5, "/a\tb"),
+        (6, 'P" 200 1'),
+        (7, 1000),
+        (7, -1),
+        (8, -1),
+    ]
     requests = [good] + [[*good[:index], value, *good[index + 1 :]] for index, value in faults]
-    table = frame(spark, [(n, *fields, True) for n, fields in enumerate(requests)], schemas.REQUEST_ARCHIVE)
-    assert rows(render_requests(table), "request_id", "line") == [(0, 'h - - [junk +0000] "GET / P" 007 0')]
+    table = frame(
+        spark, [(n, *fields, True) for n, fields in enumerate(requests)], schemas.REQUEST_ARCHIVE
+    )
+    assert rows(render_requests(table), "request_id", "line") == [
+        (0, 'h - - [junk +0000] "GET / P" 007 0')
+    ]
 
 
 def test_request_times(spark):
@@ -109,7 +144,15 @@ def test_request_times(spark):
 
 
 def test_sections(spark):
-    cases = {"/": "/", "/a": "/", "/a/": "/a/", "/a/b/c": "/a/", "//": "//", "/a?x=/b/": "/", "*": "/"}
+    cases = {
+        "/": "/",
+        "/a": "/",
+        "/a/": "/a/",
+        "/a/b/c": "/a/",
+        "//": "//",
+        "/a?x=/b/": "/",
+        "*": "/",
+    }
     cases |= {"": "/", "a/b/c": "a/b/", "http://h/a": "http://", "/é/x": "/é/"}
     assert evaluate(spark, urls.section, cases) == cases
 
@@ -120,6 +163,13 @@ def test_routes(spark):
 
 
 def test_referrer_must_directly_follow_the_size(spark):
-    tails = {' "a b" "agent"': "a b", ' "a\\"b"': "a\\", ' "unclosed': "", 'x "a"': "", '  "a"': "", "": ""}
+    tails = {
+        ' "a b" "agent"': "a b",
+        ' "a\\"b"': "a\\",
+        ' "unclosed': "",
+        'x "a"': "",
+        '  "a"': "",
+        "": "",
+    }
     cases = {line(tail=tail): referrer for tail, referrer in tails.items()}
     assert evaluate(spark, log_line.referrer, cases) == cases

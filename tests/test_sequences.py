@@ -19,7 +19,9 @@ def skewed(spark):
     is_hot = row % 3 == 0
     return spark.range(-ROWS // 2, ROWS // 2).select(
         row,
-        F.when(is_hot, "hot").when(row % 5 != 0, F.pmod(F.hash(row), F.lit(200)).cast("string")).alias("key"),
+        F.when(is_hot, "hot")
+        .when(row % 5 != 0, F.pmod(F.hash(row), F.lit(200)).cast("string"))
+        .alias("key"),
         F.when(is_hot, 0).otherwise(F.hash(row, row) % 50).alias("second"),
         F.when(F.hash(row, F.lit(1)) % 150 == 0, row).alias("value"),
     )
@@ -31,12 +33,18 @@ def test_results_equal_those_of_a_plain_window(spark, skewed, keys, partitions):
     window, value = Window.partitionBy(*keys).orderBy(ORDER), F.col("value")
     plain = {
         sequences.with_running_sum: F.zeroifnull(F.sum(value).over(window)),
-        sequences.with_previous: F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        sequences.with_next: F.first(value, True).over(window.rowsBetween(1, Window.unboundedFollowing)),
+        sequences.with_previous: F.last(value, True).over(
+            window.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        sequences.with_next: F.first(value, True).over(
+            window.rowsBetween(1, Window.unboundedFollowing)
+        ),
     }
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         for operator, expected in plain.items():
-            assert rows(operator(skewed, keys, ORDER, value, "out")) == rows(skewed.withColumn("out", expected))
+            assert rows(operator(skewed, keys, ORDER, value, "out")) == rows(
+                skewed.withColumn("out", expected)
+            )
 
 
 def test_a_hot_key_with_a_stuck_clock_is_split_into_small_ordered_chunks(skewed):
@@ -48,5 +56,7 @@ def test_a_hot_key_with_a_stuck_clock_is_split_into_small_ordered_chunks(skewed)
 
 def test_runs_join_at_exactly_the_gap_and_across_contained_intervals(spark):
     intervals = [("a", 0, 20), ("a", 1, 2), ("a", 25, 26), ("a", 32, 33), ("b", 27, 28)]
-    runs = with_run_start(frame(spark, intervals, "key STRING, start INT, end INT"), ["key"], "start", "end", 5)
+    runs = with_run_start(
+        frame(spark, intervals, "key STRING, start INT, end INT"), ["key"], "start", "end", 5
+    )
     assert [run_start for *_, run_start in rows(runs)] == [0, 0, 0, 32, 27]

@@ -45,7 +45,9 @@ class Feed:
     def send(self, *texts: str, at: float = 0):
         """Delivers the lines and returns the topic's stream of requests."""
         records = [record(next(self._offsets), text, at) for text in texts]
-        write_parquet(Path(self.topics.path, f"{records[0][0]}.parquet"), records, schemas.RAW_RECORDS)
+        write_parquet(
+            Path(self.topics.path, f"{records[0][0]}.parquet"), records, schemas.RAW_RECORDS
+        )
         return parse_records(self.topics.stream_records("rawLogs"))
 
 
@@ -67,7 +69,8 @@ def test_messages_list_the_leaders_among_the_keys_of_their_batch(spark, feed, tm
         feed.send(*texts)
         start_analyser(feed.topics, "RAW.*", results, "out", str(tmp_path), k=2).awaitTermination()
     published = results.published_messages()
-    assert [payload for _, payload in rows(published.where("metric = 'Resources'"), "seq", "payload")] == [
+    about_resources = rows(published.where("metric = 'Resources'"), "seq", "payload")
+    assert [payload for _, payload in about_resources] == [
         "[(a,3), (b,2)]",
         "[(c,2), (d,1)]",
         "[(c,5), (a,4)]",
@@ -88,7 +91,9 @@ def test_late_requests_join_split_and_withdraw_alerts(spark, feed, tmp_path):
 
     first, third = (moment(0), moment(300)), (moment(600), moment(900))
     assert alerts_after(*[line(status=500, at=0), line(status=500, at=899)] * 3) == [first, third]
-    assert alerts_after(*[line(status=500, at=300)] * 3, *[line(at=300)] * 12) == [(moment(0), moment(900))]
+    assert alerts_after(*[line(status=500, at=300)] * 3, *[line(at=300)] * 12) == [
+        (moment(0), moment(900))
+    ]
     assert alerts_after(line(at=599), *[line(at=600)] * 13) == [first]
 
 
@@ -96,7 +101,9 @@ def test_a_resource_outside_an_hours_list_can_enter_it_late(spark, feed, tmp_pat
     job = HourlyTopErrors(spark, str(tmp_path), k=1)
     job.start(feed.send(*[line(resource, 404) for resource in "aaabb"])).awaitTermination()
     assert rows(job.lists.current()) == [(moment(0), "a", 3, 1)]
-    job.start(feed.send(line("b", 404), line("b", 404), line("c", 404, at=3_600))).awaitTermination()
+    job.start(
+        feed.send(line("b", 404), line("b", 404), line("c", 404, at=3_600))
+    ).awaitTermination()
     assert rows(job.lists.current()) == [(moment(0), "b", 4, 1), (moment(3_600), "c", 1, 1)]
 
 
@@ -114,7 +121,9 @@ def test_a_late_touch_joins_finished_stretches(spark, feed, tmp_path):
 
 
 @pytest.mark.parametrize("beyond_limits", [False, True])
-def test_the_earliest_retry_wins_whenever_it_is_read(spark, feed, tmp_path, monkeypatch, beyond_limits):
+def test_the_earliest_retry_wins_whenever_it_is_read(
+    spark, feed, tmp_path, monkeypatch, beyond_limits
+):
     if beyond_limits:
         monkeypatch.setattr(retries, "MAX_BROADCAST_FAILURES", 0)
         monkeypatch.setattr(retries, "MAX_LISTED_HOURS", 0)
@@ -124,21 +133,32 @@ def test_the_earliest_retry_wins_whenever_it_is_read(spark, feed, tmp_path, monk
         job.start(feed.send(*texts)).awaitTermination()
         return rows(job.outcomes.current(), "recovered_at")
 
-    no_retries = [line(at=3_500), line(at=3_801), line(at=3_501, method="POST"), line(status=404, at=3_501)]
+    no_retries = [
+        line(at=3_500),
+        line(at=3_801),
+        line(at=3_501, method="POST"),
+        line(status=404, at=3_501),
+    ]
     assert outcomes_after(line(status=503, at=3_500), *no_retries) == [(None,)]
     assert outcomes_after(line(at=3_800)) == [(moment(3_800),)]
     assert outcomes_after(line(at=3_501)) == [(moment(3_501),)]
 
 
 def test_a_notice_is_written_in_the_batch_that_first_shows_its_kind(spark, feed, tmp_path):
-    job, history = FirstSeenErrors(spark, str(tmp_path)), requests_frame(spark, [line("/known", 404)])
+    job, history = FirstSeenErrors(spark, str(tmp_path)), requests_frame(
+        spark, [line("/known", 404)]
+    )
     job.start(history, feed.send(line("/known?x", 404), line("/new", 404), at=9)).awaitTermination()
     job.start(history, feed.send(line("/known", 500), line("/new", 404), at=5)).awaitTermination()
-    assert rows(job.notices.read(), "batch_id", "path", "status") == [(0, "/new", 404), (1, "/known", 500)]
+    assert rows(
+        job.notices.read(), "batch_id", "path", "status"
+    ) == [(0, "/new", 404), (1, "/known", 500)]
     assert ("/new", 404, 2, moment(5), "h") in rows(job.kinds.current())
 
 
-def test_the_staged_monitor_equals_a_direct_count_across_runs(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_staged_monitor_equals_a_direct_count_across_runs(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     logs, folder = tmp_path / "logs", f"{tmp_path}/monitor"
     write_awkward_log(logs, 0)
     run_monitor(spark, str(logs), folder)
@@ -165,7 +185,9 @@ def test_a_failed_write_is_repeated_without_help(spark, awkward_dir, monkeypatch
     assert not faults
 
 
-def test_live_metrics_equal_a_direct_count_across_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
+def test_live_metrics_equal_a_direct_count_across_a_crash(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     logs, folder = tmp_path / "logs", f"{tmp_path}/store"
     for part in range(3):
         write_awkward_log(logs, part)
@@ -173,7 +195,9 @@ def test_live_metrics_equal_a_direct_count_across_a_crash(spark, awkward_dir, tm
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         start_live_metrics(spark, str(logs), folder, Pace(files_per_batch=1)).awaitTermination()
     start_live_metrics(spark, str(logs), folder).awaitTermination()
-    assert_matches_sql(metric_store(spark, folder).current().drop("seq"), awkward_dir, "log_metrics")
+    assert_matches_sql(
+        metric_store(spark, folder).current().drop("seq"), awkward_dir, "log_metrics"
+    )
 
 
 def test_with_an_interval_live_metrics_run_until_stopped(spark, tmp_path):
@@ -189,4 +213,6 @@ def test_with_an_interval_live_metrics_run_until_stopped(spark, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert rows(metric_store(spark, folder).current(), "metric_key", "total") == [("/", 1), ("200", 1), ("h", 1)]
+    assert rows(
+        metric_store(spark, folder).current(), "metric_key", "total"
+    ) == [("/", 1), ("200", 1), ("h", 1)]

@@ -17,7 +17,9 @@ TOTALS = "topic STRING, metric STRING, metric_key STRING, total BIGINT"
 
 
 def totals_frame(spark, **per_metric):
-    data = [("t", metric, *entry) for metric, totals in per_metric.items() for entry in totals.items()]
+    data = [
+        ("t", metric, *entry) for metric, totals in per_metric.items() for entry in totals.items()
+    ]
     return frame(spark, data, TOTALS)
 
 
@@ -27,7 +29,9 @@ def messages_frame(spark, *payloads):
 
 
 def test_errors_have_no_upper_bound_but_classes_do(spark):
-    requests = requests_frame(spark, [line(status=code) for code in (7, 399, 400, 499, 500, 599, 600)])
+    requests = requests_frame(
+        spark, [line(status=code) for code in (7, 399, 400, 499, 500, 599, 600)]
+    )
     counted = count_metrics(requests).where(F.col("metric") != metrics.ALL_STATUSES)
     assert rows(counted) == [
         ("IpAddress", "h", 7),
@@ -42,7 +46,10 @@ def test_errors_have_no_upper_bound_but_classes_do(spark):
 
 def test_reports_cut_only_ranked_metrics_and_break_ties_by_code_point(spark):
     totals = totals_frame(
-        spark, Resources={"𝒜": 1, "ｚ": 1, "b": 2}, ResCodesAll={"7": 1, "200": 1, "404": 5}, Legacy={"x": 1}
+        spark,
+        Resources={"𝒜": 1, "ｚ": 1, "b": 2},
+        ResCodesAll={"7": 1, "200": 1, "404": 5},
+        Legacy={"x": 1},
     )
     assert rows(report(totals, k=2), "metric", "place", "metric_key") == [
         ("ResCodesAll", 1, "404"),
@@ -72,7 +79,9 @@ def test_bars_are_in_numeric_order(spark):
 
 
 def test_merge_takes_the_newest_total_not_the_largest_or_the_sum(spark):
-    merged = merge_totals(totals_frame(spark, m={"a": 3, "b": 2}), totals_frame(spark, m={"b": 1, "c": 4}))
+    merged = merge_totals(
+        totals_frame(spark, m={"a": 3, "b": 2}), totals_frame(spark, m={"b": 1, "c": 4})
+    )
     assert rows(merged, "metric_key", "total", "outcome") == [
         ("a", 3, "kept"),
         ("b", 1, "replaced"),
@@ -81,19 +90,31 @@ def test_merge_takes_the_newest_total_not_the_largest_or_the_sum(spark):
 
 
 def test_current_total_skips_unreadable_rows_and_prefers_the_larger_of_a_redone_batch(spark):
-    changes = [(seq, "t", "m", "a", total) for seq, total in [(1, 9), (2, 3), (2, 4), (2, 4), (3, None)]]
+    changes = [
+        (seq, "t", "m", "a", total) for seq, total in [(1, 9), (2, 3), (2, 4), (2, 4), (3, None)]
+    ]
     current = current_totals(frame(spark, changes, schemas.METRIC_UPDATES))
     assert rows(current, "seq", "total", "versions") == [(2, 4, 2)]
 
 
 def test_last_entry_of_the_newest_message_wins_and_an_empty_one_clears_nothing(spark):
     published = messages_frame(spark, "[(a,9), (b,2)]", "[(a,5), (a,1)]", "[]")
-    assert rows(messages.latest_totals(published), "metric_key", "total", "seq") == [("a", 1, 1), ("b", 2, 0)]
+    assert rows(
+        messages.latest_totals(published), "metric_key", "total", "seq"
+    ) == [("a", 1, 1), ("b", 2, 0)]
 
 
 def test_one_bad_entry_rejects_the_whole_message(spark):
     # Corrupted payloads, made up for the test.
-    broken = [None, "", "[(a,1), (b,-1)]", "[(a,1),(b, 1)]", "[(,1)]", "[(a,1)]\n", f"[(a,{10**18})]"]
+    broken = [
+        None,
+        "",
+        "[(a,1), (b,-1)]",
+        "[(a,1),(b, 1)]",
+        "[(,1)]",
+        "[(a,1)]\n",
+        f"[(a,{10**18})]",
+    ]
     published = messages_frame(spark, *broken, "[]")
     assert rows(messages.unpack(published)) == []
     assert rows(messages.rejected_messages(published), "seq", "payload") == list(enumerate(broken))
@@ -105,7 +126,9 @@ def test_a_message_may_have_very_many_entries(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.text(",=()[]{}1aé𝒜", min_size=1), st.integers(0, 10**18 - 1), min_size=40))
+@given(
+    st.dictionaries(st.text(",=()[]{}1aé𝒜", min_size=1), st.integers(0, 10**18 - 1), min_size=40)
+)
 def test_any_key_survives_both_text_forms(spark, entries):
     totals = totals_frame(spark, m=entries)
     packed = messages.pack(totals.withColumn("seq", F.lit(0)))
@@ -115,6 +138,15 @@ def test_any_key_survives_both_text_forms(spark, entries):
 
 
 def test_the_first_well_formed_document_is_live_even_if_empty(spark):
-    texts = [("a", "{x=1"), ("a", "{x=2, x=1}"), ("a", "{y=3}"), ("b", "{}"), ("b", "{z=4}"), (None, "{n=5}")]
+    texts = [
+        ("a", "{x=1"),
+        ("a", "{x=2, x=1}"),
+        ("a", "{y=3}"),
+        ("b", "{}"),
+        ("b", "{z=4}"),
+        (None, "{n=5}"),
+    ]
     data = [(n, "key", "t", metric, text) for n, (metric, text) in enumerate(texts)]
-    assert rows(documents.stored_totals(frame(spark, data, schemas.STORED_DOCUMENTS))) == [("t", "a", "x", 1)]
+    assert rows(documents.stored_totals(frame(spark, data, schemas.STORED_DOCUMENTS))) == [
+        ("t", "a", "x", 1)
+    ]
