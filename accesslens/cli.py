@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import catalog, metrics, schemas
@@ -13,6 +14,7 @@ from accesslens.operators.ranking import report
 from accesslens.plans.logs.ingest import import_log_files
 from accesslens.plans.store.dashboard import select_totals
 from accesslens.session import build_session
+from accesslens.sources import filesystem
 from accesslens.sources.pace import Pace
 from accesslens.sources.requests import archived_requests
 from accesslens.sources.stores import metric_store
@@ -89,6 +91,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the report tables or the chart data of a store."""
     view, order = _VIEWS[args.view]
+    if not filesystem.is_folder(spark, args.store):
+        raise FileNotFoundError(f"There is no store at {args.store}")
     totals = select_totals(metric_store(spark, args.store).current(), args.metric, args.topic)
     return view(totals.drop("seq"), within=["topic"]).orderBy(order)
 
@@ -103,7 +107,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _WATCHERS_WITH_HISTORY[args.watcher](spark, args.folder)
         run_to_end(job.start, archived_requests(spark, args.history), requests, _pace(args))
     else:
-        raise SystemExit(f"{args.watcher} needs --history")
+        raise ValueError(f"{args.watcher} needs --history")
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,13 +214,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Runs one command, and prints or saves its result if it has one."""
-    args = build_parser().parse_args(argv)
-    result = args.handler(build_session(), args)
-    if result is None:
-        return
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=100)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Runs one command, and prints or saves its result if it has one."""
+    args = build_parser().parse_args(argv)
+    try:
+        result = args.handler(build_session(), args)
+        if result is not None:
+            _deliver(result, args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"accesslens: {error}") from error

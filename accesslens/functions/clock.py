@@ -23,6 +23,8 @@ def request_time(time_raw: Column) -> Column:
 
 def round_down(value: Column | str, step: int) -> Column:
     """The largest multiple of `step` at or below a whole number, which may be negative."""
+    if step <= 0:
+        raise ValueError(f"A span of time must be positive, not {step}.")
     value = F.col(value) if isinstance(value, str) else value
     return value - F.pmod(value, F.lit(step))
 

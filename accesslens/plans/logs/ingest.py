@@ -52,10 +52,12 @@ def render_requests(requests: DataFrame) -> DataFrame:
     """Adds each request's `line`, and leaves out those that would not parse back unchanged.
 
     White space in a field, an empty field or a number out of range all keep the line from
-    matching the format up to its very end.
+    matching the format up to its very end. A line break inside the time would match, but would
+    not survive in a file.
     """
     line = F.explode(log_line.matches(log_line.rendered(), log_line.ENTRY + r"\z"))
-    return requests.withColumn("line", line)
+    is_one_line = ~F.col("time_raw").contains("\n") & ~F.col("time_raw").contains("\r")
+    return requests.where(is_one_line).withColumn("line", line)
 
 
 def export_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

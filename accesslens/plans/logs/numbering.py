@@ -17,6 +17,9 @@ RELABEL_EVERY = 10
 OLD_STATUS = 200
 NEW_STATUS = 404
 
+# Each task hands its first lines to a single one, so their number must not grow with the table.
+MAX_HEAD_TASKS = 2_000
+
 
 def file_starts(lines: DataFrame) -> DataFrame:
     """Each file's `start`: the number of lines in all files whose name sorts before its own."""
@@ -42,12 +45,17 @@ def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_lines(lines: DataFrame, n: int = TRIAL_LINES) -> DataFrame:
-    """The first `n` lines by file name and position, as one sorted partition, with `line_no`."""
+    """The first `n` lines by file name and position, with `line_no`.
+
+    Where they end is found without reading any text. The second scan can then skip later files.
+    """
     order = ["file_name", "line_id"]
-    # Every task hands on up to n lines, so their number must not grow with the table.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    line_no = F.row_number().over(Window.orderBy(order)).cast("bigint")
-    return lines.coalesce(tasks).orderBy(order).limit(n).select(line_no.alias("line_no"), "*")
+    position = F.struct(*order)
+    head = lines.select(order).coalesce(MAX_HEAD_TASKS).orderBy(order).limit(n)
+    last_file, last_id = map(F.lit, head.agg(F.max(position)).first()[0] or (None, None))
+    in_last_file = (F.col("file_name") == last_file) & (F.col("line_id") <= last_id)
+    line_no = F.row_number().over(Window.orderBy(order)).cast("bigint").alias("line_no")
+    return lines.where((F.col("file_name") < last_file) | in_last_file).select(line_no, "*")
 
 
 def head_sample(spark: SparkSession, data_dir: str, n: int = TRIAL_LINES) -> DataFrame:

@@ -49,8 +49,7 @@ class FolderTopics:
         """
         first_offset = 0
         if filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/*.parquet"):
-            published = self.published_lines().where(F.col("topic") == topic)
-            lines = lines.join(published, ["file_name", "line_no", "line"], "left_anti")
+            lines = self._unpublished(lines, topic)
             first_offset = self._read_records().agg(F.max("msg_offset") + 1).first()[0] or 0
         # Each task acts as one sender, with a partition of its own.
         records = lines.select(
@@ -96,6 +95,13 @@ class FolderTopics:
         """Makes the topics readable before anything is published to them."""
         filesystem.make_folder(self.spark, self.path)
 
+    def _unpublished(self, lines: DataFrame, topic: str) -> DataFrame:
+        """The text is compared too, because a rotated log starts again under its old name."""
+        identity = F.struct("file_name", "line_no", F.xxhash64("line").alias("text"))
+        published = self.published_lines().where(F.col("topic") == topic)
+        known = published.select(identity.alias("known"))
+        return lines.join(known, identity == F.col("known"), "left_anti")
+
     def _read_records(self) -> DataFrame:
         schema = f"{schemas.RAW_RECORDS}, file_name STRING"
         return self.spark.read.schema(schema).parquet(self._existing_path())

@@ -45,6 +45,21 @@ def test_incomplete_commands_are_refused(command, capsys):
     assert "usage:" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("report {data}/mistyped", "no store"),
+        ("consume {data}/mistyped {data}/store", "no topics"),
+        ("watch first-seen {data}/raw_records.parquet {data}/watch", "needs --history"),
+        ("run client_sessions {data} --max-pause 0", "must be positive"),
+        ("run top_hosts {data} --save {data}", "already exists"),
+    ],
+)
+def test_mistakes_end_with_a_message(run, empty_dir, command, message):
+    with pytest.raises(SystemExit, match=message):
+        run(*[word.format(data=empty_dir) for word in command.split()])
+
+
 def test_the_stages_one_by_one(spark, run, logs, tmp_path):
     raw, results, store = tmp_path / "raw", tmp_path / "results", tmp_path / "store"
     run("publish", logs, raw, "rawLogs")

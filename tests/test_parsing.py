@@ -111,6 +111,7 @@ def test_only_requests_that_parse_back_are_rendered(spark):
         (0, "a b"),
         (1, ""),
         (3, "junk"),
+        (3, "junk\n+0000"),
         (5, "/a\tb"),
         (6, 'P" 200 1'),
         (7, 1000),
