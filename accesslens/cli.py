@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -224,6 +225,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Runs one command, and prints or saves its result if it has one."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("accesslens").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(), args)
         if result is not None:

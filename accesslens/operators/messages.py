@@ -40,10 +40,10 @@ def _entries(messages: DataFrame) -> DataFrame:
 def unpack(messages: DataFrame) -> DataFrame:
     """One row per usable message and key. A message delivered twice counts once.
 
-    If a key repeats within a message, its last entry counts.
+    If a key repeats within a message, its last entry counts. Only whole messages are shuffled.
     """
     return (
-        _entries(messages)
+        _entries(messages.dropDuplicates(["topic", "seq"]))
         .groupBy("topic", "seq", "metric", "sent_at", "metric_key")
         .agg(F.max_by("total", "position").alias("total"))
     )

@@ -50,7 +50,9 @@ def with_previous(
     """Adds the last non-null `value` among the earlier rows of the same key."""
     chunks = _chunks(rows, keys, order)
     earlier = _in_chunk(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    within = chunks.withColumn("_within", F.last(value, ignorenulls=True).over(earlier))
+    # Shuffling first keeps `value`, which mostly repeats other columns, out of the shuffle.
+    spread = chunks.repartition(*keys, "_chunk")
+    within = spread.withColumn("_within", F.last(value, ignorenulls=True).over(earlier))
     placed_value = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
     return (
         _with_carry(within, chunks, keys, F.max, placed_value)

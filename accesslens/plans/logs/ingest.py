@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
-from accesslens.operators.parsing import parse_lines, parse_valid
+from accesslens.operators.parsing import parse_lines
 from accesslens.plans.logs.numbering import file_starts
 from accesslens.sources.log_files import read_numbered_log_files, write_lines
 from accesslens.sources.requests import archived_requests, log_requests
@@ -21,17 +21,21 @@ def import_log_files(spark: SparkSession, files: str, data_dir: str) -> DataFram
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Writes and returns two tables: the valid `requests` and a `quarantine` of all other lines.
+    """Writes and returns two tables from one pass: `table=requests` and `table=quarantine`.
 
-    Both keep the input's other columns. The quarantine also keeps the text and gives the reason.
+    Both keep the input's other columns. Valid lines become typed requests; all others go to the
+    quarantine with their text and the reason.
     """
-    requests = parse_valid(lines).drop("line").withColumn("is_valid", F.lit(True))
-    reason = log_line.rejection_reason(F.col("line")).alias("reason")
-    rejected = parse_lines(lines).where(~F.col("is_valid")).select(*lines.columns, reason)
-    return (
-        write_table(requests, f"{folder}/requests"),
-        write_table(rejected, f"{folder}/quarantine"),
-    )
+    is_rejected, line = ~F.col("is_valid"), F.col("line")
+    outcome = {
+        "reason": F.when(is_rejected, log_line.rejection_reason(line)),
+        "line": F.when(is_rejected, line),
+        "table": F.when(is_rejected, "quarantine").otherwise("requests"),
+    }
+    written = write_table(parse_lines(lines).withColumns(outcome), folder, partition_by="table")
+    requests = written.where(F.col("table") == "requests").drop(*outcome)
+    quarantine = written.where(F.col("table") == "quarantine").select(*lines.columns, "reason")
+    return requests, quarantine
 
 
 def parse_access_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

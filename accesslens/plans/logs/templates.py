@@ -10,7 +10,10 @@ from accesslens.operators.parsing import parse_lines
 from accesslens.sources.tables import read_table
 from accesslens.sources.workspace import materialize
 
-MIN_TEMPLATE_LINES = 3
+# A word is part of a format if it is in this many rejected lines and in this share of them.
+MIN_WORD_LINES = 3
+MIN_WORD_SHARE = 0.002
+MAX_VOCABULARY = 5_000
 
 # The parts of a line that vary, and what stands for them. They are replaced in this order.
 _MASKS = (
@@ -18,7 +21,7 @@ _MASKS = (
     (r"(?<![^ ])(?=[^ ]*?[\x00-\x1f\x7f\uFFFD])[^ ]+", "<binary>"),
     (r"(?:\\x\p{XDigit}{2})++", "<escaped>"),
     (r"\[[\w:/]++ [+-]\d{4}\]", "[<time> <zone>]"),
-    (r"\[\d[\w:/]*+(?:(?=\])|(?: [+-]?\d*)?\z)", "[<time>"),
+    (r"(?<!\S)\[\d[\w:/]*+(?:(?=\])|(?: [+-]?\d*)?\z)", "[<time>"),
     (r"\d{4}-\d\d-\d\d[T ][\d:.]++(?:Z|[+-][\d:]++)?", "<timestamp>"),
     (r"(?<!\S)\S++ \S++ \S++(?= \[<time>)", "<client>"),
     (r'(?<=[\d-]) "[^"]*+" "(?:[^"\\]|\\.)*+"', ' "<referrer>" "<agent>"'),
@@ -30,14 +33,40 @@ _MASKS = (
 )
 
 
-def line_template(line: Column) -> Column:
+def _masked(line: Column) -> Column:
     """The line with times, addresses, paths, numbers and the like replaced by placeholders."""
     return reduce(lambda text, mask: F.regexp_replace(text, *mask), _MASKS, line)
 
 
-def line_outline(template: Column) -> Column:
-    """A template in which runs of plain words are replaced as well."""
-    return F.regexp_replace(template, r"(?<![<\p{L}])\p{L}++(?:[ ._-]\p{L}++)*+", "<text>")
+def _pieces(template: Column) -> Column:
+    """The template cut into words, placeholders and what lies between them."""
+    return F.split(template, r"(?<=[\p{L}<>])(?![\p{L}<>])|(?<![\p{L}<>])(?=[\p{L}<>])")
+
+
+def _is_word(piece: Column) -> Column:
+    return piece.rlike(r"^\p{L}+\z")
+
+
+def _vocabulary(shapes: DataFrame, min_lines: float) -> list[str]:
+    """The most frequent words, each of which occurs in at least `min_lines` lines."""
+    frequent = (
+        shapes.withColumn("word", F.explode(F.array_distinct(_pieces(F.col("template")))))
+        .where(_is_word(F.col("word")))
+        .groupBy("word")
+        .agg(F.sum("lines").alias("lines"))
+        .where(F.col("lines") >= min_lines)
+        .orderBy(F.desc("lines"), "word")
+    )
+    return [row.word for row in frequent.take(MAX_VOCABULARY)]
+
+
+def _generalised(template: Column, vocabulary: list[str]) -> Column:
+    """The template with one `<text>` for each run of words outside the vocabulary."""
+    pieces = F.transform(
+        _pieces(template),
+        lambda piece: F.when(_is_word(piece) & ~piece.isin(vocabulary), "<text>").otherwise(piece),
+    )
+    return F.regexp_replace(F.array_join(pieces, ""), r"<text>(?:[ ._-]<text>)++", "<text>")
 
 
 def _tally(groups: DataFrame, template: Column) -> DataFrame:
@@ -46,27 +75,28 @@ def _tally(groups: DataFrame, template: Column) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame, min_lines: int = MIN_TEMPLATE_LINES) -> DataFrame:
+def mine_templates(lines: DataFrame) -> DataFrame:
     """Groups all rejected lines by reason and template, with the first line of each as an example.
 
-    Words stay in a template that at least `min_lines` lines share. Rarer templates are merged by
-    their outline, so that one-off wording does not bury the shapes that recur.
+    Parts that always vary are masked first. Which words belong to a format and which to a single
+    line is then learned from how many lines they occur in (Vaarandi and Pihelgas, 2015).
     """
     line = F.col("line")
-    rejected = parse_lines(lines).where(~F.col("is_valid")).select(
+    rejected = parse_lines(lines).where(~F.col("is_valid"))
+    singles = rejected.select(
         "line",
         log_line.rejection_reason(line).alias("reason"),
         F.lit(1).alias("lines"),
         F.struct("line_id", "file_name", "line").alias("example"),
     )
-    detailed = materialize(_tally(rejected, F.coalesce(line_template(line), F.lit("<unreadable>"))))
-    template = F.col("template")
-    recurring = F.when(F.col("lines") >= min_lines, template).otherwise(line_outline(template))
-    return _tally(detailed, recurring).select(
+    shapes = materialize(_tally(singles, F.coalesce(_masked(line), F.lit("<unreadable>"))))
+    total = shapes.agg(F.sum("lines")).first()[0] or 1
+    vocabulary = _vocabulary(shapes, max(MIN_WORD_LINES, MIN_WORD_SHARE * total))
+    return _tally(shapes, _generalised(F.col("template"), vocabulary)).select(
         "reason",
         "template",
         "lines",
-        (F.col("lines") / detailed.agg(F.sum("lines")).scalar()).alias("share"),
+        (F.col("lines") / total).alias("share"),
         F.col("example.line_id").alias("example_line_id"),
         F.col("example.file_name").alias("example_file"),
         F.col("example.line").alias("example_line"),

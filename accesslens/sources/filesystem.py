@@ -37,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a pattern."""
+    storage, location = _open(spark, pattern)
+    return len(storage.globStatus(location) or [])
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     storage, location = _open(spark, pattern)

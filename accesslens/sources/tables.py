@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens import schemas
+from accesslens.sources import filesystem
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Writes a new table and returns it as read back. An existing path is refused."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))

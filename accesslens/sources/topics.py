@@ -48,7 +48,7 @@ class FolderTopics:
         Publishing can thus be repeated after a failure or after a log has grown.
         """
         first_offset = 0
-        if filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/*.parquet"):
+        if filesystem.count_matches(self.spark, f"{filesystem.literal(self.path)}/*.parquet"):
             lines = self._unpublished(lines, topic)
             first_offset = self._read_records().agg(F.max("msg_offset") + 1).first()[0] or 0
         # Each task acts as one sender, with a partition of its own.
@@ -114,7 +114,7 @@ class FolderTopics:
 
     def _existing_path(self) -> str:
         pattern = filesystem.literal(self.path.rstrip("/"))
-        if not filesystem.glob(self.spark, pattern):
+        if not filesystem.count_matches(self.spark, pattern):
             raise FileNotFoundError(f"There are no topics at {self.path}")
         return pattern
 

@@ -1,5 +1,6 @@
 """Working space in the folder that the cluster shares, `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from accesslens.sources.filesystem import OwnFolder
 from accesslens.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -22,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: `output`, or else a new folder that outlasts the application."""
-    return output or OwnFolder(spark, shared_folder(spark), job).path
+    folder = output or OwnFolder(spark, shared_folder(spark), job).path
+    _log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -164,12 +164,13 @@ def test_every_current_client_gets_one_place(spark, data_dir):
 
 def test_lines_of_one_shape_share_a_template(spark):
     # Foreign and damaged lines, made up for the test.
-    texts = [f"[warn] worker {n} lost db{n}.backend.test" for n in range(4)]
+    pools = ["blue", "dark green", "red", "grey"]
+    texts = [f"[warn] worker {n} of {pool} lost db{n}.backend.test" for n, pool in enumerate(pools)]
     texts += [line(f"/{n}?q", 404, n, f"10.0.0.{n}", size="-") for n in range(3)]
     texts += ["one odd remark", "another", None, line()]
     templates = mine_templates(lines_frame(spark, texts))
     assert rows(templates, "example_line_id", "lines", "template") == [
-        (1, 4, "[warn] worker <n> lost <name>"),
+        (1, 4, "[warn] worker <n> of <text> lost <name>"),
         (5, 3, '<client> [<time> <zone>] "<method> <path> <protocol>" <n> -'),
         (8, 2, "<text>"),
         (10, 1, "<unreadable>"),

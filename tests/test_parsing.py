@@ -80,9 +80,10 @@ def test_valid_lines_keep_their_text_and_ignore_their_tail(spark):
 
 
 def test_ingest_quarantines_invalid_lines_with_file_text_and_reason(spark, tmp_path):
-    ingest_lines(lines_frame(spark, [line("/ok"), *REASONS]), str(tmp_path))
-    assert rows(spark.read.parquet(f"{tmp_path}/requests"), "resource", "status") == [("/ok", 200)]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    ingest_lines(lines_frame(spark, [line("/ok"), *REASONS]), f"{tmp_path}/out")
+    requests = spark.read.parquet(f"{tmp_path}/out/table=requests")
+    assert rows(requests, "resource", "status") == [("/ok", 200)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/table=quarantine")
     assert dict(rows(quarantine, "line", "reason")) == REASONS
     assert set(rows(quarantine, "file_name")) == {("web/log",)}
 
