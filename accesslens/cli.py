@@ -44,14 +44,16 @@ _VIEWS = {
 }
 _WATCHERS = {
     "alerts": ErrorAlerts,
+    "bootstrapped": BootstrappedTotals,
     "deduplicated": DeduplicatedStatusCounts,
     "error-rates": WindowedErrorRates,
+    "first-seen": FirstSeenErrors,
     "heavy-hitters": HeavyHitters,
     "hourly-top": HourlyTopErrors,
     "idle-timeout": CountsWithTimeout,
     "retries": RetryRecovery,
 }
-_WATCHERS_WITH_HISTORY = {"bootstrapped": BootstrappedTotals, "first-seen": FirstSeenErrors}
+_NEED_HISTORY = ("bootstrapped", "first-seen")
 
 
 def _pace(args: argparse.Namespace) -> Pace:
@@ -59,6 +61,12 @@ def _pace(args: argparse.Namespace) -> Pace:
     return Pace(interval_ms, args.files_per_batch, args.records_per_batch)
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not filesystem.is_folder(spark, folder):
+        raise FileNotFoundError(f"There is no store at {folder}")
+    return folder
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load log files into the raw stream."""
     publish_logs(args.files, open_topics(spark, args.target), args.topic)
@@ -92,23 +100,25 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the report tables or the chart data of a store."""
     view, order = _VIEWS[args.view]
-    if not filesystem.is_folder(spark, args.store):
-        raise FileNotFoundError(f"There is no store at {args.store}")
-    totals = select_totals(metric_store(spark, args.store).current(), args.metric, args.topic)
+    store = metric_store(spark, _existing(spark, args.store))
+    totals = select_totals(store.current(), args.metric, args.topic)
     return view(totals.drop("seq"), within=["topic"]).orderBy(order)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the live error jobs on the raw stream."""
     records = open_topics(spark, args.source).stream_records(args.pattern, _pace(args))
-    requests = parse_records(records)
-    if args.watcher in _WATCHERS:
-        run_to_end(_WATCHERS[args.watcher](spark, args.folder).start, requests, _pace(args))
-    elif args.history:
-        job = _WATCHERS_WITH_HISTORY[args.watcher](spark, args.folder)
-        run_to_end(job.start, archived_requests(spark, args.history), requests, _pace(args))
-    else:
-        raise ValueError(f"{args.watcher} needs --history")
+    inputs = [parse_records(records)]
+    if args.watcher in _NEED_HISTORY:
+        if not args.history:
+            raise ValueError(f"{args.watcher} needs --history")
+        inputs.insert(0, archived_requests(spark, args.history))
+    run_to_end(_WATCHERS[args.watcher](spark, args.folder).start, *inputs, _pace(args))
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what one of the live error jobs has found so far."""
+    return _WATCHERS[args.watcher](spark, _existing(spark, args.folder)).result()
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +184,7 @@ def _add_stream_commands(commands) -> None:
     live.add_argument("--topic", default=metrics.RESULT_TOPIC, help="name to store totals under")
 
     watch = _add_command(commands, "watch", _watch, paced)
-    watch.add_argument("watcher", choices=sorted(_WATCHERS | _WATCHERS_WITH_HISTORY))
+    watch.add_argument("watcher", choices=_WATCHERS)
     watch.add_argument("source", help=_TOPICS_HELP)
     watch.add_argument("folder", help="folder for the job's tables and checkpoint")
     watch.add_argument("--pattern", default=metrics.RAW_TOPIC, help="topics to read")
@@ -194,6 +204,10 @@ def _add_batch_commands(commands) -> None:
     reports.add_argument("--metric", choices=metrics.ALL_METRICS)
     reports.add_argument("--topic")
 
+    show = _add_command(commands, "show", _show, shown)
+    show.add_argument("watcher", choices=_WATCHERS)
+    show.add_argument("folder", help="the folder that was given to watch")
+
     _add_command(commands, "import", _import, files=_FILES_HELP, data_dir="folder of the tables")
 
     jobs = _add_command(commands, "run", _run).add_subparsers(required=True, metavar="JOB")

@@ -3,7 +3,7 @@
 A path's risk is its own error rate, drawn towards the rate of its section and file type, which is
 drawn towards that of its file type, and that towards the overall rate. A path seen often speaks
 for itself, and an unseen one takes the rate of its kind. Each client then shifts the log-odds by
-how much more, or less, it has failed than its paths explain. Training takes two counting passes.
+how much more, or less, it has failed than its paths explain. Training only counts, in three passes.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,8 @@ from accesslens.sources.requests import archived_requests, log_requests
 from accesslens.sources.tables import write_table
 from accesslens.sources.workspace import output_folder
 
-# Keeping only values with a 2**20-th of the requests bounds each table of the model, and so every
-# broadcast, to 2**20 rows. Rarer values are scored like unseen ones.
+# Only values with at least one request in 2**20 are kept, which bounds every broadcast of the model
+# to 2**20 rows. Rarer values are scored like unseen ones.
 MAX_VALUES = 2**20
 # The coarser rate weighs as much as this many requests.
 PRIOR_REQUESTS = 5.0
@@ -123,6 +123,5 @@ def error_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
     """Train on the archive and score the current logs: errors with a low risk are the news."""
     folder = output_folder(spark, output, "error_risk_model")
     model = ErrorRiskModel.train(archived_requests(spark, data_dir), folder)
-    return model.score(log_requests(spark, data_dir)).select(
-        "line_id", is_error().alias("is_error"), "risk"
-    )
+    scored = model.score(log_requests(spark, data_dir))
+    return scored.select("line_id", is_error().alias("is_error"), "risk")

@@ -45,7 +45,7 @@ def incidents(windows: DataFrame) -> DataFrame:
 
 
 class ErrorAlerts:
-    """Keeps a table of `alerts`, which late requests may extend, join, split or withdraw.
+    """Keeps a table of alerts, which late requests may extend, join, split or withdraw.
 
     Spark's state counts every section and window. Only the few windows with enough failures are
     written, and since failures never fall, a written window is rewritten whenever it changes.
@@ -53,7 +53,7 @@ class ErrorAlerts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
+        self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
         self._suspects = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["section", "start"])
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -67,13 +67,17 @@ class ErrorAlerts:
         )
         return start_query(suspects, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """The alerts as they stand."""
+        return self._alerts.read()
+
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         self._suspects.upsert(changed, batch_id)
-        self.alerts.replace(incidents(self._suspects.current()), batch_id)
+        self._alerts.replace(incidents(self._suspects.current()), batch_id)
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per incident in the raw stream; returns the alerts that stand at its end."""
     job = ErrorAlerts(spark, output_folder(spark, output, "stream_error_alerts"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.alerts.read()
+    return job.result()

@@ -17,7 +17,7 @@ _SCHEMA = "metric STRING, metric_key STRING, archived BIGINT, total BIGINT"
 
 
 class BootstrappedTotals:
-    """Keeps a `store` of every key's `total`, and of the part of it that is `archived`.
+    """Keeps a store of every key's `total`, and of the part of it that is `archived`.
 
     The archive's counts are written once and then read as a second input of the stream. The
     checkpoint sees to it that they enter the state exactly once, and no later batch needs a join.
@@ -25,7 +25,7 @@ class BootstrappedTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.store = KeyedTable(spark, f"{folder}/totals", _SCHEMA, _KEY)
+        self._store = KeyedTable(spark, f"{folder}/totals", _SCHEMA, _KEY)
         self._baseline = BatchTable(spark, f"{folder}/baseline", _SCHEMA)
 
     def start(self, history: DataFrame, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -38,7 +38,11 @@ class BootstrappedTotals:
             .groupBy(_KEY)
             .agg(F.sum("archived").alias("archived"), F.sum("total").alias("total"))
         )
-        return start_query(totals, self.store.upsert, self.folder, pace)
+        return start_query(totals, self._store.upsert, self.folder, pace)
+
+    def result(self) -> DataFrame:
+        """The six all-time reports."""
+        return report(self._store.current())
 
 
 def stream_bootstrapped_metrics(
@@ -47,4 +51,4 @@ def stream_bootstrapped_metrics(
     """Count the raw stream on top of the archive; returns the six all-time reports."""
     job = BootstrappedTotals(spark, output_folder(spark, output, "stream_bootstrapped_metrics"))
     run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))
-    return report(job.store.current())
+    return job.result()

@@ -18,7 +18,7 @@ _BLOCKS = f"topic STRING, partition_no INT, offset_block BIGINT, {_TOTALS}"
 
 
 class DeduplicatedStatusCounts:
-    """Keeps `totals` of each status's distinct records and of their further deliveries.
+    """Keeps totals of each status's distinct records and of their further deliveries.
 
     A copy may come at any time, so every offset must be remembered. Offsets are nearly
     consecutive, and the state holds them as bitmaps: one row per status and 32,768 offsets,
@@ -27,7 +27,7 @@ class DeduplicatedStatusCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.totals = BatchTable(spark, f"{folder}/totals", _TOTALS)
+        self._totals = BatchTable(spark, f"{folder}/totals", _TOTALS)
         self._blocks = KeyedTable(spark, f"{folder}/blocks", _BLOCKS, _BLOCK)
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -41,10 +41,14 @@ class DeduplicatedStatusCounts:
         )
         return start_query(blocks, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """The totals so far."""
+        return self._totals.read()
+
     def _apply(self, changed_blocks: DataFrame, batch_id: int) -> None:
         self._blocks.upsert(changed_blocks, batch_id)
         sums = [F.sum(name).alias(name) for name in ("requests", "redeliveries")]
-        self.totals.replace(self._blocks.current().groupBy("status").agg(*sums), batch_id)
+        self._totals.replace(self._blocks.current().groupBy("status").agg(*sums), batch_id)
 
 
 def stream_deduplicated_status_counts(
@@ -54,4 +58,4 @@ def stream_deduplicated_status_counts(
     folder = output_folder(spark, output, "stream_deduplicated_status_counts")
     job = DeduplicatedStatusCounts(spark, folder)
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.totals.read()
+    return job.result()

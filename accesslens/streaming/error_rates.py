@@ -24,7 +24,7 @@ _SET_ASIDE = ["topic", "partition_no", "msg_offset", "msg_time", "line", "reason
 
 
 class WindowedErrorRates:
-    """Keeps a table of `windows`, and a table of the requests `set_aside` with the reason.
+    """Keeps a table of windows, and a table of the requests `set_aside` with the reason.
 
     A request is set aside if its time is unreadable or more than an hour from its record's own
     arrival. Unlike a watermark, that rule gives the same answer in any reading order. The state
@@ -33,7 +33,7 @@ class WindowedErrorRates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
+        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
         self._spark = spark
 
     def set_aside(self) -> DataFrame:
@@ -63,10 +63,14 @@ class WindowedErrorRates:
         )
         rejected = judged.where(F.col("reason").isNotNull()).select(_SET_ASIDE)
         return [
-            start_query(windows, self.windows.upsert, self.folder, pace),
+            start_query(windows, self._windows.upsert, self.folder, pace),
             start_appending(rejected, f"{self.folder}/set_aside", pace),
         ]
 
+    def result(self) -> DataFrame:
+        """Every window with a counted request, the open ones included."""
+        return self._windows.current()
+
 
 def stream_windowed_error_rates(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -74,4 +78,4 @@ def stream_windowed_error_rates(
     """The raw stream's error rate in ten-minute windows that start every five minutes."""
     job = WindowedErrorRates(spark, output_folder(spark, output, "stream_windowed_error_rates"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.windows.current()
+    return job.result()

@@ -23,14 +23,14 @@ def _errors(requests: DataFrame) -> DataFrame:
 
 
 class FirstSeenErrors:
-    """Writes `notices`, one per new kind in the batch that first shows it, and counts the `kinds`.
+    """Writes `notices`, one per new kind in the batch that first shows it, and counts the kinds.
 
     Errors are counted before they are looked up, so a flood of one kind costs a single lookup.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.kinds = KeyedTable(spark, f"{folder}/kinds", _KINDS, _KIND)
+        self._kinds = KeyedTable(spark, f"{folder}/kinds", _KINDS, _KIND)
         self.notices = BatchTable(spark, f"{folder}/notices", _NOTICES)
         self._known = BatchTable(spark, f"{folder}/known", _KNOWN)
 
@@ -46,12 +46,16 @@ class FirstSeenErrors:
         )
         return start_query(kinds, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """The new kinds so far, with their occurrences."""
+        return self._kinds.current()
+
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed.join(self._known.read(), _KIND, "left_anti")) as unknown:
-            # Notices go first: once a kind is in `kinds`, it counts as announced.
-            new = unknown.join(self.kinds.history(), _KIND, "left_anti")
+            # Notices go first: once a kind is stored, it counts as announced.
+            new = unknown.join(self._kinds.history(), _KIND, "left_anti")
             self.notices.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
-            self.kinds.upsert(unknown, batch_id)
+            self._kinds.upsert(unknown, batch_id)
 
 
 def stream_first_seen_errors(
@@ -60,4 +64,4 @@ def stream_first_seen_errors(
     """Announce each kind of error in the raw stream that the archive lacks; returns those kinds."""
     job = FirstSeenErrors(spark, output_folder(spark, output, "stream_first_seen_errors"))
     run_to_end(job.start, archived_requests(spark, data_dir), streamed_requests(spark, data_dir))
-    return job.kinds.current()
+    return job.result()

@@ -39,7 +39,7 @@ class HeavyHitters:
         """Starts or resumes on a stream of requests."""
         return start_query(touches(requests, RANKED_METRICS), self._apply, self.folder, pace)
 
-    def report(self, one_in: int = REPORT_ONE_IN) -> DataFrame:
+    def result(self, one_in: int = REPORT_ONE_IN) -> DataFrame:
         """Every key that may have one in `one_in` of its metric's requests, with its `estimate`."""
         is_total = F.col("metric_key").isNull()
         metric_total = F.max(F.when(is_total, F.col("counter"))).over(Window.partitionBy("metric"))
@@ -79,4 +79,4 @@ def approx_heavy_hitters(
     """Track the raw stream's busiest clients and resources with state that does not grow."""
     job = HeavyHitters(spark, output_folder(spark, output, "approx_heavy_hitters"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.report()
+    return job.result()

@@ -19,7 +19,7 @@ _LISTS = "hour_start TIMESTAMP, resource STRING, errors BIGINT, place INT"
 
 
 class HourlyTopErrors:
-    """Keeps the top `lists` of every hour exact, however late its requests arrive.
+    """Keeps the top lists of every hour exact, however late its requests arrive.
 
     Spark's state counts every hour and resource. Counts only grow, so an hour's new list is made
     of its old list and of the leaders among the resources that the batch touched.
@@ -27,7 +27,7 @@ class HourlyTopErrors:
 
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_K):
         self.folder = folder
-        self.lists = KeyedTable(spark, f"{folder}/lists", _LISTS, ["hour_start", "place"])
+        self._lists = KeyedTable(spark, f"{folder}/lists", _LISTS, ["hour_start", "place"])
         self._k = k
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
@@ -37,12 +37,16 @@ class HourlyTopErrors:
         counts = errors.groupBy(hour_start, "resource").agg(F.count("*").alias("errors"))
         return start_query(counts, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """The list of every hour that has errors."""
+        return self._lists.current()
+
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         with cached(self._leaders(changed)) as challengers:
-            listed = self.lists.current().join(challengers, "hour_start", "left_semi")
+            listed = self._lists.current().join(challengers, "hour_start", "left_semi")
             both = listed.unionByName(challengers)
             contenders = both.groupBy("hour_start", "resource").agg(F.max("errors").alias("errors"))
-            self.lists.upsert(self._leaders(contenders), batch_id)
+            self._lists.upsert(self._leaders(contenders), batch_id)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["hour_start"], "errors", "resource", self._k)
@@ -54,4 +58,4 @@ def stream_hourly_top_errors(
     """Keep the ten most failing resources of each hour of the raw stream."""
     job = HourlyTopErrors(spark, output_folder(spark, output, "stream_hourly_top_errors"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.lists.current()
+    return job.result()

@@ -39,7 +39,7 @@ class CountsWithTimeout:
         touched = touches(requests.withColumn("at_us", F.unix_micros("msg_time")), _TAGS, ["at_us"])
         return start_query(touched, self._apply, self.folder, pace)
 
-    def stretches(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every stretch, and whether it is `finished` as of the stream's latest record."""
         now = self._stretches.history().agg(F.max("last_us")).scalar()
         return self._stretches.current().select(
@@ -91,4 +91,4 @@ def stream_counts_with_timeout(
     """Count the raw stream's keys afresh after 300 idle seconds; returns every stretch."""
     job = CountsWithTimeout(spark, output_folder(spark, output, "stream_counts_with_timeout"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.stretches().drop("finished")
+    return job.result().drop("finished")

@@ -57,11 +57,11 @@ def stream_log_lines(
 
 
 class ReadingArchive:
-    """Keeps all `readings` of a result stream: what a store, which has only the latest, forgets."""
+    """Keeps all readings of a result stream: what a store, which has only the latest, forgets."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.readings = KeyedTable(
+        self._readings = KeyedTable(
             spark,
             f"{folder}/readings",
             "topic STRING, seq BIGINT, metric STRING, sent_at TIMESTAMP, "
@@ -73,8 +73,12 @@ class ReadingArchive:
         """Starts or resumes on a stream of messages."""
         return start_query(messages, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """One row per message and key so far."""
+        return self._readings.current()
+
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        self.readings.upsert(unpack(messages), batch_id)
+        self._readings.upsert(unpack(messages), batch_id)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,4 +86,4 @@ def stream_metrics(spark: SparkSession, data_dir: str, output: str | None = None
     archive = ReadingArchive(spark, output_folder(spark, output, "stream_metrics"))
     messages = FolderTopics(spark, table_path(data_dir, "result_records")).stream_messages()
     run_to_end(archive.start, messages)
-    return archive.readings.current()
+    return archive.result()

@@ -59,7 +59,7 @@ def _of_failing_calls(successes: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 class RetryRecovery:
-    """Keeps a table of `outcomes`, one per failed record, with the time of its recovery if any.
+    """Keeps a table of outcomes, one per failed record, with the time of its recovery if any.
 
     A failure and its recovery may be read in either order and any time apart. A stream-stream
     join would have to keep every request in its state, and would pair all retries with all
@@ -69,7 +69,7 @@ class RetryRecovery:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, _RECORD)
+        self._outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, _RECORD)
         self._spark = spark
         self._attempts = f"{folder}/attempts"
 
@@ -84,6 +84,10 @@ class RetryRecovery:
         )
         return start_query(attempts, self._apply, self.folder, pace)
 
+    def result(self) -> DataFrame:
+        """Every failure so far; a recent one may yet be recovered."""
+        return self._outcomes.current()
+
     def _apply(self, attempts: DataFrame, batch_id: int) -> None:
         with cached(attempts):
             touched = attempts.select("hour").distinct().take(MAX_LISTED_HOURS + 1)
@@ -104,7 +108,7 @@ class RetryRecovery:
                 F.timestamp_seconds("second").alias("failed_at"),
                 F.timestamp_seconds("recovered").alias("recovered_at"),
             )
-            self.outcomes.upsert(outcomes, batch_id)
+            self._outcomes.upsert(outcomes, batch_id)
 
     def _stored(self, hours: set[int], schema: StructType) -> DataFrame:
         """The attempts of these hours, or all attempts if the hours are too many to list."""
@@ -122,4 +126,4 @@ def stream_retry_recovery(
     """Follow each server error of the raw stream: did a retry succeed within five minutes?"""
     job = RetryRecovery(spark, output_folder(spark, output, "stream_retry_recovery"))
     run_to_end(job.start, streamed_requests(spark, data_dir))
-    return job.outcomes.current()
+    return job.result()

@@ -1,6 +1,7 @@
 """Starting streaming queries and keeping them going."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ _STATE_DEFAULTS = {
 }
 
 _log = logging.getLogger(__name__)
+_one_start_at_a_time = threading.Lock()
 
 
 def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> StreamingQuery:
@@ -39,7 +41,7 @@ def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**pace.trigger())
     )
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _one_start_at_a_time, _defaults(stream.sparkSession, _STATE_DEFAULTS):
         return writer.start()
 
 

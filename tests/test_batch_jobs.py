@@ -75,9 +75,8 @@ def test_conversions_quarantine_what_they_cannot_read(spark, tmp_path):
     unpack_metrics(spark, data_dir, f"{tmp_path}/messages")
     flatten_documents(spark, data_dir, f"{tmp_path}/documents")
     read = spark.read.parquet
-    assert rows(
-        read(f"{tmp_path}/messages/quarantine"), "seq", "reason"
-    ) == [(1, "malformed_payload"), (2, "no_metric")]
+    rejected = read(f"{tmp_path}/messages/quarantine")
+    assert rows(rejected, "seq", "reason") == [(1, "malformed_payload"), (2, "no_metric")]
     assert rows(read(f"{tmp_path}/documents/quarantine"), "document_id", "key_val") == [(1, "{a=1")]
     assert rows(read(f"{tmp_path}/documents/totals")) == [(2, "t", "m", "a", 1, True)]
 

@@ -4,7 +4,6 @@ import pytest
 
 from accesslens import session
 from accesslens.cli import main
-from accesslens.streaming.deduplication import DeduplicatedStatusCounts
 from tests.support import line, rows, settings
 
 
@@ -71,9 +70,8 @@ def test_the_stages_one_by_one(spark, run, logs, tmp_path):
         ("site", "404", 25.0),
     ]
     run("watch", "deduplicated", raw, tmp_path / "watch")
-    assert rows(
-        DeduplicatedStatusCounts(spark, f"{tmp_path}/watch").totals.read()
-    ) == [(200, 3, 0), (404, 1, 0)]
+    run("show", "deduplicated", tmp_path / "watch", "--save", tmp_path / "shown")
+    assert rows(spark.read.parquet(f"{tmp_path}/shown")) == [(200, 3, 0), (404, 1, 0)]
 
 
 def test_live_store_and_printed_report(run, logs, tmp_path, capsys):

@@ -42,9 +42,7 @@ def test_distinct_clients_per_period(spark, data_dir):
 def test_summaries_stay_small_and_count_a_returning_host_once(spark):
     requests = spark.range(300_000).select(
         (F.col("id") % 200_000).cast("string").alias("host"),
-        F.concat(
-            F.floor(F.col("id") / 150_000) + 1, F.lit("/Mar/2024:0:00:00 +0000")
-        ).alias("time_raw"),
+        F.expr("concat(id div 150000 + 1, '/Mar/2024:0:00:00 +0000')").alias("time_raw"),
     )
     summaries = distinct_clients.daily_summaries(requests)
     assert all(len(sketch) < 17_000 for (sketch,) in rows(summaries, "host_sketch"))

@@ -117,6 +117,5 @@ def test_routes_through_cycles_hubs_and_a_long_chain(spark, small_shards):
         ("c0015", "c0002"),
         ("c0009", "leaf5"),
     ]
-    assert rows(
-        graphs.shortest_routes(frame(spark, edges, EDGES), "n0")
-    ) == breadth_first(edges, "n0")
+    routes = graphs.shortest_routes(frame(spark, edges, EDGES), "n0")
+    assert rows(routes) == breadth_first(edges, "n0")

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state, against that SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -11,13 +13,41 @@ from tests.support import assert_matches_sql, plan_of
 JOBS = catalog.jobs()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
+def check_against_sql(spark, data_dir: str, name: str) -> None:
     result = JOBS[name](spark, data_dir)
     assert not re.search("EvalPython|Cartesian|NestedLoop", plan_of(result))
     assert_matches_sql(result, data_dir, name)
 
 
+def check_no_rows(spark, data_dir: str, name: str) -> None:
+    assert JOBS[name](spark, data_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark):
+    """Starts a check for many jobs at once, since one job on small tables leaves the cores idle."""
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    @cache
+    def start(check, data_dir: str, names: tuple[str, ...]):
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def selected(request) -> tuple[str, ...]:
+    """The jobs for which this run includes the current test."""
+    cases = [item for item in request.session.items if item.function is request.function]
+    return tuple(sorted({item.callspec.params["name"] for item in cases}))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
+def test_job_matches_its_sql(side_by_side, selected, data_dir, name):
+    side_by_side(check_against_sql, data_dir, selected)[name].result()
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(side_by_side, selected, empty_dir, name):
+    side_by_side(check_no_rows, empty_dir, selected)[name].result()

@@ -122,16 +122,14 @@ def test_the_forecast_repeats_a_rhythm_and_ignores_the_held_out_week(spark):
     expected = [
         ("/a/", moment(WEEK + day * DAY + 9 * HOUR), 0, pytest.approx(1)) for day in range(7)
     ]
-    assert rows(
-        result.where("forecast > 0 OR actual > 0")
-    ) == [("/a/", moment(WEEK), 50, 0), *expected]
+    busy_hours = result.where("forecast > 0 OR actual > 0")
+    assert rows(busy_hours) == [("/a/", moment(WEEK), 50, 0), *expected]
 
 
 def ordinary_traffic(seed: int) -> list[str]:
     random = Random(seed)
-    hosts = [
-        f"visitor{n}" for n in range(150) for _ in range(random.randint(1, 15))
-    ] + ["gateway"] * 1_000
+    hosts = [f"visitor{n}" for n in range(150) for _ in range(random.randint(1, 15))]
+    hosts += ["gateway"] * 1_000
     statuses, methods = [200] * 40 + [404] * 3 + [500, 403], ["GET"] * 15 + ["POST"]
     return [
         line("/shop/", random.choice(statuses), host=host, method=random.choice(methods))

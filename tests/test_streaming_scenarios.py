@@ -87,7 +87,7 @@ def test_late_requests_join_split_and_withdraw_alerts(spark, feed, tmp_path):
 
     def alerts_after(*texts):
         job.start(feed.send(*texts)).awaitTermination()
-        return rows(job.alerts.read(), "started_at", "ended_at")
+        return rows(job.result(), "started_at", "ended_at")
 
     first, third = (moment(0), moment(300)), (moment(600), moment(900))
     assert alerts_after(*[line(status=500, at=0), line(status=500, at=899)] * 3) == [first, third]
@@ -100,11 +100,10 @@ def test_late_requests_join_split_and_withdraw_alerts(spark, feed, tmp_path):
 def test_a_resource_outside_an_hours_list_can_enter_it_late(spark, feed, tmp_path):
     job = HourlyTopErrors(spark, str(tmp_path), k=1)
     job.start(feed.send(*[line(resource, 404) for resource in "aaabb"])).awaitTermination()
-    assert rows(job.lists.current()) == [(moment(0), "a", 3, 1)]
-    job.start(
-        feed.send(line("b", 404), line("b", 404), line("c", 404, at=3_600))
-    ).awaitTermination()
-    assert rows(job.lists.current()) == [(moment(0), "b", 4, 1), (moment(3_600), "c", 1, 1)]
+    assert rows(job.result()) == [(moment(0), "a", 3, 1)]
+    late = [line("b", 404), line("b", 404), line("c", 404, at=3_600)]
+    job.start(feed.send(*late)).awaitTermination()
+    assert rows(job.result()) == [(moment(0), "b", 4, 1), (moment(3_600), "c", 1, 1)]
 
 
 def test_a_late_touch_joins_finished_stretches(spark, feed, tmp_path):
@@ -112,7 +111,7 @@ def test_a_late_touch_joins_finished_stretches(spark, feed, tmp_path):
 
     def stretches_after(at):
         job.start(feed.send(line(), at=at)).awaitTermination()
-        return rows(job.stretches().where("metric = 'IpAddress'"), "first_at", "total", "finished")
+        return rows(job.result().where("metric = 'IpAddress'"), "first_at", "total", "finished")
 
     assert stretches_after(0) == [(moment(0), 1, False)]
     assert stretches_after(600) == [(moment(0), 1, True), (moment(600), 1, False)]
@@ -131,7 +130,7 @@ def test_the_earliest_retry_wins_whenever_it_is_read(
 
     def outcomes_after(*texts):
         job.start(feed.send(*texts)).awaitTermination()
-        return rows(job.outcomes.current(), "recovered_at")
+        return rows(job.result(), "recovered_at")
 
     no_retries = [
         line(at=3_500),
@@ -150,10 +149,9 @@ def test_a_notice_is_written_in_the_batch_that_first_shows_its_kind(spark, feed,
     )
     job.start(history, feed.send(line("/known?x", 404), line("/new", 404), at=9)).awaitTermination()
     job.start(history, feed.send(line("/known", 500), line("/new", 404), at=5)).awaitTermination()
-    assert rows(
-        job.notices.read(), "batch_id", "path", "status"
-    ) == [(0, "/new", 404), (1, "/known", 500)]
-    assert ("/new", 404, 2, moment(5), "h") in rows(job.kinds.current())
+    notices = rows(job.notices.read(), "batch_id", "path", "status")
+    assert notices == [(0, "/new", 404), (1, "/known", 500)]
+    assert ("/new", 404, 2, moment(5), "h") in rows(job.result())
 
 
 def test_the_staged_monitor_equals_a_direct_count_across_runs(
@@ -213,6 +211,5 @@ def test_with_an_interval_live_metrics_run_until_stopped(spark, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert rows(
-        metric_store(spark, folder).current(), "metric_key", "total"
-    ) == [("/", 1), ("200", 1), ("h", 1)]
+    totals = metric_store(spark, folder).current()
+    assert rows(totals, "metric_key", "total") == [("/", 1), ("200", 1), ("h", 1)]

@@ -99,9 +99,8 @@ def test_current_total_skips_unreadable_rows_and_prefers_the_larger_of_a_redone_
 
 def test_last_entry_of_the_newest_message_wins_and_an_empty_one_clears_nothing(spark):
     published = messages_frame(spark, "[(a,9), (b,2)]", "[(a,5), (a,1)]", "[]")
-    assert rows(
-        messages.latest_totals(published), "metric_key", "total", "seq"
-    ) == [("a", 1, 1), ("b", 2, 0)]
+    latest = messages.latest_totals(published)
+    assert rows(latest, "metric_key", "total", "seq") == [("a", 1, 1), ("b", 2, 0)]
 
 
 def test_one_bad_entry_rejects_the_whole_message(spark):
