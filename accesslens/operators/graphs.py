@@ -24,7 +24,8 @@ class ShardedEdges:
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges = materialize(edges)
+        # Spark would add this filter to some joins only, and then shuffle the edges once per kind.
+        self.edges = materialize(edges).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         partitions = shuffle_partitions(edges.sparkSession)
         total = self.edges.count()
         per_shard = max(MIN_EDGES_PER_SHARD, total // partitions)

@@ -6,5 +6,6 @@ WITH scaled AS (
     WHERE metric IN ('ResCodesAll', 'ResCodes4xx', 'ResCodes5xx')
 )
 SELECT topic, metric, metric_key, total,
-       (part // whole + if(2 * (part % whole) + part // whole % 2 > whole, 1, 0))::DOUBLE / 10 AS pct
+       (part // whole + if(2 * (part % whole) + part // whole % 2 > whole, 1, 0))::DOUBLE / 10
+           AS pct
 FROM scaled

@@ -29,7 +29,7 @@ def with_running_sum(
     """Adds the sum of `value` over this row and all earlier rows of its key."""
     chunks = _chunks(rows, keys, order)
     so_far = _in_chunk(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = chunks.withColumn("_within", F.sum(value).over(so_far))
+    within = _spread(chunks, keys).withColumn("_within", F.sum(value).over(so_far))
     return (
         _with_carry(within, chunks, keys, F.sum, value)
         .withColumn(name, F.zeroifnull("_within") + F.zeroifnull("_carry"))
@@ -50,9 +50,8 @@ def with_previous(
     """Adds the last non-null `value` among the earlier rows of the same key."""
     chunks = _chunks(rows, keys, order)
     earlier = _in_chunk(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    # Shuffling first keeps `value`, which mostly repeats other columns, out of the shuffle.
-    spread = chunks.repartition(*keys, "_chunk")
-    within = spread.withColumn("_within", F.last(value, ignorenulls=True).over(earlier))
+    last = F.last(value, ignorenulls=True).over(earlier)
+    within = _spread(chunks, keys).withColumn("_within", last)
     placed_value = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
     return (
         _with_carry(within, chunks, keys, F.max, placed_value)
@@ -101,6 +100,7 @@ def _chunks(
     sorted_cuts = F.sort_array(F.collect_list(position)).alias("_cuts")
     if keys:
         key_hash = F.xxhash64(*keys).alias("_key_hash")
+        # The broadcast holds at most MAX_CUTS positions, and a hash in place of each key.
         cuts = drawn.groupBy(key_hash).agg(sorted_cuts)
         rows = rows.select("*", key_hash).join(F.broadcast(cuts), "_key_hash", "left")
     else:
@@ -116,8 +116,14 @@ def _chunks(
     return rows.withColumn("_chunk", computed_once(F.col("_chunk"))).drop("_cuts", "_key_hash")
 
 
+def _spread(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffles rows by a `_hash` of key and chunk, which is cheap to sort by and never null."""
+    chunk_hash = F.xxhash64(*keys, "_chunk")
+    return chunks.repartition(chunk_hash).withColumn("_hash", chunk_hash)
+
+
 def _in_chunk(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    return Window.partitionBy("_hash", *keys, "_chunk").orderBy(*order)
 
 
 def _with_carry(
@@ -129,15 +135,19 @@ def _with_carry(
 ) -> DataFrame:
     """Adds `_carry`: `value` combined over the earlier chunks of the row's key.
 
-    Only split keys have a carry, so the broadcast holds at most two rows per cut.
+    Only split keys have a carry. `rows` is already partitioned and sorted by `_hash`, so the join
+    shuffles nothing but the carries. A map tells apart any chunks whose hashes collide.
     """
-    chunk_id = F.struct(*keys, "_chunk")
+    chunk = F.struct(*keys, "_chunk")
     earlier = Window.partitionBy(*keys, "_is_split").orderBy("_chunk")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carry = combine(F.col("_own")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     carries = (
         chunks.where("_is_split")
         .groupBy(*keys, "_is_split", "_chunk")
         .agg(combine(value).alias("_own"))
-        .select(chunk_id.alias("_chunk_id"), combine(F.col("_own")).over(earlier).alias("_carry"))
+        .withColumn("_carry", carry)
+        .groupBy(F.xxhash64(*keys, "_chunk").alias("_hash"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(chunk, "_carry"))).alias("_carries"))
     )
-    return rows.withColumn("_chunk_id", chunk_id).join(F.broadcast(carries), "_chunk_id", "left")
+    with_carries = rows.join(carries, "_hash", "left")
+    return with_carries.withColumn("_carry", F.try_element_at("_carries", chunk))

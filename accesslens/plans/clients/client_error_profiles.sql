@@ -4,7 +4,8 @@ WITH counted AS (
 )
 SELECT host, count(*) AS requests, count(*) FILTER (status >= 400) AS errors,
        count(DISTINCT resource) AS resources, sum(bytes)::DECIMAL(38, 0) AS bytes_sent,
-       first(resource ORDER BY resource_errors DESC, resource) FILTER (status >= 400) AS worst_resource,
+       first(resource ORDER BY resource_errors DESC, resource) FILTER (status >= 400)
+           AS worst_resource,
        max(resource_errors) AS worst_errors
 FROM counted
 GROUP BY host

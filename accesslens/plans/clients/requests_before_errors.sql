@@ -6,7 +6,8 @@ WITH numbered AS (
     SELECT e.line_id, s.line_id AS previous_line_id, s.resource AS previous_resource,
            e.seconds - s.seconds AS seconds_before
     FROM numbered e
-    ASOF JOIN (SELECT * FROM numbered WHERE status < 400) s ON e.host = s.host AND e.request_no > s.request_no
+    ASOF JOIN (SELECT * FROM numbered WHERE status < 400) s
+      ON e.host = s.host AND e.request_no > s.request_no
 )
 SELECT line_id, host, resource, status, previous_line_id, previous_resource, seconds_before
 FROM numbered LEFT JOIN (SELECT * FROM paired WHERE seconds_before <= 1800) USING (line_id)

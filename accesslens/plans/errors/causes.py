@@ -108,7 +108,7 @@ def compare_servers(requests: DataFrame) -> DataFrame:
     return (
         served.join(routes.toDF("route", "route_requests", "route_failures"), "route")
         .groupBy("server")
-        .agg(*_sums(), F.sum(predicted).alias("expected_failures"))
+        .agg(*_sums(), F.round(F.sum(predicted), 6).alias("expected_failures"))
         .withColumn("excess", (F.col("failures") - expected) / F.sqrt(expected + 1))
     )
 

@@ -1,6 +1,7 @@
 WITH failed AS (
     SELECT *, count(*) OVER (PARTITION BY resource, status, host) AS host_errors
-    FROM {{log_requests}} JOIN (SELECT resource, place FROM {{top_error_resources}}) USING (resource)
+    FROM {{log_requests}}
+    JOIN (SELECT resource, place FROM {{top_error_resources}}) USING (resource)
     WHERE status >= 400
 )
 SELECT resource, status, place, count(*) AS errors, count(DISTINCT host) AS hosts,

@@ -1,6 +1,8 @@
 WITH routed AS (
     SELECT method, resource, status,
-           array_to_string([if(regexp_full_match(s, '\d+'), '{id}', s) FOR s IN string_split(path, '/')], '/') AS route
+           array_to_string(
+               [if(regexp_full_match(s, '\d+'), '{id}', s) FOR s IN string_split(path, '/')], '/'
+           ) AS route
     FROM {{log_requests}}
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY method, route, status) AS with_status FROM routed

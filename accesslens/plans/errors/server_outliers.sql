@@ -4,12 +4,13 @@ WITH routed AS (
     FROM {{log_requests}}
 ), served AS (
     SELECT server, count(*) AS n, sum(failed) AS f,
-           (sum(f) OVER (PARTITION BY route) - f) / nullif(sum(n) OVER (PARTITION BY route) - n, 0) AS rate
+           (sum(f) OVER (PARTITION BY route) - f) / nullif(sum(n) OVER (PARTITION BY route) - n, 0)
+               AS rate
     FROM routed
     GROUP BY server, route
 )
 SELECT server, sum(n)::BIGINT AS requests, sum(f)::BIGINT AS failures,
-       sum(coalesce(rate * n, f)) AS expected_failures,
+       round(sum(coalesce(rate * n, f)), 6) AS expected_failures,
        (failures - expected_failures) / sqrt(expected_failures + 1) AS excess
 FROM served
 GROUP BY server

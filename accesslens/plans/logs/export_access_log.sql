@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT request_id,
-           [host, ident, user_id, time_raw, method, resource, protocol, status::VARCHAR, bytes::VARCHAR] AS original,
+           [host, ident, user_id, time_raw, method, resource, protocol,
+            status::VARCHAR, bytes::VARCHAR] AS original,
            printf('%s %s %s [%s] "%s %s %s" %03d %d',
                   host, ident, user_id, time_raw, method, resource, protocol, status, bytes) AS line
     FROM {{archived_requests}}
@@ -8,4 +9,5 @@ WITH lines AS (
 )
 SELECT request_id, line
 FROM {{parse_valid}}
-WHERE original = [host, ident, user_id, time_raw, method, resource, protocol, status::VARCHAR, bytes::VARCHAR]
+WHERE original = [host, ident, user_id, time_raw, method, resource, protocol,
+                  status::VARCHAR, bytes::VARCHAR]

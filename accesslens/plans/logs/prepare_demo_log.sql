@@ -1,6 +1,7 @@
 WITH lines AS {{head_sample}}, tenths AS (
     SELECT line_id,
-           length(printf('%s %s %s [%s] "%s %s %s" ', host, ident, user_id, time_raw, method, resource, protocol)) AS kept
+           length(printf('%s %s %s [%s] "%s %s %s" ',
+                         host, ident, user_id, time_raw, method, resource, protocol)) AS kept
     FROM {{parse_valid}}
     WHERE status = 200
     QUALIFY row_number() OVER (ORDER BY line_no) % 10 = 0

@@ -2,7 +2,8 @@ WITH progress AS (
     SELECT *, regexp_extract(
         line,
         '^((?:[^[:space:]]+ ){3}\[[\w:/]+[[:space:]][+-]\d{4}\])'
-        || '(?:( "[^[:space:]]+ [^[:space:]]+ [^[:space:]]+")(?:( \d{3} )(?:(\d+)|(-)(?:[[:space:]]|$))?)?)?',
+        || '(?:( "[^[:space:]]+ [^[:space:]]+ [^[:space:]]+")'
+        || '(?:( \d{3} )(?:(\d+)|(-)(?:[[:space:]]|$))?)?)?',
         ['head', 'request', 'status', 'size', 'dash']) AS p
     FROM log_lines
 ), verdicts AS (

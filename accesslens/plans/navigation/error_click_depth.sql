@@ -1,7 +1,8 @@
 WITH RECURSIVE visited AS (
     SELECT path, status, referrer FROM {{log_requests}}
 ), links AS (
-    SELECT DISTINCT split_part(referrer[length('https://www.tolvena.example/'):], '?', 1) AS src, path AS dst
+    SELECT DISTINCT split_part(referrer[length('https://www.tolvena.example/'):], '?', 1) AS src,
+           path AS dst
     FROM visited
     WHERE starts_with(referrer, 'https://www.tolvena.example/')
 ), routes(path, clicks, via) USING KEY (path) AS (

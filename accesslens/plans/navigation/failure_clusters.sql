@@ -1,5 +1,6 @@
 WITH RECURSIVE failed AS (
-    SELECT path, lag(path) OVER w AS previous, epoch(request_time) - lag(epoch(request_time)) OVER w AS pause
+    SELECT path, lag(path) OVER w AS previous,
+           epoch(request_time) - lag(epoch(request_time)) OVER w AS pause
     FROM {{timed_log_requests}}
     WHERE status BETWEEN 500 AND 599
     WINDOW w AS (PARTITION BY host ORDER BY request_time, line_id)

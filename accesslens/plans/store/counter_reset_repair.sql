@@ -7,6 +7,7 @@ SELECT topic, metric, metric_key, count(*) AS readings,
        count(*) FILTER (total < previous) AS resets,
        max(seq) FILTER (total < previous) AS last_reset_seq,
        arg_max(total, seq) AS last_total,
-       (arg_max(total, seq) + coalesce(sum(previous) FILTER (total < previous), 0))::BIGINT AS repaired_total
+       (arg_max(total, seq) + coalesce(sum(previous) FILTER (total < previous), 0))::BIGINT
+           AS repaired_total
 FROM steps
 GROUP BY topic, metric, metric_key

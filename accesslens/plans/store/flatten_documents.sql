@@ -7,6 +7,7 @@ WITH listed AS (
            regexp_extract(unnest(items), '^(.+)=(\d+)$', ['metric_key', 'total']) AS e
     FROM listed
 )
-SELECT document_id, topic, metric, e.metric_key, arg_max(e.total::BIGINT, entry_no) AS total, is_live
+SELECT document_id, topic, metric, e.metric_key, arg_max(e.total::BIGINT, entry_no) AS total,
+       is_live
 FROM entries
 GROUP BY ALL

@@ -1,4 +1,5 @@
-WITH requests AS {{all_requests}}, totals AS (SELECT 'analyzedData' AS topic, * FROM {{count_metrics}})
+WITH requests AS {{all_requests}},
+    totals AS (SELECT 'analyzedData' AS topic, * FROM {{count_metrics}})
 SELECT topic, metric, unique_key, key_val, true AS rebuilt FROM {{to_documents}}
 UNION ALL
 SELECT topic, metric, topic || '_' || metric, key_val, false

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT request_time::DATE AS request_day, section AS s, floor(status / 100)::BIGINT || 'xx' AS c, host, bytes
+    SELECT request_time::DATE AS request_day, section AS s,
+           floor(status / 100)::BIGINT || 'xx' AS c, host, bytes
     FROM {{all_requests}}
     WHERE request_time IS NOT NULL
 )

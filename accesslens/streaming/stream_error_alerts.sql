@@ -6,7 +6,9 @@ WITH bad AS (
     GROUP BY ALL
     HAVING failures >= 3 AND 5 * failures >= requests
 ), runs AS (
-    SELECT *, opened - to_minutes(5 * row_number() OVER (PARTITION BY section ORDER BY opened)) AS run FROM bad
+    SELECT *,
+           opened - to_minutes(5 * row_number() OVER (PARTITION BY section ORDER BY opened)) AS run
+    FROM bad
 )
 SELECT section, min(opened) AS started_at, max(opened) + INTERVAL 5 MINUTE AS ended_at,
        sum(requests)::BIGINT AS requests, sum(failures)::BIGINT AS failures

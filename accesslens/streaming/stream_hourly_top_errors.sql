@@ -4,6 +4,7 @@ WITH counted AS (
     WHERE status >= 400 AND request_time IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY errors DESC, resource)::INTEGER AS place
+SELECT *,
+       row_number() OVER (PARTITION BY hour_start ORDER BY errors DESC, resource)::INTEGER AS place
 FROM counted
 QUALIFY place <= 10

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT status, time_bucket(INTERVAL 5 MINUTE, request_time) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT status,
+           time_bucket(INTERVAL 5 MINUTE, request_time) - to_minutes(unnest([0, 5])) AS window_start
     FROM {{recorded_requests}}
     WHERE request_time BETWEEN msg_time - INTERVAL 1 HOUR AND msg_time + INTERVAL 1 HOUR
 )

@@ -60,3 +60,13 @@ def test_runs_join_at_exactly_the_gap_and_across_contained_intervals(spark):
         frame(spark, intervals, "key STRING, start INT, end INT"), ["key"], "start", "end", 5
     )
     assert [run_start for *_, run_start in rows(runs)] == [0, 0, 0, 32, 27]
+
+
+def test_keys_whose_hashes_collide_stay_apart(spark):
+    """Spark's hashes skip nulls, so these two keys hash alike."""
+    row = F.col("id")
+    table = spark.range(2_000).select(
+        row, F.when(row % 3 == 0, "x").alias("a"), F.when(row % 3 != 0, "x").alias("b")
+    )
+    expected = table.withColumn("out", F.row_number().over(Window.partitionBy("a").orderBy("id")))
+    assert rows(sequences.with_row_number(table, ["a", "b"], ["id"], "out")) == rows(expected)
