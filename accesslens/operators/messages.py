@@ -42,8 +42,9 @@ def unpack(messages: DataFrame) -> DataFrame:
 
     If a key repeats within a message, its last entry counts. Only whole messages are shuffled.
     """
+    # On a broker `seq` is an offset, which metrics in different partitions may share.
     return (
-        _entries(messages.dropDuplicates(["topic", "seq"]))
+        _entries(messages.dropDuplicates(["topic", "metric", "seq"]))
         .groupBy("topic", "seq", "metric", "sent_at", "metric_key")
         .agg(F.max_by("total", "position").alias("total"))
     )

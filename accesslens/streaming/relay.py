@@ -66,7 +66,7 @@ class ReadingArchive:
             f"{folder}/readings",
             "topic STRING, seq BIGINT, metric STRING, sent_at TIMESTAMP, "
             "metric_key STRING, total BIGINT",
-            keys=["topic", "seq", "metric_key"],
+            keys=["topic", "metric", "seq", "metric_key"],
         )
 
     def start(self, messages: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:

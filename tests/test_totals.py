@@ -103,6 +103,12 @@ def test_last_entry_of_the_newest_message_wins_and_an_empty_one_clears_nothing(s
     assert rows(latest, "metric_key", "total", "seq") == [("a", 1, 1), ("b", 2, 0)]
 
 
+def test_copies_count_once_but_metrics_may_share_an_offset(spark):
+    delivered = [(7, "t", metric, MONDAY, "[(a,1)]") for metric in ("m", "m", "other")]
+    readings = messages.unpack(frame(spark, delivered, schemas.RESULT_RECORDS))
+    assert rows(readings, "metric", "total") == [("m", 1), ("other", 1)]
+
+
 def test_one_bad_entry_rejects_the_whole_message(spark):
     # Corrupted payloads, made up for the test.
     broken = [
