@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +24,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session)
+    assert chosen[1:] == [str(folder) for folder in tmp_path.iterdir()]
+
+
 def test_intermediate_results_are_read_from_the_shared_folder(spark):
     (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert filesystem.absolute(spark, shared_folder(spark)) in file
