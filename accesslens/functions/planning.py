@@ -1,6 +1,6 @@
 """Expressions that concern how Spark runs a query."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def computed_once(value: Column) -> Column:
 def position_in_task() -> Column:
     """Counts a task's rows from 0, in the order in which it sees them."""
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

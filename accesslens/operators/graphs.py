@@ -6,46 +6,26 @@ counts and convergence figures leave the cluster.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import shuffle_partitions
-from accesslens.sources.workspace import materialize
+from accesslens.operators.joins import HotKeys, salted_join
+from accesslens.sources.workspace import RollingTable, materialize
 
-MIN_EDGES_PER_SHARD = 100_000
 STEPS_PER_JOB = 6
 
 
 class ShardedEdges:
-    """Stored edges for repeated joins on `src`, with the edges of hubs spread over shards.
-
-    A hub has more edges than an even share of one shuffle partition, so there are fewer hubs than
-    partitions and their list can be broadcast.
-    """
+    """Stored edges for repeated joins on `src`, with the edges of hubs spread over shards."""
 
     def __init__(self, edges: DataFrame):
         # Spark would add this filter to some joins only, and then shuffle the edges once per kind.
-        self.edges = materialize(edges).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        partitions = shuffle_partitions(edges.sparkSession)
-        total = self.edges.count()
-        per_shard = max(MIN_EDGES_PER_SHARD, total // partitions)
-        self._hubs = None
-        if total > per_shard:
-            shards = F.ceil(F.count("*") / per_shard).cast("int").alias("shards")
-            hubs = materialize(self.edges.groupBy("src").agg(shards).where(F.col("shards") > 1))
-            self._hubs = None if hubs.isEmpty() else F.broadcast(hubs)
+        self.edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        self._hubs = HotKeys(self.edges, ["src"])
 
     def leaving(self, nodes: DataFrame) -> DataFrame:
         """Every edge that starts at one of the nodes, with that node's other columns."""
-        nodes = nodes.withColumnRenamed("node", "src")
-        if self._hubs is None:
-            return self.edges.join(nodes, "src")
-        shards = F.coalesce("shards", F.lit(1))
-        own_shard = F.pmod(F.xxhash64("dst"), shards).cast("int").alias("shard")
-        every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-        edges = self.edges.join(self._hubs, "src", "left").select(*self.edges.columns, own_shard)
-        copies = nodes.join(self._hubs, "src", "left").select(*nodes.columns, every_shard)
-        return edges.join(copies, ["src", "shard"]).drop("shard")
+        return self._hubs.join(self.edges, nodes.withColumnRenamed("node", "src"), "inner", ["dst"])
 
 
 def random_walk_shares(
@@ -60,13 +40,14 @@ def random_walk_shares(
     all nodes by nearly the same amount, only the scale is still wrong, and the spread of the
     changes bounds the relative error of every single node. The scale is corrected between jobs.
     """
-    out_weights = materialize(edges.groupBy("src").agg(F.sum("weight").alias("out_weight")))
-    chances = edges.join(out_weights, "src").select(
+    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    chances = salted_join(edges, out_weights, ["src"], spread_by=["dst"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("chance")
     )
     # An edge to itself without a chance keeps each node, and its previous value, in every step.
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    graph = ShardedEdges(chances.unionByName(stays, allowMissingColumns=True))
+    stored_edges, stored_visits = RollingTable(), RollingTable()
+    graph = ShardedEdges(stored_edges.store(chances.unionByName(stays, allowMissingColumns=True)))
 
     visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
     step = [
@@ -78,11 +59,12 @@ def random_walk_shares(
         for _ in range(STEPS_PER_JOB):
             flows = graph.leaving(visits.select("node", "visits"))
             visits = flows.groupBy(F.col("dst").alias("node")).agg(*step)
-        visits = materialize(visits)
+        visits = stored_visits.store(visits)
         spread, drift, total = visits.agg(
             F.max(change) - F.min(change), F.avg(change), F.sum("previous")
         ).first()
         if total is None or spread <= tolerance * (1 - drift):
+            stored_edges.free()
             return visits.select("node", (F.col("previous") / F.lit(total)).alias("share"))
         visits = visits.withColumn("visits", 1 + (F.col("visits") - 1) / (1 - drift))
 
@@ -90,37 +72,51 @@ def random_walk_shares(
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` with an edge to another, its `component`, named by one of its nodes.
 
-    In each pass every node merges into the neighbour, or itself, that a fresh hash ranks lowest.
-    That shrinks every component by a constant factor on average, so even a long chain takes a
-    logarithmic number of passes (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    In each pass every node merges into the neighbour, or itself, that ranks lowest. Every other
+    pass ranks by a fresh hash. That shrinks every component by a constant factor on average, so
+    even a long chain takes a logarithmic number of passes (randomised contraction; Boegeholz, Brand
+    and Todor, 2020). The others rank by name, which ends a star around its first node at once.
     """
+    stored_edges = RollingTable()
+    edges = stored_edges.store(_undirected(edges))
     merges = []
-    edges = materialize(_undirected(edges))
     while not edges.isEmpty():
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        renamed = (
-            edges.join(merge.toDF("src", "new_src"), "src")
-            .join(merge.toDF("dst", "new_dst"), "dst")
-            .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        table = RollingTable()
+        merge = table.store(_lowest_neighbours(edges, len(merges)))
+        merges.append((table, merge))
+        renamed = edges
+        for end, other in (("src", "dst"), ("dst", "src")):
+            names = merge.toDF(end, f"new_{end}")
+            renamed = HotKeys(edges, [end]).join(renamed, names, spread_by=[other])
+        edges = stored_edges.store(
+            _undirected(renamed.select("new_src", "new_dst").toDF("src", "dst"))
         )
-        edges = materialize(_undirected(renamed))
-
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    if not merges:
+        return edges.toDF("node", "component")
+    stored_edges.free()
+
+    result, components = merges.pop()
+    for table, merge in reversed(merges):
+        later = components.toDF("component", "final")
+        followed = salted_join(merge, later, ["component"], "left", ["node"])
+        components = result.store(
+            followed.select("node", F.coalesce("final", "component").alias("component"))
+        )
+        table.free()
     return components
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `component` it joins: itself or a neighbour, whichever hashes lowest."""
-    ends = ["src", "dst"]
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each `node` with the `component` it joins: itself or a neighbour, whichever ranks lowest."""
+
+    def rank(end: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
     return (
-        edges.withColumn("node", F.explode(F.array(*ends)))
+        edges.withColumn("node", F.explode(F.array("src", "dst")))
         .groupBy("node")
-        .agg(F.min(F.least(*ranked))["node"].alias("component"))
+        .agg(F.min(F.least(rank("src"), rank("dst")))["node"].alias("component"))
     )
 
 
@@ -138,7 +134,8 @@ def shortest_routes(edges: DataFrame, origin: str) -> DataFrame:
     """
     # An edge to itself lets a node keep its route from one level to the next.
     with_stays = edges.select(F.explode(F.array("src", "dst")).alias("src"), "dst")
-    graph = ShardedEdges(with_stays.where(F.col("dst") != origin).distinct())
+    stored_edges = RollingTable()
+    graph = ShardedEdges(stored_edges.store(with_stays.where(F.col("dst") != origin).distinct()))
     stays = F.col("src") == F.col("dst")
     longer = F.struct((F.col("hops") + 1).alias("hops"), F.col("src").alias("via"))
     best = F.min(F.when(stays, F.struct("hops", "via")).otherwise(longer)).alias("route")
@@ -156,6 +153,9 @@ def shortest_routes(edges: DataFrame, origin: str) -> DataFrame:
         settled.append(reached.where(F.col("hops") < level))
         routes = reached.where(F.col("hops") == level)
         if routes.isEmpty():
+            stored_edges.free()
             return reduce(DataFrame.unionByName, settled)
-        into_reached = (F.col("dst") == F.col("node")) & ~stays
-        graph = ShardedEdges(graph.edges.join(reached, into_reached, "left_anti"))
+        ends = reached.select(F.col("node").alias("dst"), "hops")
+        marked = salted_join(graph.edges, ends, ["dst"], "left", ["src"])
+        still_useful = marked.where(F.col("hops").isNull() | stays).select("src", "dst")
+        graph = ShardedEdges(stored_edges.store(still_useful))

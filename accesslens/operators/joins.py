@@ -1,18 +1,107 @@
-"""Broadcasting behind a check of size."""
+"""Joins that stay even when one key holds much of a table, and broadcasts behind a size check."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+from accesslens.functions.planning import spare_name
+from accesslens.session import shuffle_partitions
+from accesslens.sources.workspace import materialize
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+MIN_ROWS_PER_SHARD = 500
 _BYTES_PER_ROW = 64
 
 
+class HotKeys:
+    """The keys of a table that have more rows than an even share of one shuffle partition.
+
+    There are fewer of them than partitions, and only their hashes are kept, so their list can be
+    broadcast. The table is read twice, so pass a stored one. If its rows are already counts, name
+    that column as `weight`.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._keys = list(keys)
+        self._shards = None
+        size = F.sum(weight) if weight else F.count("*")
+        total = rows.agg(size).first()[0] or 0
+        per_shard = max(MIN_ROWS_PER_SHARD, total // shuffle_partitions(rows.sparkSession))
+        if total > per_shard:
+            shards = F.ceil(size / per_shard).cast("int").alias("shards")
+            sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(shards)
+            hot = materialize(sizes.where(F.col("shards") > 1))
+            self._shards = None if hot.isEmpty() else hot
+
+    def join(
+        self, many: DataFrame, few: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, semi or anti join that deals the rows of hot keys in `many` over shards.
+
+        Every shard gets a copy of the key's rows in `few`. Rows are dealt by their partition and
+        by `spread_by`, which a repeated task sees unchanged.
+        """
+        if self._shards is None:
+            return many.join(few, self._keys, how)
+        shard = spare_name("shard", many, few)
+        key_hash, count = (spare_name(name, many, few) for name in ("key_hash", "shards"))
+        hot = F.broadcast(self._shards.toDF(key_hash, count))
+        shards = F.coalesce(count, F.lit(1))
+
+        def dealt(rows: DataFrame, choice: Column) -> DataFrame:
+            marked = rows.join(hot, F.xxhash64(*self._keys) == F.col(key_hash), "left")
+            return marked.withColumn(shard, choice).drop(key_hash, count)
+
+        own = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), shards).cast("int")
+        every = F.explode(F.sequence(F.lit(0), shards - 1))
+        return dealt(many, own).join(dealt(few, every), [*self._keys, shard], how).drop(shard)
+
+
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Joins the stored table `many` to `few`, splitting the keys that are hot in `many`."""
+    return HotKeys(many, keys).join(many, few, how, spread_by)
+
+
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Joins by broadcast if the stored table `few` measures small, and else by `salted_join`."""
+    if is_small(few):
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, how, spread_by)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Marks a stored table of a few numbers and texts for broadcast, if it measures small enough.
+    """Marks a stored table for broadcast, if it measures small enough.
 
     Meant for joins whose other side is the whole log, where Spark's own limit of 10 MB gives up
     too early. A larger table is returned as it is, and is joined by a shuffle.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(texts, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the rows of a stored table take at most MAX_BROADCAST_BYTES."""
+    row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_BYTES_PER_ROW).cast("long"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _variable_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(0)
+    # A nested number takes eight bytes in a row, and at least two characters as JSON.
+    return 4 * F.zeroifnull(F.octet_length(F.to_json(field.name)))

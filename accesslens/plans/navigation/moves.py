@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import urls
 from accesslens.functions.status import is_error, is_server_error
 from accesslens.operators.graphs import connected_components, random_walk_shares
+from accesslens.operators.joins import salted_join
 from accesslens.operators.parsing import timed
 from accesslens.operators.sequences import with_previous
 from accesslens.plans.clients.visits import VISIT_PAUSE
@@ -67,15 +68,12 @@ def cluster_failures(requests: DataFrame, max_pause: int = RELATED_FAILURE_PAUSE
         .join(components, "path", "left")
         .withColumn("component", F.coalesce("component", "path"))
     )
-    # Stored, so that Spark can broadcast it if it is small, and else split the largest cluster.
-    clusters = materialize(
-        paths.groupBy("component").agg(
-            F.min("path").alias("cluster"),
-            F.count("*").alias("cluster_paths"),
-            F.sum("failures").alias("cluster_failures"),
-        )
+    clusters = paths.groupBy("component").agg(
+        F.min("path").alias("cluster"),
+        F.count("*").alias("cluster_paths"),
+        F.sum("failures").alias("cluster_failures"),
     )
-    return paths.join(clusters, "component").drop("component")
+    return salted_join(paths, clusters, ["component"], spread_by=["path"]).drop("component")
 
 
 def failure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

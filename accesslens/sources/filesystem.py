@@ -25,6 +25,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a complete URI, which means the same on every machine."""
+    storage, location = _open(spark, path)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     storage, location = _open(spark, path)

@@ -5,11 +5,15 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.session import settings
 from accesslens.sources.filesystem import OwnFolder
 from accesslens.sources.tables import write_table
 
 _log = logging.getLogger(__name__)
 
+# Once a table is written, the shuffle files behind it need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -36,8 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Spark also
     learns its real size, and so broadcasts it in a join only if it is small.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "step")
-    stored = write_table(rows, folder.path)
-    folder.remove_on_exit()
-    return stored
+    return RollingTable().store(rows)
+
+
+class RollingTable:
+    """A materialized table that an iterative job replaces in every pass."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materializes the rows, which may derive from the previous ones, and frees those."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, shared_folder(spark), "step")
+        with settings(spark, _DROP_SHUFFLE_FILES):
+            stored = write_table(rows, folder.path)
+        folder.remove_on_exit()
+        self.free()
+        self._folder = folder
+        return stored
+
+    def free(self) -> None:
+        """Removes the table, which nothing may read afterwards."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None

@@ -1,7 +1,7 @@
 """Builders for small inputs, and comparisons of results. All log lines here are made up."""
 
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -138,22 +138,6 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Changes session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def crash_once_after_batch(monkeypatch: pytest.MonkeyPatch, fatal_batch_id: int) -> None:
     """Makes the next query that has handled this batch fail before Spark commits it."""
     set_handler = DataStreamWriter.foreachBatch

@@ -4,7 +4,8 @@ import pytest
 
 from accesslens import session
 from accesslens.cli import main
-from tests.support import line, rows, settings
+from accesslens.session import settings
+from tests.support import line, rows
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from accesslens.operators import graphs
+from accesslens.operators import graphs, joins
 from accesslens.plans.navigation.moves import failing_path_importance
 from tests.support import frame, rows, sql_rows
 
@@ -48,7 +48,7 @@ def chain(length: int) -> list[tuple[str, str]]:
 
 @pytest.fixture
 def small_shards(monkeypatch):
-    monkeypatch.setattr(graphs, "MIN_EDGES_PER_SHARD", 5)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 5)
 
 
 @pytest.mark.parametrize(

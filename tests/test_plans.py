@@ -10,8 +10,9 @@ from accesslens.operators.counting import count_metrics
 from accesslens.operators.parsing import timed
 from accesslens.operators.ranking import report
 from accesslens.plans.store.dashboard import dashboard_tables, lookup_metric
+from accesslens.session import settings
 from accesslens.sources.requests import log_requests
-from tests.support import frame, plan_of, rows, settings
+from tests.support import frame, plan_of, rows
 
 
 def test_each_line_and_time_is_parsed_once_whatever_follows(spark, sample_dir):

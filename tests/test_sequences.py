@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import sequences
 from accesslens.operators.intervals import with_run_start
-from tests.support import frame, rows, settings
+from accesslens.session import settings
+from tests.support import frame, rows
 
 ROWS = 6_000
 ORDER = ["second", "id"]
