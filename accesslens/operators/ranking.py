@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens import metrics
 from accesslens.functions.numbers import highest_first
+from accesslens.session import shuffle_partitions
 
 
 def with_place(rows: DataFrame, group: Sequence[str | Column], count: str, key: str) -> DataFrame:
@@ -20,9 +21,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group, with their `place`.
 
-    For k up to 1,000 Spark cuts each group to k rows in every task before the shuffle, so groups
-    may be of any size.
+    Groups may be of any size. For a small k, Spark cuts each group to k rows in every task before
+    the shuffle. For a larger one, each group is first dealt into shards, which are cut to k.
     """
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shard = F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(spark)))
+        rows = with_place(rows, [*group, shard], count, key).where(F.col("place") <= k)
     return with_place(rows, group, count, key).where(F.col("place") <= k)
 
 

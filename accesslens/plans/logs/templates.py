@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
+from accesslens.operators.joins import salted_join
 from accesslens.operators.parsing import parse_lines
 from accesslens.sources.tables import read_table
 from accesslens.sources.workspace import materialize
 
-# A word is part of a format if it is in this many rejected lines and in this share of them.
+# A word is part of a format if it is in this many rejected lines, whatever else is rejected.
 MIN_WORD_LINES = 3
-MIN_WORD_SHARE = 0.002
-MAX_VOCABULARY = 5_000
 
 # The parts of a line that vary, and what stands for them. They are replaced in this order.
 _MASKS = (
@@ -47,25 +46,29 @@ def _is_word(piece: Column) -> Column:
     return piece.rlike(r"^\p{L}+\z")
 
 
-def _vocabulary(shapes: DataFrame, min_lines: float) -> list[str]:
-    """The most frequent words, each of which occurs in at least `min_lines` lines."""
+def _with_format_words(shapes: DataFrame, min_lines: int) -> DataFrame:
+    """Adds `format_words`: the words of the template that occur in at least `min_lines` lines."""
+    shapes = shapes.withColumn("shape", F.unhex(F.md5(F.concat_ws(" ", "reason", "template"))))
+    words = F.array_distinct(F.filter(_pieces(F.col("template")), _is_word))
+    uses = materialize(shapes.select("shape", "lines", F.explode(words).alias("word")))
+    supports = uses.groupBy("word").agg(F.sum("lines").alias("support"))
+    vocabulary = supports.where(F.col("support") >= min_lines)
     frequent = (
-        shapes.withColumn("word", F.explode(F.array_distinct(_pieces(F.col("template")))))
-        .where(_is_word(F.col("word")))
-        .groupBy("word")
-        .agg(F.sum("lines").alias("lines"))
-        .where(F.col("lines") >= min_lines)
-        .orderBy(F.desc("lines"), "word")
+        salted_join(uses, vocabulary, ["word"], spread_by=["shape"])
+        .groupBy("shape")
+        .agg(F.collect_list("word").alias("format_words"))
     )
-    return [row.word for row in frequent.take(MAX_VOCABULARY)]
+    return shapes.join(frequent, "shape", "left")
 
 
-def _generalised(template: Column, vocabulary: list[str]) -> Column:
-    """The template with one `<text>` for each run of words outside the vocabulary."""
-    pieces = F.transform(
-        _pieces(template),
-        lambda piece: F.when(_is_word(piece) & ~piece.isin(vocabulary), "<text>").otherwise(piece),
-    )
+def _generalised(template: Column, format_words: Column) -> Column:
+    """The template with one `<text>` for each run of other words."""
+
+    def generalise(piece: Column) -> Column:
+        stays = ~_is_word(piece) | F.array_contains(format_words, piece)
+        return F.when(stays, piece).otherwise("<text>")
+
+    pieces = F.transform(_pieces(template), generalise)
     return F.regexp_replace(F.array_join(pieces, ""), r"<text>(?:[ ._-]<text>)++", "<text>")
 
 
@@ -75,7 +78,7 @@ def _tally(groups: DataFrame, template: Column) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame) -> DataFrame:
+def mine_templates(lines: DataFrame, min_word_lines: int = MIN_WORD_LINES) -> DataFrame:
     """Groups all rejected lines by reason and template, with the first line of each as an example.
 
     Parts that always vary are masked first. Which words belong to a format and which to a single
@@ -91,8 +94,8 @@ def mine_templates(lines: DataFrame) -> DataFrame:
     )
     shapes = materialize(_tally(singles, F.coalesce(_masked(line), F.lit("<unreadable>"))))
     total = shapes.agg(F.sum("lines")).first()[0] or 1
-    vocabulary = _vocabulary(shapes, max(MIN_WORD_LINES, MIN_WORD_SHARE * total))
-    return _tally(shapes, _generalised(F.col("template"), vocabulary)).select(
+    template = _generalised(F.col("template"), F.col("format_words"))
+    return _tally(_with_format_words(shapes, min_word_lines), template).select(
         "reason",
         "template",
         "lines",
@@ -103,6 +106,8 @@ def mine_templates(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_line_templates(
+    spark: SparkSession, data_dir: str, min_word_lines: int = MIN_WORD_LINES
+) -> DataFrame:
     """The shapes of rejected lines, with their counts, shares and an example."""
-    return mine_templates(read_table(spark, data_dir, "log_lines"))
+    return mine_templates(read_table(spark, data_dir, "log_lines"), min_word_lines)

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.status import is_error
+from accesslens.operators.joins import HotKeys, is_small
 from accesslens.sources.requests import archived_requests, log_requests
 from accesslens.sources.tables import write_table
 from accesslens.sources.workspace import output_folder
 
-# Only values with at least one request in 2**20 are kept, which bounds every broadcast of the model
-# to 2**20 rows. Rarer values are scored like unseen ones.
-MAX_VALUES = 2**20
 # The coarser rate weighs as much as this many requests.
 PRIOR_REQUESTS = 5.0
 # Added to a client's errors and successes, so that a few requests shift it little.
@@ -43,6 +41,15 @@ def _clamped(risk: Column) -> Column:
     return F.greatest(F.least(risk, F.lit(1 - MIN_RISK)), F.lit(MIN_RISK))
 
 
+def _look_up(scored: DataFrame, requests: DataFrame, value: Column, seen: DataFrame) -> DataFrame:
+    """Adds what was `seen` of each request's value: by broadcast, or with hot values split."""
+    keyed = scored.withColumn("value", value)
+    if is_small(seen):
+        return keyed.join(F.broadcast(seen), "value", "left")
+    hot = HotKeys(requests.select(value.alias("value")), ["value"])
+    return hot.join(keyed, seen, "left", spread_by=["host", "resource"])
+
+
 def _with_path_risk(requests: DataFrame, base_rate: float, rates: DataFrame) -> DataFrame:
     scored = requests.withColumn("path_risk", F.lit(base_rate))
     smoothed = (F.col("seen_errors") + PRIOR_REQUESTS * F.col("path_risk")) / (
@@ -50,17 +57,15 @@ def _with_path_risk(requests: DataFrame, base_rate: float, rates: DataFrame) ->
     )
     for level, value in _level_values().items():
         seen = rates.where(F.col("level") == level).drop("level")
-        scored = (
-            scored.withColumn("value", value)
-            .join(F.broadcast(seen), "value", "left")
-            .select(*requests.columns, F.coalesce(smoothed, "path_risk").alias("path_risk"))
+        scored = _look_up(scored, requests, value, seen).select(
+            *requests.columns, F.coalesce(smoothed, "path_risk").alias("path_risk")
         )
     return scored.withColumn("path_risk", _clamped(F.col("path_risk")))
 
 
 @dataclass(frozen=True)
 class ErrorRiskModel:
-    """A trained model: three small tables in one folder."""
+    """A trained model: three tables in one folder, which hold every value ever seen."""
 
     base_rate: float
     rates: DataFrame
@@ -71,22 +76,17 @@ class ErrorRiskModel:
         """Learns from requests and saves the model to a new folder."""
         counts = [F.count("*").alias("seen_requests"), F.count_if(is_error()).alias("seen_errors")]
         total, errors = write_table(requests.agg(*counts), f"{folder}/totals").first()
-        is_frequent = F.col("seen_requests") >= total / MAX_VALUES
 
         levels = _level_values()
         values = requests.withColumns(levels).unpivot("status", list(levels), "level", "value")
-        rates = write_table(
-            values.groupBy("level", "value").agg(*counts).where(is_frequent), f"{folder}/rates"
-        )
+        rates = write_table(values.groupBy("level", "value").agg(*counts), f"{folder}/rates")
 
         shift = _smoothed_log_odds(F.count_if(is_error())) - _smoothed_log_odds(F.sum("path_risk"))
         base_rate = _base_rate(total, errors)
         host_shifts = (
             _with_path_risk(requests, base_rate, rates)
             .groupBy(F.xxhash64("host").alias("host_hash"))
-            .agg(*counts, shift.alias("shift"))
-            .where(is_frequent)
-            .select("host_hash", "shift")
+            .agg(shift.alias("shift"))
         )
         return cls(base_rate, rates, write_table(host_shifts, f"{folder}/host_shifts"))
 
@@ -102,11 +102,10 @@ class ErrorRiskModel:
         """Adds `risk`, strictly between 0 and 1, from `host` and `resource` alone."""
         expected = F.col("path_risk")
         log_odds = F.log(expected / (1 - expected)) + F.zeroifnull("shift")
-        return (
-            _with_path_risk(requests, self.base_rate, self.rates)
-            .withColumn("host_hash", F.xxhash64("host"))
-            .join(F.broadcast(self.host_shifts), "host_hash", "left")
-            .select(*requests.columns, _clamped(1 / (1 + F.exp(-log_odds))).alias("risk"))
+        scored = _with_path_risk(requests, self.base_rate, self.rates)
+        shifts = self.host_shifts.withColumnRenamed("host_hash", "value")
+        return _look_up(scored, requests, F.xxhash64("host"), shifts).select(
+            *requests.columns, _clamped(1 / (1 + F.exp(-log_odds))).alias("risk")
         )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import urls
 from accesslens.functions.status import is_client_error, is_error, is_server_error
+from accesslens.operators.joins import lookup_join
 from accesslens.operators.sequences import with_row_number
 from accesslens.sources.requests import archived_requests, log_requests
 from accesslens.sources.workspace import materialize
@@ -34,10 +35,13 @@ def _count_traits(requests: DataFrame, working_sections: DataFrame) -> DataFrame
         "non_gets": F.count_if(F.col("method") != "GET"),
     }
     unknown = F.when(F.col("has_worked").isNull(), F.col("requests")).otherwise(0)
+    visited = materialize(
+        requests.groupBy("host", urls.section("resource").alias("section")).agg(
+            *[count.alias(name) for name, count in counts.items()]
+        )
+    )
     return (
-        requests.groupBy("host", urls.section("resource").alias("section"))
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .join(working_sections, "section", "left")
+        lookup_join(visited, working_sections, ["section"], "left", ["host"])
         .groupBy("host")
         .agg(
             *[F.sum(name).alias(name) for name in counts], F.sum(unknown).alias("unknown_sections")

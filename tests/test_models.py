@@ -1,6 +1,7 @@
 """Models by their accuracy on data they have not seen, and on planted cases."""
 
 from datetime import date, datetime
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.functions.clock import DAY, HOUR
+from accesslens.operators import joins
 from accesslens.plans.logs.templates import mine_templates, rejected_line_templates
 from accesslens.plans.models.client_clusters import client_behaviour_clusters, cluster_clients
 from accesslens.plans.models.error_risk import ErrorRiskModel, error_risk_model
@@ -58,6 +60,21 @@ def test_risk_is_never_certain(spark, tmp_path, history):
     assert 0 < risk < 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_rare_failing_path_is_remembered_among_millions(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    is_rare = F.col("id") < 2
+    history = spark.range(2_200_000).select(
+        is_rare.cast("string").alias("host"),
+        F.when(is_rare, "/rare").otherwise("/").alias("resource"),
+        F.when(is_rare, 500).otherwise(200).alias("status"),
+    )
+    model = ErrorRiskModel.train(history, str(tmp_path))
+    assert model.score(requests_frame(spark, [line("/rare")])).first().risk > 0.25
+
+
 def test_clusters_are_tight_and_hosts_sit_nearest_their_own(spark, sample_dir):
     hosts = rows(client_behaviour_clusters(spark, sample_dir))
     assert [row[:5] for row in hosts] == sql_rows(
@@ -175,6 +192,14 @@ def test_lines_of_one_shape_share_a_template(spark):
     ]
 
 
+def test_a_format_keeps_its_words_among_many_other_rejects(spark):
+    words = ["".join(letters) for letters in product("bcdfghjkmnpqrstvwx", repeat=3)]
+    texts = ["worker lost"] * 3 + words * 4
+    assert mine_templates(lines_frame(spark, texts)).count() == len(words) + 1
+    stricter = mine_templates(lines_frame(spark, texts), min_word_lines=4)
+    assert rows(stricter.where("lines = 3"), "template") == [("<text>",)]
+
+
 def test_few_templates_account_for_all_rejected_lines(spark, sample_dir):
     counts, shares = zip(*rows(rejected_line_templates(spark, sample_dir), "lines", "share"))
     [(rejected,)] = sql_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import joins, sequences
 from accesslens.operators.counting import count_metrics
 from accesslens.operators.parsing import timed
-from accesslens.operators.ranking import report
+from accesslens.operators.ranking import report, top_per_group
 from accesslens.plans.store.dashboard import dashboard_tables, lookup_metric
 from accesslens.session import settings
 from accesslens.sources.requests import log_requests
@@ -57,3 +57,10 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, monkeypatch, length,
         joined = spark.range(5).join(joins.broadcast_if_small(names), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
         assert rows(joined, "id") == [(1,)]
+
+
+def test_long_top_lists_are_ranked_in_two_stages(spark):
+    table = spark.range(100_000).select(F.lit("g").alias("group"), "id", (F.col("id") % 10))
+    leaders = top_per_group(table.toDF("group", "key", "count"), ["group"], "count", "key", 5_000)
+    assert plan_of(leaders).count(") Window\n") == 2
+    assert rows(leaders, "place", "key") == [(n + 1, 10 * n + 9) for n in range(5_000)]

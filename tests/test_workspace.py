@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from accesslens.sources import filesystem
-from accesslens.sources.workspace import materialize, output_folder, shared_folder
+from accesslens.sources.workspace import RollingTable, materialize, output_folder, shared_folder
 
 
 def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
@@ -43,3 +43,11 @@ def test_intermediate_results_are_read_from_the_shared_folder(spark):
 def test_every_run_without_an_output_gets_a_new_folder(spark):
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
     assert output_folder(spark, "chosen", "job") == "chosen"
+
+
+def test_a_rolling_table_frees_each_superseded_pass(spark):
+    table = RollingTable()
+    first = table.store(spark.range(3).coalesce(1))
+    (file,) = first.inputFiles()
+    assert table.store(first.where("id > 0")).count() == 2
+    assert filesystem.count_matches(spark, file) == 0
