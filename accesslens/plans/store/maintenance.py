@@ -37,9 +37,9 @@ def upsert_metrics(spark: SparkSession, data_dir: str, output: str | None = None
 
 def compact_store(store: KeyedTable) -> DataFrame:
     """Compacts a metric store, and returns its rows with the number of `versions` each replaces."""
-    current = materialize(current_totals(store.history()))
-    store.compact(current)
-    return current
+    versions = materialize(current_totals(store.history()).select(*KEY, "versions"))
+    store.compact()
+    return store.current().join(versions, list(KEY)).select(*KEY, "seq", "total", "versions")
 
 
 def compact_metric_store(

@@ -1,11 +1,14 @@
 """Parquet sinks for jobs that write in numbered batches and may repeat the last one.
 
-Every write goes to a new folder, named `batch_<id>_<random>` if it adds rows and
-`snapshot_<id>_<random>` if it stands in for everything up to that batch. A folder counts once
-Spark has put its `_SUCCESS` marker there. So readers never see half a write, a failed write can
-simply be repeated, and nothing is renamed or overwritten. A table has one writer at a time.
+Every write goes to a new folder, whose name holds its position in the table and the writer and
+batch that it came from. A `batch` folder adds rows, a `merged` one stands in for a run of earlier
+folders, and a `snapshot` for all of them. A folder counts once Spark has put its `_SUCCESS` marker
+there. So readers never see half a write, a failed write can simply be repeated, and nothing is
+renamed or overwritten. A table has one writer at a time.
 """
 
+import math
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,30 +16,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accesslens.operators.joins import broadcast_if_small
 from accesslens.sources import filesystem
 
 SEED_BATCH = -1
 MAX_LIVE_FOLDERS = 500
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+FOLDERS_PER_MERGE = 16
+
+_FOLDER_NAME = re.compile(r"(batch|snapshot|merged(\d+))_(-?\d+)_\w+(?:\.([\w-]+)\.(-?\d+))?")
+
+
+class Batch(NamedTuple):
+    """One write. Every stream numbers its own batches; a plain number is one of a batch job."""
+
+    id: int
+    writer: str = "job"
 
 
 class Part(NamedTuple):
-    """A completely written folder. Parts sort in the order in which they were written."""
+    """A completely written folder that holds the `span` writes up to `position`."""
 
-    batch_id: int
-    kind: str
+    position: int
+    span: float
     name: str
+    batch: Batch
+
+    @classmethod
+    def parse(cls, name: str) -> "Part":
+        """The part in the folder of this name."""
+        kind, merged, position, writer, batch_id = _FOLDER_NAME.fullmatch(name).groups()
+        batch = Batch(int(batch_id), writer) if writer else Batch(int(position))
+        return cls(int(position), math.inf if kind == "snapshot" else int(merged or 1), name, batch)
 
 
 class BatchTable:
-    """A table to which each batch is written exactly once, however often it is attempted."""
+    """A table to which each batch is written exactly once, however often it is attempted.
+
+    Only the same batch of the same writer is a repeat. A `shared` table takes batches from several
+    writers in turn, and any other refuses a second writer.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, shared: bool = False):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
+        self._shared = shared
         self._own_folders: dict[str, filesystem.OwnFolder] = {}
-        self._own_batch_id: int | None = None
 
     def read(self) -> DataFrame:
         """The rows of the table."""
@@ -44,12 +69,11 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch added."""
-        return self.read_parts([part for part in self._parts(batch_id) if part.kind == _BATCH])
+        return self.read_parts([part for part in self._parts(batch_id) if part.span == 1])
 
     def live_parts(self) -> list[Part]:
-        """The newest snapshot and all batches after it."""
-        parts = self._parts()
-        return parts[_newest_snapshot(parts) :]
+        """The parts for which no later one stands in, oldest first."""
+        return _live(self._parts())
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """The rows of the given parts."""
@@ -59,10 +83,10 @@ class BatchTable:
             return self.spark.range(1).select(nulls).where(F.lit(False))
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def last_batch_id(self) -> int | None:
-        """The id of the last completed write, or None if the table has none."""
-        parts = self._parts()
-        return parts[-1].batch_id if parts else None
+    def last_batch_id(self, writer: str | None = None) -> int | None:
+        """The position of the last completed write, by anyone or by `writer`; None without one."""
+        positions = [part.position for part in self._parts() if writer in (None, part.batch.writer)]
+        return max(positions, default=None)
 
     def seed(self, rows: DataFrame) -> None:
         """Gives a new table its starting rows. A table that has been written to stays as it is."""
@@ -74,71 +98,95 @@ class BatchTable:
         (seed,) = self._parts(SEED_BATCH)
         return self.spark.readStream.schema(self._schema).parquet(self._pattern(seed.name))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Adds the rows of a batch."""
-        self._write_once(rows, batch_id, _BATCH)
+    def append(self, rows: DataFrame, batch: Batch | int, stamp: str | None = None) -> None:
+        """Adds the rows of a batch. The column `stamp` is filled with the write's position."""
+        self._write_once(rows, _as_batch(batch), 1, stamp)
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Makes `rows`, which may be derived from the table itself, its whole content.
+    def extend(self, rows: DataFrame, batch: Batch | int) -> None:
+        """Like `append`, for a stream without end. Reads `rows` twice, so pass cached ones.
 
-        Folders that an *earlier* snapshot made obsolete are removed if this object wrote them.
-        The delay lets running readers finish.
+        An empty batch leaves no folder, and runs of folders of like span are merged. Of n batches,
+        about log n folders remain, and each row is rewritten as often.
         """
-        obsolete = self.obsolete_folders()
-        self._write_once(rows, batch_id, _SNAPSHOT)
-        for name in self._own_folders.keys() & obsolete:
-            self._own_folders.pop(name).remove()
+        if rows.isEmpty():
+            return
+        self.append(rows, batch)
+        while len(run := self.live_parts()[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            if run[0].span > run[-1].span:
+                break
+            self._supersede(self.read_parts(run), run[-1].batch, sum(part.span for part in run))
+
+    def replace(self, rows: DataFrame, batch: Batch | int) -> None:
+        """Makes `rows`, which may be derived from the table itself, its whole content."""
+        self._supersede(rows, _as_batch(batch), math.inf)
 
     def obsolete_folders(self) -> list[str]:
         """Names of the folders that no new reader needs, for a retention job to remove."""
         parts = self._parts()
-        return [part.name for part in parts[: _newest_snapshot(parts)]]
+        return [part.name for part in sorted(set(parts) - set(_live(parts)))]
+
+    def _supersede(self, rows: DataFrame, batch: Batch, span: float) -> None:
+        """Also removes own folders that were obsolete before. The delay lets readers finish."""
+        obsolete = self.obsolete_folders()
+        self._write_once(rows, batch, span)
+        for name in self._own_folders.keys() & obsolete:
+            self._own_folders.pop(name).remove()
 
-    def _write_once(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if self._is_written(batch_id, kind):
+    def _write_once(
+        self, rows: DataFrame, batch: Batch, span: float, stamp: str | None = None
+    ) -> None:
+        parts = self._parts()
+        self._check_writer(parts, batch)
+        if any(part.batch == batch and part.span >= span for part in parts):
             # A stream commits its state only while a batch is computed, even a repeated one.
             rows.write.format("noop").mode("append").save()
             return
-        folder = filesystem.OwnFolder(self.spark, self.path, f"{kind}_{batch_id}")
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        position = parts[-1].position + (parts[-1].batch != batch) if parts else batch.id
+        kind = {1: "batch", math.inf: "snapshot"}.get(span, f"merged{span}")
+        folder = filesystem.OwnFolder(
+            self.spark, self.path, f"{kind}_{position}", f".{batch.writer}.{batch.id}"
+        )
+        stamped = rows.withColumn(stamp, F.lit(position)) if stamp else rows
+        typed = stamped.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         marked = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(folder.path)
         self._own_folders[folder.name] = folder
-        self._own_batch_id = batch_id
-
-    def _is_written(self, batch_id: int, kind: str) -> bool:
-        # A writer that goes on from its own last write need not list all earlier batches.
-        goes_on = self._own_batch_id is not None and batch_id >= self._own_batch_id
-        parts = self._parts(batch_id if goes_on else "*")
-        if parts and batch_id < parts[-1].batch_id:
-            raise ValueError(
-                f"{self.path} already holds batch {parts[-1].batch_id}, so batch {batch_id} "
-                "comes from another writer or from a job that lost its checkpoint."
-            )
-        return any(part.batch_id == batch_id and part.kind in (kind, _SNAPSHOT) for part in parts)
+
+    def _check_writer(self, parts: list[Part], batch: Batch) -> None:
+        for earlier in (part.batch for part in parts if part.position != SEED_BATCH):
+            is_own = earlier.writer == batch.writer
+            if (is_own and earlier.id > batch.id) or not (is_own or self._shared):
+                raise ValueError(
+                    f"{self.path} already holds batch {earlier.id} of {earlier.writer}, so batch "
+                    f"{batch.id} comes from another writer or from a job that lost its checkpoint."
+                )
 
     def _pattern(self, below: str) -> str:
         return f"{filesystem.literal(self.path)}/{below}"
 
-    def _parts(self, batch_id: int | str = "*") -> list[Part]:
-        markers = self._pattern(f"{{{_BATCH},{_SNAPSHOT}}}_{batch_id}_*/_SUCCESS")
-        parts = []
-        for marker in filesystem.glob(self.spark, markers):
-            name = marker.split("/")[-2]
-            kind, batch_id, _ = name.split("_")
-            parts.append(Part(int(batch_id), kind, name))
-        return sorted(parts)
+    def _parts(self, position: int | str = "*") -> list[Part]:
+        markers = self._pattern(f"{{batch,merged*,snapshot}}_{position}_*/_SUCCESS")
+        return sorted(Part.parse(m.split("/")[-2]) for m in filesystem.glob(self.spark, markers))
+
 
+def _as_batch(batch: Batch | int) -> Batch:
+    return batch if isinstance(batch, Batch) else Batch(batch)
 
-def _newest_snapshot(parts: list[Part]) -> int:
-    return max((index for index, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
+
+def _live(parts: list[Part]) -> list[Part]:
+    live = []
+    for part in reversed(parts):
+        if not live or part.position <= live[-1].position - live[-1].span:
+            live.append(part)
+    return live[::-1]
 
 
 class KeyedTable:
     """A table with one current row per key, kept as a change log.
 
     An upsert costs only the rows that it changes; readers pick each key's winner. The latest
-    batch wins, unless `precedence` names columns that are compared first (null is lowest).
+    batch wins, unless `precedence` names columns that are compared first (null is lowest). Those
+    rank the rows of one writer only: among the winners of several, the one written last counts.
     Without `precedence`, a batch must hold each key at most once. Every `compact_after` folders
     the log is compacted, provided that enough has changed to pay for rewriting it.
     """
@@ -151,16 +199,18 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         compact_after: int = 24,
+        shared: bool = False,
     ):
-        self._log = BatchTable(spark, path, f"{schema}, batch_id BIGINT, removed BOOLEAN")
+        marks = "batch_id BIGINT, writer STRING, removed BOOLEAN"
+        self._log = BatchTable(spark, path, f"{schema}, {marks}", shared)
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._keys = list(keys)
         self._precedence = list(precedence)
         self._compact_after = compact_after
 
-    def last_batch_id(self) -> int | None:
-        """The id of the last completed write, or None if the table has none."""
-        return self._log.last_batch_id()
+    def last_batch_id(self, writer: str | None = None) -> int | None:
+        """The position of the last completed write, by anyone or by `writer`; None without one."""
+        return self._log.last_batch_id(writer)
 
     def next_batch_id(self) -> int:
         """The id for a new write by a job that does not number its own batches."""
@@ -172,48 +222,49 @@ class KeyedTable:
         if self.last_batch_id() is None:
             self.upsert(rows, SEED_BATCH)
 
-    def upsert(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | int, removed: Column | None = None) -> None:
         """Inserts or replaces rows by key, and deletes the keys of rows where `removed` holds."""
         marks = {
-            "batch_id": F.lit(batch_id),
+            "writer": F.lit(_as_batch(batch).writer),
             "removed": F.lit(False) if removed is None else removed,
         }
-        self._log.append(rows.withColumns(marks), batch_id)
+        self._log.append(rows.withColumns(marks), batch, stamp="batch_id")
         if self._is_worth_compacting():
             self.compact()
 
-    def current(self, where: Column | None = None) -> DataFrame:
-        """The current row of every key.
+    def current(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that agree with a row of `among`.
 
-        `where` is applied in the scan, before the winners are picked. If it holds for any
-        version of a row, it must therefore hold for all later ones.
+        `among` has some or all of the key columns. Like `where`, it is applied in the scan, before
+        the winners are picked. If `where` holds for any version of a row, it must therefore hold
+        for all later ones.
         """
         parts = self._log.live_parts()
         changes = self._log.read_parts(parts)
         if where is not None:
             changes = changes.where(where)
-        may_repeat_keys = len(parts) > 1 or any(
-            self._precedence and part.kind == _BATCH for part in parts
-        )
-        if may_repeat_keys:
-            changes = self._winners(changes)
+        if among is not None and parts:
+            changes = changes.join(broadcast_if_small(among), among.columns, "left_semi")
+        has_one_writer = len({part.batch.writer for part in parts}) == 1 and parts[0].span == 1
+        if self._precedence or len(parts) > 1:
+            changes = self._contenders(changes)
+        if self._precedence and not has_one_writer:
+            changes = self._latest(changes)
         return changes.where(~F.col("removed")).select(self._columns)
 
     def history(self) -> DataFrame:
         """Every version of every row that has not been compacted away."""
         return self._log.read().where(~F.col("removed")).select(self._columns)
 
-    def compact(self, current: DataFrame | None = None) -> None:
-        """Rewrites the log as its current rows, which the caller may have worked out already.
+    def compact(self) -> None:
+        """Rewrites the log without the rows that can never win again.
 
         Readers get the same answer at every moment, also if the rewrite is stopped midway.
         """
-        batch_id = self.last_batch_id()
-        if batch_id is None:
-            return
-        rows = self.current() if current is None else current
-        marks = {"batch_id": F.lit(batch_id), "removed": F.lit(False)}
-        self._log.replace(rows.withColumns(marks), batch_id)
+        if parts := self._log.live_parts():
+            rows = self._contenders(self._log.read_parts(parts))
+            needed = rows if self._precedence else rows.where(~F.col("removed"))
+            self._log.replace(needed, parts[-1].batch)
 
     def _is_worth_compacting(self) -> bool:
         parts = self._log.live_parts()
@@ -222,11 +273,17 @@ class KeyedTable:
         base, changes = self._log.read_parts(parts[:1]), self._log.read_parts(parts[1:])
         return len(parts) >= MAX_LIVE_FOLDERS or 4 * changes.count() >= base.count()
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in [*self._columns, "removed"] if name not in self._keys]
-        by_key = changes.groupBy(self._keys)
+    def _contenders(self, changes: DataFrame) -> DataFrame:
+        """Each key's winner or, with a precedence, each writer's. Of repeats, the first counts."""
         if not self._precedence:
-            return by_key.agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
-        others = [name for name in values if name not in self._precedence]
-        winner = F.max(F.struct(*self._precedence, "batch_id", *others))
-        return by_key.agg(winner.alias("winner")).select(*self._keys, "winner.*")
+            return self._latest(changes)
+        group = [*self._keys, "writer"]
+        values = F.struct(*(name for name in changes.columns if name not in group)).alias("values")
+        ranked = F.struct(*self._precedence, "removed", -F.col("batch_id"), values)
+        winners = changes.groupBy(group).agg(F.max(ranked).alias("winner"))
+        return winners.select(*group, "winner.values.*")
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self._keys]
+        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
+        return changes.groupBy(self._keys).agg(*latest)

@@ -58,8 +58,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 class OwnFolder:
     """A new folder under a random name, for Spark to write: the only kind the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}_{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = ""):
+        self.name = f"{prefix}_{uuid.uuid4().hex}{suffix}"
         self.path = f"{parent}/{self.name}"
         self._storage, self._location = _open(spark, self.path)
 

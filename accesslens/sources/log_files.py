@@ -3,8 +3,13 @@
 A log is normally one file, compressed or not, and is named by its path below the folder that is
 read. A log written by `write_log_files` is spread over folders `log=<name>.<part>`, because one
 file can only be written by one task. Readers put such parts back together.
+
+Spark cannot read a file whose name starts with `_` or `.`. Readers refuse to go on without it.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,28 +23,55 @@ from accesslens.sources.workspace import materialize
 MIN_LINES_PER_PART = 10_000
 
 _PART_OF_LOG = r"(?s)(?:^|/)log=([^/]*)\.(\d+)/[^/]+\z"
+# Hidden names that writers and editors leave, and that hold no finished log.
+_MARKER = r"_SUCCESS|_temporary|_\w*metadata|\.DS_Store|\.git\w*|[^/]*\.(?:crc|swp|tmp)"
+_HIDDEN_LOG = re.compile(rf"/(?!(?:{_MARKER})$)(?:\.[^/]*|_[^/=]*)$")
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the logs in a file, folder or glob, in no particular order."""
+    _refuse_hidden_logs(spark, path)
     return spark.read.option("recursiveFileLookup", True).text(path).toDF("line")
 
 
 def stream_log_files(spark: SparkSession, path: str, pace: Pace = DRAIN) -> DataFrame:
     """Every `line` of the logs in a folder or glob, as they arrive. Each file is read once."""
+    _refuse_hidden_logs(spark, path)
     reader = spark.readStream.options(recursiveFileLookup=True, **pace.file_options())
     return reader.text(path).toDF("line")
 
 
-def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
+def list_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `uri`, with its log's `file_name` and `version`. No content is read.
+
+    The version is a hash of the paths, sizes and times of the log's files as they are now.
+    """
+    _refuse_hidden_logs(spark, path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = F.xxhash64("uri", "file_size", "file_modification_time")
+    version = F.bit_xor(state).over(Window.partitionBy("file_name"))
+    return (
+        files.select("_metadata")
+        .select(F.col("_metadata.file_path").alias("uri"), "_metadata.*")
+        .withColumns(_log_and_part(F.col("uri"), log_root(spark, path)))
+        .select("uri", "file_name", version.alias("version"))
+    )
+
+
+def read_numbered_log_files(
+    spark: SparkSession, path: str, uris: list[str] | None = None
+) -> DataFrame:
     """Every `line` with its `file_name` and its `line_no`, counted from 1 within the log.
 
     Tasks number the lines of the splits they read, and each split then gets the number of lines
     before it. Lines are never sorted, and a large file is read by many tasks. The scan is stored
-    because a second one might split the files differently.
+    because a second one might split the files differently. With `uris`, only those of the listed
+    files are read.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    _refuse_hidden_logs(spark, path)
+    paths = [filesystem.literal(unquote(uri)) for uri in uris] if uris else path
+    text = spark.read.option("recursiveFileLookup", True).text(paths)
     scanned = materialize(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
@@ -57,7 +89,7 @@ def read_numbered_log_files(spark: SparkSession, path: str) -> DataFrame:
     splits = materialize(
         scanned.groupBy("uri", "split_start")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .withColumns(_log_and_part(F.col("uri"), _root_depth(spark, path)))
+        .withColumns(_log_and_part(F.col("uri"), log_root(spark, path)))
         .select(
             "uri", "split_start", "file_name", (lines_before + 1 - F.col("first")).alias("shift")
         )
@@ -96,18 +128,31 @@ def _file_text() -> Column:
     return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("text")
 
 
-def _root_depth(spark: SparkSession, path: str) -> int:
-    """The number of leading path segments that are not part of a log's name."""
+def log_root(spark: SparkSession, path: str) -> str:
+    """The folder below which the logs at `path` are named."""
     whole = filesystem.absolute(spark, path)
     fixed = filesystem.GLOB_CHARACTERS.split(whole)[0]
     if fixed == whole and filesystem.is_folder(spark, path):
-        return whole.rstrip("/").count("/")
-    return fixed.count("/") - 1
+        return whole.rstrip("/")
+    return fixed.rpartition("/")[0]
+
+
+def _refuse_hidden_logs(spark: SparkSession, path: str) -> None:
+    suspects, level = filesystem.glob(spark, path), path.rstrip("/")
+    while filesystem.count_matches(spark, f"{level}/*"):
+        suspects += filesystem.glob(spark, f"{level}/[_.]*")
+        level += "/[!_.]*"
+    hidden = [suspect for suspect in suspects if _HIDDEN_LOG.search(suspect)]
+    if hidden:
+        raise ValueError(
+            f"Spark skips names that start with _ or a dot: {', '.join(hidden)}. "
+            "Rename these logs, or give a pattern that leaves them out."
+        )
 
 
-def _log_and_part(uri: Column, root_depth: int) -> dict[str, Column]:
+def _log_and_part(uri: Column, root_folder: str) -> dict[str, Column]:
     """The `file_name` of the log that a file belongs to, and which `part` of it the file is."""
-    root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{root_depth}}}/"
+    root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{root_folder.count('/')}}}/"
     relative = _percent_decoded(F.regexp_replace(uri, root, ""))
     spread_name = _percent_decoded(F.regexp_extract(relative, _PART_OF_LOG, 1))
     return {

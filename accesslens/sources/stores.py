@@ -7,9 +7,13 @@ from accesslens.sources.batch_tables import KeyedTable
 
 
 def metric_store(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per topic, metric and key. The highest `seq` wins, whenever it is written."""
+    """One row per topic, metric and key, which streams and batch jobs may write in turn.
+
+    Of one writer's totals, that with the highest `seq` wins, whenever it is written. The `seq` of
+    different writers are unrelated, so between them the later write wins.
+    """
     schema = "topic STRING, metric STRING, metric_key STRING, total BIGINT, seq BIGINT"
-    return KeyedTable(spark, f"{folder}/totals", schema, KEY, precedence=("seq", "total"))
+    return KeyedTable(spark, f"{folder}/totals", schema, KEY, ("seq", "total"), shared=True)
 
 
 def document_store(spark: SparkSession, folder: str) -> KeyedTable:

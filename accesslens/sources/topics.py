@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from accesslens import schemas
 from accesslens.functions.planning import position_in_task
 from accesslens.sources import filesystem
+from accesslens.sources.log_files import list_log_files, log_root, read_numbered_log_files
 from accesslens.sources.pace import DRAIN, Pace
+from accesslens.sources.published_logs import PublishedLogs, unpublished
 
 KAFKA_SCHEME = "kafka://"
+# Each run that publishes to a folder has a range of offsets that no task can use up.
+OFFSETS_PER_RUN = 2**33
 
 
 def topic_matches(pattern: str) -> Column:
@@ -42,26 +46,23 @@ class FolderTopics:
     spark: SparkSession
     path: str
 
-    def publish_lines(self, lines: DataFrame, topic: str) -> None:
-        """Appends one record per `file_name`, `line_no` and `line` that the topic lacks.
+    def publish_files(self, path: str, topic: str) -> None:
+        """Appends one record for each line of the logs at `path` that the topic lacks.
 
-        Publishing can thus be repeated after a failure or after a log has grown.
+        Publishing can thus be repeated after a failure, or after logs have grown or been rotated.
+        Files whose size and time are unchanged are not read.
         """
-        first_offset = 0
-        if filesystem.count_matches(self.spark, f"{filesystem.literal(self.path)}/*.parquet"):
-            lines = self._unpublished(lines, topic)
-            first_offset = self._read_records().agg(F.max("msg_offset") + 1).first()[0] or 0
-        # Each task acts as one sender, with a partition of its own.
-        records = lines.select(
-            (position_in_task() + first_offset).alias("msg_offset"),
-            F.lit(topic).alias("topic"),
-            F.spark_partition_id().alias("partition_no"),
-            F.current_timestamp().alias("msg_time"),
-            encode_line_no(F.col("line_no")).alias("msg_key"),
-            F.col("line").cast("binary").alias("msg_value"),
-            "file_name",
-        )
-        records.write.mode("append").parquet(self.path)
+        manifest = self._manifest(topic, log_root(self.spark, path))
+        files, changed = list_log_files(self.spark, path), None
+        if not manifest.is_empty():
+            changed = [file.uri for file in manifest.changed(files).select("uri").collect()]
+            if not changed:
+                return
+        self._publish(read_numbered_log_files(self.spark, path, changed), topic, manifest, files)
+
+    def publish_lines(self, lines: DataFrame, topic: str) -> None:
+        """Like `publish_files`, for a stored table of `file_name`, `line_no` and `line`."""
+        self._publish(lines, topic, self._manifest(topic, root=""), files=None)
 
     def published_lines(self) -> DataFrame:
         """The `file_name`, `line_no`, `topic` and `line` of every published record."""
@@ -86,6 +87,13 @@ class FolderTopics:
         """Every message published so far."""
         return self.spark.read.schema(schemas.RESULT_RECORDS).parquet(self._existing_path())
 
+    def next_seq(self, topic: str) -> int:
+        """A `seq` above that of every message in the topic."""
+        if not self._has_records():
+            return 0
+        messages = self.published_messages().where(F.col("topic") == topic)
+        return messages.agg(F.max("seq") + 1).first()[0] or 0
+
     def stream_messages(self, pattern: str | None = None, pace: Pace = DRAIN) -> DataFrame:
         """The messages of all topics, or of those whose name matches the pattern."""
         messages = self._stream(schemas.RESULT_RECORDS, pace)
@@ -95,12 +103,37 @@ class FolderTopics:
         """Makes the topics readable before anything is published to them."""
         filesystem.make_folder(self.spark, self.path)
 
-    def _unpublished(self, lines: DataFrame, topic: str) -> DataFrame:
-        """The text is compared too, because a rotated log starts again under its old name."""
-        identity = F.struct("file_name", "line_no", F.xxhash64("line").alias("text"))
-        published = self.published_lines().where(F.col("topic") == topic)
-        known = published.select(identity.alias("known"))
-        return lines.join(known, identity == F.col("known"), "left_anti")
+    def _manifest(self, topic: str, root: str) -> PublishedLogs:
+        return PublishedLogs(self.spark, f"{self.path}/_published", topic, root)
+
+    def _publish(
+        self, lines: DataFrame, topic: str, manifest: PublishedLogs, files: DataFrame | None
+    ) -> None:
+        progress = manifest.progress(lines, files)
+        new = lines if manifest.is_empty() else unpublished(lines, progress)
+        records = new.select(
+            "file_name",
+            F.lit(topic).alias("topic"),
+            encode_line_no(F.col("line_no")).alias("msg_key"),
+            F.col("line").cast("binary").alias("msg_value"),
+        )
+        with manifest.attempt(lines, progress, files) as attempt:
+            for number in attempt.unfinished:
+                first = number * OFFSETS_PER_RUN
+                is_of_run = F.col("msg_offset").between(first, first + OFFSETS_PER_RUN - 1)
+                written = self._read_records().where(is_of_run)
+                records = records.join(written, records.columns, "left_anti")
+            # Each task acts as one sender, with a partition of its own.
+            delivery = {
+                "msg_offset": position_in_task() + attempt.number * OFFSETS_PER_RUN,
+                "partition_no": F.spark_partition_id(),
+                "msg_time": F.current_timestamp(),
+            }
+            records.withColumns(delivery).write.mode("append").parquet(self.path)
+
+    def _has_records(self) -> bool:
+        pattern = f"{filesystem.literal(self.path)}/*.parquet"
+        return filesystem.count_matches(self.spark, pattern) > 0
 
     def _read_records(self) -> DataFrame:
         schema = f"{schemas.RAW_RECORDS}, file_name STRING"
@@ -126,6 +159,10 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
 
+    def publish_files(self, path: str, topic: str) -> None:
+        """Sends every line of the logs at `path`."""
+        self.publish_lines(read_numbered_log_files(self.spark, path), topic)
+
     def publish_lines(self, lines: DataFrame, topic: str) -> None:
         """Sends one record per line, keyed by `line_no`, with its `file_name` as a header."""
         source = F.struct(
@@ -168,6 +205,10 @@ class KafkaTopics:
             F.col("value").cast("string").alias("payload"),
         )
 
+    def next_seq(self, topic: str) -> int:
+        """Always 0: readers take a message's offset for its `seq`."""
+        return 0
+
     def create(self) -> None:
         """Does nothing: topics are created on the broker."""
 

@@ -9,11 +9,11 @@ from accesslens.functions.clock import round_down
 from accesslens.functions.status import is_server_error
 from accesslens.operators.intervals import with_run_start
 from accesslens.operators.parsing import timed
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources.batch_tables import Batch, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import run_to_end, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 # A window is bad if it has this many failures and they are this share of its requests.
 WINDOW_SECONDS = 300
@@ -21,9 +21,8 @@ MIN_FAILURES = 3
 MIN_FAILURE_PERCENT = 20
 
 _WINDOWS = "section STRING, start BIGINT, requests BIGINT, failures BIGINT"
-_ALERTS = (
-    "section STRING, started_at TIMESTAMP, ended_at TIMESTAMP, requests BIGINT, failures BIGINT"
-)
+_ALERTS = f"{_WINDOWS}, end BIGINT"
+_KEY = ["section", "start"]
 
 
 def incidents(windows: DataFrame) -> DataFrame:
@@ -35,9 +34,9 @@ def incidents(windows: DataFrame) -> DataFrame:
     )
     return (
         with_run_start(bad, ["section"], "start", "end", max_gap=0)
-        .groupBy("section", F.timestamp_seconds("run_start").alias("started_at"))
+        .groupBy("section", F.col("run_start").alias("start"))
         .agg(
-            F.timestamp_seconds(F.max("end")).alias("ended_at"),
+            F.max("end").alias("end"),
             F.sum("requests").alias("requests"),
             F.sum("failures").alias("failures"),
         )
@@ -49,12 +48,13 @@ class ErrorAlerts:
 
     Spark's state counts every section and window. Only the few windows with enough failures are
     written, and since failures never fall, a written window is rewritten whenever it changes.
+    A batch rebuilds only the alerts that hold or adjoin a changed window.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
-        self._suspects = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["section", "start"])
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, _KEY)
+        self._suspects = KeyedTable(spark, f"{folder}/windows", _WINDOWS, _KEY)
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests."""
@@ -69,11 +69,34 @@ class ErrorAlerts:
 
     def result(self) -> DataFrame:
         """The alerts as they stand."""
-        return self._alerts.read()
+        return self._alerts.current().select(
+            "section",
+            F.timestamp_seconds("start").alias("started_at"),
+            F.timestamp_seconds("end").alias("ended_at"),
+            "requests",
+            "failures",
+        )
+
+    def _apply(self, changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            if not changed.count():
+                return
+            self._suspects.upsert(changed, batch)
+            of_sections = self._alerts.current(among=changed.select("section"))
+            near = _windows_of(of_sections, margin=1).join(changed, _KEY, "left_semi")
+            with cached(near.select("alert.*").distinct()) as old:
+                affected = _windows_of(old).select(_KEY).union(changed.select(_KEY))
+                new = incidents(self._suspects.current(among=affected))
+                both = new.join(old.select(_KEY), _KEY, "full_outer")
+                self._alerts.upsert(both, batch, removed=F.col("end").isNull())
+
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self._suspects.upsert(changed, batch_id)
-        self._alerts.replace(incidents(self._suspects.current()), batch_id)
+def _windows_of(alerts: DataFrame, margin: int = 0) -> DataFrame:
+    """The `section` and `start` of every window of each `alert`, and of `margin` more around it."""
+    first = F.col("start") - margin * WINDOW_SECONDS
+    last = F.col("end") + (margin - 1) * WINDOW_SECONDS
+    starts = F.explode(F.sequence(first, last, F.lit(WINDOW_SECONDS)))
+    return alerts.select("section", starts.alias("start"), F.struct(*_KEY, "end").alias("alert"))
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,15 +9,17 @@ from accesslens.operators.counting import count_metrics
 from accesslens.operators.messages import latest_totals, pack
 from accesslens.operators.parsing import parse_records
 from accesslens.operators.ranking import cut_ranked_metrics, report
+from accesslens.sources import filesystem
+from accesslens.sources.batch_tables import Batch
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.tables import table_path
 from accesslens.sources.topics import FolderTopics, Topics
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import cached, run_to_end, start_query
+from accesslens.streaming.runner import cached, checkpoint_folder, run_to_end, start_query
 
 
 def batch_messages(
-    changed: DataFrame, batch_id: int, topic: str, k: int = metrics.TOP_K
+    changed: DataFrame, first_seq: int, topic: str, k: int = metrics.TOP_K
 ) -> DataFrame:
     """One message for each metric in which a batch changed totals.
 
@@ -26,7 +28,7 @@ def batch_messages(
     that touched it is ahead of it still.
     """
     metric_no = F.array_position(F.lit(list(metrics.ALL_METRICS)), F.col("metric")) - 1
-    seq = metric_no + batch_id * len(metrics.ALL_METRICS)
+    seq = first_seq + metric_no
     return pack(cut_ranked_metrics(changed, k=k).withColumns({"topic": F.lit(topic), "seq": seq}))
 
 
@@ -43,16 +45,32 @@ def start_analyser(
     if not pattern or not topic or not folder:
         raise ValueError("A topic pattern, an output topic and a state folder are required.")
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        with cached(batch_messages(changed, batch_id, topic, k).coalesce(1)) as messages:
+    target.create()
+    base = _base_seq(target, topic, folder)
+
+    def publish(changed: DataFrame, batch: Batch) -> None:
+        first_seq = base + batch.id * len(metrics.ALL_METRICS)
+        with cached(batch_messages(changed, first_seq, topic, k).coalesce(1)) as messages:
             if messages.count():
                 target.publish_messages(messages)
 
-    target.create()
     totals = count_metrics(parse_records(source.stream_records(pattern, pace)))
     return start_query(totals, publish, folder, pace)
 
 
+def _base_seq(target: Topics, topic: str, folder: str) -> int:
+    """The `seq` of batch 0, which is noted in the checkpoint at the first start.
+
+    An analyser that has lost its state thus goes on above all earlier messages, and outranks them.
+    """
+    prefix = f"{checkpoint_folder(folder)}/base_seq_"
+    for noted in filesystem.glob(target.spark, f"{filesystem.literal(prefix)}*"):
+        return int(noted.rpartition("_")[2])
+    base = target.next_seq(topic)
+    filesystem.make_folder(target.spark, f"{prefix}{base}")
+    return base
+
+
 def analyse_raw_stream(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens import schemas
 from accesslens.operators.documents import stored_totals
 from accesslens.operators.messages import latest_totals, rejected_messages
-from accesslens.sources.batch_tables import BatchTable
+from accesslens.sources.batch_tables import Batch, BatchTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.stores import metric_store
 from accesslens.sources.tables import read_table, table_path
@@ -27,7 +27,7 @@ class Consumer:
         self.folder = folder
         self.store = metric_store(spark, folder)
         self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", f"{schemas.RESULT_RECORDS}, reason STRING"
+            spark, f"{folder}/quarantine", f"{schemas.RESULT_RECORDS}, reason STRING", shared=True
         )
 
     def seed(self, documents: DataFrame) -> None:
@@ -38,10 +38,10 @@ class Consumer:
         """Starts or resumes on a stream of messages."""
         return start_query(messages, self._apply, self.folder, pace)
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
+    def _apply(self, messages: DataFrame, batch: Batch) -> None:
         with cached(messages):
-            self.quarantine.append(rejected_messages(messages), batch_id)
-            self.store.upsert(latest_totals(messages), batch_id)
+            self.quarantine.extend(rejected_messages(messages), batch)
+            self.store.upsert(latest_totals(messages), batch)
 
 
 def store_result_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

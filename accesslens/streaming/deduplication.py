@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources.batch_tables import Batch, BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -45,10 +45,10 @@ class DeduplicatedStatusCounts:
         """The totals so far."""
         return self._totals.read()
 
-    def _apply(self, changed_blocks: DataFrame, batch_id: int) -> None:
-        self._blocks.upsert(changed_blocks, batch_id)
+    def _apply(self, changed_blocks: DataFrame, batch: Batch) -> None:
+        self._blocks.upsert(changed_blocks, batch)
         sums = [F.sum(name).alias(name) for name in ("requests", "redeliveries")]
-        self._totals.replace(self._blocks.current().groupBy("status").agg(*sums), batch_id)
+        self._totals.replace(self._blocks.current().groupBy("status").agg(*sums), batch)
 
 
 def stream_deduplicated_status_counts(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions import urls
 from accesslens.functions.status import is_error
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources.batch_tables import Batch, BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import archived_requests, streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -25,7 +25,8 @@ def _errors(requests: DataFrame) -> DataFrame:
 class FirstSeenErrors:
     """Writes `notices`, one per new kind in the batch that first shows it, and counts the kinds.
 
-    Errors are counted before they are looked up, so a flood of one kind costs a single lookup.
+    The known kinds enter the stream's state once, with the first batch. The state also tells
+    whether an earlier batch had a kind, so no batch reads any table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,12 +38,21 @@ class FirstSeenErrors:
     def start(self, history: DataFrame, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on requests with `msg_time`. The kinds in `history` are not new."""
         self._known.seed(_errors(history).select(_KIND).distinct())
+        known = self._known.stream_seed().withColumn("is_known", F.lit(True))
+        errors = _errors(requests).select(*_KIND, "msg_time", "host")
         first = F.min(F.struct("msg_time", "host"))
-        errors = _errors(requests)
-        kinds = errors.groupBy(_KIND).agg(
-            F.count("*").alias("occurrences"),
-            first["msg_time"].alias("first_seen"),
-            first["host"].alias("first_host"),
+        kinds = (
+            errors.unionByName(known, allowMissingColumns=True)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(_KIND)
+            .agg(
+                F.count("*").alias("occurrences"),
+                first["msg_time"].alias("first_seen"),
+                first["host"].alias("first_host"),
+                F.bool_or("is_known").alias("is_known"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_first_batch"),
+            )
+            .where(F.col("is_known").isNull())
         )
         return start_query(kinds, self._apply, self.folder, pace)
 
@@ -50,12 +60,12 @@ class FirstSeenErrors:
         """The new kinds so far, with their occurrences."""
         return self._kinds.current()
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed.join(self._known.read(), _KIND, "left_anti")) as unknown:
-            # Notices go first: once a kind is stored, it counts as announced.
-            new = unknown.join(self._kinds.history(), _KIND, "left_anti")
-            self.notices.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
-            self._kinds.upsert(unknown, batch_id)
+    def _apply(self, changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            if changed.count():
+                new = changed.where("is_first_batch").withColumn("batch_id", F.lit(batch.id))
+                self.notices.extend(new, batch)
+                self._kinds.upsert(changed, batch)
 
 
 def stream_first_seen_errors(

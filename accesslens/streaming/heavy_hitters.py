@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.metrics import RANKED_METRICS
 from accesslens.operators.counting import touches
 from accesslens.operators.ranking import top_per_group
-from accesslens.sources.batch_tables import BatchTable
+from accesslens.sources.batch_tables import Batch, BatchTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -51,7 +51,7 @@ class HeavyHitters:
             .select("metric", "metric_key", "estimate", "metric_total")
         )
 
-    def _apply(self, touched: DataFrame, batch_id: int) -> None:
+    def _apply(self, touched: DataFrame, batch: Batch) -> None:
         key, is_total = ["metric", "metric_key"], F.col("metric_key").isNull()
         counts = touched.groupingSets([key, ["metric"]], *key).agg(
             F.count("*").alias("counter"), F.lit(0).alias("discount")
@@ -70,7 +70,7 @@ class HeavyHitters:
             "counter": F.col("counter") - F.when(is_total, 0).otherwise(cut),
             "discount": F.max("discount").over(metric) + cut,
         }
-        self.summary.replace(kept.withColumns(reduced), batch_id)
+        self.summary.replace(kept.withColumns(reduced), batch)
 
 
 def approx_heavy_hitters(

@@ -9,7 +9,7 @@ from accesslens.functions.status import is_error
 from accesslens.metrics import TOP_K
 from accesslens.operators.parsing import timed
 from accesslens.operators.ranking import top_per_group
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import Batch, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -41,12 +41,12 @@ class HourlyTopErrors:
         """The list of every hour that has errors."""
         return self._lists.current()
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+    def _apply(self, changed: DataFrame, batch: Batch) -> None:
         with cached(self._leaders(changed)) as challengers:
             listed = self._lists.current().join(challengers, "hour_start", "left_semi")
             both = listed.unionByName(challengers)
             contenders = both.groupBy("hour_start", "resource").agg(F.max("errors").alias("errors"))
-            self._lists.upsert(self._leaders(contenders), batch_id)
+            self._lists.upsert(self._leaders(contenders), batch)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["hour_start"], "errors", "resource", self._k)

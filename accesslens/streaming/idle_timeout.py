@@ -8,7 +8,7 @@ from accesslens import metrics
 from accesslens.functions.clock import MICROS, round_down
 from accesslens.operators.counting import touches
 from accesslens.operators.intervals import with_run_start
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import Batch, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
@@ -24,9 +24,9 @@ _STRETCHES = "metric STRING, metric_key STRING, first_us BIGINT, last_us BIGINT,
 class CountsWithTimeout:
     """Keeps a table of *stretches*: a key's touches, by `msg_time`, between two idle periods.
 
-    Nothing is held between batches. A batch reads back only the stretches within the timeout of
-    its own span of time. In an orderly stream those are the open ones, and idle keys cost nothing.
-    After a late burst they include finished ones, which the burst may extend or join.
+    Nothing is held between batches. A batch reads back only the stretches of its own keys, within
+    the timeout of its span of time. In an orderly stream those are the open ones, and idle keys
+    cost nothing. After a late burst they include finished ones, which it may extend or join.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS):
@@ -50,7 +50,7 @@ class CountsWithTimeout:
             (now - F.col("last_us") > self._idle).alias("finished"),
         )
 
-    def _apply(self, touched: DataFrame, batch_id: int) -> None:
+    def _apply(self, touched: DataFrame, batch: Batch) -> None:
         # No stretch ends inside a slot as long as the timeout, so a slot is one piece of a stretch.
         slots = touched.groupBy(*_KEY, round_down("at_us", self._idle).alias("slot")).agg(
             F.min("at_us").alias("first_us"),
@@ -63,8 +63,9 @@ class CountsWithTimeout:
                 return
             not_before = F.col("last_us") >= earliest - self._idle
             not_after = F.col("first_us") <= latest + self._idle
-            changes = self._merge(self._stretches.current(where=not_before & not_after), pieces)
-            self._stretches.upsert(changes, batch_id, removed=F.col("is_swallowed"))
+            stored = self._stretches.current(not_before & not_after, among=pieces.select(_KEY))
+            changes = self._merge(stored, pieces)
+            self._stretches.upsert(changes, batch, removed=F.col("is_swallowed"))
 
     def _merge(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         """The stretches that new pieces belong to, and the stored ones that those swallow."""

@@ -17,6 +17,7 @@ from accesslens.metrics import (
 from accesslens.operators.counting import count_metrics
 from accesslens.operators.parsing import parse_valid
 from accesslens.operators.ranking import report
+from accesslens.sources.batch_tables import Batch
 from accesslens.sources.log_files import stream_log_files
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
@@ -67,8 +68,8 @@ def start_totals(
     """Keeps the metric store in `folder` at the all-time total of every key of a request stream."""
     store = metric_store(requests.sparkSession, folder)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        store.upsert(changed.withColumns({"topic": F.lit(topic), "seq": F.lit(batch_id)}), batch_id)
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        store.upsert(changed.withColumns({"topic": F.lit(topic), "seq": F.lit(batch.id)}), batch)
 
     return start_query(count_metrics(requests, tags), upsert, folder, pace)
 

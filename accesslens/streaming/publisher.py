@@ -1,6 +1,5 @@
 """The first stage of a monitor: log files into the raw stream."""
 
-from accesslens.sources.log_files import read_numbered_log_files
 from accesslens.sources.topics import Topics
 
 
@@ -8,4 +7,4 @@ def publish_logs(files: str, target: Topics, topic: str) -> None:
     """Publishes every line of the logs at `files`, valid or not, keyed by its number in its log."""
     if not files or not topic:
         raise ValueError("Both the input files and the topic are required.")
-    target.publish_lines(read_numbered_log_files(target.spark, files), topic)
+    target.publish_files(files, topic)

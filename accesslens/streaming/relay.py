@@ -8,11 +8,11 @@ from accesslens.metrics import RAW_TOPIC
 from accesslens.operators.messages import pack, unpack
 from accesslens.operators.sequences import with_row_number
 from accesslens.operators.totals import totals_per_batch
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import Batch, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.tables import read_table, table_path
 from accesslens.sources.topics import FolderTopics, decode_line_no
-from accesslens.sources.workspace import output_folder
+from accesslens.sources.workspace import materialize, output_folder
 from accesslens.streaming.runner import run_to_end, start_appending, start_query
 
 
@@ -22,14 +22,20 @@ def publish_lines(
     """Backfill the raw stream from the table of lines, when the log files themselves are gone."""
     lines = read_table(spark, data_dir, "log_lines").fillna("", "line")
     raw = FolderTopics(spark, output_folder(spark, output, "publish_lines"))
-    raw.publish_lines(with_row_number(lines, ["file_name"], ["line_id"], "line_no"), topic)
+    numbered = with_row_number(lines, ["file_name"], ["line_id"], "line_no")
+    raw.publish_lines(materialize(numbered), topic)
     return raw.published_lines()
 
 
 def publish_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the change log as a result stream, from which a consumer can build a new store."""
+    """Publish the change log as a result stream, from which a consumer can build a new store.
+
+    Each topic's messages are numbered from 1, by batch and then by metric.
+    """
     results = FolderTopics(spark, output_folder(spark, output, "publish_metrics"))
-    results.publish_messages(pack(totals_per_batch(read_table(spark, data_dir, "metric_updates"))))
+    packed = pack(totals_per_batch(read_table(spark, data_dir, "metric_updates")))
+    messages = materialize(packed.withColumnRenamed("seq", "batch_no"))
+    results.publish_messages(with_row_number(messages, ["topic"], ["batch_no", "metric"], "seq"))
     return results.published_messages().drop("sent_at")
 
 
@@ -77,8 +83,8 @@ class ReadingArchive:
         """One row per message and key so far."""
         return self._readings.current()
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        self._readings.upsert(unpack(messages), batch_id)
+    def _apply(self, messages: DataFrame, batch: Batch) -> None:
+        self._readings.upsert(unpack(messages), batch)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,26 +1,27 @@
 """Whether the client behind each server error got through on a retry."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from accesslens.functions.clock import DAY, HOUR, round_down
+from accesslens.functions.clock import HOUR, round_down
 from accesslens.functions.status import is_error, is_server_error
+from accesslens.operators.joins import broadcast_if_small, is_small
 from accesslens.operators.parsing import timed
-from accesslens.sources import filesystem
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import Batch, BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
 from accesslens.streaming.runner import cached, run_to_end, start_query
 
 RETRY_SECONDS = 300
-MAX_BROADCAST_FAILURES = 2_000_000
-MAX_LISTED_HOURS = 1_000
 
 _CALL = ["host", "method", "resource"]
 _RECORD = ["topic", "partition_no", "msg_offset"]
+_ATTEMPTS = (
+    "host STRING, method STRING, resource STRING, second BIGINT, hour BIGINT, "
+    "failure STRUCT<topic: STRING, partition_no: INT, msg_offset: BIGINT>"
+)
 _OUTCOMES = (
     "topic STRING, partition_no INT, msg_offset BIGINT, host STRING, resource STRING, "
     "failed_at TIMESTAMP, recovered_at TIMESTAMP"
@@ -28,34 +29,41 @@ _OUTCOMES = (
 
 
 def with_recovery(failures: DataFrame, successes: DataFrame) -> DataFrame:
-    """Adds `recovered`: the second of the same call's first success 1 to 300 seconds later.
+    """Adds `recovery`: the `second` of the call's first success 1 to 300 seconds later, if any.
 
-    The search runs over the distinct seconds of one call and `hour`, so its groups stay small
-    however often a call is repeated. A success early in an hour also serves the hour before.
+    The recovery `is_new` if all successes of that second are. The search runs over the distinct
+    seconds of one call and `hour`, so its groups stay small however often a call is repeated. A
+    success early in an hour also serves the hour before.
     """
     second = F.col("second")
     served_hours = F.sequence(round_down(second - RETRY_SECONDS, HOUR), "hour", F.lit(HOUR))
-    failed = failures.select(*_CALL, "second", "hour", F.lit(True).alias("failed"))
-    worked = successes.withColumns({"hour": F.explode(served_hours), "failed": F.lit(False)})
+    failed = failures.select(*_CALL, "second", "hour", F.lit(None).alias("success"))
+    worked = successes.withColumns(
+        {"hour": F.explode(served_hours), "success": F.struct("second", "is_new")}
+    )
     backwards = Window.partitionBy(*_CALL, "hour").orderBy(second.desc())
     later = backwards.rangeBetween(Window.unboundedPreceding, -1)
     recoveries = (
         failed.union(worked.select(failed.columns))
         .distinct()
-        .withColumn("recovered", F.min(F.when(~F.col("failed"), second)).over(later))
-        .where(F.col("failed") & (F.col("recovered") - second <= RETRY_SECONDS))
-        .select(*_CALL, "second", "recovered")
+        .withColumn("recovery", F.min("success").over(later))
+        .where(F.col("success").isNull() & (F.col("recovery.second") - second <= RETRY_SECONDS))
+        .select(*_CALL, "second", "recovery")
     )
     return failures.join(recoveries, [*_CALL, "second"], "left")
 
 
 def _of_failing_calls(successes: DataFrame, failures: DataFrame) -> DataFrame:
     """Spares the shuffle the many calls that never failed, if the failures are few enough."""
-    if failures.count() > MAX_BROADCAST_FAILURES:
-        return successes
     call = F.xxhash64(*_CALL)
-    failing = F.broadcast(failures.select(call.alias("failing_call")))
-    return successes.join(failing, call == F.col("failing_call"), "left_semi")
+    failing = failures.select(call.alias("failing_call"))
+    if not is_small(failing):
+        return successes
+    return successes.join(F.broadcast(failing), call == F.col("failing_call"), "left_semi")
+
+
+def _call_slot(second: Column) -> Column:
+    return F.xxhash64(*_CALL, round_down(second, RETRY_SECONDS))
 
 
 class RetryRecovery:
@@ -63,24 +71,22 @@ class RetryRecovery:
 
     A failure and its recovery may be read in either order and any time apart. A stream-stream
     join would have to keep every request in its state, and would pair all retries with all
-    failures. Here attempts go to a table partitioned by day, in which repeats do no harm, and a
-    batch looks again only at the hours around those it touches.
+    failures. Here attempts go to a table. A batch takes from it only those of its own calls, within
+    minutes of its own attempts, and writes only the outcomes that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOMES, _RECORD)
-        self._spark = spark
-        self._attempts = f"{folder}/attempts"
+        self._attempts = BatchTable(spark, f"{folder}/attempts", _ATTEMPTS)
 
     def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         """Starts or resumes on a stream of requests that carry their record's identity."""
         attempts = timed(requests.where(is_server_error() | ~is_error())).select(
             *_CALL,
-            F.when(is_server_error(), F.struct(*_RECORD)).alias("failure"),
             "second",
             round_down("second", HOUR).alias("hour"),
-            round_down("second", DAY).alias("day"),
+            F.when(is_server_error(), F.struct(*_RECORD)).alias("failure"),
         )
         return start_query(attempts, self._apply, self.folder, pace)
 
@@ -88,36 +94,44 @@ class RetryRecovery:
         """Every failure so far; a recent one may yet be recovered."""
         return self._outcomes.current()
 
-    def _apply(self, attempts: DataFrame, batch_id: int) -> None:
+    def _apply(self, attempts: DataFrame, batch: Batch) -> None:
         with cached(attempts):
-            touched = attempts.select("hour").distinct().take(MAX_LISTED_HOURS + 1)
-            if not touched:
-                return
-            attempts.write.mode("append").partitionBy("day").parquet(self._attempts)
-
-        # A new success can change the outcome of a failure in its own hour or in the one before.
-        hours = {row.hour - shift for row in touched for shift in (0, HOUR)}
-        failures = self._stored(hours, attempts.schema).where(F.col("failure").isNotNull())
-        reach = hours | {hour + HOUR for hour in hours}
-        successes = self._stored(reach, attempts.schema).where(F.col("failure").isNull())
-        with cached(failures.distinct()) as failures:
-            outcomes = with_recovery(failures, _of_failing_calls(successes, failures)).select(
-                "failure.*",
-                "host",
-                "resource",
-                F.timestamp_seconds("second").alias("failed_at"),
-                F.timestamp_seconds("recovered").alias("recovered_at"),
+            old = self._stored_near(attempts).withColumn("is_new", F.lit(False))
+            # Outcomes go first: once the attempts are stored, they no longer count as new.
+            self._update_outcomes(old.union(attempts.withColumn("is_new", F.lit(True))), batch)
+            self._attempts.extend(attempts, batch)
+
+    def _update_outcomes(self, attempts: DataFrame, batch: Batch) -> None:
+        has_failed = F.col("failure").isNotNull()
+        with cached(attempts.where(has_failed)) as failures:
+            changed = (
+                with_recovery(failures, _of_failing_calls(attempts.where(~has_failed), failures))
+                .where(F.col("is_new") | F.col("recovery.is_new"))
+                .select(
+                    "failure.*",
+                    "host",
+                    "resource",
+                    F.timestamp_seconds("second").alias("failed_at"),
+                    F.timestamp_seconds("recovery.second").alias("recovered_at"),
+                )
             )
-            self._outcomes.upsert(outcomes, batch_id)
-
-    def _stored(self, hours: set[int], schema: StructType) -> DataFrame:
-        """The attempts of these hours, or all attempts if the hours are too many to list."""
-        reader = self._spark.read.schema(schema).option("basePath", self._attempts)
-        root = filesystem.literal(self._attempts)
-        if len(hours) > MAX_LISTED_HOURS:
-            return reader.parquet(root)
-        days = ",".join({str(hour - hour % DAY) for hour in hours})
-        return reader.parquet(f"{root}/day={{{days}}}").where(F.col("hour").isin(hours))
+            with cached(changed.distinct()) as outcomes:
+                if outcomes.count():
+                    self._outcomes.upsert(outcomes, batch)
+
+    def _stored_near(self, attempts: DataFrame) -> DataFrame:
+        """The stored attempts of the same calls, in the slots of RETRY_SECONDS around these."""
+        stored = self._attempts.read()
+        if self._attempts.last_batch_id() is None:
+            return stored
+        steps = F.array(*(F.col("second") + step * RETRY_SECONDS for step in (-1, 0, 1)))
+        around = attempts.withColumn("near", F.explode(steps))
+        # The calendar bounds this list, and as a literal it lets the scan skip other hours.
+        hours = around.agg(F.collect_set(round_down("near", HOUR))).first()[0]
+        slots = around.select(_call_slot(F.col("near")).alias("slot")).distinct()
+        return stored.where(F.col("hour").isin(hours)).join(
+            broadcast_if_small(slots), _call_slot(F.col("second")) == F.col("slot"), "left_semi"
+        )
 
 
 def stream_retry_recovery(

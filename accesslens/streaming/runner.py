@@ -7,15 +7,17 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.session import settings
+from accesslens.sources.batch_tables import Batch
 from accesslens.sources.pace import Pace
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
 Started = StreamingQuery | list[StreamingQuery]
 
-# Seconds to wait before each restart of a job that has failed.
+# Seconds to wait before each restart of a job that fails again and again without progress.
 RESTART_PAUSES = (1, 10)
 
 # All-time totals outgrow the heap, so state goes to RocksDB unless the session says otherwise.
@@ -33,16 +35,30 @@ _one_start_at_a_time = threading.Lock()
 def start_query(stream: DataFrame, handle: BatchHandler, folder: str, pace: Pace) -> StreamingQuery:
     """Hands each batch's new or changed rows to `handle`, with a checkpoint inside `folder`.
 
-    If `handle` raises, the query fails, and the next start repeats that batch under the same id.
+    If `handle` raises, the query fails, and the next start repeats that batch. A batch's writer
+    is the query's id, which lasts as long as the checkpoint.
     """
+    spark = stream.sparkSession
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        handle(rows, Batch(batch_id, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint_folder(folder))
         .trigger(**pace.trigger())
     )
-    with _one_start_at_a_time, _defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.start()
+    # A query copies the session's settings as it starts.
+    with _one_start_at_a_time:
+        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with settings(spark, chosen):
+            return writer.start()
+
+
+def checkpoint_folder(folder: str) -> str:
+    """Where the query of the job in `folder` keeps its checkpoint."""
+    return f"{folder}/checkpoint"
 
 
 def start_appending(stream: DataFrame, table: str, pace: Pace) -> StreamingQuery:
@@ -55,20 +71,25 @@ def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
     """Starts a job with these arguments and waits until it has drained its input or is stopped.
 
     A job that fails is restarted from its checkpoint, so its last batch is repeated and never
-    skipped. When the restarts are used up, the error is raised.
+    skipped. When the restarts are used up, the error is raised. A completed batch renews them.
     """
-    for pause in RESTART_PAUSES:
+    pauses = list(RESTART_PAUSES)
+    while True:
+        queries = _as_list(start(*args, **kwargs))
         try:
-            return await_all(start(*args, **kwargs))
+            return await_all(queries)
         except StreamingQueryException as error:
-            _log.warning("Restarting in %s s after: %s", pause, error)
-            time.sleep(pause)
-    return await_all(start(*args, **kwargs))
+            if all(_has_completed_a_batch(query) for query in queries if query.exception()):
+                pauses = list(RESTART_PAUSES)
+            if not pauses:
+                raise
+            _log.warning("Restarting in %s s after: %s", pauses[0], error)
+            time.sleep(pauses.pop(0))
 
 
 def await_all(started: Started) -> None:
     """Waits until a job's queries have ended. If one fails, stops the rest and raises its error."""
-    running = started if isinstance(started, list) else [started]
+    running = _as_list(started)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
@@ -87,14 +108,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fills in unset settings for a moment. A query copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _as_list(started: Started) -> list[StreamingQuery]:
+    return started if isinstance(started, list) else [started]
+
+
+def _has_completed_a_batch(query: StreamingQuery) -> bool:
+    """Spark reports progress only after a batch is committed, or when none is left to run."""
+    return query.lastProgress is not None

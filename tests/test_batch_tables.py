@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from accesslens.sources.batch_tables import BatchTable, KeyedTable
+from accesslens.sources import batch_tables
+from accesslens.sources.batch_tables import Batch, BatchTable, KeyedTable
 from tests.support import frame, rows, write_parquet
 
 SCHEMA = "name STRING, total BIGINT"
@@ -72,11 +73,13 @@ def test_unfinished_writes_are_invisible_and_can_be_repeated(table, tmp_path, to
     assert dict(rows(table.current())) == {"a": 2, "b": 1}
 
 
-def test_a_compaction_that_fails_changes_nothing(table, totals):
+def test_a_compaction_that_fails_changes_nothing(table, totals, monkeypatch):
     table.upsert(totals(a=1, b=1), 0)
     table.upsert(totals(a=2), 1)
-    with pytest.raises(PySparkException, match="disk full"):
-        table.compact(failing(table.current()))
+    read = BatchTable.read_parts
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
+        patch.setattr(BatchTable, "read_parts", lambda log, parts: failing(read(log, parts)))
+        table.compact()
     assert dict(rows(table.current())) == {"a": 2, "b": 1}
     table.compact()
     assert rows(table.history()) == [("a", 2), ("b", 1)]
@@ -99,3 +102,26 @@ def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, total
     table.seed(totals(**{f"key{number}": number for number in range(100)}))
     table.upsert(totals(key1=5), 0)
     assert not list(tmp_path.glob("snapshot_*"))
+
+
+def test_another_writers_batch_is_applied_or_refused_but_never_skipped(spark, tmp_path, totals):
+    shared = BatchTable(spark, str(tmp_path), SCHEMA, shared=True)
+    for writer in ("one", "two", "one"):
+        shared.append(totals(**{writer: 1}), Batch(0, writer))
+    assert rows(shared.read()) == [("one", 1), ("two", 1)]
+    with pytest.raises(ValueError, match="another writer"):
+        BatchTable(spark, str(tmp_path), SCHEMA).append(totals(a=1), Batch(0, "three"))
+
+
+def test_a_growing_table_merges_its_folders_and_skips_empty_batches(
+    spark, tmp_path, totals, monkeypatch
+):
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 3)
+    log = BatchTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(13):
+        for _ in range(2):
+            log.extend(totals(a=batch_id), 2 * batch_id)
+        log.extend(totals(), 2 * batch_id + 1)
+    assert rows(log.read()) == [("a", batch_id) for batch_id in range(13)]
+    assert [part.span for part in log.live_parts()] == [9, 3, 1]
+    assert len(list(tmp_path.iterdir())) == 3 + 3

@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from accesslens import schemas
+from accesslens.operators import joins
 from accesslens.operators.parsing import parse_records
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import SEED_BATCH, KeyedTable
 from accesslens.sources.pace import Pace
 from accesslens.sources.stores import metric_store
 from accesslens.sources.topics import FolderTopics
 from accesslens.streaming import retries, runner
 from accesslens.streaming.alerts import ErrorAlerts
 from accesslens.streaming.analyser import start_analyser
-from accesslens.streaming.consumer import store_result_stream
+from accesslens.streaming.consumer import Consumer, store_result_stream
 from accesslens.streaming.first_seen import FirstSeenErrors
 from accesslens.streaming.hourly_top import HourlyTopErrors
 from accesslens.streaming.idle_timeout import CountsWithTimeout
@@ -96,6 +97,12 @@ def test_late_requests_join_split_and_withdraw_alerts(spark, feed, tmp_path):
     ]
     assert alerts_after(line(at=599), *[line(at=600)] * 13) == [first]
 
+    written = set((tmp_path / "alerts").iterdir())
+    assert alerts_after(line("/other/"), *[line(status=500, at=9_000)] * 3)[0] == first
+    (added,) = set((tmp_path / "alerts").iterdir()) - written
+    rewritten = spark.read.parquet(str(added)).selectExpr("timestamp_seconds(start) AS start")
+    assert rows(rewritten) == [(moment(9_000),)]
+
 
 def test_a_resource_outside_an_hours_list_can_enter_it_late(spark, feed, tmp_path):
     job = HourlyTopErrors(spark, str(tmp_path), k=1)
@@ -124,8 +131,7 @@ def test_the_earliest_retry_wins_whenever_it_is_read(
     spark, feed, tmp_path, monkeypatch, beyond_limits
 ):
     if beyond_limits:
-        monkeypatch.setattr(retries, "MAX_BROADCAST_FAILURES", 0)
-        monkeypatch.setattr(retries, "MAX_LISTED_HOURS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     job = retries.RetryRecovery(spark, str(tmp_path))
 
     def outcomes_after(*texts):
@@ -142,6 +148,11 @@ def test_the_earliest_retry_wins_whenever_it_is_read(
     assert outcomes_after(line(at=3_800)) == [(moment(3_800),)]
     assert outcomes_after(line(at=3_501)) == [(moment(3_501),)]
 
+    written = set((tmp_path / "outcomes").iterdir())
+    wrong_clocks = [line(at=hour * 3_600) for hour in range(2, 1_200)]
+    outcomes_after(line("/other", at=3_501), line(at=3_501), line(at=3_502), *wrong_clocks)
+    assert set((tmp_path / "outcomes").iterdir()) == written
+
 
 def test_a_notice_is_written_in_the_batch_that_first_shows_its_kind(spark, feed, tmp_path):
     job, history = FirstSeenErrors(spark, str(tmp_path)), requests_frame(
@@ -173,10 +184,10 @@ def test_the_staged_monitor_equals_a_direct_count_across_runs(
 def test_a_failed_write_is_repeated_without_help(spark, awkward_dir, monkeypatch):
     write, faults = KeyedTable.upsert, [OSError("made-up storage fault")]
 
-    def fail_once(table, changes, batch_id):
-        if batch_id == 0 and faults:
+    def fail_once(table, changes, batch):
+        if batch != SEED_BATCH and faults:
             raise faults.pop()
-        write(table, changes, batch_id)
+        write(table, changes, batch)
 
     monkeypatch.setattr(KeyedTable, "upsert", fail_once)
     assert_matches_sql(store_result_stream(spark, awkward_dir), awkward_dir, "store_result_stream")
@@ -213,3 +224,31 @@ def test_with_an_interval_live_metrics_run_until_stopped(spark, tmp_path):
         query.stop()
     totals = metric_store(spark, folder).current()
     assert rows(totals, "metric_key", "total") == [("/", 1), ("200", 1), ("h", 1)]
+
+
+def test_an_analyser_with_fresh_state_brings_a_store_to_the_true_totals(spark, feed, tmp_path):
+    results, consumer = FolderTopics(spark, f"{tmp_path}/out"), Consumer(spark, f"{tmp_path}/store")
+    for state, requests in (("lost", 1), ("lost", 1), ("fresh", 3)):
+        feed.send(*[line()] * requests)
+        folder = f"{tmp_path}/{state}"
+        runner.run_to_end(start_analyser, feed.topics, "rawLogs", results, "out", folder)
+    runner.run_to_end(consumer.start, results.stream_messages())
+    assert set(rows(consumer.store.current(), "total")) == {(5,)}
+    assert len(set(rows(results.published_messages(), "seq"))) == 3 * 3
+
+
+def test_progress_renews_the_restarts_and_a_job_that_is_stuck_ends(feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "RESTART_PAUSES", (0,))
+    for _ in range(4):
+        feed.send(line())
+    attempts, pace = [], Pace(files_per_batch=1)
+
+    def fail_at_first(records, batch):
+        attempts.append(batch.id)
+        if attempts.count(batch.id) == 1 or batch.id == 3:
+            raise OSError("made-up storage fault")
+
+    stream = feed.topics.stream_records("rawLogs", pace)
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        runner.run_to_end(runner.start_query, stream, fail_at_first, f"{tmp_path}/job", pace)
+    assert attempts == [0, 0, 1, 1, 2, 2, 3, 3]
