@@ -9,6 +9,7 @@ from accesslens.functions import log_line, urls
 from accesslens.functions.clock import utc_day
 from accesslens.functions.numbers import wide
 from accesslens.functions.status import is_server_error
+from accesslens.operators.joins import salted_join
 from accesslens.operators.parsing import timed
 from accesslens.sources.requests import log_requests
 from accesslens.sources.workspace import materialize
@@ -17,6 +18,7 @@ ATTRIBUTES = ("day", "method", "protocol", "section", "server")
 MAX_ATTRIBUTES = 3
 MIN_FAILURE_PERCENT = 1
 MIN_LIFT = 2
+OUTLIER_EXCESS = 3
 
 
 def _sums() -> list[Column]:
@@ -95,21 +97,22 @@ def compare_servers(requests: DataFrame) -> DataFrame:
     """Each server's failures against those that the other servers' rates predict for its routes.
 
     A server that merely serves the failing routes is thus told from one that is itself at fault.
-    `excess` is the difference in standard deviations. Routes that only one server has are expected
-    to fail as they do.
+    `excess` is the difference in standard deviations, and above OUTLIER_EXCESS the server
+    `is_outlier`. Routes that only one server has are expected to fail as they do.
     """
     served = _count_by(requests, server=log_line.server("file_name"), route=urls.route("resource"))
-    routes = materialize(served.groupBy("route").agg(*_sums()))
+    routes = served.groupBy("route").agg(*_sums()).toDF("route", "route_requests", "route_failures")
     rate_elsewhere = F.try_divide(
         F.col("route_failures") - F.col("failures"), F.col("route_requests") - F.col("requests")
     )
     predicted = F.coalesce(rate_elsewhere * F.col("requests"), "failures")
     expected = F.col("expected_failures")
     return (
-        served.join(routes.toDF("route", "route_requests", "route_failures"), "route")
+        salted_join(served, routes, ["route"], spread_by=["server"])
         .groupBy("server")
         .agg(*_sums(), F.round(F.sum(predicted), 6).alias("expected_failures"))
         .withColumn("excess", (F.col("failures") - expected) / F.sqrt(expected + 1))
+        .withColumn("is_outlier", F.col("excess") > OUTLIER_EXCESS)
     )
 
 

@@ -11,6 +11,7 @@ WITH routed AS (
 )
 SELECT server, sum(n)::BIGINT AS requests, sum(f)::BIGINT AS failures,
        round(sum(coalesce(rate * n, f)), 6) AS expected_failures,
-       (failures - expected_failures) / sqrt(expected_failures + 1) AS excess
+       (failures - expected_failures) / sqrt(expected_failures + 1) AS excess,
+       excess > 3 AS is_outlier
 FROM served
 GROUP BY server

@@ -8,12 +8,13 @@ from accesslens.functions.clock import DAY, HOUR, round_down
 from accesslens.functions.numbers import wide
 from accesslens.functions.status import error_counts, is_error
 from accesslens.operators.parsing import timed
-from accesslens.operators.ranking import top_per_group
 from accesslens.sources.requests import log_requests
 
 SPIKE_MIN_ERRORS = 3
 SPIKE_FACTOR = 5
 ONSET_MIN_ERRORS = 5
+# It takes a stretch in which this many errors were due to show that a fault is mended.
+RECOVERY_MIN_ERRORS = 3
 
 
 def hourly_timeline(requests: DataFrame) -> DataFrame:
@@ -79,6 +80,9 @@ def find_onsets(requests: DataFrame, min_errors: int = ONSET_MIN_ERRORS) -> Data
     That is the hour before which the path's errors lag furthest behind an even spread over its
     requests (the CUSUM estimate of a change point). The rate must have at least doubled there,
     counting one error more before it, so that a few lucky first requests are no onset.
+
+    A path is mended if, from some later hour to its last, its rate is no longer doubled and at most
+    half of what it was between the onset and that hour.
     """
     path = Window.partitionBy("path")
     earlier = path.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,19 +90,24 @@ def find_onsets(requests: DataFrame, min_errors: int = ONSET_MIN_ERRORS) -> Data
     for name in ("requests", "errors"):
         sides[f"{name}_before"] = F.sum(name).over(earlier)
         sides[f"{name}_since"] = F.sum(name).over(path) - F.sum(name).over(earlier)
-    since = wide("errors_since") * F.col("requests_before")
-    lag = since - wide("errors_before") * F.col("requests_since")
-    has_doubled = since >= (wide("errors_before") + 1) * F.col("requests_since") * 2
-    splits = (
+    errors, count = wide("errors_since"), F.col("requests_since")
+    lag = errors * F.col("requests_before") - wide("errors_before") * count
+    candidate = F.struct(lag.alias("lag"), (-F.col("hour")).alias("earliness"), "hour", *sides)
+
+    old_errors, old_count = wide("onset.errors_before"), F.col("onset.requests_before")
+    is_raised = errors * old_count >= (old_errors + 1) * count * 2
+    bad_count = F.col("requests_before") - old_count
+    due = (F.col("errors_before") - old_errors) * count
+    has_fallen = (due >= RECOVERY_MIN_ERRORS * bad_count) & (2 * errors * bad_count <= due)
+    return (
         timed(requests)
         .groupBy(urls.path("resource").alias("path"), round_down("second", HOUR).alias("hour"))
         .agg(F.count("*").alias("requests"), F.count_if(is_error()).alias("errors"))
         .withColumns(sides)
-        .withColumn("lag", lag)
-    )
-    return (
-        top_per_group(splits, ["path"], "lag", "hour", k=1)
-        .where((F.col("errors_since") >= min_errors) & has_doubled)
+        .withColumn("onset", F.max(candidate).over(path))
+        .withColumn("is_mended", F.bool_or((bad_count > 0) & has_fallen & ~is_raised).over(path))
+        .where((F.col("hour") == F.col("onset.hour")) & ~F.col("is_mended"))
+        .where((F.col("errors_since") >= min_errors) & is_raised)
         .select("path", F.timestamp_seconds("hour").alias("since"), *sides)
     )
 

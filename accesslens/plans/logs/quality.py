@@ -1,17 +1,19 @@
 """What the monitor fails to count, and why."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
 from accesslens.functions.clock import DAY, HOUR, round_down
 from accesslens.functions.status import is_error
+from accesslens.operators.intervals import with_run_start
 from accesslens.operators.parsing import parse_allowing_dash_size, parse_lines, timed
 from accesslens.sources.requests import log_requests
 from accesslens.sources.tables import read_table
+from accesslens.sources.workspace import materialize
 
 SILENCE = 2 * HOUR
-# A jump of a year or more comes from a wrong clock and is no silence.
+# A jump of a year or more most likely comes from a wrong clock.
 CLOCK_FAULT = 365 * DAY
 
 
@@ -56,24 +58,45 @@ def hidden_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_silences(requests: DataFrame, longer_than: int = SILENCE) -> DataFrame:
-    """Pauses of more than `longer_than` seconds between two consecutive requests of a server.
+    """Each server's pauses of more than `longer_than` seconds.
 
-    No such pause fits inside a slot of that length, so only each slot's ends are compared.
+    A pause of CLOCK_FAULT or more is marked `is_clock_jump`. A server that is still silent when the
+    log ends has no `silent_until`, and its `seconds` run to that end. No pause fits inside a slot
+    of `longer_than` seconds, so only each slot's ends are compared.
     """
-    slot = round_down("second", longer_than).alias("slot")
-    silent_from = F.lag("last").over(Window.partitionBy("server").orderBy("slot"))
-    return (
+    slots = materialize(
         timed(requests)
-        .groupBy(log_line.server("file_name").alias("server"), slot)
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"))
-        .select(
-            "server",
-            F.timestamp_seconds(silent_from).alias("silent_from"),
-            F.timestamp_seconds("first").alias("silent_until"),
-            (F.col("first") - silent_from).alias("seconds"),
-        )
-        .where((F.col("seconds") > longer_than) & (F.col("seconds") < CLOCK_FAULT))
+        .groupBy(log_line.server("file_name").alias("server"), round_down("second", longer_than))
+        .agg(F.min("second"), F.max("second"), F.count("*"))
+        .toDF("server", "slot", "first", "last", "requests")
     )
+    previous = F.lag("last").over(Window.partitionBy("server").orderBy("slot"))
+    pause = F.col("first") - previous
+    ended = slots.select("server", previous, "first", pause, pause >= CLOCK_FAULT)
+    lasting = (
+        slots.withColumn("period", _main_period(slots))
+        .where(F.col("last").between(F.col("period.first"), F.col("period.last")))
+        .groupBy("server")
+        .agg(F.max("last"), F.lit(None), F.max("period.last") - F.max("last"), F.lit(False))
+    )
+    return (
+        ended.union(lasting)
+        .toDF("server", "silent_from", "silent_until", "seconds", "is_clock_jump")
+        .where(F.col("seconds") > longer_than)
+        .withColumns({end: F.timestamp_seconds(end) for end in ("silent_from", "silent_until")})
+    )
+
+
+def _main_period(slots: DataFrame) -> Column:
+    """The `first` and `last` second of the log: its busiest stretch without a clock jump."""
+    extent = [
+        F.sum("requests").alias("requests"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    ]
+    days = slots.groupBy(round_down("slot", DAY)).agg(*extent)
+    periods = with_run_start(days, [], "first", "last", CLOCK_FAULT - 1).groupBy("run_start")
+    return periods.agg(F.struct(*extent).alias("period")).agg(F.max("period")).scalar()
 
 
 def log_silences(spark: SparkSession, data_dir: str, longer_than: int = SILENCE) -> DataFrame:

@@ -8,12 +8,14 @@ from accesslens.functions.planning import computed_once
 from accesslens.operators.parsing import parse_lines, parse_valid
 from accesslens.sources.tables import read_table
 
+_THROUGH_RESOURCE = rf'{log_line.THROUGH_TIME} "[A-Z]+ (?!HTTP/)\S+'
+
 # Name, pattern and replacement of each repair, in the order in which they are tried.
 REPAIRS = (
     ("tabs", r"\t", " "),
     ("leading_space", r"^ +", ""),
     ("virtual_host", r"^\S+:\d+ (?=\S+ \S+ \S+ \[)", ""),
-    ("no_protocol", rf'({log_line.THROUGH_TIME} "\S+ \S+)" (?=\d{{3}} )', '$1 HTTP/0.9" '),
+    ("no_protocol", rf'({_THROUGH_RESOURCE})" (?=\d{{3}} )', '$1 HTTP/0.9" '),
     ("dash_size", rf"({log_line.THROUGH_STATUS}){log_line.DASH_SIZE}", r"$1\0"),
 )
 

@@ -2,11 +2,11 @@ WITH stages AS (
     SELECT line_id, file_name, line AS s0, replace(s0, chr(9), ' ') AS s1,
            regexp_replace(s1, '^ +', '') AS s2,
            regexp_replace(s2, '^[^[:space:]]+:\d+ ((?:[^[:space:]]+ ){3}\[)', '\1') AS s3,
-           regexp_replace(
+           if(regexp_matches(s3, '^[^"]*"[A-Z]+ HTTP/'), s3, regexp_replace(
                s3,
                '^((?:[^[:space:]]+ ){3}\[[\w:/]+[[:space:]][+-]\d{4}\] '
-               || '"[^[:space:]]+ [^[:space:]]+)(" \d{3} )',
-               '\1 HTTP/0.9\2') AS s4,
+               || '"[A-Z]+ [^[:space:]]+)(" \d{3} )',
+               '\1 HTTP/0.9\2')) AS s4,
            regexp_replace(s4, '(" \d{3}) -([[:space:]]|$)', '\1 0\2') AS s5
     FROM log_lines ANTI JOIN {{log_requests}} USING (line_id)
 ), lines AS (

@@ -11,9 +11,12 @@ from accesslens.operators.ranking import top_per_group
 from accesslens.sources.requests import log_requests
 from accesslens.sources.workspace import materialize
 
+# Each pass merges the lists of this many spans of days into those of one longer span.
+SPANS_PER_PASS = 8
+
 
 def _daily_contenders(requests: DataFrame, k: int) -> DataFrame:
-    """Per metric and `day`, the `k` highest totals among its active keys, and their `next_day`."""
+    """Per metric and `day`, the `k` highest all-time totals among the keys active on it."""
     dated = timed(requests).withColumn("day", utc_day(F.col("second")))
     key_days = Window.partitionBy("metric", "metric_key").orderBy("day")
     active = (
@@ -21,7 +24,6 @@ def _daily_contenders(requests: DataFrame, k: int) -> DataFrame:
         .groupBy("metric", "metric_key", "day")
         .count()
         .withColumn("total", F.sum("count").over(key_days))
-        .withColumn("next_day", F.lead("day").over(key_days))
     )
     return top_per_group(active, ["metric", "day"], "total", "metric_key", k)
 
@@ -30,28 +32,32 @@ def daily_standings(requests: DataFrame, k: int = metrics.TOP_K) -> DataFrame:
     """The top `k` of each ranked metric through every day that has a request.
 
     Totals only grow, so a key in a day's list was among the k highest *active* keys on its own
-    last active day. Only those contenders, k per day and metric, are carried over idle days.
+    last active day. Top lists merge in any grouping, so those of the last 8, 64, 512 ... days are
+    built from each other, and no pass holds more than a few lists per day.
     """
     contenders = materialize(_daily_contenders(requests, k))
 
     # Every day with a request has exactly one leading client.
     leaders = contenders.where((F.col("metric") == metrics.HOSTS) & (F.col("place") == 1))
     day_no = F.row_number().over(Window.partitionBy("metric").orderBy("day"))
-    days = leaders.select("day", day_no.alias("day_no"))
-    last_day_no = F.coalesce(F.col("next_day_no") - 1, leaders.agg(F.count("*")).scalar())
-    standing = (
-        contenders.join(days, "day")
-        .join(days.toDF("next_day", "next_day_no"), "next_day", "left")
-        .withColumn("last_day_no", last_day_no)
-        .withColumn("day_no", F.explode(F.sequence("day_no", "last_day_no")))
-        .select("metric", "metric_key", "total", "day_no")
-    )
+    days = materialize(leaders.select("day", day_no.alias("day_no")))
+    standing, span, day_count = contenders.join(days, "day"), 1, days.count()
+    while span < day_count:
+        last_served = F.least(F.col("day_no") + (SPANS_PER_PASS - 1) * span, F.lit(day_count))
+        merged = (
+            standing.withColumn("day_no", F.explode(F.sequence("day_no", last_served, F.lit(span))))
+            .repartition("metric", "day_no")
+            .groupBy("metric", "day_no", "metric_key")
+            .agg(F.max("total").alias("total"))
+        )
+        standing = top_per_group(merged, ["metric", "day_no"], "total", "metric_key", k)
+        span *= SPANS_PER_PASS
 
     listed_days = Window.partitionBy("metric", "metric_key").orderBy("day_no")
     listed_day_before = F.lag("day_no").over(listed_days) == F.col("day_no") - 1
+    previous_place = F.when(listed_day_before, F.lag("place").over(listed_days))
     return (
-        top_per_group(standing, ["metric", "day_no"], "total", "metric_key", k)
-        .withColumn("previous_place", F.when(listed_day_before, F.lag("place").over(listed_days)))
+        standing.withColumn("previous_place", previous_place)
         .join(days.toDF("report_day", "day_no"), "day_no")
         .select("report_day", "metric", "metric_key", "total", "place", "previous_place")
     )

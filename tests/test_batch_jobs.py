@@ -22,6 +22,7 @@ from accesslens.plans.logs.salvage import salvage
 from accesslens.plans.store.conversion import flatten_documents, unpack_metrics
 from accesslens.plans.store.dashboard import dashboard_tables
 from accesslens.plans.store.maintenance import compact_store, rebuild_metric_store
+from accesslens.plans.traffic import history
 from accesslens.plans.traffic.feeds import replay_top_feed
 from accesslens.plans.traffic.history import daily_standings
 from accesslens.plans.traffic.rollup import DailyRollup
@@ -211,6 +212,21 @@ def test_an_idle_key_keeps_competing_for_the_top_list(spark):
     ]
 
 
+def test_standings_over_a_thousand_days_hold_a_few_lists_per_day(spark, monkeypatch):
+    sizes, rank = [], history.top_per_group
+
+    def count_and_rank(contenders, *arguments):
+        sizes.append(contenders.count())
+        return rank(contenders, *arguments)
+
+    monkeypatch.setattr(history, "top_per_group", count_and_rank)
+    texts = [line(f"/{day:03d}", at=day * DAY) for day in [*range(1_000), 700]]
+    standings = daily_standings(requests_frame(spark, texts), k=1).where("metric = 'Resources'")
+    leaders = [key for _, key in rows(standings, "report_day", "metric_key")]
+    assert leaders == ["/000"] * 700 + ["/700"] * 300
+    assert max(sizes) <= 2 * 1_000 * history.SPANS_PER_PASS
+
+
 def test_an_onset_is_a_lasting_rise_and_not_a_chronic_or_mended_fault(spark):
     hours = range(20)
     texts = [line("/broke", 500 if hour == 3 or hour >= 12 else 200, hour * HOUR) for hour in hours]
@@ -228,7 +244,7 @@ def test_a_server_is_not_blamed_for_serving_a_route_that_fails_everywhere(spark)
     }
     lines = [(0, file_name, text) for file_name, texts in served.items() for text in texts]
     compared = compare_servers(parse_valid(frame(spark, lines, schemas.LOG_LINES)))
-    assert rows(compared.where("excess > 3"), "server") == [("faulty",)]
+    assert rows(compared.where("is_outlier"), "server") == [("faulty",)]
 
 
 def test_salvage_names_its_repairs_and_leaves_other_lines_alone(spark):
