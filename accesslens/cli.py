@@ -14,6 +14,7 @@ from accesslens.operators.parsing import parse_records
 from accesslens.operators.ranking import report
 from accesslens.plans.logs.ingest import import_log_files
 from accesslens.plans.store.dashboard import select_totals
+from accesslens.plans.store.export import export_store
 from accesslens.session import build_session
 from accesslens.sources import filesystem
 from accesslens.sources.pace import Pace
@@ -105,6 +106,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return view(totals.drop("seq"), within=["topic"]).orderBy(order)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a store's documents and lost writes to a data folder, for the store jobs."""
+    store = metric_store(spark, _existing(spark, args.store))
+    return export_store(store.current(), args.data_dir, args.k).orderBy("topic", "metric")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the live error jobs on the raw stream."""
     records = open_topics(spark, args.source).stream_records(args.pattern, _pace(args))
@@ -204,6 +211,10 @@ def _add_batch_commands(commands) -> None:
     reports.add_argument("--metric", choices=metrics.ALL_METRICS)
     reports.add_argument("--topic")
 
+    export = _add_command(commands, "export", _export, shown, store="folder of the store")
+    export.add_argument("data_dir", help="folder for the new tables")
+    export.add_argument("--k", type=_positive, help="cut ranked metrics to this many keys")
+
     show = _add_command(commands, "show", _show, shown)
     show.add_argument("watcher", choices=_WATCHERS)
     show.add_argument("folder", help="the folder that was given to watch")

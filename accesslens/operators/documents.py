@@ -49,10 +49,10 @@ def stored_totals(documents: DataFrame) -> DataFrame:
     return flatten(live_documents(documents).drop("document_id"))
 
 
-def to_documents(totals: DataFrame, k: int = metrics.TOP_K) -> DataFrame:
-    """One document per topic and metric. Ranked metrics are cut to `k` keys, which bounds them."""
+def to_documents(totals: DataFrame, k: int | None = metrics.TOP_K) -> DataFrame:
+    """One document per topic and metric. Ranked metrics are cut to `k` keys, unless it is None."""
     return (
-        cut_ranked_metrics(totals, ["topic"], k)
+        (totals if k is None else cut_ranked_metrics(totals, ["topic"], k))
         .groupBy("topic", "metric")
         .agg(F.count("*").alias("entries"), DOCUMENT.listing().alias("key_val"))
         .select("topic", "metric", unique_key().alias("unique_key"), "entries", "key_val")

@@ -70,6 +70,11 @@ def test_the_stages_one_by_one(spark, run, logs, tmp_path):
         ("site", "200", 75.0),
         ("site", "404", 25.0),
     ]
+    run("export", store, tmp_path / "export")
+    run("run", "store_consistency_check", tmp_path / "export", "--save", tmp_path / "lost")
+    assert rows(spark.read.parquet(f"{tmp_path}/lost")) == []
+    documents = spark.read.parquet(f"{tmp_path}/export/stored_documents.parquet")
+    assert dict(rows(documents, "unique_key", "key_val"))["site_Resources"] == "{/=3, /a=1,(2)=1}"
     run("watch", "deduplicated", raw, tmp_path / "watch")
     run("show", "deduplicated", tmp_path / "watch", "--save", tmp_path / "shown")
     assert rows(spark.read.parquet(f"{tmp_path}/shown")) == [(200, 3, 0), (404, 1, 0)]
