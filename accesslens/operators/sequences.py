@@ -7,7 +7,7 @@ its rows cluster, and most keys get none. The window runs within each chunk, and
 carries what earlier chunks contribute. Results do not depend on where the cuts fall.
 
 These functions read their input several times, so give them a stored table. The `order` columns
-must tell the rows of a key apart.
+must tell the rows of a key apart, together with any `ties`: columns that are too wide for a cut.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,11 +24,16 @@ MIN_ROWS_PER_CUT = 50
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Adds the sum of `value` over this row and all earlier rows of its key."""
     chunks = _chunks(rows, keys, order)
-    so_far = _in_chunk(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _in_chunk(keys, [*order, *ties]).rowsBetween(Window.unboundedPreceding, 0)
     within = _spread(chunks, keys).withColumn("_within", F.sum(value).over(so_far))
     return (
         _with_carry(within, chunks, keys, F.sum, value)
@@ -38,10 +43,10 @@ def with_running_sum(
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, ties: Sequence[str] = ()
 ) -> DataFrame:
     """Adds each row's 64-bit position within its key, or within the table if there are no keys."""
-    return with_running_sum(rows, keys, order, F.lit(1), name)
+    return with_running_sum(rows, keys, order, F.lit(1), name, ties)
 
 
 def with_previous(

@@ -16,10 +16,15 @@ DEFAULTS = {
 def build_session(app_name: str = "accesslens") -> SparkSession:
     """Gets or creates the session and fills in the defaults that nobody else has set."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for name, value in DEFAULTS.items():
+    fill_in(spark, DEFAULTS)
+    return spark
+
+
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Gives the session those of the settings that nobody has set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
