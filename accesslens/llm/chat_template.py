@@ -10,6 +10,8 @@ So does one that already has backslashes there, which makes the escape reversibl
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accesslens.llm.columns import substrings
+
 ASSISTANT = "assistant"
 BEGIN = "<s>"
 
@@ -50,7 +52,4 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, spans: Column) -> Column:
     """The original texts under a loss mask, with nothing between them."""
-    texts = F.transform(
-        spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"])
-    )
-    return F.array_join(F.transform(texts, unescape), "")
+    return F.array_join(F.transform(substrings(formatted, spans), unescape), "")

@@ -10,6 +10,8 @@ from accesslens.functions.planning import computed_once, spare_name
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CHUNK_CHARS = 2048
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The text as well-formed UTF-8, and empty if it is null."""
@@ -31,6 +33,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text of each span, whose `start` and exclusive `end` count code points from 0.
+
+    Spark finds a position by reading up to it. Cutting the text into chunks first keeps many spans
+    of a long text from taking quadratic time.
+    """
+
+    def cut(chunks: Column, span: Column) -> Column:
+        first, last = (F.floor(span[end] / _CHUNK_CHARS).cast("int") for end in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(chunks, n)), "")
+        return around.substr(span["start"] % _CHUNK_CHARS + 1, span["end"] - span["start"])
+
+    return let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0),
+        lambda chunks: F.transform(spans, lambda span: cut(chunks, span)),
+    )
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Adds each field of a struct as a column, in place of any column of that name."""
     name = spare_name("fields", rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.planning import spare_name
-from accesslens.llm.columns import document_key, let, text_or_empty
+from accesslens.llm.columns import document_key, let, substrings, text_or_empty
 from accesslens.operators.joins import lookup_join
 from accesslens.sources.workspace import materialize
 
@@ -96,12 +96,8 @@ def redact_secrets(
     Texts without secrets, null ones too, stay as they are. Spans refer to the original text.
     """
     text = text_or_empty()
-
-    def redacted(gaps: Column) -> Column:
-        kept = F.transform(gaps, lambda gap: text.substr(gap["start"] + 1, gap["length"]))
-        return F.array_join(kept, placeholder)
-
-    cleaned = F.when(F.size("secrets") > 0, redacted(_gaps(F.col("secrets"), F.length(text))))
+    kept = substrings(text, _gaps(F.col("secrets"), F.length(text)))
+    cleaned = F.when(F.size("secrets") > 0, F.array_join(kept, placeholder))
     return find_secrets(docs, distance).withColumn("text", cleaned.otherwise(F.col("text")))
 
 
@@ -109,12 +105,8 @@ def _gaps(spans: Column, length: Column) -> Column:
     """The stretches outside all spans. One lies between the nth end and the next start, if any."""
     starts = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], length.cast("long"))
-    gaps = F.zip_with(
-        starts,
-        ends,
-        lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
-    )
-    return F.filter(gaps, lambda gap: gap["length"] >= 0)
+    gaps = F.arrays_zip(starts, ends).cast("array<struct<start: bigint, end: bigint>>")
+    return F.filter(gaps, lambda gap: gap["start"] <= gap["end"])
 
 
 def _matches(text: Column, part: Part) -> Column:

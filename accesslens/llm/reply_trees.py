@@ -4,6 +4,8 @@ Self-joins double the distance that they cover in each pass, so a tree of depth
 log2(d) of them. They carry ids and scores only; texts join the chosen paths at the end.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +13,22 @@ from accesslens.llm import chat_template
 from accesslens.llm.columns import text_or_empty
 from accesslens.operators.joins import salted_join
 from accesslens.operators.ranking import top_per_group
+from accesslens.operators.sequences import with_row_number
 from accesslens.sources.workspace import RollingTable, materialize
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, turns_per_part: int | None = 4096
+) -> DataFrame:
     """Formats the best `branches` paths of each tree.
 
     A message has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths rank by
     their mean score; ties go to the longer one, then to the smaller leaf. The result has `conv_id`,
     `rank`, `leaf_id`, `score`, the `formatted` text and its `loss_spans`: the `start` and exclusive
-    `end` of each assistant text, in code points. A path is one row, however long its texts are.
+    `end` of each assistant text, in code points. Texts count whole, however long.
+
+    A path is one row, with `part` 0. One of more than `turns_per_part` turns goes on in further
+    parts, which join to the whole conversation, so that no task has to hold an endless thread.
 
     A message whose parent is null or missing is a root. Messages without an id, and those that lead
     into a cycle, are left out. Of several with one id, the one with the highest score counts. Null
@@ -42,9 +50,11 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.col("node.message_id").alias("leaf_id"),
         "merit.score",
     )
-    steps = _enumerate(chosen.select(path.alias("path"), "node"), jumps)
-    texts = nodes.select("node", "role", "text")
-    return _render(salted_join(steps, texts, ["node"], spread_by=["path"]))
+    depth = (F.col("merit.length") - 1).alias("depth")
+    steps = _enumerate(chosen.select(path.alias("path"), "node", depth), jumps)
+    turns = salted_join(steps, nodes.select("node", "role", "text"), ["node"], spread_by=["path"])
+    part = F.floor(F.col("depth") / (turns_per_part or math.inf))
+    return _render(turns.withColumn("path", F.col("path").withField("part", part)))
 
 
 def turns_as_tree(turns: DataFrame) -> DataFrame:
@@ -53,10 +63,13 @@ def turns_as_tree(turns: DataFrame) -> DataFrame:
     Every row is a message that replies to the row before it. Rows are ordered by turn, with null
     turns last, and then by role and text.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return turns.select(
-        "conv_id", F.row_number().over(order).alias("message_id"), "role", "text"
-    ).withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    rows = turns.select("conv_id", F.col("turn").isNull().alias("is_last"), "turn", "role", "text")
+    order = ["is_last", "turn"]
+    numbered = with_row_number(rows, ["conv_id"], order, "message_id", ties=["role", "text"])
+    parent_id = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
+    return numbered.select(
+        "conv_id", "message_id", parent_id, "role", "text", F.lit(0.0).alias("score")
+    )
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
@@ -115,12 +128,12 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _enumerate(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every `node` on each `path`, with its `height` above the leaf. Long jumps come first."""
+    """Every `node` on each `path`, with its `depth` below the root. Long jumps come first."""
     table = RollingTable()
-    steps = table.store(leaves.withColumn("height", F.lit(0).cast("long")))
+    steps = table.store(leaves)
     for level, jump in reversed(list(enumerate(jumps))):
         higher = salted_join(steps, jump, ["node"], spread_by=["path"]).select(
-            "path", F.col("above").alias("node"), (F.col("height") + 2**level).alias("height")
+            "path", F.col("above").alias("node"), (F.col("depth") - 2**level).alias("depth")
         )
         steps = table.store(steps.unionByName(higher))
     return steps
@@ -128,26 +141,24 @@ def _enumerate(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _render(turns: DataFrame) -> DataFrame:
     role = F.col("role")
+    begin = F.when(F.col("depth") == 0, chat_template.BEGIN).otherwise("")
     pieces = turns.select(
         "path",
-        "height",
+        "depth",
         role,
-        chat_template.opening(role).alias("opening"),
+        F.concat(begin, chat_template.opening(role)).alias("opening"),
         chat_template.escape(F.col("text")).alias("body"),
         chat_template.closing(role).alias("closing"),
     )
     piece = F.concat("opening", "body", "closing")
-    so_far = Window.partitionBy("path").orderBy(F.desc("height"))
-    end = len(chat_template.BEGIN) + F.sum(F.length(piece)).over(so_far) - F.length("closing")
+    so_far = Window.partitionBy("path").orderBy("depth")
+    end = F.sum(F.length(piece)).over(so_far) - F.length("closing")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))["piece"]
     loss_spans = F.sort_array(F.collect_list(F.when(role == chat_template.ASSISTANT, span)))
     return (
         pieces.withColumn("end", end)
         .groupBy("path")
-        .agg(
-            F.concat(F.lit(chat_template.BEGIN), F.array_join(in_order, "")).alias("formatted"),
-            loss_spans.alias("loss_spans"),
-        )
+        .agg(F.array_join(in_order, "").alias("formatted"), loss_spans.alias("loss_spans"))
         .select("path.*", "formatted", "loss_spans")
     )

@@ -93,6 +93,7 @@ def test_the_grid_links_exactly_the_parts_within_the_distance(spark):
 def test_redaction_covers_overlapping_spans_once_and_leaves_the_rest(spark):
     cases = {text: text for text in ODD_TEXTS} | {
         ACCESS: "[REDACTED]",
+        f"é😀\n{ACCESS} " * 30_000: "é😀\n[REDACTED] " * 30_000,
         f'😀 token = "x{"0a" * 10}.tail" and {ACCESS}.': '😀 [REDACTED]" and [REDACTED].',
     }
     redacted = redact_secrets(documents(spark, cases))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import chat_template
 from accesslens.llm.queries import conversation_digests, read_corpus_table
-from accesslens.llm.reply_trees import format_reply_trees
+from accesslens.llm.reply_trees import format_reply_trees, turns_as_tree
 from accesslens.operators import joins
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_extras
 from tests.support import frame, rows
@@ -100,6 +100,16 @@ def test_control_strings_odd_and_long_texts_are_read_back_unchanged(spark):
     assert rows(result.drop("formatted_chars")) == digests(turns)
 
 
+def test_an_endless_thread_comes_in_parts_that_join_to_the_whole(spark):
+    turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(1000)], TURNS)
+    parts = format_reply_trees(turns_as_tree(turns), turns_per_part=300).orderBy("part").collect()
+    assert [len(part.loss_spans) for part in parts] == [300, 300, 300, 100]
+    whole = "<s>" + "".join(f"[ROLE]assistant[/ROLE]{n}</s>" for n in range(1000))
+    assert "".join(part.formatted for part in parts) == whole
+    masked = [part.formatted[start:end] for part in parts for start, end in part.loss_spans]
+    assert masked == list(map(str, range(1000)))
+
+
 def test_digests_of_the_sample(spark, sample_dir):
     turns = sorted(tuple(turn.values()) for turn in sample_rows(sample_dir, "conversations"))
     result = conversation_digests(read_corpus_table(spark, sample_dir, "conversations"))
