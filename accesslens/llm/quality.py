@@ -49,7 +49,8 @@ DEFAULT_RULES = (
     Rule("mean_word_length", low=2, high=15),
     Rule("symbol_ratio", high=0.1),
     Rule("stop_word_ratio", low=0.04, from_words=50),
-    Rule("dup_line_ratio", high=0.3, from_words=50),
+    Rule("stutter_ratio", high=0.3),
+    Rule("dup_line_char_ratio", high=0.2),
     Rule("words_per_line", low=2, from_words=50),
 )
 
@@ -84,21 +85,23 @@ def assess(
 
 
 def _counts(text: Column, words: Column, stop_words: Collection[str]) -> Column:
+    def chars(texts: Column) -> Column:
+        return F.length(F.array_join(texts, ""))
+
     def with_lines(lines: Column) -> Column:
-        return F.struct(
-            *(
-                count.cast("long").alias(name)
-                for name, count in {
-                    "n_words": F.size(words),
-                    "word_chars": F.length(F.array_join(words, "")),
-                    "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-                    "n_stop_words": F.size(F.filter(words, lambda w: w.isin(sorted(stop_words)))),
-                    "n_lines": F.size(lines),
-                    "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-                    "n_repeat_words": _repeat_words(words),
-                }.items()
-            )
-        )
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": chars(words),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(sorted(stop_words)))),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+            "n_repeat_words": _repeat_words(words),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "line_chars": chars(lines),
+            "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
+        }
+        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), with_lines)
 
@@ -109,8 +112,10 @@ def _with_ratios(counts: Column) -> Column:
         "mean_word_length": ("word_chars", "n_words"),
         "symbol_ratio": ("n_symbols", "n_words"),
         "stop_word_ratio": ("n_stop_words", "n_words"),
+        "stutter_ratio": ("n_stutters", "n_words"),
         "repeat_word_ratio": ("n_repeat_words", "n_words"),
         "dup_line_ratio": ("n_dup_lines", "n_lines"),
+        "dup_line_char_ratio": ("dup_line_chars", "line_chars"),
         "words_per_line": ("n_words", "n_lines"),
     }.items():
         measures = measures.withField(name, counts[part] / F.greatest(counts[whole], F.lit(1)))

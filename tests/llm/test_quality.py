@@ -55,7 +55,11 @@ def test_each_rule_at_its_threshold(spark):
         plain(49).upper(): [],
         plain(50).upper(): ["stop_word_ratio"],
         "x" * 200 + plain(10): ["mean_word_length"],
-        plain(60).replace(" ", "\n"): ["dup_line_ratio", "words_per_line"],
+        plain(60).replace(" ", "\n"): ["dup_line_char_ratio", "words_per_line"],
+        "no no no no " + plain(6): [],
+        "no no no no no " + plain(5): ["stutter_ratio"],
+        "thirteen char\n" * 2 + plain(10) + "-more": [],
+        "thirteen char\n" * 2 + plain(10) + "more": ["dup_line_char_ratio"],
     }
     result = apply_rules(documents(spark, cases)).collect()
     assert {row.text: row.broken for row in result} == cases
