@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ _WINDOWS_PER_BATCH = 64
 
 @dataclass
 class LanguageModel:
-    """A network and the languages of its classes. Without training data there is neither."""
+    """A network over lower-cased text and its languages. Without examples there is neither."""
 
     languages: list[str]
     network: ByteCnn | None
@@ -41,7 +42,7 @@ class LanguageModel:
         totals = np.zeros((len(texts), len(self.languages)))
         if self.network is None:
             return totals
-        data, offsets = unpack_bytes(texts)
+        data, offsets = unpack_bytes(pc.utf8_lower(texts))
         sizes = np.diff(offsets)
         counts = -(-sizes // _STRIDE)
         owners = np.repeat(np.arange(len(texts)), counts)
@@ -69,7 +70,7 @@ def train_language_model(
         return LanguageModel([], None)
     languages = sorted({example["lang"] for example in examples})
     classes = np.array([languages.index(example["lang"]) for example in examples])
-    excerpts = [example["excerpt"].encode() for example in examples]
+    excerpts = [example["excerpt"].lower().encode() for example in examples]
     return LanguageModel(languages, ByteCnn.fit(excerpts, classes, filters, steps, seed))
 
 

@@ -65,7 +65,7 @@ def test_rare_languages_are_learned_and_whole_texts_are_read(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_filtered_out(spark, model):
-    docs = documents(spark, [None, "", " 12 ?! 😀", "kalo mine ruka", "akol imen urak"])
+    docs = documents(spark, [None, "", " 12 ?! 😀", "kalo mine ruka", "AKOL IMEN URAK"])
     found = rows(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert found[:3] == [(n, "und", 0) for n in range(3)]
     assert rows(filter_languages(docs, model), "doc_id") == [(3,), (4,)]
