@@ -1,10 +1,13 @@
 """From raw documents to a shuffled, tokenised training mix.
 
 Each stage takes what its predecessor kept. Its result is written as Parquet to the shared folder,
-so a lost executor costs part of one stage. All stages but the last return the columns that they
-were given, whatever other columns there are, and every stage turns an empty table into one.
+so a lost executor costs part of one stage. Run it as `corpus_pipeline.py DATA_DIR OUTPUT`.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty one. All but the
+last return exactly the columns that they were given, whatever extra columns are named.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from accesslens.llm.language import filter_languages, train_language_model
 from accesslens.llm.mixing import mix_sources
 from accesslens.llm.pieces import PieceModel, encode_pieces
 from accesslens.llm.queries import PIECE_MODEL, is_held_out, read_corpus_table, tokenizer_path
+from accesslens.session import build_session
 from accesslens.sources.workspace import RollingTable
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,8 +30,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that have no letter or are in none of the corpus's languages for sure.
 
-    A document is judged by its text, even if its `lang` is null. Null and empty texts go. If no
-    document can teach a language, nothing can be judged and all documents stay.
+    A document is judged by its text, even if its `lang` is null. Null and empty texts go, and
+    repeated rows fare alike. If no document can teach a language, all documents stay.
     """
     model = train_language_model(docs.where(~is_held_out()))
     if not model.languages:
@@ -36,12 +40,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest `doc_id` of each group of exact or near copies, and all wordless rows."""
+    """Keeps the smallest `doc_id` of each group of exact or near copies.
+
+    Of repeated rows one stays, and a null id loses to any other. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces credentials by a placeholder and corrects `n_chars`. Other rows stay unchanged."""
+    """Replaces credentials by a placeholder and corrects `n_chars`.
+
+    Every row stays, repeated ones too. Null, empty and clean texts are left as they are.
+    """
 
     def redact(rows: DataFrame) -> DataFrame:
         n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -51,12 +61,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats small sources and thins large ones, null being one, and shuffles the result."""
+    """Repeats small sources and thins large ones, and shuffles the result.
+
+    Null is a source like any other. Null and empty texts are drawn too; repeated rows draw alike.
+    """
     return _with_own_columns(docs, mix_sources)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces `text` by `piece_ids` and checks their `round_trip`. A null text has no ids."""
+    """Replaces `text` by `piece_ids` and `round_trip`, which also replace columns of their name.
+
+    Every row stays, repeated ones too. Null and empty texts have no ids.
+    """
     model = PieceModel.load(tokenizer_path(PIECE_MODEL))
     return encode_pieces(docs, model, verify=True).drop("text")
 
@@ -71,12 +87,13 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the `documents` of a data folder."""
+    """Applies all stages to the `documents` of a data folder. The caller writes the last result."""
     table = RollingTable()
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = table.store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -86,3 +103,11 @@ def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame
         for index, name in enumerate(docs.columns)
     ]
     return operator(docs.toDF(*safe_names)).select(*safe_names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turns raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus_pipeline"), arguments.data_dir).write.parquet(arguments.output)
