@@ -17,9 +17,9 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts that are small enough to bound a task's working memory."""
-    return slices(pc.binary_length(texts).to_numpy())
+    return slices(pc.binary_length(texts).to_numpy(), budget)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -52,13 +52,13 @@ def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of the texts, every word as an index into them, and each text's offset."""
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     words = parts.values.dictionary_encode()
     return (
-        words.dictionary.to_numpy(zero_copy_only=False).tolist(),
+        words.dictionary,
         words.indices.to_numpy()[is_word],
         offsets_of(is_word)[parts.offsets.to_numpy()],
     )

@@ -103,7 +103,8 @@ def _sieve(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
 def _hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. Short texts are padded to one shingle."""
     distinct, words, offsets = split_words(pc.ascii_lower(texts))
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, distinct)), np.uint64)
+    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     counts = np.diff(offsets)
     starts = offsets_of(counts + width - 1)
     padded = np.zeros(starts[-1] + width, np.uint64)

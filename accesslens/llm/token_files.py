@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from accesslens.llm.arrays import pack_bytes, pack_lists, text_slices
 from accesslens.llm.columns import text_or_empty
-from accesslens.llm.tokenizing import BatchTokenizer
+from accesslens.llm.tokenizing import TEXT_BYTES_PER_CALL, BatchTokenizer
 from accesslens.operators.sequences import with_running_sum
 from accesslens.sources import filesystem
 from accesslens.sources.tables import write_table
@@ -147,7 +147,8 @@ class _Layout:
         capacity = max(TOKENS_PER_BATCH // self.length, 1) * self.length
         ids, ends = np.empty(0, self.id_type), np.empty(0, np.int64)
         doc_ids = pa.array([], pa.int64())
-        for part in (batch[part] for batch in docs for part in text_slices(batch["text"])):
+        parts = (rows[at] for rows in docs for at in text_slices(rows["text"], TEXT_BYTES_PER_CALL))
+        for part in parts:
             new, offsets = tokenizer.encode(part["text"])
             ends = np.concatenate([ends, len(ids) + offsets[1:] + np.arange(1, len(offsets))])
             ids = np.concatenate([ids, np.insert(new.astype(ids.dtype), offsets[1:], self.end_id)])

@@ -1,15 +1,18 @@
 """Turns batches of texts into token ids with the `tokenizers` library, inside one task."""
 
 import os
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from accesslens.llm.arrays import offsets_of, pack_bytes, split_words, unpack_bytes
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHE_BYTES = 48 * 2**20
+# Every call passes over the whole cache, which pays off from about this much text.
+TEXT_BYTES_PER_CALL = 8 * 2**20
 
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 (words) é\u0301 \u0301x\x0b語\x0cend.\r\n"
@@ -28,7 +31,8 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.array([], pa.large_binary())
         whole, *words = self._encode_texts([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self.drops_white_space = whole == list(chain(*words))
 
@@ -38,15 +42,7 @@ class BatchTokenizer:
             id_lists = self._encode_texts(texts.to_pylist())
             return np.fromiter(chain(*id_lists), np.uint32), offsets_of(list(map(len, id_lists)))
         distinct, words, offsets = split_words(texts)
-        encoded = list(map(self._cache.get, distinct))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indices, self._encode_words([distinct[i] for i in indices])):
-                encoded[index] = ids
-        room = MAX_CACHED_WORDS - len(self._cache)
-        self._cache.update((distinct[index], encoded[index]) for index in islice(missing, room))
-        data, bounds = unpack_bytes(pa.array(encoded, pa.large_binary()).take(words))
+        data, bounds = unpack_bytes(self._look_up(distinct.cast(pa.string())).take(words))
         ids = data.view(np.uint32)
         return ids, bounds[offsets] // ids.itemsize
 
@@ -54,9 +50,21 @@ class BatchTokenizer:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        """The ids of each word, as bytes."""
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. New words are encoded, and cached while there is room."""
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._ids) + np.arange(len(new))
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_CACHE_BYTES:
+            self._words, self._ids = pa.chunked_array([*self._words.chunks, new]), ids
+        return ids.take(slots)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        packed = pack_bytes(np.array(encoding.ids, np.uint32), offsets_of(counts))
-        return packed.to_numpy(zero_copy_only=False)
+        return pack_bytes(np.array(encoding.ids, np.uint32), offsets_of(counts))

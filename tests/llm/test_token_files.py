@@ -45,7 +45,7 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizers, text):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_long_and_repeated_documents_are_read_back_in_order(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(token_files, "TOKENS_PER_BATCH", 700)
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 10)
+    monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", 500)
     texts = [*ODD_TEXTS, prose(Random(8), 50_000), *(prose(Random(n), n) for n in range(60))]
     pairs = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     docs = with_extras(with_ids(spark, reversed(pairs)), "shard start ids")
