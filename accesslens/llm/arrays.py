@@ -6,10 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+from accesslens.session import fill_in
+
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2 * 2**20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Has Spark send Python batches of BATCH_BYTES, unless the session has chosen a size.
+
+    A task holds several copies of its batch outside the heap, so the default of 64 MB is costly.
+    """
+    fill_in(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most `budget`, apart from the first row of each."""
     if len(sizes):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.planning import spare_name
+from accesslens.llm.arrays import bound_batches
 from accesslens.llm.columns import document_key
 from accesslens.llm.jaccard.families import core_links, form_families, pack_clusters
 from accesslens.llm.jaccard.overlaps import verified_links
@@ -61,6 +62,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """For every row its `document`, `size`, `n_links` and the `first` document of its component."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100.")
+    bound_batches(docs.sparkSession)
     described = docs.select(document_key().alias("document"), shingle_set(width, 0).alias("set"))
     rows = materialize(described.select("document", "set.set_id", "set.size"))
     sets = materialize(
