@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions.planning import computed_once
 from accesslens.llm.arrays import offsets_of, pack_lists, ranges, split_words, text_slices
 from accesslens.llm.columns import document_key, text_or_empty
 from accesslens.operators.joins import HotKeys, lookup_join
@@ -39,7 +40,7 @@ def shingle_set(width: int, share: float) -> Column:
             }
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return describe(text_or_empty())
+    return computed_once(describe(text_or_empty()))
 
 
 def linkable_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
