@@ -7,41 +7,44 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.functions import clock
 from accesslens.functions.status import is_error, is_server_error
 from accesslens.operators.parsing import with_second
-from accesslens.sources.batch_tables import KeyedTable
+from accesslens.sources.batch_tables import Batch, BatchTable, KeyedTable
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.requests import streamed_requests
 from accesslens.sources.workspace import output_folder
-from accesslens.streaming.runner import run_to_end, start_appending, start_query
+from accesslens.streaming.runner import cached, run_to_end, start_query
 
 WINDOW = "10 minutes"
 SLIDE = "5 minutes"
 MAX_CLOCK_DISTANCE = clock.HOUR
 
-_WINDOWS = (
-    "window_start TIMESTAMP, requests BIGINT, errors BIGINT, errors_5xx BIGINT, error_rate DOUBLE"
+_COUNTS = ["requests", "errors", "errors_5xx"]
+_WINDOWS = "window_start TIMESTAMP, requests BIGINT, errors BIGINT, errors_5xx BIGINT"
+_RECORD = ["topic", "partition_no", "msg_offset", "msg_time", "line"]
+_SET_ASIDE = (
+    "topic STRING, partition_no INT, msg_offset BIGINT, msg_time TIMESTAMP, line STRING, "
+    "reason STRING"
 )
-_SET_ASIDE = ["topic", "partition_no", "msg_offset", "msg_time", "line", "reason"]
 
 
 class WindowedErrorRates:
     """Keeps a table of windows, and a table of the requests `set_aside` with the reason.
 
     A request is set aside if its time is unreadable or more than an hour from its record's own
-    arrival. Unlike a watermark, that rule gives the same answer in any reading order. The state
-    grows by one row per slide, whatever the traffic.
+    arrival. Unlike a watermark, that rule gives the same answer in any reading order. Each batch
+    adds its counts to the windows it touches, whose table grows by one row per slide.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
-        self._spark = spark
+        self._set_aside = BatchTable(spark, f"{folder}/set_aside", _SET_ASIDE)
 
     def set_aside(self) -> DataFrame:
         """The records of the requests that were not counted, with their line and the `reason`."""
-        return self._spark.read.parquet(f"{self.folder}/set_aside")
+        return self._set_aside.read()
 
-    def start(self, requests: DataFrame, pace: Pace = DRAIN) -> list[StreamingQuery]:
-        """Starts or resumes one query for each table, on a stream of requests with `msg_time`."""
+    def start(self, requests: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
+        """Starts or resumes on a stream of requests with `msg_time`."""
         delay = F.unix_micros("msg_time") - F.col("second") * clock.MICROS
         limit = MAX_CLOCK_DISTANCE * clock.MICROS
         reason = (
@@ -49,27 +52,31 @@ class WindowedErrorRates:
             .when(delay > limit, "too_late")
             .when(delay < -limit, "dated_ahead")
         )
-        judged = with_second(requests).withColumn("reason", reason)
-        windows = (
-            judged.where(F.col("reason").isNull())
-            .groupBy(F.window(F.timestamp_seconds("second"), WINDOW, SLIDE))
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(is_error()).alias("errors"),
-                F.count_if(is_server_error()).alias("errors_5xx"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .withColumn("error_rate", F.col("errors") / F.col("requests"))
-        )
-        rejected = judged.where(F.col("reason").isNotNull()).select(_SET_ASIDE)
-        return [
-            start_query(windows, self._windows.upsert, self.folder, pace),
-            start_appending(rejected, f"{self.folder}/set_aside", pace),
-        ]
+        rejected = F.when(reason.isNotNull(), F.struct(*_RECORD, reason.alias("reason")))
+        judged = with_second(requests).select("second", "status", rejected.alias("rejected"))
+        return start_query(judged, self._apply, self.folder, pace)
 
     def result(self) -> DataFrame:
         """Every window with a counted request, the open ones included."""
-        return self._windows.current()
+        return self._windows.current().withColumn("error_rate", F.col("errors") / F.col("requests"))
+
+    def _apply(self, judged: DataFrame, batch: Batch) -> None:
+        is_counted = F.col("rejected").isNull()
+        with cached(judged), cached(_count_windows(judged.where(is_counted))) as added:
+            self._set_aside.extend(judged.where(~is_counted).select("rejected.*"), batch)
+            if added.count():
+                both = self._windows.current(among=added.select("window_start")).unionByName(added)
+                sums = [F.sum(name).alias(name) for name in _COUNTS]
+                self._windows.upsert(both.groupBy("window_start").agg(*sums), batch)
+
+
+def _count_windows(requests: DataFrame) -> DataFrame:
+    counts = F.count("*"), F.count_if(is_error()), F.count_if(is_server_error())
+    return (
+        requests.groupBy(F.window(F.timestamp_seconds("second"), WINDOW, SLIDE))
+        .agg(*(count.alias(name) for count, name in zip(counts, _COUNTS)))
+        .select(F.col("window.start").alias("window_start"), *_COUNTS)
+    )
 
 
 def stream_windowed_error_rates(

@@ -15,7 +15,6 @@ from accesslens.sources.batch_tables import Batch
 from accesslens.sources.pace import Pace
 
 BatchHandler = Callable[[DataFrame, Batch], None]
-Started = StreamingQuery | list[StreamingQuery]
 
 # Seconds to wait before each restart of a job that fails again and again without progress.
 RESTART_PAUSES = (1, 10)
@@ -67,7 +66,7 @@ def start_appending(stream: DataFrame, table: str, pace: Pace) -> StreamingQuery
     return writer.start(table, checkpointLocation=f"{table}/_checkpoint")
 
 
-def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
+def run_to_end(start: Callable[..., StreamingQuery], *args, **kwargs) -> None:
     """Starts a job with these arguments and waits until it has drained its input or is stopped.
 
     A job that fails is restarted from its checkpoint, so its last batch is repeated and never
@@ -75,11 +74,12 @@ def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
     """
     pauses = list(RESTART_PAUSES)
     while True:
-        queries = _as_list(start(*args, **kwargs))
+        query = start(*args, **kwargs)
         try:
-            return await_all(queries)
+            return await_end(query)
         except StreamingQueryException as error:
-            if all(_has_completed_a_batch(query) for query in queries if query.exception()):
+            # Spark reports progress only after a batch is committed, or when none is left to run.
+            if query.lastProgress is not None:
                 pauses = list(RESTART_PAUSES)
             if not pauses:
                 raise
@@ -87,15 +87,13 @@ def run_to_end(start: Callable[..., Started], *args, **kwargs) -> None:
             time.sleep(pauses.pop(0))
 
 
-def await_all(started: Started) -> None:
-    """Waits until a job's queries have ended. If one fails, stops the rest and raises its error."""
-    running = _as_list(started)
+def await_end(query: StreamingQuery) -> None:
+    """Waits until a query has ended, and stops it if the wait is interrupted."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        while not query.awaitTermination(timeout=1):
+            pass
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 @contextmanager
@@ -106,12 +104,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _as_list(started: Started) -> list[StreamingQuery]:
-    return started if isinstance(started, list) else [started]
-
-
-def _has_completed_a_batch(query: StreamingQuery) -> bool:
-    """Spark reports progress only after a batch is committed, or when none is left to run."""
-    return query.lastProgress is not None
