@@ -2,9 +2,10 @@
 
 1. `shingles`: equal sets collapse into one, and sets keep only the shingles that others share.
 2. `families`: similar sets are written as differences from a common pivot, in bounded clusters.
-3. `skip_index`: prefixes probe an index whose lists are skipped block by block, by position.
-4. `overlaps`: the overlaps of each set are derived from those computed for its pivot.
-5. `join`: links are counted and joined into components, without ever being listed as pairs.
+3. `twins`: sets that look alike to all others are joined once.
+4. `skip_index`: prefixes probe an index whose lists are skipped block by block, by position.
+5. `overlaps`: the overlaps of each set are derived from those computed for its pivot.
+6. `join`: links are counted and joined into components, without ever being listed as pairs.
 
 The result is exact up to collisions of 64-bit hashes.
 """

@@ -50,7 +50,20 @@ def form_families(linkable: DataFrame, percent: int) -> tuple[DataFrame, DataFra
             ((100 + percent) * margin >= 2 * percent * size).alias("is_core"),
         )
     )
-    return materialize(_with_clusters(materialize(members))), pivots
+    return materialize(members), pivots
+
+
+def with_clusters(members: DataFrame) -> DataFrame:
+    """Adds the `cluster` number and the `unit` that the index knows: a cluster, or a whole core."""
+    differences = F.size("added") + F.size("removed")
+    weight = F.greatest(differences, F.lit(CLUSTER_DIFFERENCES // CLUSTER_SETS))
+    loaded = with_running_sum(members, ["family", "is_core"], ["rarest", "set_id"], weight, "load")
+    part = F.when(F.col("is_core"), -1).otherwise(F.col("cluster")).alias("part")
+    return (
+        loaded.withColumn("cluster", F.floor((F.col("load") - 1) / CLUSTER_DIFFERENCES))
+        .withColumn("unit", F.struct("family", part))
+        .drop("load", "rarest")
+    )
 
 
 def pack_clusters(members: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -100,16 +113,3 @@ def _pivots(sets: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.collect_list("shingle").alias("pivot"))
     )
-
-
-def _with_clusters(members: DataFrame) -> DataFrame:
-    """Adds the `cluster` number and the `unit` that the index knows: a cluster, or a whole core."""
-    differences = F.size("added") + F.size("removed")
-    weight = F.greatest(differences, F.lit(CLUSTER_DIFFERENCES // CLUSTER_SETS))
-    loaded = with_running_sum(members, ["family", "is_core"], ["rarest", "set_id"], weight, "load")
-    part = F.when(F.col("is_core"), -1).otherwise(F.col("cluster")).alias("part")
-    return (
-        loaded.withColumn("cluster", F.floor((F.col("load") - 1) / CLUSTER_DIFFERENCES))
-        .withColumn("unit", F.struct("family", part))
-        .drop("load", "rarest")
-    )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from accesslens.functions.planning import spare_name
 from accesslens.llm.arrays import bound_batches
 from accesslens.llm.columns import document_key
-from accesslens.llm.jaccard.families import core_links, form_families, pack_clusters
+from accesslens.llm.jaccard.families import core_links, form_families, pack_clusters, with_clusters
 from accesslens.llm.jaccard.overlaps import verified_links
 from accesslens.llm.jaccard.shingles import linkable_sets, shingle_set
 from accesslens.llm.jaccard.skip_index import candidate_units
+from accesslens.llm.jaccard.twins import collapse_twins, links_of_twins
 from accesslens.operators.graphs import connected_components
 from accesslens.operators.joins import lookup_join, salted_join
 from accesslens.sources.workspace import materialize
@@ -70,8 +71,8 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .groupBy("set_id", "size")
         .agg(_first_document().alias("document"), F.count("*").alias("copies"))
     )
-    links = _links(linkable_sets(docs, sets, width, percent), percent)
-    components = _name_components(sets, links)
+    counts, edges = _links(linkable_sets(docs, sets, width, percent), percent)
+    components = _name_components(sets, counts, edges)
     return salted_join(rows, components, ["set_id"], "left", ["document"]).select(
         "document",
         "size",
@@ -80,21 +81,22 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _links(linkable: DataFrame, percent: int) -> DataFrame:
-    """Rows of `set_id`, a `leader` in the same component, and a part of the set's `n_links`."""
+def _links(linkable: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each linked `set_id` with its links to `others`, and edges that span the components."""
     members, pivots = form_families(linkable, percent)
-    candidates = materialize(candidate_units(members, percent))
-    clusters = materialize(pack_clusters(members, pivots))
-    return materialize(
-        core_links(members).unionByName(verified_links(candidates, clusters, percent))
-    )
+    firsts = materialize(with_clusters(materialize(collapse_twins(members))))
+    candidates = materialize(candidate_units(firsts, percent))
+    clusters = materialize(pack_clusters(firsts, pivots))
+    links = materialize(core_links(firsts).union(verified_links(candidates, clusters, percent)))
+    totals = materialize(links_of_twins(members, firsts, links, percent))
+    edges = links.union(totals).select("leader", "set_id").toDF("src", "dst")
+    return totals.select("set_id", F.col("n_links").alias("others")), edges
 
 
-def _name_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _name_components(sets: DataFrame, counts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `set_id` that has links or copies, with `n_links` and its component's `first`."""
-    edges = links.select(F.col("leader").alias("src"), F.col("set_id").alias("dst"))
     linked = materialize(
-        sets.join(links.groupBy("set_id").agg(F.sum("n_links").alias("others")), "set_id", "left")
+        sets.join(counts, "set_id", "left")
         .join(connected_components(edges).toDF("set_id", "component"), "set_id", "left")
         .select(
             "set_id",

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.llm.jaccard import families, join, skip_index
+from accesslens.llm.jaccard import families, overlaps, skip_index
 from accesslens.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from accesslens.llm.queries import near_duplicate_components
 from accesslens.operators import joins
@@ -83,21 +83,41 @@ def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     assert [row[2] for row in result] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 8]
 
 
-def test_a_large_group_of_near_copies_needs_no_comparisons(spark, monkeypatch):
-    compared, verify = [], join.verified_links
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs of clusters that each join verifies."""
+    counts, pair_up = [], overlaps._cluster_pairs
 
-    def count_and_verify(candidates, *arguments):
-        compared.append(candidates.count())
-        return verify(candidates, *arguments)
+    def pair_up_and_count(*arguments):
+        pairs = pair_up(*arguments)
+        counts.append(pairs.count())
+        return pairs
 
-    monkeypatch.setattr(join, "verified_links", count_and_verify)
-    text = F.concat_ws(" ", F.lit(numbered(0, 40)), F.least("id", F.lit(20_000)))
+    monkeypatch.setattr(overlaps, "_cluster_pairs", pair_up_and_count)
+    return counts
+
+
+def test_a_large_group_of_near_copies_needs_no_comparisons(spark, compared):
+    variant = F.least("id", F.lit(20_000))
+    text = F.concat_ws(" ", variant % 10_000, F.lit(numbered(0, 40)), variant)
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     groups = jaccard_join(docs).groupBy("component_id", "n_links").count()
     assert rows(groups) == [(0, 29_999, 30_000)]
     assert compared == [0]
 
 
+def test_pages_of_one_template_are_compared_once_per_length(spark, compared):
+    # All pages share 40 shingles, so two link if their own words are ten or fewer together.
+    own_words = F.array_repeat(F.col("id"), (F.col("id") % 10 + 1).cast("int"))
+    filling = F.transform(own_words, lambda word, at: F.concat_ws("-", word, at))
+    text = F.concat_ws(" ", F.lit(numbered(0, 44)), filling)
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert rows(jaccard_join(docs), "doc_id", "component_id", "n_links") == [
+        (n, n if n % 10 == 9 else 0, 3_000 * (9 - n % 10) - (n % 10 < 5)) for n in range(30_000)
+    ]
+    assert compared == [1]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     a, b, c = (numbered(first, 50) for first in (0, 100, 200))
     kept = [(None, c), (1, a), (1, b), (5, None), (5, None), (6, ""), (7, "alone")]
