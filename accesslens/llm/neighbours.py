@@ -42,13 +42,16 @@ class VectorIndex:
 
 def build_index(
     vectors: DataFrame,
-    leaf_size: int = 512,
+    leaf_size: int | None = None,
     branching: int = 8,
     max_sample: int = 20_000,
     seed: int = 0,
 ) -> VectorIndex:
     """Fits a tree on at most `max_sample` vectors, and files every `embedding` under its leaf.
 
+    Nodes are split down to about `leaf_size` vectors, as far as the sample can tell them apart. The
+    default, twice the square root of their number, balances walking the tree against scanning it.
+
     Rows take no part if `vec_id` is null, or the vector is null, zero, has a null or non-finite
     component, or is not of the most common length. Of several rows with one id, the one whose
     vector sorts first counts. Other columns are ignored, and an empty table gives an empty index.
@@ -58,6 +61,7 @@ def build_index(
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimension)
     sample = _unit(_matrix(_draw(usable, total, max_sample, seed)["embedding"], dimension))
+    leaf_size = leaf_size or 2 * math.isqrt(total)
     leaf_points = max(leaf_size * len(sample) / max(total, 1), MIN_SAMPLE_PER_LEAF)
     tree = KMeansTree.fit(sample, leaf_points, branching, seed)
 
