@@ -72,7 +72,7 @@ class PublishedLogs:
             starts.join(known.withColumnRenamed("file_name", "old_name"), ["folder", "first_hash"])
         ).withColumn("line_no", F.col("lines"))
         ends = lookup_join(lines, alike, ["file_name", "line_no"])
-        return materialize(_one_to_one(ends.where(F.col("line").startswith(F.col("last_line")))))
+        return _pair_off(materialize(ends.where(F.col("line").startswith(F.col("last_line")))))
 
     @contextmanager
     def attempt(
@@ -140,7 +140,14 @@ def unpublished(lines: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def _one_to_one(matches: DataFrame) -> DataFrame:
+def _pair_off(matches: DataFrame) -> DataFrame:
+    """Pairs files with logs, one to one. A file that loses its best log tries its next best."""
+    pairs = materialize(_best_pairs(matches))
+    unpaired = matches.join(pairs, "file_name", "left_anti").join(pairs, "log_id", "left_anti")
+    return pairs if unpaired.isEmpty() else pairs.union(_pair_off(materialize(unpaired)))
+
+
+def _best_pairs(matches: DataFrame) -> DataFrame:
     """Gives each file the longest content that it continues, and pairs equal ones off in order."""
     content = ["folder", "lines", "first_hash", "last_line"]
     of_file, of_content = Window.partitionBy("file_name"), Window.partitionBy(content)
