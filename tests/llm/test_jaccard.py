@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.jaccard import families, overlaps, skip_index
 from accesslens.llm.jaccard.join import drop_near_duplicates, jaccard_join
-from accesslens.llm.queries import near_duplicate_components
+from accesslens.llm.jaccard.shingles import shingle_set
+from accesslens.llm.queries import near_duplicate_components, read_corpus_table
 from accesslens.operators import joins
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     with_ids,
     words_of,
 )
-from tests.support import rows
+from tests.support import plan_of, rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -128,6 +129,12 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     assert_extras_intact(result, extras)
 
 
+def test_texts_are_shingled_once_whatever_follows(spark, sample_dir):
+    sets = read_corpus_table(spark, sample_dir, "documents").select(shingle_set(5, 1).alias("set"))
+    postings = sets.select("set.*").select("set_id", F.explode("shingles"))
+    assert plan_of(postings).count(") ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
