@@ -52,7 +52,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations, and digests the turns and loss mask that the output reads back as."""
     formatted = F.col("formatted")
     # SHA-256 cannot be put together from parts.
-    read_back = format_reply_trees(turns_as_tree(turns), turns_per_part=None).select(
+    read_back = format_reply_trees(*turns_as_tree(turns), turns_per_part=None).select(
         "conv_id",
         chat_template.parse_turns(formatted).alias("turns"),
         chat_template.masked_text(formatted, F.col("loss_spans")).alias("loss"),

@@ -1,7 +1,8 @@
 """Turns trees of replies into conversations: one for each of their best root-to-leaf paths.
 
 Self-joins double the distance that they cover in each pass, so a tree of depth d takes about
-log2(d) of them. They carry ids and scores only; texts join the chosen paths at the end.
+log2(d) of them. They carry ids and scores only. Texts are never stored on the way, and meet the
+chosen paths in one shuffle by tree. Only a tree too large for one task takes a second one.
 """
 
 import math
@@ -11,18 +12,27 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import chat_template
 from accesslens.llm.columns import text_or_empty
-from accesslens.operators.joins import salted_join
+from accesslens.operators.joins import lookup_join, salted_join
 from accesslens.operators.ranking import top_per_group
-from accesslens.operators.sequences import with_row_number
+from accesslens.operators.sequences import with_previous, with_row_number
 from accesslens.sources.workspace import RollingTable, materialize
 
+# A tree with more messages and chosen turns than this is spread over tasks.
+MAX_TREE_ROWS = 8192
+
+_CUT_CHARS = 64
+
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, turns_per_part: int | None = 4096
+    messages: DataFrame,
+    texts: DataFrame | None = None,
+    branches: int = 1,
+    turns_per_part: int | None = 4096,
 ) -> DataFrame:
     """Formats the best `branches` paths of each tree.
 
-    A message has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths rank by
+    A message has `conv_id`, `message_id`, `parent_id`, `score`, `role` and `text`. The last two may
+    instead stand in `texts`, beside the `conv_id` and `message_id` of every message. Paths rank by
     their mean score; ties go to the longer one, then to the smaller leaf. The result has `conv_id`,
     `rank`, `leaf_id`, `score`, the `formatted` text and its `loss_spans`: the `start` and exclusive
     `end` of each assistant text, in code points. Texts count whole, however long.
@@ -35,74 +45,114 @@ def format_reply_trees(
     is a `conv_id` like any other, a null role or text is empty, and a null or NaN score is 0. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    nodes = materialize(_nodes(messages))
-    rooted, jumps = _climb(nodes)
-    parents = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = rooted.join(parents, "node", "left_anti").select(
-        "node",
-        "node.conv_id",
-        F.struct((F.col("total") / F.col("length")).alias("score"), "length").alias("merit"),
-    )
-    chosen = top_per_group(leaves, ["conv_id"], "merit", "node", branches)
-    path = F.struct(
-        "conv_id",
-        F.col("place").alias("rank"),
-        F.col("node.message_id").alias("leaf_id"),
-        "merit.score",
-    )
-    depth = (F.col("merit.length") - 1).alias("depth")
-    steps = _enumerate(chosen.select(path.alias("path"), "node", depth), jumps)
-    turns = salted_join(steps, nodes.select("node", "role", "text"), ["node"], spread_by=["path"])
     part = F.floor(F.col("depth") / (turns_per_part or math.inf))
-    return _render(turns.withColumn("path", F.col("path").withField("part", part)))
+    step = F.struct(F.col("path").withField("part", part).alias("path"), "depth")
+    steps = _best_paths(materialize(_nodes(messages)), branches)
+    rows = (
+        _contents(messages, texts)
+        .unionByName(steps.select("node.*", step.alias("step")), allowMissingColumns=True)
+        .withColumn("tree", F.xxhash64("conv_id"))
+    )
+    ordinary, large = _set_apart(rows, "tree", MAX_TREE_ROWS)
+    formatted = _render(_turns(ordinary.repartition("tree")))
+    return formatted if large is None else formatted.union(_render(_turns(large)))
 
 
-def turns_as_tree(turns: DataFrame) -> DataFrame:
-    """Conversations of `conv_id`, `turn`, `role` and `text` as trees that never branch.
+def turns_as_tree(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of `conv_id`, `turn`, `role` and `text` as the messages and texts of unbranched trees.
 
     Every row is a message that replies to the row before it. Rows are ordered by turn, with null
-    turns last, and then by role and text.
+    turns last, and then by role and text. A message's id is its turn and its `place` within that
+    turn, so only rows that share a turn have their texts moved to be numbered.
     """
-    rows = turns.select("conv_id", F.col("turn").isNull().alias("is_last"), "turn", "role", "text")
-    order = ["is_last", "turn"]
-    numbered = with_row_number(rows, ["conv_id"], order, "message_id", ties=["role", "text"])
-    parent_id = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select(
-        "conv_id", "message_id", parent_id, "role", "text", F.lit(0.0).alias("score")
-    )
+    rows = turns.select("conv_id", "turn", *_said(), F.xxhash64("conv_id", "turn").alias("slot"))
+    alone, tied = _set_apart(rows, "slot", 1)
+    placed = alone.withColumn("place", F.lit(1).cast("long"))
+    if tied is not None:
+        placed = placed.unionByName(_with_place(tied))
+    message_id = F.struct(F.col("turn").isNull().alias("is_last"), "turn", "place")
+    texts = placed.select("conv_id", message_id.alias("message_id"), "role", "text")
+    ids = texts.select("conv_id", "message_id", F.lit(0.0).alias("score"))
+    return with_previous(ids, ["conv_id"], ["message_id"], F.col("message_id"), "parent_id"), texts
+
+
+def _with_place(tied: DataFrame) -> DataFrame:
+    """Numbers the rows of each turn. A crowded turn is cut by how its rows start."""
+    start = F.substring(F.concat_ws("\0", "role", "text"), 1, _CUT_CHARS)
+    table = RollingTable()
+    rows = table.store(tied.withColumn("start", start))
+    placed = with_row_number(rows, ["conv_id", "turn"], ["start"], "place", ["role", "text"])
+    return table.store(placed.drop("start"))
+
+
+def _set_apart(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key occurs at most `limit` times, and the others if there are any."""
+    frequent = materialize(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    if frequent.isEmpty():
+        return rows, None
+    return tuple(lookup_join(rows, frequent, [key], how) for how in ("left_anti", "left_semi"))
+
+
+def _said() -> list[Column]:
+    return [text_or_empty(name).alias(name) for name in ("role", "text")]
+
+
+def _standing() -> Column:
+    """What decides between messages with one id."""
+    score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
+    return F.struct(score.alias("score"), "parent_id").alias("standing")
+
+
+def _contents(messages: DataFrame, texts: DataFrame | None) -> DataFrame:
+    """Each message's `content`. Of several for one id, the greatest belongs to the tree."""
+    table, fields = (messages, [_standing(), *_said()]) if texts is None else (texts, _said())
+    return table.select("conv_id", "message_id", F.struct(*fields).alias("content"))
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
-    id_type = messages.select("message_id").schema[0].dataType
+    id_type = messages.select("message_id").schema[0].dataType.simpleString()
 
     def node(message_id: Column) -> Column:
         return F.struct("conv_id", message_id.cast(id_type).alias("message_id"))
 
-    message = F.struct(
-        F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
-        "parent_id",
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    parent_id = F.col("message.parent_id")
+    parent_id = F.col("standing.parent_id")
     return (
         messages.where(F.col("message_id").isNotNull())
         .groupBy("conv_id", "message_id")
-        .agg(F.max(message).alias("message"))
+        .agg(F.max(_standing()).alias("standing"))
         .select(
             node(F.col("message_id")).alias("node"),
             F.when(parent_id.isNotNull(), node(parent_id)).alias("parent"),
-            "message.score",
-            "message.role",
-            "message.text",
+            "standing.score",
         )
     )
 
 
+def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
+    """Every `node` on each chosen `path`, with its `depth` below the root."""
+    rooted, jumps = _climb(nodes)
+    parents = nodes.select(F.col("parent").alias("node")).distinct()
+    leaves = rooted.join(parents, "node", "left_anti").select(
+        "node",
+        "node.conv_id",
+        F.struct((F.col("total") / F.col("length")).alias("score"), "length").alias("merit"),
+    )
+    chosen = top_per_group(leaves, ["conv_id"], "merit", "node", branches)
+    path = F.struct(
+        "conv_id",
+        F.col("place").alias("rank"),
+        F.col("node.message_id").alias("leaf_id"),
+        "merit.score",
+    )
+    depth = (F.col("merit.length") - 1).alias("depth")
+    return _enumerate(chosen.select(path.alias("path"), "node", depth), jumps)
+
+
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each `node` below a root, with the `length` and `total` score of its path from there.
 
-    The nth table of the list gives the node that lies 2**n steps `above` a node.
+    The nth table of the list gives the node that lies 2**n steps `above` a node. A pass stores
+    only the nodes that were still climbing.
     """
     state = nodes.select(
         "node",
@@ -111,38 +161,51 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         F.col("score").alias("total"),
     )
     is_rooted = F.col("above").isNull()
-    jumps, before = [], None
+    rooted, jumps, before = state.where(is_rooted), [], None
     # Every pass brings some node to its root, unless only cycles are left.
     while (count := state.where(~is_rooted).count()) not in (0, before):
         climbing, before = state.where(~is_rooted), count
         jumps.append(climbing.select("node", "above"))
-        upper = state.toDF("above", "next", "more_length", "more_total")
-        longer = salted_join(climbing, upper, ["above"], "left", ["node"]).select(
-            "node",
-            F.col("next").alias("above"),
-            (F.col("length") + F.zeroifnull("more_length")).alias("length"),
-            (F.col("total") + F.zeroifnull("more_total")).alias("total"),
+        upper = rooted.union(climbing).toDF("above", "next", "more_length", "more_total")
+        state = materialize(
+            salted_join(climbing, upper, ["above"], "left", ["node"]).select(
+                "node",
+                F.col("next").alias("above"),
+                (F.col("length") + F.zeroifnull("more_length")).alias("length"),
+                (F.col("total") + F.zeroifnull("more_total")).alias("total"),
+            )
         )
-        state = materialize(state.where(is_rooted).unionByName(longer))
-    return state.where(is_rooted), jumps
+        rooted = rooted.union(state.where(is_rooted))
+    return rooted, jumps
 
 
 def _enumerate(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every `node` on each `path`, with its `depth` below the root. Long jumps come first."""
+    """Fills in the nodes between each leaf and its root. Long jumps come first."""
     table = RollingTable()
     steps = table.store(leaves)
     for level, jump in reversed(list(enumerate(jumps))):
         higher = salted_join(steps, jump, ["node"], spread_by=["path"]).select(
             "path", F.col("above").alias("node"), (F.col("depth") - 2**level).alias("depth")
         )
-        steps = table.store(steps.unionByName(higher))
+        # A jump past the root lands on a parent that is missing.
+        steps = table.store(steps.unionByName(higher.where(F.col("depth") >= 0)))
     return steps
 
 
+def _turns(rows: DataFrame) -> DataFrame:
+    """Gives each step the role and text of its message, which has at most one step per branch."""
+    return (
+        rows.groupBy("tree", "conv_id", "message_id")
+        .agg(F.max("content").alias("content"), F.collect_list("step").alias("steps"))
+        .select("tree", F.inline("steps"), "content.role", "content.text")
+    )
+
+
 def _render(turns: DataFrame) -> DataFrame:
     role = F.col("role")
     begin = F.when(F.col("depth") == 0, chat_template.BEGIN).otherwise("")
     pieces = turns.select(
+        "tree",
         "path",
         "depth",
         role,
@@ -151,14 +214,14 @@ def _render(turns: DataFrame) -> DataFrame:
         chat_template.closing(role).alias("closing"),
     )
     piece = F.concat("opening", "body", "closing")
-    so_far = Window.partitionBy("path").orderBy("depth")
+    so_far = Window.partitionBy("tree", "path").orderBy("depth")
     end = F.sum(F.length(piece)).over(so_far) - F.length("closing")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     in_order = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))["piece"]
     loss_spans = F.sort_array(F.collect_list(F.when(role == chat_template.ASSISTANT, span)))
     return (
         pieces.withColumn("end", end)
-        .groupBy("path")
+        .groupBy("tree", "path")
         .agg(F.array_join(in_order, "").alias("formatted"), loss_spans.alias("loss_spans"))
         .select("path.*", "formatted", "loss_spans")
     )

@@ -7,12 +7,12 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from accesslens.llm import chat_template
+from accesslens.llm import chat_template, reply_trees
 from accesslens.llm.queries import conversation_digests, read_corpus_table
 from accesslens.llm.reply_trees import format_reply_trees, turns_as_tree
 from accesslens.operators import joins
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_extras
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 MESSAGES = "conv_id INT, message_id INT, parent_id INT, role STRING, text STRING, score DOUBLE"
@@ -102,7 +102,7 @@ def test_control_strings_odd_and_long_texts_are_read_back_unchanged(spark):
 
 def test_an_endless_thread_comes_in_parts_that_join_to_the_whole(spark):
     turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(1000)], TURNS)
-    parts = format_reply_trees(turns_as_tree(turns), turns_per_part=300).orderBy("part").collect()
+    parts = format_reply_trees(*turns_as_tree(turns), turns_per_part=300).orderBy("part").collect()
     assert [len(part.loss_spans) for part in parts] == [300, 300, 300, 100]
     whole = "<s>" + "".join(f"[ROLE]assistant[/ROLE]{n}</s>" for n in range(1000))
     assert "".join(part.formatted for part in parts) == whole
@@ -110,6 +110,21 @@ def test_an_endless_thread_comes_in_parts_that_join_to_the_whole(spark):
     assert masked == list(map(str, range(1000)))
 
 
+def test_large_trees_and_crowded_turns_are_formatted_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "MAX_TREE_ROWS", 20)
+    crowded = sorted([*map(str, range(200)), *["7"] * 50, *("x" * 70 + end for end in "cab")])
+    turns = [(None, n, "assistant", str(n)) for n in range(30)]
+    turns += [(1, 0, "user", text) for text in crowded] + [(1, 1, "assistant", "at last")]
+    turns += [(conv_id, n, "assistant", str(n)) for conv_id in (2, 3) for n in range(8 + conv_id)]
+    result = conversation_digests(frame(spark, reversed(turns), TURNS))
+    assert rows(result.drop("formatted_chars")) == digests(turns)
+
+
+def test_texts_of_ordinary_trees_are_shuffled_once(spark, sample_dir):
+    result = conversation_digests(read_corpus_table(spark, sample_dir, "conversations"))
+    assert plan_of(result).count(") Exchange") == 1
+
+
 def test_digests_of_the_sample(spark, sample_dir):
     turns = sorted(tuple(turn.values()) for turn in sample_rows(sample_dir, "conversations"))
     result = conversation_digests(read_corpus_table(spark, sample_dir, "conversations"))
