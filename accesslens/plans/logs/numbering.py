@@ -17,8 +17,9 @@ RELABEL_EVERY = 10
 OLD_STATUS = 200
 NEW_STATUS = 404
 
-# Each task hands its first lines to a single one, so their number must not grow with the table.
+# For a short head, each task hands its first lines to a single one. Longer ones are spread.
 MAX_HEAD_TASKS = 2_000
+SHORT_HEAD_LINES = 10_000
 
 
 def file_starts(lines: DataFrame) -> DataFrame:
@@ -49,6 +50,10 @@ def first_lines(lines: DataFrame, n: int = TRIAL_LINES) -> DataFrame:
 
     Where they end is found without reading any text. The second scan can then skip later files.
     """
+    if n > SHORT_HEAD_LINES:
+        last_file = file_starts(lines).where(F.col("start") < n).agg(F.max("file_name")).first()[0]
+        numbered = with_line_numbers(lines.where(F.col("file_name") <= F.lit(last_file)))
+        return materialize(numbered.where(F.col("line_no") <= n).select("line_no", *lines.columns))
     order = ["file_name", "line_id"]
     position = F.struct(*order)
     head = lines.select(order).coalesce(MAX_HEAD_TASKS).orderBy(order).limit(n)
@@ -69,24 +74,30 @@ def _is_nth_match(every: int) -> Column:
 
 def trial_log(lines: DataFrame, n: int = TRIAL_LINES, every: int = RELABEL_EVERY) -> DataFrame:
     """The first `n` lines, with one valid status 200 in `every` rewritten and marked `changed`."""
-    so_far = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_match = F.col("status").eqNullSafe(OLD_STATUS)
+    marked = parse_lines(first_lines(lines, n)).withColumn("is_match", is_match)
+    if n > SHORT_HEAD_LINES:
+        counted = with_running_sum(marked, [], ["line_no"], is_match.cast("int"), "match_no")
+    else:
+        so_far = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+        counted = marked.withColumn("match_no", F.count_if(is_match).over(so_far))
     line = F.coalesce("line", F.lit(""))
     rewritten = F.when(F.col("changed"), log_line.with_status(line, NEW_STATUS)).otherwise(line)
-    return (
-        parse_lines(first_lines(lines, n))
-        .withColumn("is_match", F.col("status").eqNullSafe(OLD_STATUS))
-        .withColumn("match_no", F.count_if("is_match").over(so_far))
-        .withColumn("changed", _is_nth_match(every))
-        .select("line_no", "line_id", rewritten.alias("line"), "changed")
+    return counted.withColumn("changed", _is_nth_match(every)).select(
+        "line_no", "line_id", rewritten.alias("line"), "changed"
     )
 
 
 def prepare_demo_log(
     spark: SparkSession, data_dir: str, output: str | None = None, n: int = TRIAL_LINES
 ) -> DataFrame:
-    """Write a short trial log with a known share of errors, to try a monitor out on."""
+    """Write a short trial log with a known share of errors, to try a monitor out on.
+
+    Up to SHORT_HEAD_LINES lines make one file. More make several, whose names sort in line order.
+    """
     trial = materialize(trial_log(read_table(spark, data_dir, "log_lines"), n))
-    in_order = trial.coalesce(1).sortWithinPartitions("line_no")
+    files = trial.repartitionByRange("line_no") if n > SHORT_HEAD_LINES else trial.coalesce(1)
+    in_order = files.sortWithinPartitions("line_no")
     write_lines(in_order, output_folder(spark, output, "prepare_demo_log"))
     return trial
 

@@ -3,11 +3,13 @@
 from accesslens import schemas
 from accesslens.functions.clock import DAY, HOUR
 from accesslens.operators.parsing import parse_valid
+from accesslens.plans.logs import numbering
 from accesslens.plans.logs.delivery import audit_records
 from accesslens.plans.logs.numbering import relabel_every_nth, with_line_numbers
 from accesslens.plans.logs.quality import errors_without_size, find_silences, verdicts_per_file
 from accesslens.plans.logs.restore import restore_log_files
 from accesslens.plans.logs.salvage import salvage
+from accesslens.session import settings
 from accesslens.sources.log_files import read_numbered_log_files
 from tests.support import MONDAY, frame, line, lines_frame, moment, rows, write_tables
 
@@ -29,6 +31,22 @@ def test_lines_are_numbered_by_file_name_in_code_point_order_and_then_by_id(spar
     ]
 
 
+def test_a_long_trial_log_is_spread_over_tasks_and_reads_like_a_short_one(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch
+):
+    def trial(name: str) -> tuple[list[tuple], list[bytes]]:
+        result = numbering.prepare_demo_log(spark, awkward_dir, str(tmp_path / name), n=700)
+        return rows(result), [part.read_bytes() for part in sorted(tmp_path.glob(f"{name}/part*"))]
+
+    expected, (whole,) = trial("short")
+    monkeypatch.setattr(numbering, "SHORT_HEAD_LINES", 10)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found, parts = trial("long")
+    assert len(expected) == 700 and found == expected
+    assert len(parts) > 1 and b"".join(parts) == whole
+    assert numbering.head_sample(spark, empty_dir).collect() == []
+
+
 def test_only_complete_requests_with_status_200_count_towards_every_tenth(spark, tmp_path):
     def request(request_id, status=200, host="h", is_valid=True):
         return request_id, host, "-", "-", "t", "GET", "/", "HTTP/1.1", status, 200, is_valid
