@@ -1,14 +1,15 @@
 """Approximate nearest neighbours by cosine, in the leaves of a hierarchical k-means tree.
 
 Only the tree, which a bounded sample shapes, is broadcast. Vectors and queries stay tables. They
-meet in cells of one leaf, and a crowded or popular leaf is split into many cells.
+meet in cells of one leaf, and a crowded or popular leaf is split into many cells. A group of equal
+vectors costs a query no more than the few of them that it could return.
 """
 
 import logging
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,19 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.columns import uniform
 from accesslens.llm.kmeans_tree import KMeansTree
+from accesslens.operators.joins import lookup_join
 from accesslens.operators.ranking import top_per_group
 from accesslens.sources.workspace import materialize
 
-CELL_VECTORS = 1024
-CELL_QUERIES = 1024
+# Each row is copied once per block of the other side, so cells are as large as memory allows.
+CELL_VECTORS = 16_384
+CELL_QUERIES = 16_384
+CELL_COMPONENTS = 2**20
 MIN_SAMPLE_PER_LEAF = 8
 
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE, leaf INT"
 _ROUNDING = 1e-12
+_SCORES_PER_PRODUCT = 2**20
 _log = logging.getLogger(__name__)
 
 
@@ -87,6 +92,7 @@ def nearest_neighbours(
     `calibrate` finds necessary for `recall`, and more if those hold fewer than `k` candidates.
     """
     queries = materialize(_usable(queries).where(F.size("embedding") == index.dimension))
+    index = replace(index, vectors=_contenders(index.vectors, k))
     visits = calibrate(index, queries, k, recall, calibration_queries)
     tree, leaf_sizes, dimension = index.tree, index.leaf_sizes, index.dimension
 
@@ -131,6 +137,21 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, cou
     return visits
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The vectors that can be among some query's `k` nearest.
+
+    Equal vectors tie for every query, and ties go to the smaller id. So only the first `k` of them
+    can be returned, or one more if the query is among those.
+    """
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    common = materialize(hashed.groupBy("hash").count().where(F.col("count") > k + 1).drop("count"))
+    if common.isEmpty():
+        return vectors
+    rare, copies = (lookup_join(hashed, common, ["hash"], how) for how in ("anti", "semi"))
+    firsts = top_per_group(copies, ["leaf", "hash", "embedding"], "hash", "vec_id", k + 1)
+    return rare.select(vectors.columns).union(materialize(firsts.select(vectors.columns)))
+
+
 def _route(
     tree: KMeansTree, leaf_sizes: dict[int, int], point: np.ndarray, visits: int, vectors: int
 ) -> list[int]:
@@ -148,6 +169,7 @@ def _search_cells(index: VectorIndex, visitors: DataFrame, k: int) -> DataFrame:
     """Cuts each leaf into a grid of query blocks by vector blocks, and searches every cell."""
 
     def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        size = min(size, math.ceil(CELL_COMPONENTS / index.dimension))
         return rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).alias(name))
 
     # One row per leaf, so no larger than the tree.
@@ -183,7 +205,7 @@ def _best_matches(queries: pa.Table, vectors: pa.Table, dimension: int, k: int)
     query_ids, vec_ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     asked_norms, held_norms = np.linalg.norm(asked, axis=1), np.linalg.norm(held, axis=1)
     rows, columns, scores = [], [], []
-    for row, rough in enumerate(_unit(asked) @ _unit(held).T):
+    for row, rough in enumerate(_rough_cosines(asked, held)):
         listed = np.flatnonzero(vec_ids != query_ids[row])
         if len(listed) > k:
             listed = listed[rough[listed] >= np.partition(rough[listed], -k)[-k] - _ROUNDING]
@@ -202,6 +224,14 @@ def _best_matches(queries: pa.Table, vectors: pa.Table, dimension: int, k: int)
     )
 
 
+def _rough_cosines(asked: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
+    """One row of cosines per query, from matrix products of bounded size."""
+    asked, held = _unit(asked), _unit(held)
+    step = math.ceil(_SCORES_PER_PRODUCT / max(len(held), 1))
+    for first in range(0, len(asked), step):
+        yield from asked[first : first + step] @ held.T
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     def is_finite(component: Column) -> Column:
         return component.isNotNull() & (F.abs(component) < math.inf)

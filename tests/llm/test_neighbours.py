@@ -44,6 +44,29 @@ def test_clustered_vectors_need_few_leaves_even_if_a_third_are_equal(spark, monk
     assert_recall_and_scores(rows(nearest_neighbours(index, queries)), vectors)
 
 
+def test_copies_that_no_query_can_return_are_not_compared(spark, monkeypatch):
+    searched, search_cells = [], neighbours._search_cells
+
+    def record(index, visitors, k):
+        searched.extend(rows(index.vectors, "vec_id"))
+        return search_cells(index, visitors, k)
+
+    monkeypatch.setattr(neighbours, "_search_cells", record)
+    table = frame(spark, [*((n, [1.0, 0.0]) for n in range(3000)), (3000, [0.0, 1.0])], VECTORS)
+    index = build_index(table)
+    result = nearest_neighbours(index, table.where("vec_id IN (1, 2999, 3000)"), k=2)
+    assert sum(index.leaf_sizes.values()) == 3001
+    assert searched == [(0,), (1,), (2,), (3000,)]
+    assert rows(result) == [
+        (1, 1, 0, 1.0),
+        (1, 2, 2, 1.0),
+        (2999, 1, 0, 1.0),
+        (2999, 2, 1, 1.0),
+        (3000, 1, 0, 0.0),
+        (3000, 2, 1, 0.0),
+    ]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [-1e-300, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
