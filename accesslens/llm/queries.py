@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a data folder, with results that can be audited.
 
-Large outputs, such as formatted conversations and token files, are read back and reported as
-counts and digests.
+Token files are read back and reported as counts and checksums. `chat_digests` does the like for
+formatted conversations.
 """
 
 import os
@@ -9,13 +9,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import chat_template, credentials, quality, url_filter
+from accesslens.llm import credentials, quality, url_filter
 from accesslens.llm.jaccard.join import jaccard_join
 from accesslens.llm.language import identify_languages, train_language_model
 from accesslens.llm.mixing import mix_sources
 from accesslens.llm.neighbours import build_index, nearest_neighbours
 from accesslens.llm.pieces import PieceModel, encode_pieces
-from accesslens.llm.reply_trees import format_reply_trees, turns_as_tree
 from accesslens.llm.token_files import read_token_documents, write_token_files
 from accesslens.sources.tables import table_path
 from accesslens.sources.workspace import materialize, output_folder
@@ -48,29 +47,6 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats conversations, and digests the turns and loss mask that the output reads back as."""
-    formatted = F.col("formatted")
-    # SHA-256 cannot be put together from parts.
-    read_back = format_reply_trees(*turns_as_tree(turns), turns_per_part=None).select(
-        "conv_id",
-        chat_template.parse_turns(formatted).alias("turns"),
-        chat_template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform(
-        "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-    )
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))

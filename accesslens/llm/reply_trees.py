@@ -5,8 +5,6 @@ log2(d) of them. They carry ids and scores only. Texts are never stored on the w
 chosen paths in one shuffle by tree. Only a tree too large for one task takes a second one.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from accesslens.operators.ranking import top_per_group
 from accesslens.operators.sequences import with_previous, with_row_number
 from accesslens.sources.workspace import RollingTable, materialize
 
+TURNS_PER_PART = 4096
 # A tree with more messages and chosen turns than this is spread over tasks.
 MAX_TREE_ROWS = 8192
 
@@ -27,7 +26,7 @@ def format_reply_trees(
     messages: DataFrame,
     texts: DataFrame | None = None,
     branches: int = 1,
-    turns_per_part: int | None = 4096,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Formats the best `branches` paths of each tree.
 
@@ -37,16 +36,21 @@ def format_reply_trees(
     `rank`, `leaf_id`, `score`, the `formatted` text and its `loss_spans`: the `start` and exclusive
     `end` of each assistant text, in code points. Texts count whole, however long.
 
-    A path is one row, with `part` 0. One of more than `turns_per_part` turns goes on in further
-    parts, which join to the whole conversation, so that no task has to hold an endless thread.
+    A path is one row, with `part` 0. One of more than `turns_per_part` turns comes in `n_parts`
+    rows, which join to the whole conversation, so that no task has to hold an endless thread.
 
     A message whose parent is null or missing is a root. Messages without an id, and those that lead
     into a cycle, are left out. Of several with one id, the one with the highest score counts. Null
     is a `conv_id` like any other, a null role or text is empty, and a null or NaN score is 0. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    part = F.floor(F.col("depth") / (turns_per_part or math.inf))
-    step = F.struct(F.col("path").withField("part", part).alias("path"), "depth")
+    path = (
+        F.col("path")
+        .withField("part", F.floor(F.col("depth") / turns_per_part))
+        .withField("n_parts", F.ceil(F.col("path.length") / turns_per_part))
+        .dropFields("length")
+    )
+    step = F.struct(path.alias("path"), "depth")
     steps = _best_paths(materialize(_nodes(messages)), branches)
     rows = (
         _contents(messages, texts)
@@ -143,6 +147,7 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
         F.col("place").alias("rank"),
         F.col("node.message_id").alias("leaf_id"),
         "merit.score",
+        "merit.length",
     )
     depth = (F.col("merit.length") - 1).alias("depth")
     return _enumerate(chosen.select(path.alias("path"), "node", depth), jumps)

@@ -8,7 +8,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 from accesslens.llm import chat_template, reply_trees
-from accesslens.llm.queries import conversation_digests, read_corpus_table
+from accesslens.llm.chat_digests import conversation_digests
+from accesslens.llm.queries import read_corpus_table
 from accesslens.llm.reply_trees import format_reply_trees, turns_as_tree
 from accesslens.operators import joins
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_extras
@@ -120,6 +121,19 @@ def test_large_trees_and_crowded_turns_are_formatted_like_the_others(spark, monk
     assert rows(result.drop("formatted_chars")) == digests(turns)
 
 
+def test_digests_of_threads_in_parts_equal_those_of_whole_ones(spark):
+    turns = [
+        (conv_id, n, ("user", "assistant")[n % 2], ODD_TEXTS[n % len(ODD_TEXTS)])
+        for conv_id, length in [(None, 14), (1, 3), (2, 4), (3, 13)]
+        for n in range(length)
+    ]
+    table = frame(spark, reversed(turns), TURNS)
+    in_parts = rows(conversation_digests(table, turns_per_part=3))
+    assert [row[:-1] for row in in_parts] == digests(turns)
+    assert in_parts == rows(conversation_digests(table))
+    assert conversation_digests(frame(spark, [], TURNS)).collect() == []
+
+
 def test_texts_of_ordinary_trees_are_shuffled_once(spark, sample_dir):
     result = conversation_digests(read_corpus_table(spark, sample_dir, "conversations"))
     assert plan_of(result).count(") Exchange") == 1
