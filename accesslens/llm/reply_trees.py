@@ -135,8 +135,9 @@ def _nodes(messages: DataFrame) -> DataFrame:
 def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     """Every `node` on each chosen `path`, with its `depth` below the root."""
     rooted, jumps = _climb(nodes)
-    parents = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = rooted.join(parents, "node", "left_anti").select(
+    # Spark would repeat an anti join for each of the tables that `rooted` unites.
+    replied = rooted.join(nodes.select("parent").distinct(), F.expr("node = parent"), "left")
+    leaves = replied.where(F.col("parent").isNull()).select(
         "node",
         "node.conv_id",
         F.struct((F.col("total") / F.col("length")).alias("score"), "length").alias("merit"),
