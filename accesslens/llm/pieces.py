@@ -15,7 +15,6 @@ from accesslens.llm.arrays import (
     offsets_of,
     pack_bytes,
     pack_lists,
-    ranges,
     slices,
     text_slices,
     unpack_bytes,
@@ -26,7 +25,11 @@ from accesslens.llm.double_array import DoubleArrayTrie
 SPACE_MARKER = "▁"
 # A character that is spelled in bytes scores this much less than the worst piece.
 FALLBACK_PENALTY = 10.0
+# Longer segments, like a gene or a ruler of dashes, are solved one by one, in blocks.
+SHORT_SEGMENT_BYTES = 4096
+BLOCK_BYTES = 2**14
 
+_ID_LISTS = pa.list_(pa.int32())
 _REPLACEMENT = "\ufffd".encode()
 _NOT_IN_UTF8 = 0xFF
 
@@ -92,11 +95,9 @@ class PieceModel:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = pack_bytes(data, cuts).dictionary_encode()
-        ids, bounds = self._viterbi(*unpack_bytes(segments.dictionary))
-        chosen = segments.indices.to_numpy()
-        counts = np.diff(bounds)[chosen]
-        text_bounds = offsets_of(counts)[np.searchsorted(cuts, offsets)]
-        return pack_lists(ids[ranges(bounds[chosen], counts)], text_bounds)
+        solved = self._solve(segments.dictionary).take(segments.indices)
+        bounds = offsets_of(solved.value_lengths().to_numpy())
+        return pack_lists(solved.flatten(), bounds[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding puts in front."""
@@ -108,8 +109,19 @@ class PieceModel:
         unmarked = pc.binary_replace_slice(texts, 0, len(self.prefix), "")
         return pc.if_else(pc.starts_with(texts, self.prefix), unmarked, texts).cast(pa.binary())
 
-    def _viterbi(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids of all segments, and their offsets. Segments advance together."""
+    def _solve(self, segments: pa.Array) -> pa.Array:
+        """The best ids of each segment. They do not depend on the way that it is solved."""
+        is_long = pc.binary_length(segments).to_numpy() > SHORT_SEGMENT_BYTES
+        short = segments.filter(~is_long)
+        solved = [pa.array([], _ID_LISTS)]
+        solved += [self._viterbi_together(short[part]) for part in text_slices(short)]
+        solved += [self._viterbi_alone(segment) for segment in segments.filter(is_long)]
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays(solved).take(places)
+
+    def _viterbi_together(self, segments: pa.Array) -> pa.Array:
+        """All segments advance by one byte per step, so the longest sets the number of steps."""
+        data, offsets = unpack_bytes(segments)
         data = np.insert(data, offsets[1:], _NOT_IN_UTF8)
         offsets = offsets + np.arange(len(offsets))
         lattice = self._lattice(data)
@@ -133,7 +145,33 @@ class PieceModel:
             positions = positions + lengths[positions]
             positions = positions[lengths[positions] > 0]
         path = np.flatnonzero(on_path)
-        return lattice[lengths[path] - 1, path], np.searchsorted(path, offsets)
+        return pack_lists(lattice[lengths[path] - 1, path], np.searchsorted(path, offsets))
+
+    def _viterbi_alone(self, segment: pa.Scalar) -> pa.Array:
+        """Goes through one segment from its end, holding the lattice of one block at a time."""
+        data = np.frombuffer(segment.as_buffer(), np.uint8)
+        piece_bytes = pc.binary_length(self.spellings).to_numpy().astype(np.int32)
+        longest = int(piece_bytes.max())
+        first_pieces, best = np.empty(len(data), np.int32), [0.0]
+        for start in reversed(range(0, len(data), BLOCK_BYTES)):
+            size = min(BLOCK_BYTES, len(data) - start)
+            within_reach = np.append(data[start : start + size + longest], np.uint8(_NOT_IN_UTF8))
+            lattice = self._lattice(within_reach).T[:size]
+            positions, rows = np.nonzero(lattice >= 0)
+            pieces = lattice[positions, rows]
+            edges = positions, positions + rows + 1, pieces, self.scores[pieces]
+            best, chosen = [-math.inf] * size + best[:longest], [0] * size
+            for position, end, piece, score in zip(*(column[::-1].tolist() for column in edges)):
+                if (total := score + best[end]) >= best[position]:
+                    best[position], chosen[position] = total, piece
+            first_pieces[start : start + size] = chosen
+
+        lengths, on_path = memoryview(piece_bytes[first_pieces]), np.zeros(len(data), bool)
+        position = 0
+        while position < len(data):
+            on_path[position] = True
+            position += lengths[position]
+        return pa.array([first_pieces[on_path]], _ID_LISTS)
 
     def _lattice(self, data: np.ndarray) -> np.ndarray:
         """At [n - 1, p] the piece of n bytes that starts at position p, or -1."""

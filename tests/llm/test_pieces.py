@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from accesslens.llm import pieces
 from accesslens.llm.double_array import DoubleArrayTrie
 from accesslens.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from accesslens.llm.queries import PIECE_MODEL, document_pieces, tokenizer_path
@@ -42,9 +43,9 @@ def unigram_model_file(scores: dict[str, float]) -> bytes:
     def piece(name: str, score: float, kind: int) -> bytes:
         return field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
-    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
-    pieces += [piece(name, score, 1) for name, score in scores.items()]
-    return b"".join(pieces) + field(2, b"\x18\x01\x98\x02\x01") + field(3, b"\x18\x01\x20\x00")
+    entries = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    entries += [piece(name, score, 1) for name, score in scores.items()]
+    return b"".join(entries) + field(2, b"\x18\x01\x98\x02\x01") + field(3, b"\x18\x01\x20\x00")
 
 
 @examples
@@ -94,6 +95,29 @@ def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_library(tmp_path):
     assert PieceModel.load(str(path)).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 500])
+def test_long_segments_get_the_same_ids_in_blocks(model, monkeypatch, block_bytes):
+    gene = "".join(Random(8).choices("acgt", k=900))
+    texts = pa.array([*ODD_TEXTS[1:], gene, "a" * 333, " " * 250, "-" * 99 + " end", "漢字語" * 40])
+    expected = model.encode(texts)
+    monkeypatch.setattr(pieces, "SHORT_SEGMENT_BYTES", 3)
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", block_bytes)
+    assert model.encode(texts) == expected
+
+
+def test_a_text_without_breaks_is_never_held_as_one_lattice(model, monkeypatch):
+    widths, matches = [], DoubleArrayTrie.matches
+
+    def measured(trie: DoubleArrayTrie, data: np.ndarray):
+        widths.append(len(data))
+        return matches(trie, data)
+
+    monkeypatch.setattr(DoubleArrayTrie, "matches", measured)
+    gene = "".join(Random(9).choices("acgt", k=500_000))
+    assert model.decode(model.encode(pa.array([gene]))).to_pylist() == [gene.encode()]
+    assert max(widths) < 2 * pieces.BLOCK_BYTES
+
+
 def test_odd_and_long_texts_survive_a_round_trip(spark, model):
     texts = [*ODD_TEXTS, prose(Random(7), 600_000), "a" * 20_000, "漢字" * 50_000]
     encoded = encode_pieces(documents(spark, texts), model).drop("text")
