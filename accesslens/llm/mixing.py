@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.planning import computed_once, spare_name
 from accesslens.llm.columns import let, uniform
+from accesslens.llm.copies import copy_across_tasks, copy_in_place
 from accesslens.operators.joins import lookup_join
 from accesslens.session import shuffle_partitions
 from accesslens.sources.workspace import materialize
 
+# Few tasks read a small source. If it is repeated more often than this, all tasks share the work.
+MAX_RATE_IN_PLACE = 32
+
 # Counts further from the mean than this many deviations are rarer than the smallest draw.
 _DEVIATIONS = 10
 
@@ -38,17 +42,22 @@ def mix_sources(
     key, rate, identity, count = (spare_name(n, docs) for n in ("key", "rate", "id", "count"))
     # A struct matches its like in a join even if the source in it is null.
     source = F.struct(F.col("source").alias("source"))
-    rates = source_rates(docs, weights, temperature, epochs).select(source, "rate").toDF(key, rate)
+    targets = source_rates(docs, weights, temperature, epochs)
+    rates = materialize(targets.select(source, "rate").toDF(key, rate))
     keyed = docs.withColumns(
         {key: source, identity: F.xxhash64(F.lit(seed), "doc_id", "source", "text")}
     )
-    copies = (
-        lookup_join(keyed, materialize(rates), [key], spread_by=[identity])
-        .withColumn(count, computed_once(poisson_quantile(F.col(rate), uniform(identity))))
-        .withColumn("copy_no", F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(1), count))))
-        .withColumn("shuffle_key", uniform(identity, "copy_no"))
-        .drop(key, rate, identity, count)
-    )
+    draw = computed_once(poisson_quantile(F.col(rate), uniform(identity)))
+    counted = lookup_join(keyed, rates, [key], spread_by=[identity]).withColumn(count, draw)
+
+    is_heavy = F.col(rate) > MAX_RATE_IN_PLACE
+    copies = copy_in_place(counted.where(~is_heavy), count, "copy_no")
+    if not rates.where(is_heavy).isEmpty():
+        heavy = copy_across_tasks(counted.where(is_heavy), count, "copy_no", [identity])
+        copies = copies.union(heavy)
+    copies = copies.withColumn("shuffle_key", uniform(identity, "copy_no"))
+    copies = copies.drop(key, rate, identity, count)
+
     # The keys are uniform, so equal ranges of them are even partitions and need no sampling pass.
     partitions = shuffle_partitions(docs.sparkSession)
     shuffled = copies.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))

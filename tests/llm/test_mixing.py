@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.llm import mixing
+from accesslens.llm.copies import copy_across_tasks, copy_in_place
 from accesslens.llm.mixing import mix_sources, poisson_quantile, source_rates
 from accesslens.llm.queries import mixed_documents
 from accesslens.operators import joins
@@ -64,6 +66,23 @@ def test_the_sequence_is_shuffled_and_does_not_depend_on_the_plan(skewed, monkey
     assert mix_sources(skewed.repartition(5)).collect() == mixed
 
 
+def test_the_copies_of_one_row_are_made_by_all_tasks(spark):
+    table = frame(spark, enumerate([None, 0, 1, 2, 3, 16, 17, 40_000]), "id INT, count BIGINT")
+    spread = copy_across_tasks(table, "count", "copy_no", ["id"])
+    assert rows(spread) == rows(copy_in_place(table, "count", "copy_no"))
+    per_task = spread.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 10_000
+
+
+def test_a_much_repeated_source_gives_the_same_sequence_when_spread(skewed, monkeypatch):
+    docs, weights = with_extras(skewed, "copy_no _first"), {"web": 1, None: 1}
+    spread = mix_sources(docs, weights)
+    assert_runs_no_python(plan_of(spread))
+    assert plan_of(spread).count(") Exchange") == 2
+    monkeypatch.setattr(mixing, "MAX_RATE_IN_PLACE", math.inf)
+    assert spread.collect() == mix_sources(docs, weights).collect()
+
+
 def test_null_long_and_repeated_rows_with_clashing_columns(spark):
     data = [(None,) * 5] * 2 + [(1, "", None, None, 0), (2, "x" * 1_000_000, None, None, 0)]
     extras = "rate count doc identity source_key size"
