@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import chat_template
 from accesslens.llm.columns import text_or_empty
+from accesslens.llm.copies import copy_across_tasks
 from accesslens.operators.joins import lookup_join, salted_join
 from accesslens.operators.ranking import top_per_group
-from accesslens.operators.sequences import with_previous, with_row_number
+from accesslens.operators.sequences import with_previous, with_running_sum
 from accesslens.sources.workspace import RollingTable, materialize
 
 TURNS_PER_PART = 4096
@@ -81,12 +82,17 @@ def turns_as_tree(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_place(tied: DataFrame) -> DataFrame:
-    """Numbers the rows of each turn. A crowded turn is cut by how its rows start."""
-    start = F.substring(F.concat_ws("\0", "role", "text"), 1, _CUT_CHARS)
-    table = RollingTable()
-    rows = table.store(tied.withColumn("start", start))
-    placed = with_row_number(rows, ["conv_id", "turn"], ["start"], "place", ["role", "text"])
-    return table.store(placed.drop("start"))
+    """Numbers the rows of each turn.
+
+    Repeated rows are put in order as one, and a crowded turn is cut by how its rows start.
+    """
+    start = F.substring(F.concat_ws("\0", "role", "text"), 1, _CUT_CHARS).alias("start")
+    table, count = RollingTable(), F.col("count")
+    rows = table.store(tied.groupBy(*tied.columns, start).count())
+    rows = with_running_sum(rows, ["conv_id", "turn"], ["start"], count, "end", ["role", "text"])
+    copies = copy_across_tasks(rows, "count", "copy_no", ["slot", "end"])
+    place = F.col("end") - count + F.col("copy_no")
+    return table.store(copies.select(*tied.columns, place.alias("place")))
 
 
 def _set_apart(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:

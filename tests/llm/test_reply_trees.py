@@ -5,6 +5,7 @@ import math
 from itertools import groupby
 from random import Random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from accesslens.llm import chat_template, reply_trees
@@ -121,6 +122,14 @@ def test_large_trees_and_crowded_turns_are_formatted_like_the_others(spark, monk
     assert rows(result.drop("formatted_chars")) == digests(turns)
 
 
+def test_a_row_that_fills_the_table_is_numbered_by_many_tasks(spark):
+    turns = [(1, 0, "user", text) for text in ["a", *["b"] * 10_000, "c"]]
+    _, texts = turns_as_tree(frame(spark, turns, TURNS))
+    assert rows(texts, "message_id.place", "text") == [(n, t[3]) for n, t in enumerate(turns, 1)]
+    per_task = [pq.read_metadata(file).num_rows for file in texts.inputFiles()]
+    assert max(per_task) < len(turns) / 3
+
+
 def test_digests_of_threads_in_parts_equal_those_of_whole_ones(spark):
     turns = [
         (conv_id, n, ("user", "assistant")[n % 2], ODD_TEXTS[n % len(ODD_TEXTS)])
