@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import log_line
 from accesslens.operators.joins import broadcast_if_small
 from accesslens.operators.parsing import is_complete, parse_lines
-from accesslens.operators.sequences import with_row_number, with_running_sum
+from accesslens.operators.sequences import with_chunk, with_running_sum
 from accesslens.sources.log_files import write_lines
 from accesslens.sources.tables import read_table
 from accesslens.sources.workspace import materialize, output_folder
@@ -31,12 +31,46 @@ def file_starts(lines: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Adds `file_line_no`, and `line_no` as if the files were joined in order of their names."""
+    """Adds `file_line_no`, and `line_no` as if the files were joined in order of their names.
+
+    The joined log is cut into chunks of similar size, whatever the sizes of the files. Both numbers
+    are counted within a chunk, from where the chunk before it ended.
+    """
+    chunks = with_chunk(lines, [], ["file_name", "line_id"], "chunk")
+    in_chunk = F.row_number().over(Window.partitionBy("chunk").orderBy("file_name", "line_id"))
+    in_file = F.row_number().over(Window.partitionBy("chunk", "file_name").orderBy("line_id"))
+    before = F.col("before")
+    continued = F.when(before["file_name"] == F.col("file_name"), before["file_line_no"])
+    return (
+        chunks.repartition("chunk")
+        .join(_ends_before(chunks), "chunk", "left")
+        .select(
+            *lines.columns,
+            (F.zeroifnull(continued) + in_file).alias("file_line_no"),
+            (F.zeroifnull(before["line_no"]) + in_chunk).alias("line_no"),
+        )
+    )
+
+
+def _ends_before(chunks: DataFrame) -> DataFrame:
+    """Each `chunk` with the file and numbers of the line `before` it.
+
+    The windows see one row per chunk, and `with_chunk` bounds the number of those.
+    """
+    in_log = Window.orderBy("chunk")
+    in_file = in_log.partitionBy("last.file_name")
+    end = F.struct(
+        "last.file_name",
+        F.sum("last.count").over(in_file).alias("file_line_no"),
+        F.sum("lines").over(in_log).alias("line_no"),
+    )
     return (
-        with_row_number(lines, ["file_name"], ["line_id"], "file_line_no")
-        .join(file_starts(lines), "file_name")
-        .withColumn("line_no", F.col("start") + F.col("file_line_no"))
-        .select(*lines.columns, "file_line_no", "line_no")
+        chunks.groupBy("chunk", "file_name")
+        .count()
+        .groupBy("chunk")
+        .agg(F.sum("count").alias("lines"), F.max(F.struct("file_name", "count")).alias("last"))
+        .withColumn("end", end)
+        .select("chunk", F.lag("end").over(in_log).alias("before"))
     )
 
 

@@ -31,6 +31,14 @@ def test_lines_are_numbered_by_file_name_in_code_point_order_and_then_by_id(spar
     ]
 
 
+def test_numbers_run_on_across_chunks_in_huge_and_tiny_files(spark):
+    sizes = {f"log{n:03d}": {0: 900, 50: 3000, 51: 700, 199: 400}.get(n, n % 9) for n in range(200)}
+    places = [(name, n) for name, size in sizes.items() for n in range(1, size + 1)]
+    lines = frame(spark, [(3 * n, name, None) for name, n in reversed(places)], schemas.LOG_LINES)
+    numbered = rows(with_line_numbers(lines), "line_no", "file_name", "file_line_no")
+    assert numbered == [(line_no, *place) for line_no, place in enumerate(places, 1)]
+
+
 def test_a_long_trial_log_is_spread_over_tasks_and_reads_like_a_short_one(
     spark, awkward_dir, empty_dir, tmp_path, monkeypatch
 ):
