@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
+from accesslens.operators.joins import lookup_join
 from accesslens.operators.parsing import parse_lines
 from accesslens.plans.logs.numbering import file_starts
 from accesslens.sources.log_files import read_numbered_log_files, write_lines
@@ -16,7 +17,8 @@ def import_log_files(spark: SparkSession, files: str, data_dir: str) -> DataFram
     """Writes plain-text logs as the `log_lines` table of a data folder, and returns that table."""
     lines = read_numbered_log_files(spark, files)
     line_id = (F.col("start") + F.col("line_no")).alias("line_id")
-    table = lines.join(file_starts(lines), "file_name").select(line_id, "file_name", "line")
+    placed = lookup_join(lines, file_starts(lines), ["file_name"], spread_by=["line_no"])
+    table = placed.select(line_id, "file_name", "line")
     return write_table(table, table_path(data_dir, "log_lines"))
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import log_line
-from accesslens.operators.joins import broadcast_if_small
 from accesslens.operators.parsing import is_complete, parse_lines
 from accesslens.operators.sequences import with_chunk, with_running_sum
 from accesslens.sources.log_files import write_lines
@@ -23,11 +22,10 @@ SHORT_HEAD_LINES = 10_000
 
 
 def file_starts(lines: DataFrame) -> DataFrame:
-    """Each file's `start`: the number of lines in all files whose name sorts before its own."""
+    """A stored table of each file's `start`: the lines of all files whose name sorts earlier."""
     sizes = materialize(lines.groupBy("file_name").agg(F.count("*").alias("lines")))
     ends = with_running_sum(sizes, [], ["file_name"], F.col("lines"), "end")
-    starts = ends.select("file_name", (F.col("end") - F.col("lines")).alias("start"))
-    return broadcast_if_small(materialize(starts))
+    return materialize(ends.select("file_name", (F.col("end") - F.col("lines")).alias("start")))
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
