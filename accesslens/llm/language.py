@@ -63,7 +63,8 @@ def train_language_model(
 
     The network is fitted on at most `max_examples` excerpts of EXCERPT_CHARS characters, shared
     evenly among the languages and drawn by hash from anywhere in any text. It has `filters` filters
-    of each width; raise that and `steps` for dozens of languages.
+    of each width; raise that and `steps` for dozens of languages. More values of `lang` than
+    MAX_LANGUAGES or `max_examples` are refused with a ValueError.
     """
     examples = _draw_examples(docs.where(F.col("lang").isNotNull()), max_examples, seed)
     if not examples:
