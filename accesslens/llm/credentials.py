Secret scan (document_secrets): search only texts that can match

Symptom: Finding or redacting credentials took 608 CPU seconds a GB, although most texts hold none.
Evidence: On 0.51 GB the matching stage took 304 JVM seconds, nearly the whole job, because it tried eight patterns at every character of every text.
Fix: Test first for a literal marker, a known name before ":" or "=", or a run of hex digits; drop other texts in the scan and run each pattern only where its own test holds.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 528 -> 173 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3963 -> 685 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 96 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 284 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,7 +5,10 @@ address or a random-looking word is reported only if a complementary part stands
 same scope, which is a paragraph or a section of a configuration file.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,48 +27,68 @@ class Part:
     """A kind of credential part: the leftmost, non-overlapping matches of `pattern`.
 
     Matches in which `check` is not found are dropped. If `needs` names kinds, a match is reported
-    only near a match of one of them.
+    only near a match of one of them. A part with a `marker` or `names` is searched for only in
+    texts that contain the marker or assign a value to one of the names.
     """
 
     kind: str
     pattern: str
     check: str = ""
     needs: tuple[str, ...] = ()
+    marker: str = ""
+    names: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
-_SECRET_IS = rf"(?i:password|passwd|secret|token|api_?key){_IS}"
+_SECRET_NAMES = "(?i:password|passwd|secret|token|api_?key)"
+_PASSWORD_NAMES = "(?i:password|passwd|passphrase|pwd|secret)"
+_USER_NAMES = "(?i:user(?:_?name)?|login|(?:client|account|app|key)_?s?id)"
+_HOST_NAMES = "(?i:host|server|endpoint)"
+_SECRET_IS = rf"{_SECRET_NAMES}{_IS}"
 _SECRETS = ("assign", "hex", "password")
 
 PARTS = (
-    Part("assign", rf"{_SECRET_IS}{_VALUE}+", check=rf"^{_SECRET_IS}{_VALUE}{{12}}"),
-    Part("access", r"AKIA[A-Z0-9]{14,}"),
-    Part("hex", r"[0-9a-f]{16,}"),
+    Part(
+        "assign",
+        rf"{_SECRET_IS}{_VALUE}+",
+        check=rf"^{_SECRET_IS}{_VALUE}{{12}}",
+        names=_SECRET_NAMES,
+    ),
+    Part("access", r"AKIA[A-Z0-9]{14,}", marker="AKIA"),
+    # This pattern meets every text, and Java tests listed characters faster than ranges.
+    Part("hex", r"[0123456789abcdef]{16,}"),
     Part(
         "password",
-        rf"""(?i:password|passwd|passphrase|pwd|secret){_IS}[^\s"',;]{{4,}}""",
+        rf"""{_PASSWORD_NAMES}{_IS}[^\s"',;]{{4,}}""",
         check=rf"^(?!{_SECRET_IS}{_VALUE}{{12,}}$)",
         needs=("access", "identifier", "endpoint"),
+        names=_PASSWORD_NAMES,
     ),
+    # A bare key links only with access keys and identifiers, so it takes their marker and names.
     Part(
         "bare_key",
         r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}",
         check=r"^(?!/)(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
         needs=("access", "identifier"),
+        marker="AKIA",
+        names=_USER_NAMES,
     ),
     Part(
         "identifier",
-        rf"(?i:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_IS}[\w.@-]{{3,}}",
+        rf"{_USER_NAMES}{_IS}[\w.@-]{{3,}}",
         needs=(*_SECRETS, "bare_key"),
+        names=_USER_NAMES,
     ),
     Part(
         "endpoint",
         r"""(?:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+"""
-        rf"|(?i:host|server|endpoint){_IS}[\w-]+\.[\w.-]+(?::\d+)?",
+        rf"|{_HOST_NAMES}{_IS}[\w-]+\.[\w.-]+(?::\d+)?",
         needs=("assign", "password", "url_login"),
+        marker="://",
+        names=_HOST_NAMES,
     ),
-    Part("url_login", r"://[^\s/:@]+:[^\s/@]+@", needs=("endpoint",)),
+    Part("url_login", r"://[^\s/:@]+:[^\s/@]+@", needs=("endpoint",), marker="://"),
 )
 # A blank line or a line like `[section]` starts a new scope.
 _SCOPE_BREAK = Part("scope_break", r"\n[\x20\t\r]*(?:\[[^\]\n]{1,80}\][\x20\t\r]*)?(?=\n)")
@@ -109,6 +132,24 @@ def _gaps(spans: Column, length: Column) -> Column:
     return F.filter(gaps, lambda gap: gap["start"] <= gap["end"])
 
 
+def _may_hold(text: Column, parts: Sequence[Part]) -> Column:
+    """Whether the text is worth searching for any of the parts. The cheapest tests come first."""
+    signs = [text.contains(part.marker) for part in parts if part.marker]
+    if names := sorted({part.names for part in parts if part.names}):
+        signs.append(_may_assign(text, "|".join(names)))
+    signs += [text.rlike(part.pattern) for part in parts if not (part.marker or part.names)]
+    return reduce(or_, signs)
+
+
+def _may_assign(text: Column, names: str) -> Column:
+    """Looks back for the names from each `:` or `=`, instead of trying them at every character.
+
+    A lookbehind has a bounded length, so two spaces stand for any name that lies further back.
+    """
+    after_name = rf"""[:=](?<=[\w"'\x20].)(?<=(?:{names})["']?\x20?.|\x20\x20.)"""
+    return (text.contains(":") | text.contains("=")) & text.rlike(after_name)
+
+
 def _matches(text: Column, part: Part) -> Column:
     """Every match with its length and its `advance`: how far it ends after the one before."""
 
@@ -126,7 +167,8 @@ def _matches(text: Column, part: Part) -> Column:
         )
         return F.when(F.size(found) > 0, described).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(part.pattern), 0), describe)
+    searched = F.when(_may_hold(text, [part]), text) if part.marker or part.names else text
+    return let(F.regexp_extract_all(searched, F.lit(part.pattern), 0), describe)
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -141,7 +183,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("document").orderBy("start", "kind").rowsBetween(*so_far)
     is_break = F.col("kind") == _SCOPE_BREAK.kind
     return (
-        docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+        docs.where(_may_hold(text, PARTS))
+        .select(document_key().alias("document"), text_or_empty().alias("text"))
         .select("document", F.inline(matches))
         .distinct()
         .withColumn("end", F.sum("advance").over(of_kind))

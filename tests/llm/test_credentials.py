@@ -2,8 +2,12 @@
 
 import hashlib
 import re
+from itertools import product
 from random import Random
 
+from pyspark.sql import functions as F
+
+from accesslens.llm import credentials
 from accesslens.llm.credentials import find_secrets, redact_secrets
 from accesslens.llm.queries import document_secrets
 from accesslens.operators import joins
@@ -16,7 +20,7 @@ from tests.llm.corpus import (
     with_extras,
     with_ids,
 )
-from tests.support import plan_of, rows
+from tests.support import frame, plan_of, rows
 
 BASE = {
     "assign": (
@@ -90,6 +94,42 @@ def test_the_grid_links_exactly_the_parts_within_the_distance(spark):
     assert spans_by_text(spark, [text], distance=17)[text] == expected
 
 
+def test_texts_without_a_sign_of_a_credential_are_dropped_before_the_search(spark, tmp_path):
+    clean = ["Note: the user lost a token at 10:30", '{"title": "x = y"}', "=" * 80, *ODD_TEXTS]
+    suspect = [ACCESS, "0a" * 8, "Token : x", "'user'=x", "ssh://db.test"]
+    documents(spark, [*clean, BARE_KEY, *suspect]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(credentials._candidates(docs)))
+    assert steps.index("Filter") < steps.index("Generate")
+    searched = docs.where(credentials._may_hold(F.col("text"), credentials.PARTS))
+    assert {row.text for row in searched.collect()} == set(suspect)
+
+
+def test_skipping_texts_changes_no_span(spark, monkeypatch):
+    names = "password passwd passphrase PWD Secret token apikey API_KEY user username user_name"
+    names += " login clientid account_sid App_Id keysid host server endpoint"
+    signs = ["=", ":", " = ", "'=", '" : "', "'  :", " " * 50 + "="]
+    parts = [f"{name}{sign}made-up.test" for name, sign in product(names.split(), signs)]
+    parts += [ACCESS, BARE_KEY, "0123456789abcdef", "redis://alice:sesame@db.test"]
+    partners = ["", " pwd=sesame", " login=alice", f" {ACCESS}", f" {BARE_KEY}"]
+    # The last start is a character that is cut short on purpose.
+    starts = [b"", "😀".encode(), b"\xf0\x9f"]
+    texts = [start + (a + b).encode() for start, a, b in product(starts, parts, partners)]
+    pairs = list(product([None, 1, 1], [None, b"", *texts]))
+    docs = frame(spark, pairs, "doc_id BIGINT, text BINARY")
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+
+    def spans() -> list[tuple]:
+        return rows(find_secrets(docs).withColumn("text", F.hex("text")))
+
+    found = spans()
+    monkeypatch.setattr(credentials, "_may_hold", lambda text, parts: F.lit(True))
+    assert found == spans()
+    assert len(found) == len(pairs)
+    kinds = {span.kind for *_, secrets in found for span in secrets}
+    assert kinds == {part.kind for part in credentials.PARTS}
+
+
 def test_redaction_covers_overlapping_spans_once_and_leaves_the_rest(spark):
     cases = {text: text for text in ODD_TEXTS} | {
         ACCESS: "[REDACTED]",
