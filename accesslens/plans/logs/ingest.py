@@ -15,7 +15,7 @@ from accesslens.sources.workspace import output_folder
 
 def import_log_files(spark: SparkSession, files: str, data_dir: str) -> DataFrame:
     """Writes plain-text logs as the `log_lines` table of a data folder, and returns that table."""
-    lines = read_numbered_log_files(spark, files)
+    lines = read_numbered_log_files(spark, files, with_ends=False)
     line_id = (F.col("start") + F.col("line_no")).alias("line_id")
     placed = lookup_join(lines, file_starts(lines), ["file_name"], spread_by=["line_no"])
     table = placed.select(line_id, "file_name", "line")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from accesslens.functions.planning import position_in_task
 from accesslens.operators.joins import broadcast_if_small
 from accesslens.operators.sequences import with_chunk
+from accesslens.session import settings
 from accesslens.sources import filesystem
 from accesslens.sources.pace import DRAIN, Pace
 from accesslens.sources.workspace import materialize
@@ -27,6 +28,8 @@ _PART_OF_LOG = r"(?s)(?:^|/)log=([^/]*)\.(\d+)/[^/]+\z"
 _MARKER = r"_SUCCESS|_temporary|_\w*metadata|\.DS_Store|\.git\w*|[^/]*\.(?:crc|swp|tmp)"
 _HIDDEN_LOG = re.compile(rf"/(?!(?:{_MARKER})$)(?:\.[^/]*|_[^/=]*)$")
 _BYTE_ORDER_MARK = "\ufeff"
+# By default Spark sorts a task's rows from its 128th group on. Small logs give it about a thousand.
+_HASH_ALL_SPLITS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +63,7 @@ def list_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_log_files(
-    spark: SparkSession, path: str, uris: list[str] | None = None
+    spark: SparkSession, path: str, uris: list[str] | None = None, with_ends: bool = True
 ) -> DataFrame:
     """Every `line` with its `file_name` and its `line_no`, counted from 1 within the log.
 
@@ -68,6 +71,9 @@ def read_numbered_log_files(
     before it. Lines are never sorted, and a large file is read by many tasks. The scan is stored
     because a second one might split the files differently. With `uris`, only those of the listed
     files are read.
+
+    With `with_ends`, the result has an attribute `ends`: a small table of those of its rows that
+    open or close a split. It gives the first and last line of each log without another scan.
     """
     _refuse_hidden_logs(spark, path)
     paths = [filesystem.literal(unquote(uri)) for uri in uris] if uris else path
@@ -80,23 +86,48 @@ def read_numbered_log_files(
             F.col("value").alias("line"),
         )
     )
+    splits = _describe_splits(scanned, log_root(spark, path))
+    numbering = ["uri", "split_start", "file_name", "shift"]
+    with settings(spark, _HASH_ALL_SPLITS):
+        splits = materialize(splits if with_ends else splits.select(numbering))
+    shifts = broadcast_if_small(splits.select(numbering))
+    lines = scanned.join(shifts, ["uri", "split_start"]).select(
+        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    )
+    if with_ends:
+        lines.ends = _ends_of(splits)
+    return lines
+
+
+def _describe_splits(scanned: DataFrame, root_folder: str) -> DataFrame:
+    """Each split's log, its first and last line, and the `shift` from position to line number."""
     earlier_splits = (
         Window.partitionBy("file_name")
         .orderBy("part", "uri", "split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.zeroifnull(F.sum("lines").over(earlier_splits))
-    splits = materialize(
+    return (
         scanned.groupBy("uri", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .withColumns(_log_and_part(F.col("uri"), log_root(spark, path)))
-        .select(
-            "uri", "split_start", "file_name", (lines_before + 1 - F.col("first")).alias("shift")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("first"),
+            F.min_by("line", "position").alias("first_line"),
+            F.max_by("line", "position").alias("last_line"),
+            # To aggregate texts Spark sorts all lines, unless a collection makes it hash them.
+            F.collect_set("split_start").alias("starts"),
         )
+        .withColumns(_log_and_part(F.col("uri"), root_folder))
+        .withColumn("shift", lines_before + 1 - F.col("first"))
     )
-    return scanned.join(broadcast_if_small(splits), ["uri", "split_start"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
-    )
+
+
+def _ends_of(splits: DataFrame) -> DataFrame:
+    """The numbered first and last line of every split. A split's only line comes once."""
+    first_no = F.col("first") + F.col("shift")
+    last_no = F.when(F.col("lines") > 1, first_no + F.col("lines") - 1)
+    both = F.stack(F.lit(2), first_no, "first_line", last_no, "last_line").alias("line_no", "line")
+    return splits.select("file_name", both).where(F.col("line_no").isNotNull())
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

@@ -36,7 +36,10 @@ class Attempt(NamedTuple):
 
 
 class PublishedLogs:
-    """The manifest, kept in `folder`, of the logs below `root` that went to `topic`."""
+    """The manifest, kept in `folder`, of the logs below `root` that went to `topic`.
+
+    `ends` stands for any subset of a run's `lines` that has the first and last line of each log.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str, root: str):
         self._spark = spark
@@ -54,7 +57,7 @@ class PublishedLogs:
         """The listed files whose `version` has not been published."""
         return files.join(self._known(), "version", "left_anti")
 
-    def progress(self, lines: DataFrame, files: DataFrame | None) -> DataFrame:
+    def progress(self, lines: DataFrame, ends: DataFrame, files: DataFrame | None) -> DataFrame:
         """Each `file_name` that continues a known log, with its `log_id`, `lines` and `last_line`.
 
         A log that is still there unchanged, according to `files`, is continued by nothing.
@@ -65,18 +68,18 @@ class PublishedLogs:
         if files is not None:
             known = known.join(files, "version", "left_anti")
         first_hashes = F.array(F.xxhash64("line"), F.lit(_ANY_FIRST_LINE))
-        starts = lines.where(F.col("line_no") == 1).select(
+        starts = ends.where(F.col("line_no") == 1).select(
             "file_name", self._folder(), F.explode(first_hashes).alias("first_hash")
         )
         alike = materialize(
             starts.join(known.withColumnRenamed("file_name", "old_name"), ["folder", "first_hash"])
         ).withColumn("line_no", F.col("lines"))
-        ends = lookup_join(lines, alike, ["file_name", "line_no"])
-        return _pair_off(materialize(ends.where(F.col("line").startswith(F.col("last_line")))))
+        seams = lookup_join(lines, alike, ["file_name", "line_no"])
+        return _pair_off(materialize(seams.where(F.col("line").startswith(F.col("last_line")))))
 
     @contextmanager
     def attempt(
-        self, lines: DataFrame, progress: DataFrame, files: DataFrame | None
+        self, ends: DataFrame, progress: DataFrame, files: DataFrame | None
     ) -> Iterator[Attempt]:
         """Marks a run as begun, and notes its logs as published once the block has ended well."""
         markers = filesystem.glob(self._spark, f"{filesystem.literal(self._attempts)}/*")
@@ -92,15 +95,15 @@ class PublishedLogs:
         marker = filesystem.OwnFolder(self._spark, self._attempts, name)
         filesystem.make_folder(self._spark, marker.path)
         yield Attempt(number, unfinished)
-        entries = self._entries(lines, progress, files, number)
+        entries = self._entries(ends, progress, files, number)
         self._logs.upsert(entries, Batch(position, self._writer))
         marker.remove()
 
     def _entries(
-        self, lines: DataFrame, progress: DataFrame, files: DataFrame | None, number: int
+        self, ends: DataFrame, progress: DataFrame, files: DataFrame | None, number: int
     ) -> DataFrame:
         first_hash = F.max(F.when(F.col("line_no") == 1, F.xxhash64("line")))
-        logs = lines.groupBy("file_name").agg(
+        logs = ends.groupBy("file_name").agg(
             F.when(F.max("line_no") > 1, first_hash).otherwise(_ANY_FIRST_LINE).alias("first_hash"),
             F.max("line_no").alias("lines"),
             F.max_by("line", "line_no").alias("last_line"),

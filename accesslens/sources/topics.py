@@ -58,11 +58,12 @@ class FolderTopics:
             changed = [file.uri for file in manifest.changed(files).select("uri").collect()]
             if not changed:
                 return
-        self._publish(read_numbered_log_files(self.spark, path, changed), topic, manifest, files)
+        lines = read_numbered_log_files(self.spark, path, changed)
+        self._publish(lines, lines.ends, topic, manifest, files)
 
     def publish_lines(self, lines: DataFrame, topic: str) -> None:
         """Like `publish_files`, for a stored table of `file_name`, `line_no` and `line`."""
-        self._publish(lines, topic, self._manifest(topic, root=""), files=None)
+        self._publish(lines, lines, topic, self._manifest(topic, root=""), files=None)
 
     def published_lines(self) -> DataFrame:
         """The `file_name`, `line_no`, `topic` and `line` of every published record."""
@@ -107,9 +108,14 @@ class FolderTopics:
         return PublishedLogs(self.spark, f"{self.path}/_published", topic, root)
 
     def _publish(
-        self, lines: DataFrame, topic: str, manifest: PublishedLogs, files: DataFrame | None
+        self,
+        lines: DataFrame,
+        ends: DataFrame,
+        topic: str,
+        manifest: PublishedLogs,
+        files: DataFrame | None,
     ) -> None:
-        progress = manifest.progress(lines, files)
+        progress = manifest.progress(lines, ends, files)
         new = lines if manifest.is_empty() else unpublished(lines, progress)
         records = new.select(
             "file_name",
@@ -117,7 +123,7 @@ class FolderTopics:
             encode_line_no(F.col("line_no")).alias("msg_key"),
             F.col("line").cast("binary").alias("msg_value"),
         )
-        with manifest.attempt(lines, progress, files) as attempt:
+        with manifest.attempt(ends, progress, files) as attempt:
             for number in attempt.unfinished:
                 first = number * OFFSETS_PER_RUN
                 is_of_run = F.col("msg_offset").between(first, first + OFFSETS_PER_RUN - 1)
@@ -161,7 +167,7 @@ class KafkaTopics:
 
     def publish_files(self, path: str, topic: str) -> None:
         """Sends every line of the logs at `path`."""
-        self.publish_lines(read_numbered_log_files(self.spark, path), topic)
+        self.publish_lines(read_numbered_log_files(self.spark, path, with_ends=False), topic)
 
     def publish_lines(self, lines: DataFrame, topic: str) -> None:
         """Sends one record per line, keyed by `line_no`, with its `file_name` as a header."""
